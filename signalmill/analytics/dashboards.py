@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from signalmill.functions.aggregates import plain_mean
 from signalmill.functions.columns import quoted
-from signalmill.functions.time import bucket, elapsed, instant, to_micros
+from signalmill.functions.time import bucket, elapsed, to_micros
 from signalmill.functions.values import is_valid
 from signalmill.model import MAX_SILENCE, SECOND, SERIES, bucket_width
 from signalmill.operators.ordered import with_overlap
 from signalmill.operators.pivot import has_code
+from signalmill.sources.tables import since
 
 
 def now_in_micros(rows: DataFrame, now: datetime | None = None) -> int:
@@ -30,9 +31,9 @@ def recent_readings(
     limit: int = 10,
 ) -> DataFrame:
     """The newest readings of some signals within `lookback`, numbered newest first."""
-    since = instant(now_in_micros(readings, now) - lookback)
     top = (
-        readings.where((F.col("ts") >= since) & F.col("browse_name").isin(*browse_names))
+        since(readings, now_in_micros(readings, now) - lookback)
+        .where(F.col("browse_name").isin(*browse_names))
         .orderBy(F.desc("ts"), F.desc("id"))
         .limit(limit)
     )

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from signalmill.functions.aggregates import plain_mean
 from signalmill.functions.time import utc_day
-from signalmill.functions.values import is_valid, is_valid_measurement
+from signalmill.functions.values import is_sentinel, is_valid, is_valid_measurement
 from signalmill.model import MINUTE, SERIES
 from signalmill.operators import ordered
-from signalmill.operators.percentiles import percentile, with_ranks
+from signalmill.operators.percentiles import exact_percentiles
 from signalmill.workspace import materialize
 
 _MILLIONTHS = 1_000_000
@@ -22,27 +22,20 @@ def _sample_stddev(squares: Column, n: Column, all_equal: Column) -> Column:
 
 def daily_summary(readings: DataFrame) -> DataFrame:
     """Per measurement and UTC day: range, mean, spread, and exact median and 95th percentile."""
-    keys, value, weight = [*SERIES, "day"], F.col("value"), F.col("weight")
-    histogram = (
-        readings.where(~F.col("is_run_status"))
-        .groupBy(*SERIES, utc_day("ts").alias("day"), "value")
-        .count()
-        .withColumn("weight", F.when(is_valid(), F.col("count")).otherwise(0))
-    )
-    ranked = with_ranks(histogram, keys, "value", total=ordered.key_total(value * weight))
-    mean = F.try_divide(F.col("total").cast("double"), "n")
-    low, high = percentile("value", 0), percentile("value", 100)
-    squares = F.sum(weight * (value - mean) ** 2)
-    return ranked.groupBy(keys).agg(
-        F.sum(weight).alias("n_valid"),
-        F.sum(F.col("count") - weight).alias("n_sentinels"),
-        low.alias("min_value"),
-        high.alias("max_value"),
-        F.max(mean).alias("mean_value"),
-        _sample_stddev(squares, F.sum(weight), low == high).alias("stddev_value"),
-        percentile("value", 50).alias("median_value"),
-        percentile("value", 95).alias("p95_value"),
+    keys, valid = [*SERIES, "day"], F.when(is_valid(), F.col("value"))
+    measurements = readings.where(~F.col("is_run_status")).withColumn("day", utc_day("ts"))
+    n, all_equal = F.count(valid), F.min(valid) == F.max(valid)
+    moments = measurements.groupBy(keys).agg(
+        n.alias("n_valid"),
+        F.count_if(is_sentinel()).alias("n_sentinels"),
+        F.min(valid).alias("min_value"),
+        F.max(valid).alias("max_value"),
+        plain_mean(valid).alias("mean_value"),
+        _sample_stddev(n * F.var_pop(valid), n, all_equal).alias("stddev_value"),
     )
+    percents = {"median_value": 50, "p95_value": 95}
+    ranked = exact_percentiles(measurements.where(is_valid()), keys, "value", percents)
+    return moments.join(ranked, keys, "left")
 
 
 def sudden_jumps(

@@ -12,7 +12,7 @@ from signalmill.functions.time import bucket, elapsed, shifted
 from signalmill.model import DAY, HEARTBEAT, MAX_SILENCE, MILLISECOND, SERIES, SIGNAL
 from signalmill.operators import ordered
 from signalmill.operators.intervals import collapse_runs
-from signalmill.operators.percentiles import percentile, with_ranks
+from signalmill.operators.percentiles import exact_percentiles
 from signalmill.operators.settings import samples_of
 from signalmill.workspace import materialize
 
@@ -57,8 +57,8 @@ def settings_drift(readings: DataFrame, settings: DataFrame) -> DataFrame:
 
     def finding(name: str, applies: Column, *values: Column) -> Column:
         left, right = (value.cast("string") for value in values or (F.lit(None), F.lit(None)))
-        row = F.struct(F.lit(name).alias("finding"), left.alias("configured"), right.alias("stored"))
-        return F.when(applies, row)
+        label = F.lit(name).alias("finding")
+        return F.when(applies, F.struct(label, left.alias("configured"), right.alias("stored")))
 
     wanted, found = F.col("wanted"), F.col("found")
     findings = F.array(
@@ -69,7 +69,8 @@ def settings_drift(readings: DataFrame, settings: DataFrame) -> DataFrame:
             for name in COMPARED_SETTINGS
         ),
     )
-    return configured.join(stored, SIGNAL, "full").select(*SIGNAL, F.inline(F.array_compact(findings)))
+    compared = configured.join(stored, SIGNAL, "full")
+    return compared.select(*SIGNAL, F.inline(F.array_compact(findings)))
 
 
 def _silences(readings: DataFrame) -> DataFrame:
@@ -77,10 +78,10 @@ def _silences(readings: DataFrame) -> DataFrame:
     spans = readings.groupBy(*SERIES, bucket("ts", MAX_SILENCE)).agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
-    by_day = ordered.time_slice("first_ts", DAY)
+    by_day, before = ordered.time_slice("first_ts", DAY), ordered.previous_row("last_ts")
     return (
-        ordered.over_slices(spans, SERIES, ["first_ts"], by_day, before=ordered.previous_row("last_ts"))
-        .select(*SERIES, F.col("before.last_ts").alias("gap_start"), F.col("first_ts").alias("gap_end"))
+        ordered.over_slices(spans, SERIES, ["first_ts"], by_day, before=before)
+        .selectExpr(*SERIES, "before.last_ts AS gap_start", "first_ts AS gap_end")
         .withColumn("gap_us", elapsed("gap_start", "gap_end"))
         .where(F.col("gap_us") > MAX_SILENCE)
     )
@@ -124,8 +125,8 @@ def stuck_stretches(
         "value", F.when(is_finite("value"), F.col("value")).otherwise(0.0)
     )
     return (
-        collapse_runs(measured, SIGNAL, ["value"], tiebreak="seq", max_gap=MAX_SILENCE)
-        .where((F.col("value") != 0) & (elapsed("start_ts", "end_ts") >= min_duration))
+        collapse_runs(measured, SIGNAL, ["value"], "seq", MAX_SILENCE, min_duration)
+        .where(F.col("value") != 0)
         .withColumnsRenamed({"seq": "first_seq", "n_rows": "n_samples"})
         .select("first_seq", *SIGNAL, "value", "start_ts", "end_ts", "n_samples")
     )
@@ -137,30 +138,25 @@ def poll_timing(samples: DataFrame, settings: DataFrame) -> DataFrame:
     since_last = elapsed(F.lag("ts").over(in_time), "ts")
     step, n_steps = F.col("step"), F.col("count")
     # A step of 0 is a repeat. A signal's first poll and every poll after a pause get -1.
-    steps = (
+    steps = materialize(
         ordered.with_overlap(samples.select(*SIGNAL, "ts"), look_back=MAX_SILENCE)
         .withColumn("step", F.when(since_last <= MAX_SILENCE, since_last).otherwise(-1))
         .where(~F.col("is_copy"))
         .groupBy(*SIGNAL, "step")
         .count()
-        .withColumn("weight", F.when(step > 0, n_steps).otherwise(0))
+        .join(settings.select(*SIGNAL, "update_interval_ms"), SIGNAL)
     )
 
     def steps_that(condition: Column) -> Column:
         return F.sum(F.when(condition, n_steps).otherwise(0))
 
     interval = F.col("update_interval_ms").cast("bigint") * MILLISECOND
-    return (
-        with_ranks(steps, SIGNAL, "step")
-        .join(settings.select(*SIGNAL, "update_interval_ms"), SIGNAL)
-        .groupBy(*SIGNAL, "update_interval_ms")
-        .agg(
-            steps_that(step != 0).alias("n_polls"),
-            steps_that(step == 0).alias("n_repeats"),
-            (steps_that(step < 0) - 1).alias("n_pauses"),
-            steps_that((step > 0) & (step > 2 * interval)).alias("n_stalls"),
-            percentile("step", 50).alias("median_step_us"),
-            percentile("step", 99).alias("p99_step_us"),
-            percentile("step", 100).alias("max_step_us"),
-        )
+    counts = steps.groupBy(*SIGNAL, "update_interval_ms").agg(
+        steps_that(step != 0).alias("n_polls"),
+        steps_that(step == 0).alias("n_repeats"),
+        (steps_that(step < 0) - 1).alias("n_pauses"),
+        steps_that((step > 0) & (step > 2 * interval)).alias("n_stalls"),
     )
+    percents = {"median_step_us": 50, "p99_step_us": 99, "max_step_us": 100}
+    typical = exact_percentiles(steps.where(step > 0), SIGNAL, "step", percents, weight="count")
+    return counts.join(typical, SIGNAL, "left")

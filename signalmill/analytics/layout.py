@@ -52,9 +52,8 @@ def describe_columns(table: WideTable, added: Collection[WideColumn] = ()) -> Da
         .groupBy("column_no")
         .count()
     )
-    listing = _listing(
-        table.spark, columns, "column_name string, column_no int, column_type string, is_new boolean"
-    )
+    schema = "column_name string, column_no int, column_type string, is_new boolean"
+    listing = _listing(table.spark, columns, schema)
     return listing.join(counts, "column_no", "left").select(
         *listing.columns, F.zeroifnull("count").alias("n_values")
     )

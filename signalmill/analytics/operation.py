@@ -97,7 +97,8 @@ def with_run_state(measurements: DataFrame, readings: DataFrame) -> DataFrame:
     return (
         timeline.withColumn("last", F.max("report").over(so_far))
         .where(F.col("report").isNull())
-        .select(*measurements.columns, F.when(is_current, state).otherwise("unknown").alias("run_state"))
+        .withColumn("run_state", F.when(is_current, state).otherwise("unknown"))
+        .select(*measurements.columns, "run_state")
     )
 
 

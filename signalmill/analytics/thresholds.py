@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from signalmill.functions.columns import is_finite
 from signalmill.model import HEARTBEAT, SIGNAL, VALUE_LIMIT
 from signalmill.operators import thinning
-from signalmill.operators.settings import samples_of
+from signalmill.operators.blocks import cut_into_blocks
 from signalmill.operators.thinning_tasks import REASONS
 from signalmill.workspace import materialize
 
@@ -18,13 +18,16 @@ SWEPT_THRESHOLDS = (0.005, 0.01, 0.02, 0.05, 0.1)
 _TUNING_PASSES = 2
 _STEPS_PER_PASS = 4
 
+_NUMBERED_SIGNAL = [*SIGNAL, "signal_no"]
+
 
 def traffic_reduction(samples: DataFrame, settings: DataFrame) -> DataFrame:
     """Per polled signal, how many samples each rule of the policy publishes and how many none."""
-    polled = samples.groupBy(SIGNAL).agg(F.count("*").alias("n_samples"))
-    published = thinning.tally(samples, thinning.policy_lanes(settings)).drop("n_samples")
+    blocks = cut_into_blocks(samples)
+    lanes = thinning.policy_lanes(blocks.signals.join(settings, SIGNAL))
+    published = thinning.tally(blocks, lanes).drop("n_samples")
     n_published = F.zeroifnull("n_kept")
-    return polled.join(published, SIGNAL, "left").select(
+    return blocks.signals.join(published, SIGNAL, "left").select(
         *SIGNAL,
         F.col("n_kept").isNotNull().alias("configured"),
         "n_samples",
@@ -35,40 +38,33 @@ def traffic_reduction(samples: DataFrame, settings: DataFrame) -> DataFrame:
 
 
 def _lane_per_threshold(signals: DataFrame, thresholds: Column, **fields: int) -> DataFrame:
-    listed = signals.select(*SIGNAL, F.posexplode(thresholds))
+    listed = signals.select(*_NUMBERED_SIGNAL, F.posexplode(thresholds))
     return thinning.make_lanes(listed, lane_no=F.col("pos"), threshold=F.col("col"), **fields)
 
 
 def compare_thresholds(
-    samples: DataFrame,
-    settings: DataFrame,
-    thresholds: Sequence[float] = SWEPT_THRESHOLDS,
-    block_rows: int | None = None,
+    samples: DataFrame, settings: DataFrame, thresholds: Sequence[float] = SWEPT_THRESHOLDS
 ) -> DataFrame:
     """Per measurement and threshold, the samples kept and how far the held value strays."""
-    signals = settings.where("NOT is_run_status")
-    usable = samples_of(samples.where(F.abs("value") < VALUE_LIMIT), signals)
-    lanes = _lane_per_threshold(signals, F.lit(sorted(set(thresholds))), heartbeat_us=HEARTBEAT)
+    usable = samples.where(F.abs("value") < VALUE_LIMIT)
+    blocks = cut_into_blocks(usable, settings.where("NOT is_run_status"))
+    tried = F.lit(sorted(set(thresholds)))
+    lanes = _lane_per_threshold(blocks.signals, tried, heartbeat_us=HEARTBEAT)
     mean_error = (F.col("error_sum") / F.col("n_samples")).alias("mean_error")
-    return thinning.tally(usable, lanes, block_rows).select(
+    return thinning.tally(blocks, lanes).select(
         *SIGNAL, "threshold", "n_samples", "n_kept", mean_error, "max_error"
     )
 
 
 def tune_thresholds(
-    samples: DataFrame,
-    settings: DataFrame,
-    reduction: int = 5,
-    max_threshold: float = 0.5,
-    block_rows: int | None = None,
+    samples: DataFrame, settings: DataFrame, reduction: int = 5, max_threshold: float = 0.5
 ) -> DataFrame:
     """Per measurement, a deadband that keeps at most one sample in `reduction`, by bisection.
 
     Reading the samples costs more than trying a threshold on them. So each pass tries all the
     thresholds that the next four steps could ask about, and the steps then only look them up.
     """
-    signals = settings.where("NOT is_run_status")
-    usable = samples_of(samples.where(is_finite("value")), signals)
+    blocks = cut_into_blocks(samples.where(is_finite("value")), settings.where("NOT is_run_status"))
     n_trials = 2**_STEPS_PER_PASS
 
     def meets_target(n_kept: Column) -> Column:
@@ -80,16 +76,20 @@ def tune_thresholds(
 
     halves = F.lit([n_trials >> step for step in range(1, _STEPS_PER_PASS + 1)])
     chosen = F.col("trials")[F.aggregate(halves, F.lit(0), bisect)].alias("chosen")
-    found, spacing = signals.select(*SIGNAL, F.lit(max_threshold).alias("threshold")), max_threshold
+    found, spacing = blocks.signals.withColumn("threshold", F.lit(max_threshold)), max_threshold
     for _ in range(_TUNING_PASSES):
         spacing /= n_trials
         trials = F.array([F.col("threshold") - step * spacing for step in range(n_trials)])
         found = materialize(
-            thinning.tally(usable, _lane_per_threshold(found, trials), block_rows)
-            .groupBy(*SIGNAL, "n_samples")
+            thinning.tally(blocks, _lane_per_threshold(found, trials))
+            .groupBy(*_NUMBERED_SIGNAL, "n_samples")
             .agg(F.sort_array(F.collect_list(F.struct("threshold", "n_kept"))).alias("trials"))
-            .select(*SIGNAL, "n_samples", chosen)
-            .select(*SIGNAL, "chosen.threshold", "n_samples", "chosen.n_kept")
+            .select(*_NUMBERED_SIGNAL, "n_samples", chosen)
+            .select(*_NUMBERED_SIGNAL, "chosen.threshold", "n_samples", "chosen.n_kept")
         )
-    configured = signals.select(*SIGNAL, F.col("variation_threshold").alias("configured_threshold"))
-    return configured.join(found, SIGNAL).withColumn("target_met", meets_target(F.col("n_kept")))
+    configured = F.col("variation_threshold").alias("configured_threshold")
+    return (
+        blocks.signals.select(*SIGNAL, configured)
+        .join(found.drop("signal_no"), SIGNAL)
+        .withColumn("target_met", meets_target(F.col("n_kept")))
+    )

@@ -3,12 +3,13 @@
 The one extension is that bare NaN, Infinity and -Infinity are numbers, as pollers write them.
 """
 
+import json
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalmill.functions.columns import quoted
+from signalmill.functions.columns import quoted, with_columns_once
 from signalmill.functions.time import parse_instant
 
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "error"}
@@ -22,27 +23,35 @@ def object_schema(keys: Iterable[str]) -> str:
     return "struct<" + ", ".join(f"{quoted(key)}: variant" for key in keys) + ">"
 
 
-def parse_whole(text: Column, schema: str) -> Column:
-    """`text` as `schema` if all of it is one JSON value of that shape, else null.
+def _parse_sealed(text: Column, schema: str) -> Column:
+    """Parse `text` inside a document that ends with the text's own hash.
 
-    `from_json` stops after the first value and ignores what follows. So the text is embedded in
-    a document that ends with the text's own hash, which the parser reaches only if the text was
-    exactly one complete value.
+    `from_json` stops after the first value and ignores what follows. It reaches the hash only if
+    the text was complete and had nothing after it.
     """
-    seal = F.xxhash64(text)
-    document = F.concat(
-        F.lit('{"values":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}")
-    )
-    parsed = F.from_json(document, f"values array<{schema}>, seal bigint, error string", _OPTIONS)
+    seal = F.xxhash64(text).cast("string")
+    document = F.concat(F.lit('{"values":['), text, F.lit('],"seal":'), seal, F.lit("}"))
+    return F.from_json(document, f"values array<{schema}>, seal bigint, error string", _OPTIONS)
+
+
+def _is_one_value(text: Column, sealed: Column) -> Column:
     suspect = text.contains("INF") | text.contains("+Inf")
     foreign = suspect & F.regexp_replace(text, _STRING_TOKEN, "").rlike(_FOREIGN_NUMBER)
+    is_intact = sealed["error"].isNull() & (sealed["seal"] == F.xxhash64(text))
+    return is_intact & (F.size(sealed["values"]) == 1) & ~foreign
+
+
+def is_json(text: Column) -> Column:
+    """Whether all of `text` is one JSON value."""
+    return _is_one_value(text, _parse_sealed(text, "string"))
 
-    def only_value(result: Column) -> Column:
-        whole = result["error"].isNull() & (result["seal"] == seal) & ~foreign
-        return F.when(whole & (F.size(result["values"]) == 1), F.get(result["values"], 0))
 
-    # The lambda names the parse result, so that its four uses share one parse.
-    return F.transform(F.array(parsed), only_value)[0]
+def with_parsed(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
+    """Add `name`: `text` as `schema` if all of it is one JSON value of that shape, else null."""
+    sealed = F.col("_sealed")
+    value = F.when(_is_one_value(text, sealed), F.get(sealed["values"], 0))
+    parsed = with_columns_once(rows, _sealed=_parse_sealed(text, schema))
+    return with_columns_once(parsed, **{name: value}).drop("_sealed")
 
 
 def kind_of(variant_type: Column) -> Column:
@@ -64,22 +73,20 @@ def read_as(value: Column, data_type: str) -> Column:
         return parse_instant(read_as(value, "string"))
     found = F.schema_of_variant(value)
     if data_type == "double":
-        return F.when(found.rlike("^(BIGINT|DECIMAL|DOUBLE)"), value.try_cast("double"))
+        is_number = F.substring_index(found, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
+        return F.when(is_number, value.try_cast("double"))
     expected = {"string": "STRING", "boolean": "BOOLEAN", "int": "BIGINT"}[data_type]
     return F.when(found == expected, value.try_cast(data_type))
 
 
 def json_text(value: Column) -> Column:
     """A variant as JSON text of the same kind; `to_json` alone quotes NaN and turns 2.0 into 2."""
-    fractional = F.schema_of_variant(value).rlike("^(DECIMAL|DOUBLE)")
+    fractional = F.substring_index(F.schema_of_variant(value), "(", 1).isin("DECIMAL", "DOUBLE")
     text = F.when(fractional, value.try_cast("double").cast("string")).otherwise(F.to_json(value))
     return F.coalesce(text, F.lit("null"))
 
 
 def json_object(members: Mapping[str, Column]) -> Column:
     """The text of a JSON object, given the JSON text of each member."""
-    pairs = [
-        F.concat(F.to_json(F.lit(key).cast("variant")), F.lit(":"), text)
-        for key, text in members.items()
-    ]
+    pairs = [F.concat(F.lit(f"{json.dumps(key)}:"), text) for key, text in members.items()]
     return F.concat(F.lit("{"), F.concat_ws(",", *pairs), F.lit("}"))

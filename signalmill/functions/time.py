@@ -61,11 +61,3 @@ def legacy_bucket(ts: ColumnOrName, width: int) -> Column:
 def parse_instant(text: Column) -> Column:
     """A message's time text as a timestamp; null for any other form or an impossible date."""
     return F.when(text.rlike(INSTANT_PATTERN), text.try_cast("timestamp"))
-
-
-def format_instant(ts: ColumnOrName) -> Column:
-    """A timestamp as a message's time text. A whole second is written without a fraction."""
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    in_utc = F.timestamp_add("MICROSECOND", F.unix_micros(ts), epoch)
-    text = F.date_format(in_utc, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
-    return F.replace(text, F.lit(".000000Z"), F.lit("Z"))

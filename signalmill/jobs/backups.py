@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill.functions import strict_json
-from signalmill.functions.columns import with_columns_once
 from signalmill.model import KEYS_TO_LOAD
 from signalmill.operators import loading
 from signalmill.operators import messages as wire
@@ -22,10 +21,9 @@ def open_ledger(spark: SparkSession, path: str) -> BatchLog:
 
 def _records(files: DataFrame) -> DataFrame:
     """One row per record of a whole file, or one with a null `seq` for a file that gives none."""
-    parsed = strict_json.parse_whole(F.col("body"), f"array<{wire.BODY_TYPE}>")
     complete = F.forall("records", lambda record: wire.has_keys(KEYS_TO_LOAD, record))
     return (
-        with_columns_once(files, records=parsed)
+        strict_json.with_parsed(files, "records", F.col("body"), f"array<{wire.BODY_TYPE}>")
         .withColumn("is_whole", F.coalesce(complete, F.lit(False)))
         .select(
             F.col("file_name").alias("origin"),

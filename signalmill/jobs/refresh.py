@@ -7,13 +7,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalmill.functions.time import bucket, instant, utc_day
+from signalmill.functions.time import bucket, utc_day
 from signalmill.model import CATALOG_SCHEMA, RESOLUTIONS, bucket_width
 from signalmill.operators import pivot
 from signalmill.operators.catalog import discover_signals, merge_catalog
 from signalmill.operators.pivot import Selection
 from signalmill.sources.long_table import arrived_after
-from signalmill.sources.tables import BatchLog, Journal, days_of, on_days
+from signalmill.sources.tables import BatchLog, Journal, days_of, on_days, since
 from signalmill.sources.wide_table import WideTable
 from signalmill.workspace import cached
 
@@ -55,9 +55,8 @@ def _unseen(table: WideTable, rows: DataFrame, selection: Selection, backfill: b
     return arrived_after(rows, progress["last_id"])
 
 
-def _in_buckets_of(rows: DataFrame, touching: DataFrame, width: int) -> DataFrame:
-    touched = touching.select(bucket("ts", width).alias("touched")).distinct()
-    return rows.join(touched, bucket("ts", width) == F.col("touched"), "left_semi")
+def _buckets_of(rows: DataFrame, width: int) -> DataFrame:
+    return rows.select(bucket("ts", width).alias("ts")).distinct()
 
 
 def _refresh_from_sums(
@@ -71,11 +70,14 @@ def _refresh_from_sums(
     last_id, days = unseen.agg(F.max("id"), F.collect_set(utc_day("ts"))).first()
     if last_id is None:
         return
-    if progress is not None:
-        sums = _in_buckets_of(pivot.roll_up(on_days(sums, days), width), unseen, width)
+    touched = _buckets_of(unseen, width)
+    if progress is None:
+        rows = pivot.pivot_means(sums, resolution, selection)
+    else:
+        rows = pivot.pivot_means(on_days(sums, days), resolution, selection, buckets=touched)
         last_id = max(last_id, progress["last_id"])
     table.widen(selection.types)
-    table.merge(pivot.pivot_means(sums, resolution, selection), days=days)
+    table.merge(rows, days=days, buckets=touched)
     table.progress.write({"last_id": last_id, "codes": list(selection.codes)})
 
 
@@ -95,20 +97,18 @@ def refresh_wide(
     _refresh_from_sums(table, pivot.as_sums(readings), resolution, selection, backfill)
 
 
-def since_mark(readings: DataFrame, mark_us: int | None) -> DataFrame:
-    """The readings at or after a high-water mark; all if there is no mark."""
-    return readings if mark_us is None else readings.where(F.col("ts") >= instant(mark_us))
-
-
 def resume_wide(
     table: WideTable, readings: DataFrame, resolution: str, selection: Selection
 ) -> None:
     """Continue a table that has no recorded progress from its newest bucket, which is redone."""
-    pending = since_mark(readings, table.high_water_mark())
+    pending = since(readings, table.high_water_mark())
     days = days_of(pending) if selection.codes else []
     if days:
+        rows = pivot.pivot_means(pivot.as_sums(pending), resolution, selection)
+        # Only the first of these days can have stored rows to replace.
+        redone = _buckets_of(on_days(pending, days[:1]), bucket_width(resolution))
         table.widen(selection.types)
-        table.merge(pivot.pivot_means(pivot.as_sums(pending), resolution, selection), days=days)
+        table.merge(rows, days=days, buckets=redone)
 
 
 def wide_table_at(spark: SparkSession, wide_root: str, resolution: str) -> WideTable:

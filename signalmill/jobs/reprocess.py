@@ -8,7 +8,6 @@ from signalmill.operators import loading
 from signalmill.operators.ordered import first_per_key
 from signalmill.sources.long_table import PARTITIONS, LongTable
 from signalmill.sources.quarantine import Quarantine
-from signalmill.sources.tables import days_of, on_days
 from signalmill.workspace import cached, materialize
 
 
@@ -23,7 +22,7 @@ def reprocess(
     with cached(loading.for_writing(screened)) as rows:
         quarantine.of_stage("reprocess").write(loading.refused(rows))
         fit = loading.storable(rows).select("origin", "seq", *loading.ROW_COLUMNS)
-        stored = on_days(table.read(), days_of(fit)).select(
+        stored = table.read_near(fit).select(
             *READING_KEY,
             "id",
             *PARTITIONS,
@@ -42,6 +41,6 @@ def reprocess(
             .withColumn("outcome", outcome)
         )
     table.replace_values(merged.where("outcome = 'updated'"))
-    table.append(merged.where("outcome = 'inserted'"))
+    table.append_new(merged.where("outcome = 'inserted'"))
     code = F.coalesce("old_code", "code").alias("code")
     return merged.select("seq", *READING_KEY, code, "value", "old_value", "outcome")

@@ -9,6 +9,9 @@ from signalmill.functions.columns import floor_to
 from signalmill.functions.time import elapsed
 from signalmill.model import MAX_SILENCE, MILLISECOND, SIGNAL
 from signalmill.operators.ordered import time_slice, with_overlap
+from signalmill.workspace import materialize
+
+_PIECE_COLUMNS = ["slice_no", "start_ts", "end_ts", "n_rows", "opens_slice", "closes_slice"]
 
 
 def with_holds(
@@ -80,9 +83,61 @@ def _breaks_run(
     return ~F.coalesce(continues, F.lit(False))
 
 
-def _numbered_runs(rows: DataFrame, window: WindowSpec, starts: Column) -> DataFrame:
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return rows.withColumn("starts", starts).withColumn("run_no", F.count_if("starts").over(so_far))
+def _runs_within_slices(
+    sliced: DataFrame, keys: Sequence[str], state: Sequence[str], tiebreak: str, max_gap: int | None
+) -> DataFrame:
+    """The runs of each slice, flagged if they open or close it. A run's two ends describe it."""
+    in_slice = Window.partitionBy(*keys, "slice_no").orderBy("ts", tiebreak)
+    starts, place = F.col("starts"), F.col("place")
+    next_starts = F.lead(starts).over(in_slice)
+
+    def at_end(name: str) -> Column:
+        return F.when(F.col("ends"), F.col(name)).otherwise(F.lead(name).over(in_slice))
+
+    return (
+        sliced.withColumn("starts", _breaks_run(in_slice, state, "ts", "ts", max_gap))
+        .withColumns(
+            {
+                "place": F.row_number().over(in_slice),
+                "ends": F.coalesce(next_starts, F.lit(True)),
+                "closes_slice": next_starts.isNull(),
+            }
+        )
+        .where(starts | F.col("ends"))
+        .withColumns(
+            {
+                "start_ts": F.col("ts"),
+                "end_ts": at_end("ts"),
+                "n_rows": at_end("place") - place + 1,
+                "opens_slice": place == 1,
+                "closes_slice": at_end("closes_slice"),
+            }
+        )
+        .where(starts)
+        .select(*keys, *state, tiebreak, *_PIECE_COLUMNS)
+    )
+
+
+def _join_pieces(
+    pieces: DataFrame, keys: Sequence[str], state: Sequence[str], tiebreak: str, max_gap: int | None
+) -> DataFrame:
+    """Join the runs that continue across slices. Only those at an edge meet in one window."""
+    inside_of = F.when(~F.col("opens_slice") & ~F.col("closes_slice"), F.col("slice_no"))
+    along_edges = Window.partitionBy(*keys, "inside_of").orderBy("start_ts", tiebreak)
+    starts = ~F.col("opens_slice") | _breaks_run(along_edges, state, "start_ts", "end_ts", max_gap)
+    return (
+        pieces.withColumn("inside_of", inside_of)
+        .withColumn("starts", starts)
+        .withColumn("run_no", F.count_if("starts").over(along_edges))
+        .groupBy(*keys, "inside_of", "run_no", *state)
+        .agg(
+            F.min("start_ts").alias("start_ts"),
+            F.max("end_ts").alias("end_ts"),
+            F.sum("n_rows").alias("n_rows"),
+            F.max(F.when(F.col("starts"), F.col(tiebreak))).alias(tiebreak),
+        )
+        .drop("inside_of", "run_no")
+    )
 
 
 def collapse_runs(
@@ -91,44 +146,43 @@ def collapse_runs(
     state: Sequence[str],
     tiebreak: str,
     max_gap: int | None = None,
+    min_duration: int = 0,
 ) -> DataFrame:
     """One row per run of consecutive rows with equal `state` and no gap above `max_gap`.
 
-    Rows are ordered by `ts`, then `tiebreak`. Gives the keys, the state, `start_ts`, `end_ts`,
-    `n_rows` and the `tiebreak` of the run's first row.
-
-    Runs are found within time slices. Only the first and last run of each slice can reach into
-    another, so only those two meet in a window over the whole key.
+    Rows are ordered by `ts`, then the unique `tiebreak`. Gives the keys, the state, `start_ts`,
+    `end_ts`, `n_rows` and the `tiebreak` of the first row, for runs of at least `min_duration`.
     """
-    in_slice = Window.partitionBy(*keys, "slice_no").orderBy("ts", tiebreak)
-    sliced = rows.withColumn("slice_no", time_slice()).withColumn(
-        "ends_slice", F.lead("ts").over(in_slice).isNull()
+    sliced = rows.withColumn("slice_no", time_slice())
+    is_long = elapsed("start_ts", "end_ts") >= min_duration
+    pieces = _runs_within_slices(sliced, keys, state, tiebreak, max_gap).where(
+        is_long | F.col("opens_slice") | F.col("closes_slice")
     )
-    first_tiebreak = F.max(F.when(F.col("starts"), F.col(tiebreak))).alias(tiebreak)
-    opens_slice = F.col("run_no") == 1
-    pieces = (
-        _numbered_runs(sliced, in_slice, _breaks_run(in_slice, state, "ts", "ts", max_gap))
-        .groupBy(*keys, "slice_no", "run_no", *state)
+    return _join_pieces(pieces, keys, state, tiebreak, max_gap).where(is_long)
+
+
+def collapse_steady_runs(
+    rows: DataFrame, keys: Sequence[str], state: Sequence[str], tiebreak: str
+) -> DataFrame:
+    """Like `collapse_runs` across any gap, for a state that rarely changes.
+
+    A slice with a single state shrinks to one row before any shuffle. Only the rows of the other
+    slices are read again and put in order.
+    """
+    sliced, slice_key = rows.withColumn("slice_no", time_slice()), [*keys, "slice_no"]
+    states = materialize(
+        sliced.groupBy(*slice_key, *state)
         .agg(
+            F.min_by(tiebreak, "ts").alias(tiebreak),
             F.min("ts").alias("start_ts"),
             F.max("ts").alias("end_ts"),
             F.count("*").alias("n_rows"),
-            first_tiebreak,
-            F.max("ends_slice").alias("ends_slice"),
-        )
-        .withColumn("opens_slice", opens_slice)
-        .withColumn("inside_of", F.when(~opens_slice & ~F.col("ends_slice"), F.col("slice_no")))
-    )
-    along_edges = Window.partitionBy(*keys, "inside_of").orderBy("start_ts", tiebreak)
-    starts = ~F.col("opens_slice") | _breaks_run(along_edges, state, "start_ts", "end_ts", max_gap)
-    return (
-        _numbered_runs(pieces, along_edges, starts)
-        .groupBy(*keys, "inside_of", "run_no", *state)
-        .agg(
-            F.min("start_ts").alias("start_ts"),
-            F.max("end_ts").alias("end_ts"),
-            F.sum("n_rows").alias("n_rows"),
-            first_tiebreak,
         )
-        .drop("inside_of", "run_no")
+        .withColumn("is_alone", F.count("*").over(Window.partitionBy(slice_key)) == 1)
     )
+    edges = dict.fromkeys(["opens_slice", "closes_slice"], F.lit(True))
+    steady = states.where("is_alone").drop("is_alone").withColumns(edges)
+    changing = materialize(states.where("NOT is_alone").select(slice_key))
+    mixed = sliced.join(changing, slice_key, "left_semi")
+    pieces = steady.unionByName(_runs_within_slices(mixed, keys, state, tiebreak, None))
+    return _join_pieces(pieces, keys, state, tiebreak, None)

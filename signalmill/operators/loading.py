@@ -26,8 +26,6 @@ from signalmill.operators.scaling import scale_decoded
 from signalmill.workspace import materialize
 
 ROW_COLUMNS = [name for name in READING_COLUMNS if name != "id"]
-# Messages refused for these reasons never enter the loader's buffer.
-SHAPE_REASONS = ("malformed", "missing_key")
 
 
 def sanitize(messages: DataFrame) -> DataFrame:
@@ -58,25 +56,31 @@ def screen(messages: DataFrame, refused_for: Column | None = None) -> DataFrame:
     """
     breaches = [F.when(test, refusal) for test, refusal in _constraints()]
     refusal = F.coalesce(*([] if refused_for is None else [refused_for]), *breaches)
-    rows = with_columns_once(
-        sanitize(messages).withColumn("code", values.signal_code()), refusal=F.split(refusal, ":")
-    )
-    return rows.withColumns(
-        {
-            "value": F.col("value").try_cast(VALUE_TYPE),
-            "reason": F.get("refusal", 0),
-            "field_name": F.get("refusal", 1),
-        }
-    ).drop("refusal")
+    rows = _with_refusal(sanitize(messages).withColumn("code", values.signal_code()), refusal)
+    return rows.withColumn("value", F.col("value").try_cast(VALUE_TYPE))
 
 
-def screen_parsed(parsed: DataFrame) -> DataFrame:
-    """Like `screen`, starting from a parsed `body` that may be malformed or incomplete."""
+def _with_refusal(rows: DataFrame, refusal: Column) -> DataFrame:
+    """Add `reason` and `field_name` from a 'reason:field' text."""
+    parts = {"reason": F.get("refusal", 0), "field_name": F.get("refusal", 1)}
+    return with_columns_once(rows, refusal=F.split(refusal, ":")).withColumns(parts).drop("refusal")
+
+
+def _misshapen() -> Column:
     first_missing = F.substring_index(wire.missing_keys(KEYS_TO_LOAD), ",", 1)
-    misshapen = F.when(~wire.is_object(), "malformed").when(
+    return F.when(~wire.is_object(), "malformed").when(
         ~wire.has_keys(KEYS_TO_LOAD), F.concat(F.lit("missing_key:"), first_missing)
     )
-    return screen(wire.read_fields(parsed, KEYS_TO_SCALE), misshapen)
+
+
+def screen_shape(parsed: DataFrame) -> DataFrame:
+    """Give a `reason` to just the messages that are malformed or incomplete."""
+    return _with_refusal(parsed, _misshapen())
+
+
+def screen_parsed(parsed: DataFrame) -> DataFrame:
+    """Like `screen`, starting from a parsed `body` that may be malformed or incomplete."""
+    return screen(wire.read_fields(parsed, KEYS_TO_SCALE), _misshapen())
 
 
 def screen_payloads(messages: DataFrame) -> DataFrame:
@@ -103,6 +107,15 @@ def refused(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("reason").isNotNull())
 
 
+def at_times_of(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The `stored` readings that could share a reading key with one of `rows`.
+
+    The times of a live batch are few enough to broadcast, so a join on the key that follows does
+    not have to shuffle the table. Those of a backfill are not, and are joined by a shuffle.
+    """
+    return stored.join(rows.select("ts").distinct(), "ts", "left_semi")
+
+
 def new_readings(rows: DataFrame, stored: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame:
     """The first of `rows` for each reading key that `stored` does not have yet."""
     return ordered.first_per_key(rows, READING_KEY, order).join(stored, READING_KEY, "left_anti")
@@ -121,10 +134,11 @@ def all_refusals(screened: DataFrame, stored: DataFrame) -> DataFrame:
     A conflict is `already_stored`, or a `duplicate` of the message whose seq is `kept_seq`.
     """
     fit = storable(screened)
+    taken = at_times_of(stored, fit).select(*READING_KEY, F.lit(True).alias("stored")).distinct()
     contested = (
         fit.groupBy(*READING_KEY)
         .agg(F.min("seq").alias("kept_seq"), F.count("*").alias("n_messages"))
-        .join(stored.select(*READING_KEY, F.lit(True).alias("stored")).distinct(), READING_KEY, "left")
+        .join(taken, READING_KEY, "left")
         .where(F.col("stored") | (F.col("n_messages") > 1))
     )
     conflicts = (
@@ -173,15 +187,18 @@ def with_flush_batches(
     A backlog can put any number of messages in one interval, so they are counted in slices of
     `seq`. The input is read three times.
     """
+    cuts = ordered.cut_points(messages, "seq")
     placed = ordered.over_slices(
-        messages.withColumn("window_start", bucket("received_at", round(interval_s * SECOND))),
+        ordered.with_range_slices(messages, "seq", cuts, "slice_no").withColumn(
+            "window_start", bucket("received_at", round(interval_s * SECOND))
+        ),
         keys=["window_start"],
         order=["seq"],
-        slice_no=ordered.range_slice("seq", ordered.cut_points(messages, "seq")),
+        slice_no=F.col("slice_no"),
         place=ordered.running_sum(F.lit(1)),
     )
     batch_no = floor_div(F.col("place") - 1, batch_rows) + 1
-    return placed.withColumn("batch_no", batch_no.cast("int")).drop("place")
+    return placed.withColumn("batch_no", batch_no.cast("int")).drop("place", "slice_no")
 
 
 def summarize_flush_batches(

@@ -1,5 +1,6 @@
 """Between JSON payloads and typed rows. Every step works row by row, in batches and streams."""
 
+import json
 import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
@@ -9,7 +10,6 @@ from pyspark.sql import functions as F
 
 from signalmill.functions import strict_json
 from signalmill.functions.columns import ColumnOrName, as_column, with_columns_once
-from signalmill.functions.time import format_instant
 from signalmill.model import KEYS_TO_LOAD, KEYS_TO_SCALE, MESSAGE_FIELDS, RAW_TOPIC
 
 VALUE_COLUMNS = ["value_kind", "value_number", "value_text"]
@@ -18,6 +18,12 @@ DECODED_COLUMNS = [
 ]
 BODY_TYPE = strict_json.object_schema(MESSAGE_FIELDS)
 
+_WRITE_OPTIONS = {
+    "ignoreNullFields": "false",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'",
+}
+
 
 def _on_the_wire(wire_keys: Mapping[str, str] | None) -> dict[str, str]:
     return {key: (wire_keys or {}).get(key, key) for key in MESSAGE_FIELDS}
@@ -29,8 +35,8 @@ def parse_payloads(messages: DataFrame, wire_keys: Mapping[str, str] | None = No
     `wire_keys` maps message keys to the names that a feed uses instead.
     """
     schema = strict_json.object_schema(_on_the_wire(wire_keys).values())
-    body = strict_json.parse_whole(F.col("payload"), schema)
-    return with_columns_once(messages, body=body.cast(BODY_TYPE))
+    parsed = strict_json.with_parsed(messages, "body", F.col("payload"), schema)
+    return parsed.withColumn("body", F.col("body").cast(BODY_TYPE)) if wire_keys else parsed
 
 
 def is_object() -> Column:
@@ -77,9 +83,7 @@ def decode(messages: DataFrame, keys: Iterable[str] = tuple(MESSAGE_FIELDS)) ->
 
 def non_object_verdict() -> Column:
     """For a payload that is no object: 'not_object' if it is other JSON, else 'undecodable'."""
-    payload = F.col("payload")
-    is_json = strict_json.parse_whole(payload, "variant").isNotNull()
-    return F.when(is_json, "not_object").otherwise("undecodable")
+    return F.when(strict_json.is_json(F.col("payload")), "not_object").otherwise("undecodable")
 
 
 def validate(messages: DataFrame) -> DataFrame:
@@ -101,19 +105,19 @@ def validate(messages: DataFrame) -> DataFrame:
 
 def encode(wire_keys: Mapping[str, str] | None = None) -> Column:
     """The payload for typed message columns whose value is a number, boolean, string or null."""
-    number = F.col("value_number")
+    kind, number = F.col("value_kind"), F.col("value_number")
+    # The value is written apart from the other fields, as `to_json` would put NaN in quotes.
     value = (
-        F.when(F.col("value_kind") == "boolean", (number != 0).cast("string"))
-        .when(F.col("value_kind") == "number", number.cast("string"))
-        .otherwise(F.to_json(F.col("value_text").cast("variant")))
-    )
-    texts = {"value": value, "ts": F.concat(F.lit('"'), format_instant("ts"), F.lit('"'))}
-    return strict_json.json_object(
-        {
-            name: F.coalesce(texts.get(key, F.to_json(F.col(key).cast("variant"))), F.lit("null"))
-            for key, name in _on_the_wire(wire_keys).items()
-        }
+        F.when(kind == "boolean", (number != 0).cast("string"))
+        .when(kind == "number", number.cast("string"))
+        .when(kind == "string", F.to_json(F.col("value_text").cast("variant")))
+        .otherwise("null")
     )
+    names = _on_the_wire(wire_keys)
+    opening = F.lit("{" + json.dumps(names.pop("value")) + ":")
+    others = F.struct(*(F.col(key).alias(name) for key, name in names.items()))
+    after_brace = F.substr(F.to_json(others, _WRITE_OPTIONS), F.lit(2))
+    return F.concat(opening, value, F.lit(","), after_brace)
 
 
 def field_text(key: str) -> Column:

@@ -8,10 +8,12 @@ What a slice must know of the others reaches it in one of two ways:
 * `with_overlap` copies the rows near an edge, for look-ups of a bounded time.
 """
 
+import math
 import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -55,17 +57,13 @@ def cut_points(rows: DataFrame, position: str, n_slices: int | None = None) -> l
     return sorted(set(rows.selectExpr(quantiles).first()[0] or []))
 
 
-def range_slice(position: str, cuts: Sequence[int]) -> Column:
-    """How many of the ascending `cuts` lie below `position`, found by binary search."""
-
-    def search(low: int, high: int) -> str:
-        if low == high:
-            return str(low)
-        middle = (low + high) // 2
-        below, above = search(low, middle), search(middle + 1, high)
-        return f"IF({position} <= {cuts[middle]}, {below}, {above})"
-
-    return F.expr(search(0, len(cuts)))
+def with_range_slices(rows: DataFrame, position: str, cuts: Sequence[int], name: str) -> DataFrame:
+    """Add `name`, the number from 0 of the slice between `cuts` that holds a row's `position`."""
+    if not cuts:
+        return rows.withColumn(name, F.lit(0))
+    splits = sorted({-math.inf, *(cut + 0.5 for cut in cuts), math.inf})
+    sliced = Bucketizer(splits=splits, inputCol=position, outputCol=name).transform(rows)
+    return sliced.withColumn(name, F.col(name).cast("int"))
 
 
 @dataclass(frozen=True)
@@ -163,7 +161,7 @@ def _whole_table_slices(
     At most `MAX_RANGE_SLICES` numbers are collected, however large the table is.
     """
     cuts = cut_points(rows, position)
-    sliced = rows.withColumn("_slice", range_slice(position, cuts))
+    sliced = with_range_slices(rows, position, cuts, "_slice")
     summaries = dict(sliced.groupBy("_slice").agg(summary).collect())
     earlier, so_far = [], None
     for number in range(len(cuts) + 1):

@@ -1,31 +1,60 @@
-"""Exact percentiles from histograms, without gathering the values of a group in one task."""
+"""Exact percentiles without gathering, or even shuffling, all the values of a group."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalmill.operators import ordered
+from signalmill.workspace import materialize
 
-# Slices are about 0.4% of their magnitude wide, so any range of values makes few of them.
-_SLICES_PER_E_FOLD = 256
+# Bins are about 0.4% of their magnitude wide, so any range of values makes a few thousand at most.
+_BINS_PER_E_FOLD = 256
 
 
-def with_ranks(
-    histogram: DataFrame, keys: Sequence[str], value: str, **more: ordered.Carried
+def _reaches(rank: Column, percent: int) -> Column:
+    return 100 * rank >= percent * F.col("n")
+
+
+def exact_percentiles(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    percents: Mapping[str, int],
+    weight: str | None = None,
 ) -> DataFrame:
-    """Prepare rows of distinct values and their `weight` for `percentile`.
+    """Per key, a column for each of `percents` with the value at rank ceil(n * percent / 100).
 
-    Adds `rank`, the weight up to and including the value, and `n`, the key's whole weight.
+    A first pass counts the values in coarse bins and finds the bins that hold those ranks. A
+    second one ranks just the distinct values of these bins. A row counts `weight` times, or once.
     """
     number = F.col(value).cast("double")
-    slice_no = F.floor(F.signum(number) * F.log1p(F.abs(number) * 1000) * _SLICES_PER_E_FOLD)
-    weight = F.col("weight")
-    ranks = {"rank": ordered.running_sum(weight), "n": ordered.key_total(weight)}
-    return ordered.over_slices(histogram, keys, [value], slice_no, **ranks, **more)
-
-
-def percentile(value: str, percent: int) -> Column:
-    """An aggregate for the value at rank ceil(n * percent / 100); null if n is 0."""
-    reaches = (F.col("weight") > 0) & (100 * F.col("rank") >= percent * F.col("n"))
-    return F.min(F.when(reaches, F.col(value)))
+    bin_no = F.floor(F.signum(number) * F.log1p(F.abs(number) * 1000) * _BINS_PER_E_FOLD)
+    binned, bin_key = rows.withColumn("bin_no", bin_no), [*keys, "bin_no"]
+    counted = (F.sum(weight) if weight else F.count("*")).alias("size")
+    size, below = F.col("size"), F.col("below")
+
+    whole_key = Window.partitionBy(*keys)
+    holds_a_rank = F.lit(False)
+    for percent in percents.values():
+        holds_a_rank |= _reaches(below + size, percent) & ~_reaches(below, percent)
+    wanted = materialize(
+        binned.groupBy(bin_key)
+        .agg(counted)
+        .withColumn("below", F.sum(size).over(whole_key.orderBy("bin_no")) - size)
+        .withColumn("n", F.sum(size).over(whole_key))
+        .where(holds_a_rank)
+        .drop("size")
+    )
+
+    picks = [
+        F.min(F.when(_reaches(F.col("rank"), percent), F.col(value))).alias(name)
+        for name, percent in percents.items()
+    ]
+    return (
+        binned.join(wanted, bin_key)
+        .groupBy(*bin_key, "below", "n", value)
+        .agg(counted)
+        .withColumn("rank", below + F.sum(size).over(Window.partitionBy(bin_key).orderBy(value)))
+        .groupBy(*keys)
+        .agg(*picks)
+    )

@@ -89,13 +89,18 @@ def roll_up(sums: DataFrame, width: int) -> DataFrame:
     )
 
 
-def pivot_means(sums: DataFrame, resolution: str, selection: Selection) -> DataFrame:
+def pivot_means(
+    sums: DataFrame, resolution: str, selection: Selection, buckets: DataFrame | None = None
+) -> DataFrame:
     """One row per bucket with any reading: `ts`, then the plain mean under each label.
 
     Readings shrink to one sum per cell before the first shuffle. Those of unselected codes
-    shrink to one per bucket, which is enough to give the bucket its row.
+    shrink to one per bucket, which is enough to give the bucket its row. With `buckets`, only the
+    rows with a `ts` listed there are made.
     """
     cells = roll_up(sums.withColumn("code", selection.label()), bucket_width(resolution))
+    if buckets is not None:
+        cells = cells.join(buckets, "ts")
     mean = F.col("total").cast("double") / F.col("n_readings")
     # Cells are shuffled while they are narrow; a partial pivot would shuffle mostly empty rows.
     wide = cells.repartition("ts").groupBy("ts").pivot("code", selection.labels).agg(F.max(mean))
@@ -118,17 +123,22 @@ def unpivot(wide: DataFrame, labels: Sequence[str], label_name: str = "code") ->
 
     `labels` name the columns after `ts`. A row without cells gives the label '' and a null value.
     """
-    names = f"CAST(array({', '.join(map(sql_text, labels))}) AS array<string>)"
     casts = ", ".join(f"try_cast({quoted(name)} AS double)" for name in wide.columns[1:])
-    cells = f"arrays_zip({names}, CAST(array({casts}) AS array<double>))"
-    filled = f"filter({cells}, cell -> cell.`1` IS NOT NULL)"
-    return wide.selectExpr("ts", f"inline_outer({filled}) AS (label, value)").select(
-        "ts", F.coalesce("label", F.lit("")).alias(label_name), "value"
+    cells, place = F.col("cells"), F.col("place")
+    names = F.expr(f"array({', '.join(map(sql_text, [*labels, '']))})")
+    return (
+        wide.selectExpr("ts", f"CAST(array({casts}) AS array<double>) AS cells")
+        .withColumn("cells", F.when(F.array_max(cells).isNotNull(), cells))
+        .select("ts", F.posexplode_outer(cells).alias("place", "value"))
+        .where(F.col("value").isNotNull() | place.isNull())
+        .select("ts", names[F.coalesce(place, F.lit(len(labels)))].alias(label_name), "value")
     )
 
 
 def with_layout(wide: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """`wide` as `ts` and then exactly these typed columns in alphabetical order; new ones null."""
+    if wide.dtypes == [("ts", "timestamp"), *sorted(types.items())]:
+        return wide
     present = set(wide.columns)
     cells = [
         f"CAST({quoted(name) if name in present else 'NULL'} AS {types[name]}) AS {quoted(name)}"
@@ -141,22 +151,24 @@ def cell_types(wide: DataFrame) -> dict[str, str]:
     return {name: data_type for name, data_type in wide.dtypes if name != "ts"}
 
 
-def merge_wide(stored: DataFrame, staged: DataFrame, overwrite: bool = True) -> DataFrame:
+def merge_wide(
+    stored: DataFrame, staged: DataFrame, overwrite: bool = True, buckets: DataFrame | None = None
+) -> DataFrame:
     """Merge wide rows by `ts`, matching columns by name and keeping the columns of both.
 
     Where both have a `ts`, every staged cell replaces the stored one, even a null. Without
-    `overwrite`, such a row stays as it is stored.
+    `overwrite`, such a row stays as it is stored. `buckets` is the `ts` of the staged rows, for
+    a caller that has a cheaper way to it.
+
+    Whole rows are only ever filtered by a join. Just the columns that staging lacks are joined on.
     """
     old, new = cell_types(stored), cell_types(staged)
-    takes_staged = "staged.ts IS NOT NULL" if overwrite else "stored.ts IS NULL"
-
-    def cell(name: str) -> str:
-        kept = f"stored.{quoted(name)}" if name in old else "NULL"
-        merged = f"IF({takes_staged}, staged.{quoted(name)}, {kept})" if name in new else kept
-        return f"{merged} AS {quoted(name)}"
-
-    return (
-        stored.alias("stored")
-        .join(staged.alias("staged"), F.expr("stored.ts = staged.ts"), "full")
-        .selectExpr("coalesce(stored.ts, staged.ts) AS ts", *map(cell, sorted(old | new)))
-    )
+    if overwrite:
+        unstaged = [quoted(name) for name in old if name not in new]
+        replaced = staged.select("ts") if buckets is None else buckets
+        if unstaged:
+            staged = staged.join(stored.select("ts", *unstaged), "ts", "left")
+        stored = stored.join(replaced, "ts", "left_anti")
+    else:
+        staged = staged.join(stored.select("ts"), "ts", "left_anti")
+    return with_layout(stored, new | old).union(with_layout(staged, new | old))

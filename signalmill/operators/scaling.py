@@ -1,5 +1,7 @@
 """Scaling of raw values to engineering units, by the first rule for their browse name."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,9 +72,12 @@ def scale_decoded(decoded: DataFrame, rules: DataFrame) -> DataFrame:
     return scale_values(decoded, rules).withColumn("reason", reason)
 
 
-def scale_payloads(raw: DataFrame, rules: DataFrame) -> DataFrame:
+def scale_payloads(
+    raw: DataFrame, rules: DataFrame, wire_keys: Mapping[str, str] | None = None
+) -> DataFrame:
     """One outgoing message per raw one: scaled, or unchanged on the topic for rejects."""
-    scaled = scale_decoded(wire.decode(raw, ["browse_name", "value"]), rules)
+    parsed = wire.parse_payloads(raw, wire_keys)
+    scaled = scale_decoded(wire.read_fields(parsed, ["browse_name", "value"]), rules)
     accepted = F.col("reason").isNull()
     value = F.when(F.col("is_scaled"), F.col("value_number").cast("string")).otherwise(
         wire.field_text("value")
@@ -93,7 +98,10 @@ def rule_usage(rules: DataFrame, raw: DataFrame) -> DataFrame:
         wire.decode(raw, ["browse_name", "controller"])
         .where(wire.has_keys(KEYS_TO_SCALE))
         .groupBy("browse_name")
-        .agg(F.count("*").alias("n_messages"), F.count_distinct("controller").alias("n_controllers"))
+        .agg(
+            F.count("*").alias("n_messages"),
+            F.count_distinct("controller").alias("n_controllers"),
+        )
     )
     in_force = rules_in_force(rules).join(traffic, "browse_name", "left").drop("browse_name")
     state = (

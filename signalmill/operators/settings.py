@@ -22,7 +22,7 @@ MESSAGE_SETTINGS = ["site", "browse_name", "data_type", "is_run_status", "tier"]
 def resolve_settings(config: DataFrame) -> DataFrame:
     """One row per signal, from its first named node, with the defaults filled in."""
     nodes = (
-        config.select("entry_no", "controller", "site", F.posexplode("nodes").alias("place", "node"))
+        config.select("*", F.posexplode("nodes").alias("place", "node"))
         .select("entry_no", "place", "controller", "site", "node.*")
         .dropna(subset=["controller", "route_name", "browse_name"])
         .withColumns({name: F.coalesce(name, F.lit(value)) for name, value in DEFAULTS.items()})

@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from signalmill.functions.columns import floor_div, is_finite
-from signalmill.model import HEARTBEAT, MINUTE, SAMPLE_SCHEMA, SIGNAL, WARMUP_SAMPLES
+from signalmill.functions.columns import is_finite
+from signalmill.model import HEARTBEAT, SAMPLE_SCHEMA, SIGNAL, WARMUP_SAMPLES
 from signalmill.operators import ordered
 from signalmill.operators import thinning_tasks as tasks
+from signalmill.operators.blocks import BLOCK_COLUMNS, BLOCK_KEY, Blocks, cut_into_blocks
 from signalmill.operators.settings import samples_of
 
 # The task code travels with the job, so executors need not have this package installed.
@@ -33,21 +34,26 @@ cloudpickle.register_pickle_by_value(tasks)
 SAMPLE_COLUMNS = ["seq", *SIGNAL, "ts", "value"]
 KEPT_SCHEMA = f"{SAMPLE_SCHEMA}, reason string, previous_kept double, n_skipped bigint"
 
-# A block holds a fair share of the samples for one core, within these bounds.
-MIN_BLOCK_ROWS = 100_000
-MAX_BLOCK_ROWS = 1_000_000
+_NEW_LANE = {
+    "block": 0,
+    "lane_no": 0,
+    "on_change": False,
+    "keep_all": False,
+    "warmup_left": 1,
+    "n_skipped": 0,
+}
 
-_UNSET_LANE = {"lane_no": 0, "on_change": False, "keep_all": False, "warmup_left": 1, "n_skipped": 0}
+BlockWork = Callable[[tasks.Block, list[dict]], pa.Table]
 
 
 def make_lanes(signals: DataFrame, **fields: Column | float) -> DataFrame:
     """One lane per row of `signals`, which keeps the first sample and whatever `fields` ask for.
 
-    The policy is set by `threshold`, `on_change`, `keep_all`, `heartbeat_us` and `warmup_left`.
-    `held_us`, `held_value` and `newest_us` resume a lane. Several lanes of one signal need
-    different values of `lane_no`.
+    `signals` are numbered as in `Blocks.signals`. The policy is set by `threshold`, `on_change`,
+    `keep_all`, `heartbeat_us` and `warmup_left`. `held_us`, `held_value` and `newest_us` resume a
+    lane. Several lanes of one signal need different values of `lane_no`.
     """
-    given = _UNSET_LANE | {name: F.col(name) for name in SIGNAL} | {"block": 0} | fields
+    given = _NEW_LANE | {name: F.col(name) for name in [*SIGNAL, "signal_no"]} | fields
     schema = from_arrow_schema(tasks.LANE_SCHEMA)
     return signals.select(
         [F.lit(given.get(field.name)).cast(field.dataType).alias(field.name) for field in schema]
@@ -57,7 +63,7 @@ def make_lanes(signals: DataFrame, **fields: Column | float) -> DataFrame:
 def policy_lanes(
     settings: DataFrame, warmup: int = WARMUP_SAMPLES, heartbeat: int = HEARTBEAT, **resume: Column
 ) -> DataFrame:
-    """The publish policy of every signal in `settings`, as a lane."""
+    """The publish policy of every numbered signal in `settings`, as a lane."""
     policy = {
         "threshold": F.when(~F.col("is_run_status"), F.col("variation_threshold")),
         "on_change": F.col("is_run_status"),
@@ -68,37 +74,8 @@ def policy_lanes(
     return make_lanes(settings, **(policy | resume))
 
 
-def _block_no(position: Column, width: int | None) -> Column:
-    return F.lit(0).cast("bigint") if width is None else floor_div(position, width)
-
-
-def _block_width(
-    samples: DataFrame, position: Column, min_width: int, block_rows: int | None
-) -> int | None:
-    """How wide a range of `position` a block may span, or None if every signal fits one block."""
-    cores = samples.sparkSession.sparkContext.defaultParallelism
-    span = F.max(position).cast("double") - F.min(position)
-    width = None
-    while width != min_width:
-        total, fullest, its_span = (
-            samples.groupBy(*SIGNAL, _block_no(position, width).alias("block"))
-            .agg(F.count("*").alias("n"), span.alias("span"))
-            .agg(F.sum("n"), F.max("n"), F.max_by("span", "n"))
-            .first()
-        )
-        limit = block_rows or min(max((total or 0) // cores, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
-        if not total or fullest <= limit:
-            break
-        width = max(min_width, int(its_span * limit / fullest / 2))
-    return width
-
-
 def _per_block(
-    samples: DataFrame,
-    lanes: DataFrame,
-    work: Callable[[tasks.Block, list[dict]], pa.Table],
-    schema: StructType,
-    by_arrival: bool,
+    samples: DataFrame, lanes: DataFrame, work: BlockWork, schema: StructType, by_arrival: bool
 ) -> DataFrame:
     """Run `work` on every block that has samples and lanes."""
     nothing = to_arrow_schema(schema).empty_table()
@@ -107,77 +84,61 @@ def _per_block(
         block_lanes = lane_rows.to_pylist()
         if not block_lanes or not rows.num_rows:
             return nothing
-        rows = rows.select(SAMPLE_COLUMNS)
+        rows = rows.select(BLOCK_COLUMNS)
         if by_arrival:
             block = tasks.Block.by_arrival(rows, block_lanes[0]["newest_us"])
         else:
             block = tasks.Block.by_time(rows)
-        return work(block, block_lanes).cast(nothing.schema) if len(block) else nothing
+        if not block:
+            return nothing
+        return work(block, block_lanes).select(nothing.column_names).cast(nothing.schema)
 
-    keys = [*SIGNAL, "block"]
-    return samples.groupBy(keys).cogroup(lanes.groupBy(keys)).applyInArrow(run, schema)
+    return samples.groupBy(BLOCK_KEY).cogroup(lanes.groupBy(BLOCK_KEY)).applyInArrow(run, schema)
 
 
-def _lanes_at_block_starts(blocked: DataFrame, lanes: DataFrame, by_arrival: bool) -> DataFrame:
-    """One row per lane and block, with the lane's true progress at the start of that block."""
-    earlier = Window.partitionBy(SIGNAL).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (
-        blocked.groupBy(*SIGNAL, "block")
-        .agg(F.max(F.unix_micros("ts")).alias("last_us"))
-        .select(*SIGNAL, "block", F.max("last_us").over(earlier).alias("earlier_us"))
-    )
+def _lanes_at_block_starts(blocks: Blocks, lanes: DataFrame) -> DataFrame:
+    """One row per lane and block of a cut signal, with the lane's true progress at its start."""
+    in_order = Window.partitionBy("signal_no").orderBy("block")
+    earlier = F.max("last_us").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     in_every_block = (
-        blocks.join(lanes.drop("block"), SIGNAL)
+        blocks.listing.select(*BLOCK_KEY, earlier.alias("earlier_us"))
+        .join(lanes.drop("block"), "signal_no")
         .withColumn("newest_us", F.greatest("newest_us", "earlier_us"))
         .select([F.col(name).alias(name) for name in tasks.LANE_SCHEMA.names])
     )
     schema = from_arrow_schema(tasks.ROUTES_SCHEMA)
     return (
-        _per_block(blocked, in_every_block, tasks.routes, schema, by_arrival)
-        .repartition(*SIGNAL, "lane_no")
-        .sortWithinPartitions(*SIGNAL, "lane_no", "block")
+        _per_block(blocks.cut, in_every_block, tasks.routes, schema, blocks.by_arrival)
+        .repartition("signal_no", "lane_no")
+        .sortWithinPartitions("signal_no", "lane_no", "block")
         .mapInArrow(tasks.follow_routes, from_arrow_schema(tasks.LANE_SCHEMA))
     )
 
 
-def _walk(
-    samples: DataFrame,
-    lanes: DataFrame,
-    work: Callable[[tasks.Block, list[dict]], pa.Table],
-    schema: StructType,
-    by_arrival: bool,
-    block_rows: int | None,
-) -> DataFrame:
-    if by_arrival:
-        position, min_width = F.col("seq"), block_rows or MIN_BLOCK_ROWS
-    else:
-        position, min_width = F.unix_micros("ts"), MINUTE
-    width = _block_width(samples, position, min_width, block_rows)
-    blocked = samples.select(*SAMPLE_COLUMNS, _block_no(position, width).alias("block"))
-    if width is not None:
-        lanes = _lanes_at_block_starts(blocked, lanes, by_arrival)
-    return _per_block(blocked, lanes, work, schema, by_arrival)
-
-
-def thin(
-    samples: DataFrame, lanes: DataFrame, by_arrival: bool = False, block_rows: int | None = None
-) -> DataFrame:
+def _walk(blocks: Blocks, lanes: DataFrame, work: BlockWork, schema: StructType) -> DataFrame:
+    walked = _per_block(blocks.whole, lanes, work, schema, blocks.by_arrival)
+    if blocks.cut is None:
+        return walked
+    resumed = _lanes_at_block_starts(blocks, lanes)
+    return walked.union(_per_block(blocks.cut, resumed, work, schema, blocks.by_arrival))
+
+
+def thin(blocks: Blocks, lanes: DataFrame) -> DataFrame:
     """The samples that each signal's lane keeps, with `reason`, `previous_kept` and `n_skipped`.
 
-    Samples are taken by `ts`, then `seq`. With `by_arrival` they are taken by `seq`, and those
-    older than an earlier arrival are ignored. Signals without a lane give nothing.
+    Samples are taken by `ts`, then `seq`. In blocks that were cut by arrival they are taken by
+    `seq`, and those older than an earlier arrival are ignored. A signal needs a lane to give rows.
     """
-    schema = StructType.fromDDL(KEPT_SCHEMA)
-    return _walk(samples, lanes, tasks.kept_rows, schema, by_arrival, block_rows)
+    return _walk(blocks, lanes, tasks.kept_rows, StructType.fromDDL(KEPT_SCHEMA))
 
 
-def tally(samples: DataFrame, lanes: DataFrame, block_rows: int | None = None) -> DataFrame:
+def tally(blocks: Blocks, lanes: DataFrame) -> DataFrame:
     """Per signal and threshold, how many samples its lane would keep, why, and at what error."""
     schema = from_arrow_schema(tasks.TALLY_SCHEMA)
     sums = [name for name in schema.names if name.startswith("n_") or name == "error_sum"]
     return (
-        _walk(samples, lanes, tasks.tallies, schema, False, block_rows)
-        .groupBy(*SIGNAL, "threshold")
+        _walk(blocks, lanes, tasks.tallies, schema)
+        .groupBy(*SIGNAL, "signal_no", "threshold")
         .agg(*(F.sum(name).alias(name) for name in sums), F.max("max_error").alias("max_error"))
     )
 
@@ -187,26 +148,25 @@ def apply_publish_policy(
     settings: DataFrame,
     warmup: int = WARMUP_SAMPLES,
     heartbeat: int = HEARTBEAT,
-    block_rows: int | None = None,
 ) -> DataFrame:
     """The samples that the full policy publishes in time order, each with its `reason`."""
-    lanes = policy_lanes(settings, warmup, heartbeat)
-    return thin(samples, lanes, block_rows=block_rows).select(*SAMPLE_COLUMNS, "reason")
+    blocks = cut_into_blocks(samples, settings)
+    lanes = policy_lanes(blocks.signals, warmup, heartbeat)
+    return thin(blocks, lanes).select(*SAMPLE_COLUMNS, "reason")
 
 
-def deadband(samples: DataFrame, threshold: float, block_rows: int | None = None) -> DataFrame:
+def deadband(samples: DataFrame, threshold: float) -> DataFrame:
     """The finite samples that moved by `threshold`, relative to the last one kept."""
-    lanes = make_lanes(samples.select(SIGNAL).distinct(), threshold=threshold)
-    kept = thin(samples.where(is_finite("value")), lanes, block_rows=block_rows)
-    return kept.select(*SAMPLE_COLUMNS, "previous_kept")
+    blocks = cut_into_blocks(samples.where(is_finite("value")))
+    lanes = make_lanes(blocks.signals, threshold=threshold)
+    return thin(blocks, lanes).select(*SAMPLE_COLUMNS, "previous_kept")
 
 
-def heartbeats(
-    samples: DataFrame, interval: int = HEARTBEAT, block_rows: int | None = None
-) -> DataFrame:
+def heartbeats(samples: DataFrame, interval: int = HEARTBEAT) -> DataFrame:
     """The samples that come at least `interval` after the last one kept."""
-    lanes = make_lanes(samples.select(SIGNAL).distinct(), heartbeat_us=interval)
-    return thin(samples, lanes, block_rows=block_rows).select(*SAMPLE_COLUMNS, "n_skipped")
+    blocks = cut_into_blocks(samples)
+    lanes = make_lanes(blocks.signals, heartbeat_us=interval)
+    return thin(blocks, lanes).select(*SAMPLE_COLUMNS, "n_skipped")
 
 
 def changes_of_status(samples: DataFrame, settings: DataFrame) -> DataFrame:

@@ -10,12 +10,16 @@ import pyarrow as pa
 
 # Why a sample is kept, in order of precedence.
 REASONS = ("warmup", "all", "change", "deadband", "heartbeat")
-WARMUP, ALL, CHANGE, DEADBAND, HEARTBEAT = range(len(REASONS))
 
 # Keeps the relative change finite after a kept zero.
 EPSILON = 1e-9
 
-_SIGNAL = [("controller", pa.string()), ("namespace_index", pa.int32()), ("route_name", pa.string())]
+_SIGNAL = [
+    ("controller", pa.string()),
+    ("namespace_index", pa.int32()),
+    ("route_name", pa.string()),
+    ("signal_no", pa.int64()),
+]
 _PROGRESS = [
     ("warmup_left", pa.int64()),
     ("held_us", pa.int64()),
@@ -96,10 +100,13 @@ class Block:
         return self.times.tolist(), self.values.tolist(), self.nulls.tolist()
 
 
-def walk(block: Block, lane: dict) -> Iterator[tuple[int, int]]:
-    """The position and reason of each sample that a lane keeps."""
+def walk(block: Block, lane: dict) -> Iterator[int]:
+    """The position of each sample that a lane keeps."""
+    if lane["keep_all"]:
+        yield from range(len(block))
+        return
     times, values, nulls = block.as_lists
-    warmup, keep_all, on_change = lane["warmup_left"], lane["keep_all"], lane["on_change"]
+    warmup, on_change = lane["warmup_left"], lane["on_change"]
     has_deadband = lane["threshold"] is not None
     threshold = lane["threshold"] if has_deadband else math.nan
     heartbeat = math.inf if lane["heartbeat_us"] is None else lane["heartbeat_us"]
@@ -110,38 +117,51 @@ def walk(block: Block, lane: dict) -> Iterator[tuple[int, int]]:
     # A failed read does not replace a measurement just because a heartbeat is due.
     skips_nulls = has_deadband and lane["held_value"] is not None
     for position, value in enumerate(values):
-        if position < warmup:
-            reason = WARMUP
-        elif keep_all:
-            reason = ALL
-        elif on_change and value != held:
-            reason = CHANGE
-        elif abs(value - held) / scale >= threshold:
-            reason = DEADBAND
-        elif times[position] >= due and not (skips_nulls and nulls[position]):
-            reason = HEARTBEAT
-        else:
-            continue
-        yield position, reason
-        held, scale, due = value, abs(value) + EPSILON, times[position] + heartbeat
-        skips_nulls = has_deadband and not nulls[position]
-
-
-def _walked(block: Block, lane: dict) -> np.ndarray:
-    return np.array(list(walk(block, lane)), dtype=np.int64).reshape(-1, 2).T
+        if (
+            abs(value - held) / scale >= threshold
+            or (on_change and value != held)
+            or (times[position] >= due and not (skips_nulls and nulls[position]))
+            or position < warmup
+        ):
+            yield position
+            held, scale, due = value, abs(value) + EPSILON, times[position] + heartbeat
+            skips_nulls = has_deadband and not nulls[position]
+
+
+def _moves(lane: dict, values: np.ndarray, held: np.ndarray) -> np.ndarray:
+    """Whether each value is a change, or a move beyond the deadband, from the one held."""
+    if lane["on_change"]:
+        return values != held
+    threshold = math.nan if lane["threshold"] is None else lane["threshold"]
+    with np.errstate(all="ignore"):
+        return np.abs(values - held) / (np.abs(held) + EPSILON) >= threshold
+
+
+def _walked(block: Block, lane: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The kept positions, the place of each one's reason in `REASONS`, and all values held."""
+    positions = np.fromiter(walk(block, lane), np.int64)
+    held = np.append(np.array(lane["held_value"], dtype=float), block.values[positions])
+    moved = _moves(lane, held[1:], held[:-1])
+    applies = np.broadcast_arrays(
+        positions < lane["warmup_left"], lane["keep_all"], moved & lane["on_change"], moved, True
+    )
+    return positions, np.argmax(applies, axis=0), held
 
 
 def kept_rows(block: Block, lanes: list[dict]) -> pa.Table:
     """The samples that the one lane keeps, with `reason`, `previous_kept` and `n_skipped`."""
     (lane,) = lanes
-    positions, reasons = _walked(block, lane)
+    positions, reasons, _ = _walked(block, lane)
     kept = block.rows.take(positions)
     held = pa.chunked_array([[lane["held_value"]], *kept["value"].chunks], pa.float64())
-    skipped = np.diff(positions, prepend=-1 - lane["n_skipped"]) - 1
-    return (
-        kept.append_column("reason", pa.array(REASONS).take(reasons))
-        .append_column("previous_kept", held[: len(kept)])
-        .append_column("n_skipped", pa.array(skipped))
+    return pa.table(
+        dict(zip(kept.column_names, kept.columns))
+        | {name: pa.repeat(pa.scalar(lane[name], kind), len(kept)) for name, kind in _SIGNAL}
+        | {
+            "reason": pa.array(REASONS).take(reasons),
+            "previous_kept": held[: len(kept)],
+            "n_skipped": np.diff(positions, prepend=-1 - lane["n_skipped"]) - 1,
+        }
     )
 
 
@@ -149,8 +169,7 @@ def tallies(block: Block, lanes: list[dict]) -> pa.Table:
     """Per lane, how many samples it keeps and how far the others are from the held value."""
     rows = []
     for lane in lanes:
-        positions, reasons = _walked(block, lane)
-        held = np.append(np.array(lane["held_value"], dtype=float), block.values[positions])
+        positions, reasons, held = _walked(block, lane)
         spans = np.diff(positions, prepend=0, append=len(block))
         with np.errstate(all="ignore"):
             errors = np.abs(block.values - np.repeat(held, spans))
@@ -187,23 +206,17 @@ def _next_kept(block: Block, lane: dict) -> np.ndarray:
     due = _next_heartbeat(block, lane)
     if not lane["on_change"] and lane["threshold"] is None:
         return due
-    scale = np.abs(held) + EPSILON
-
-    def moves(values: np.ndarray) -> np.ndarray:
-        if lane["on_change"]:
-            return values != held
-        return np.abs(values - held) / scale >= lane["threshold"]
-
     # NaN is always a change, but never a move beyond the deadband.
     highest, lowest = (np.maximum, np.minimum) if lane["on_change"] else (np.fmax, np.fmin)
     highs = lows = np.append(held, held[-1])
     stretches, length, reach = [], 1, (due - following).max()
     while length <= reach:
         stretches.append((length, highs, lows))
-        ahead = np.minimum(np.arange(end + 1) + length, end)
-        highs, lows, length = highest(highs, highs[ahead]), lowest(lows, lows[ahead]), 2 * length
+        highs = np.append(highest(highs[:-length], highs[length:]), highs[-length:])
+        lows = np.append(lowest(lows[:-length], lows[length:]), lows[-length:])
+        length *= 2
     for length, highs, lows in reversed(stretches):
-        quiet = ~(moves(highs[following]) | moves(lows[following]))
+        quiet = ~(_moves(lane, highs[following], held) | _moves(lane, lows[following], held))
         following = np.minimum(following + length * quiet, due)
     return following
 
@@ -265,7 +278,7 @@ def _leave_block(lane: dict, n_rows: int, entries: pa.StructArray) -> dict:
     if warmed:
         taken = warmed - 1
     else:
-        taken, _ = next(walk(Block(pa.Table.from_struct_array(entries)), lane), (None, None))
+        taken = next(walk(Block(pa.Table.from_struct_array(entries)), lane), None)
     if taken is None:
         return progress | {"n_skipped": lane["n_skipped"] + n_rows}
     route = entries[taken].as_py() | {"warmup_left": lane["warmup_left"] - warmed}
@@ -278,7 +291,7 @@ def follow_routes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         lanes = batch.select(LANE_SCHEMA.names).to_pylist()
         for lane, n_rows, entries in zip(lanes, batch["n_rows"].to_pylist(), batch["routes"]):
-            identity = [lane[name] for name, _ in _SIGNAL], lane["lane_no"]
+            identity = lane["signal_no"], lane["lane_no"]
             if identity == current:
                 lane.update(progress)
             current, progress = identity, _leave_block(lane, n_rows, entries.values)

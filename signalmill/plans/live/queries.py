@@ -1,78 +1,69 @@
 """Each query streams an archive into a live table and returns the table's final state."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from signalmill.model import RAW_TOPIC, SCALED_TOPIC
 from signalmill.plans import data
 from signalmill.sources.wide_table import WideTable
 from signalmill.streaming import monitors, sessions, trends, wide
-from signalmill.streaming.running import replay
 from signalmill.workspace import new_folder
 
 
 def buffer_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last scaled message of each browse name, with counts and a flag for invalid values."""
-    folder = new_folder(spark, "monitor")
-    monitors.start_message_monitor(
-        spark,
-        source=data.location(data_dir, "broker_messages"),
-        output=f"{folder}/last_messages",
-        checkpoint=f"{folder}/checkpoint",
-        once=True,
-    ).awaitTermination()
-    return monitors.open_last_messages(spark, f"{folder}/last_messages").read()
+    output = new_folder(spark, "last_messages")
+    data.stream(spark, data_dir, "broker_messages", monitors.start_message_monitor, output=output)
+    return monitors.open_last_messages(spark, output).read()
 
 
 def stream_last_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current value of every series by event time."""
     output = new_folder(spark, "current_values")
-    service = partial(monitors.start_current_values, spark, output=output)
-    replay(data.readings(spark, data_dir), "id", service)
+    data.stream(spark, data_dir, "readings", monitors.start_current_values, output=output)
     return monitors.open_current_values(spark, output).read()
 
 
 def stream_sliding_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each code's five-minute mean and range, advancing every minute."""
     output = new_folder(spark, "trends")
-    replay(data.readings(spark, data_dir), "id", partial(trends.start_trends, spark, output=output))
+    data.stream(spark, data_dir, "readings", trends.start_trends, output=output)
     return trends.read_trends(spark, output)
 
 
 def stream_controller_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each controller was connected."""
     output = new_folder(spark, "sessions")
-    service = partial(sessions.start_sessions, spark, output=output)
-    replay(data.readings(spark, data_dir), "id", service)
+    data.stream(spark, data_dir, "readings", sessions.start_sessions, output=output)
     return sessions.read_sessions(spark, output)
 
 
 def stream_pivot_1s(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-second means of the panel's signals, from scaled messages within five minutes of time."""
     folder = new_folder(spark, "live_pivot")
-    service = partial(
-        wide.start_live_pivot,
+    data.stream(
         spark,
+        data_dir,
+        "broker_messages",
+        wide.start_live_pivot,
         codes=data.PANEL_CODES,
         output=f"{folder}/wide",
         quarantine=f"{folder}/quarantine",
     )
-    replay(data.messages(spark, data_dir, SCALED_TOPIC), "seq", service)
     return WideTable(spark, f"{folder}/wide").read()
 
 
 def stream_messages_to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells of the one-minute wide table that grows from the raw topic."""
+    """The cells of the one-minute wide table that grows, batch by batch, from the raw topic."""
     folder = new_folder(spark, "raw_to_wide")
-    service = partial(
-        wide.start_raw_to_wide,
+    data.stream(
         spark,
+        data_dir,
+        "broker_messages",
+        wide.start_raw_to_wide,
+        min_increments=2,
         rules=data.location(data_dir, "transform_rules"),
         table=f"{folder}/readings",
         catalog=f"{folder}/catalog",
         output=f"{folder}/wide",
         quarantine=f"{folder}/quarantine",
     )
-    replay(data.messages(spark, data_dir, RAW_TOPIC), "seq", service)
     return WideTable(spark, f"{folder}/wide").cells()

@@ -16,7 +16,8 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw and scaled topics as typed rows. Other payloads than objects are set aside."""
     decoded = wire.decode(data.messages(spark, data_dir, RAW_TOPIC, SCALED_TOPIC))
     columns = ["seq", "topic", *wire.DECODED_COLUMNS]
-    failure = F.when(~wire.is_object(), F.struct(wire.non_object_verdict().alias("reason"), "payload"))
+    reason = wire.non_object_verdict().alias("reason")
+    failure = F.when(~wire.is_object(), F.struct(reason, "payload"))
     rows = materialize(decoded.select(*columns, failure.alias("failure")))
     Quarantine(spark, new_folder(spark, "quarantine")).of_stage("decode").write(
         rows.where("failure IS NOT NULL").select("seq", F.col("topic").alias("origin"), "failure.*")

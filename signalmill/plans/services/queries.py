@@ -1,7 +1,5 @@
 """Each query runs a service to the end of the archive and returns what the service wrote."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,65 +21,55 @@ from signalmill.streaming.extract import open_message_log, start_extract
 from signalmill.streaming.ingest import start_ingest
 from signalmill.streaming.load import Loader, start_load
 from signalmill.streaming.metrics import start_metrics
-from signalmill.streaming.running import replay
 from signalmill.streaming.transform import start_transform
 from signalmill.workspace import new_folder
 
 # An archive arrives all at once, and in the live batch size it would make countless tiny files.
 ARCHIVE_BATCH_ROWS = 5_000_000
 
-_STORED_FIELDS = [*READING_KEY, "browse_name", "code", "value", "data_type", "is_run_status", "tier"]
+_DESCRIPTION = ["browse_name", "code", "value", "data_type", "is_run_status", "tier"]
+_STORED_FIELDS = [*READING_KEY, *_DESCRIPTION]
 
 
 def extract_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw messages that the publish policy makes of the stream of polled samples."""
     output = new_folder(spark, "raw_messages")
     config = data.location(data_dir, "controller_config")
-    service = partial(start_extract, spark, config=config, output=output)
-    replay(data.samples(spark, data_dir), "seq", service)
+    data.stream(spark, data_dir, "poll_samples", start_extract, config=config, output=output)
     published = wire.decode(open_message_log(spark, output).read())
     return published.withColumnRenamed("value_number", "value").select("seq", *MESSAGE_FIELDS)
 
 
 def transform_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scaled messages that the rules make of the raw topic."""
-    folder = new_folder(spark, "transform")
-    start_transform(
-        spark,
-        source=data.location(data_dir, "broker_messages"),
-        rules=data.location(data_dir, "transform_rules"),
-        output=f"{folder}/messages",
-        checkpoint=f"{folder}/checkpoint",
-        once=True,
-    ).awaitTermination()
-    scaled = inputs.read_messages(spark, f"{folder}/messages", SCALED_TOPIC)
+    output, rules = new_folder(spark, "scaled_messages"), data.location(data_dir, "transform_rules")
+    data.stream(spark, data_dir, "broker_messages", start_transform, rules=rules, output=output)
+    scaled = inputs.read_messages(spark, output, SCALED_TOPIC)
     return wire.decode(scaled).select("seq", *wire.DECODED_COLUMNS)
 
 
+def _run_loader(spark: SparkSession, data_dir: str, folder: str, **options: object) -> None:
+    locations = {name: f"{folder}/{name}" for name in ("table", "quarantine", "spool")}
+    data.stream(spark, data_dir, "broker_messages", start_load, **locations, **options)
+
+
 def load_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that the scaled topic adds to the long table."""
     folder = new_folder(spark, "load")
-    table = data.long_table_copy(spark, data_dir, f"{folder}/readings")
+    table = data.long_table_copy(spark, data_dir, f"{folder}/table")
     last_id = table.last_id()
-    service = partial(
-        start_load,
-        spark,
-        table=table.path,
-        quarantine=f"{folder}/quarantine",
-        spool=f"{folder}/spool",
-        batch_rows=ARCHIVE_BATCH_ROWS,
-    )
-    replay(data.messages(spark, data_dir, SCALED_TOPIC), "seq", service)
+    _run_loader(spark, data_dir, folder, batch_rows=ARCHIVE_BATCH_ROWS)
     return arrived_after(table.read(), last_id).select("seq", "id", *_STORED_FIELDS)
 
 
 def load_outage_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of each flush batch when the long table is down while the topic is read."""
     folder = new_folder(spark, "outage")
-    table = data.long_table_copy(spark, data_dir, f"{folder}/readings")
+    table = data.long_table_copy(spark, data_dir, f"{folder}/table")
     quarantine, spool_path = Quarantine(spark, f"{folder}/quarantine"), f"{folder}/spool"
-    closed = LongTable(spark, table.path, read_only=True)
-    loader = Loader(closed, quarantine, Spool(spark, spool_path))
+    # One flush takes the whole backlog, so that no interval is divided between two.
+    offline = LongTable(spark, table.path, read_only=True)
+    loader = Loader(offline, quarantine, Spool(spark, spool_path))
     loader.flush(data.messages(spark, data_dir, SCALED_TOPIC), batch=0)
 
     reopened = Spool(spark, spool_path)
@@ -123,14 +111,8 @@ def metrics_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metric points of the scaled topic."""
     folder = new_folder(spark, "metrics")
     points_table = f"{create_database(spark, folder)}.points"
-    start_metrics(
-        spark,
-        source=data.location(data_dir, "broker_messages"),
-        points_table=points_table,
-        lines=f"{folder}/lines",
-        checkpoint=f"{folder}/checkpoint",
-        once=True,
-    ).awaitTermination()
+    outputs = {"points_table": points_table, "lines": f"{folder}/lines"}
+    data.stream(spark, data_dir, "broker_messages", start_metrics, **outputs)
     return PointsTable(spark, points_table).read()
 
 
@@ -147,14 +129,15 @@ def ingest_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long table that the whole ingest makes of the stream of polled samples."""
     folder = new_folder(spark, "ingest")
     table = LongTable(spark, f"{folder}/readings")
-    service = partial(
-        start_ingest,
+    data.stream(
         spark,
+        data_dir,
+        "poll_samples",
+        start_ingest,
         config=data.location(data_dir, "controller_config"),
         rules=data.location(data_dir, "transform_rules"),
         table=table.path,
         points_table=f"{create_database(spark, folder)}.points",
         quarantine=f"{folder}/quarantine",
     )
-    replay(data.samples(spark, data_dir), "seq", service)
     return table.read().select("seq", *_STORED_FIELDS)

@@ -28,7 +28,8 @@ def _catalog_copy(spark: SparkSession, data_dir: str) -> refresh.CatalogTable:
 
 
 def _wide_copy(spark: SparkSession, data_dir: str) -> WideTable:
-    stored, copy = data.table(spark, data_dir, "wide_1s"), WideTable(spark, new_folder(spark, "wide"))
+    stored = data.table(spark, data_dir, "wide_1s")
+    copy = WideTable(spark, new_folder(spark, "wide"))
     copy.widen(pivot.cell_types(stored))
     copy.merge(stored)
     return copy
@@ -74,7 +75,8 @@ def wide_refresh_1min(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wide_refresh_1s(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of the stored one-second table after it is resumed from its high-water mark."""
-    table, selection = _wide_copy(spark, data_dir), _selection(spark, data_dir, "1S", lower_case=True)
+    table = _wide_copy(spark, data_dir)
+    selection = _selection(spark, data_dir, "1S", lower_case=True)
     refresh.resume_wide(table, data.readings(spark, data_dir), "1S", selection)
     return table.cells("column_name")
 

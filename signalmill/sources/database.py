@@ -70,9 +70,8 @@ class DatabaseTable:
         low, high = like.agg(F.min("id"), F.max("id")).first()
         reader = self._reader()
         if low is not None:
-            reader = reader.options(
-                partitionColumn="id", lowerBound=low, upperBound=high, numPartitions=self.connections
-            )
+            ranges = {"lowerBound": low, "upperBound": high, "numPartitions": self.connections}
+            reader = reader.options(partitionColumn="id", **ranges)
         return reader.load()
 
     def _create(self, readings: DataFrame) -> bool:

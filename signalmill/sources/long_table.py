@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill import filesystem
-from signalmill.functions.time import utc_day
-from signalmill.model import READING_KEY, READING_SCHEMA
-from signalmill.operators.loading import ROW_COLUMNS, new_readings
-from signalmill.sources.tables import conform, days_of, on_days, replace_partitions
+from signalmill.functions.time import instant, utc_day
+from signalmill.model import READING_SCHEMA
+from signalmill.operators.loading import ROW_COLUMNS, at_times_of, new_readings
+from signalmill.sources.tables import conform, on_days, replace_partitions
 
 # `origin` and `seq` trace a row to the topic or file that it came from, and its place there.
 STORED_SCHEMA = f"{READING_SCHEMA}, origin string, seq bigint"
@@ -43,15 +43,28 @@ class LongTable:
     def last_id(self) -> int:
         return max(filesystem.partition_numbers(self.spark, self.path, "upto_id"), default=0)
 
+    def is_empty(self) -> bool:
+        return not filesystem.partition_values(self.spark, self.path, "upto_id")
+
     def read(self) -> DataFrame:
         folders = [self.path] if filesystem.exists(self.spark, self.path) else []
         schema = f"{STORED_SCHEMA}, upto_id bigint, day date"
         return self.spark.read.schema(schema).parquet(*folders)
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The readings at the times of `rows`. Only the days and the span of those are scanned."""
+        if self.is_empty():
+            return self.read().limit(0)
+        micros = F.unix_micros("ts")
+        extent = F.collect_set(utc_day("ts")), F.min(micros), F.max(micros)
+        days, first, last = rows.agg(*extent).first()
+        in_span = F.col("ts").between(instant(first), instant(last))
+        return at_times_of(on_days(self.read(), days).where(in_span), rows)
+
     def import_readings(self, readings: DataFrame) -> None:
         """Fill an empty table with readings that have their ids already."""
         self._check_writable()
-        if filesystem.partition_numbers(self.spark, self.path, "upto_id"):
+        if not self.is_empty():
             raise FileExistsError(f"{self.path} holds readings already")
         self._add_batch(readings.withColumn("day", utc_day("ts")).hint("rebalance", "day"))
 
@@ -60,17 +73,20 @@ class LongTable:
     ) -> None:
         """Store the first of `rows`, by `order`, for each reading key that the table lacks.
 
-        Ids rise with `order` and have gaps. Appending the same rows again adds nothing, which is
-        what makes every writer safe to restart. `rows` is read twice.
+        Appending the same rows again adds nothing, which is what makes every writer safe to
+        restart. `rows` is read several times, so it should be cached.
         """
         self._check_writable()
-        days = days_of(rows)
-        if not days:
-            return
         candidates = rows.select(*ROW_COLUMNS, "origin", "seq")
+        self.append_new(new_readings(candidates, self.read_near(rows), order), order, rows_per_file)
+
+    def append_new(
+        self, rows: DataFrame, order: Sequence[str] = ("seq",), rows_per_file: int = 0
+    ) -> None:
+        """Store rows whose reading keys are known to be new. Ids rise with `order`, with gaps."""
+        self._check_writable()
         numbered = (
-            new_readings(candidates, on_days(self.read(), days), order)
-            .repartitionByRange(*order)
+            rows.repartitionByRange(*order)
             .sortWithinPartitions(*order)
             .withColumn("id", F.monotonically_increasing_id() + (self.last_id() + 1))
         )

@@ -1,6 +1,6 @@
 """The metric points, as a managed table of the session's catalog, partitioned by day."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ RETENTION = timedelta(days=30)
 
 _SCHEMA = (
     "seq bigint, ts timestamp, namespace_index double, value double, route_name string, "
-    "browse_name string, data_type string, day date, batch bigint"
+    "browse_name string, data_type string, batch bigint, day date"
 )
 
 
@@ -20,22 +20,32 @@ class PointsTable:
     """The table called `name`, which is created if the catalog lacks it.
 
     It is managed so that expiry is a matter of dropping partitions, whose files Spark then frees.
+    To outlast the application it needs a catalog that does, such as a Hive metastore.
     """
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark, self.name = spark, name
+        self._may_repeat = spark.catalog.tableExists(name)
         self._run(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({_SCHEMA}) USING parquet "
-            "OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (day, batch)"
+            "OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (day)"
         )
 
     def read(self) -> DataFrame:
         return self._current().drop("day", "batch")
 
     def append(self, points: DataFrame, batch: int) -> None:
-        """Store a numbered batch. Storing it again replaces it, so no point is repeated."""
+        """Store a numbered batch.
+
+        The first batch after a restart may be one that was interrupted, so those of its points
+        that are stored already are skipped.
+        """
+        if self._may_repeat:
+            stored = self._current().where(F.col("batch") == batch)
+            points = points.join(stored, "seq", "left_anti")
         placed = points.withColumns({"day": utc_day("ts"), "batch": F.lit(batch)})
-        conform(placed, _SCHEMA).hint("rebalance", "day").write.insertInto(self.name, overwrite=True)
+        conform(placed, _SCHEMA).hint("rebalance", "day").write.insertInto(self.name)
+        self._may_repeat = False
 
     def expire(self, now: datetime, keep: timedelta = RETENTION) -> None:
         """Remove the points older than `now - keep`. Only the day that this cuts is read."""
@@ -43,28 +53,24 @@ class PointsTable:
         is_kept = F.col("ts") >= instant(limit_us)
         cut_day = from_micros(limit_us).date()
         on_cut_day = self._current().where(F.col("day") == cut_day)
-        batches = on_cut_day.groupBy("batch").agg(F.some(is_kept), F.every(is_kept)).collect()
-
-        divided = [batch for batch, keeps_some, keeps_all in batches if keeps_some > keeps_all]
-        if divided:
-            survivors = on_cut_day.where(F.col("batch").isin(divided) & is_kept)
+        keeps_some, keeps_all = on_cut_day.agg(F.some(is_kept), F.every(is_kept)).first()
+        if keeps_some and not keeps_all:
+            survivors = on_cut_day.where(is_kept).hint("rebalance")
             survivors.write.insertInto(self.name, overwrite=True)
 
-        expired = [(cut_day, batch) for batch, keeps_some, _ in batches if not keeps_some]
-        expired += self._partitions().where(F.col("day") < cut_day).collect()
+        first_kept = cut_day if keeps_some else cut_day + timedelta(days=1)
+        expired = [f"PARTITION (day='{day}')" for day in self._days() if day < first_kept]
         if expired:
-            specs = ", ".join(f"PARTITION (day='{day}', batch={batch})" for day, batch in expired)
-            self._run(f"ALTER TABLE IDENTIFIER(:name) DROP IF EXISTS {specs}")
+            self._run(f"ALTER TABLE IDENTIFIER(:name) DROP IF EXISTS {', '.join(expired)}")
 
     def _current(self) -> DataFrame:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
-    def _partitions(self) -> DataFrame:
-        spec = F.str_to_map("partition", F.lit("/"), F.lit("="))
-        return self._run("SHOW PARTITIONS IDENTIFIER(:name)").select(
-            spec["day"].cast("date").alias("day"), spec["batch"].cast("bigint").alias("batch")
-        )
+    def _days(self) -> list[date]:
+        """The stored days, of which the calendar allows only so many."""
+        partitions = self._run("SHOW PARTITIONS IDENTIFIER(:name)").collect()
+        return [date.fromisoformat(row.partition.removeprefix("day=")) for row in partitions]
 
     def _run(self, statement: str) -> DataFrame:
         return self.spark.sql(statement, args={"name": self.name})

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from signalmill.model import FLUSH_ROWS, FLUSH_SECONDS
 from signalmill.operators import loading
+from signalmill.operators import messages as wire
 from signalmill.sources.long_table import LongTable
 from signalmill.sources.quarantine import Quarantine
 from signalmill.sources.tables import BatchLog, days_of, on_days
@@ -21,6 +22,15 @@ _RETIRED_SCHEMA = (
 )
 
 
+def to_records(messages: DataFrame) -> DataFrame:
+    """What the spool needs of each message, and a `reason` if it is malformed or incomplete."""
+    time_text = F.when(F.col("ts").isNotNull(), F.col("body.ts").try_cast("string"))
+    screened = loading.screen_shape(wire.decode(messages, ["ts"]))
+    return screened.withColumns({"time_text": time_text, "origin": F.col("topic")}).select(
+        "origin", "seq", "received_at", "payload", "time_text", "reason", "field_name"
+    )
+
+
 class Spool:
     """Each failed write is saved under its number, cut into flush batches.
 
@@ -38,16 +48,14 @@ class Spool:
 
     def save(
         self,
-        messages: DataFrame,
+        records: DataFrame,
         write_no: int,
         batch_rows: int = FLUSH_ROWS,
         interval_s: float = FLUSH_SECONDS,
     ) -> None:
-        """Keep the messages of a failed write that had entered the loader's buffer."""
-        time_text = F.when(F.col("ts").isNotNull(), F.col("body.ts").try_cast("string"))
-        records = loading.buffered(messages, ["ts"]).select(
-            "seq", "received_at", "payload", time_text.alias("time_text")
-        )
+        """Keep the complete messages of a failed write, as `to_records` gives them."""
+        if records.isEmpty():
+            return
         batch = (
             Window.partitionBy("window_start", "batch_no")
             .orderBy("seq")
@@ -61,15 +69,15 @@ class Spool:
             "spool_name": F.concat(F.lit(NAME_PREFIX), first, F.lit("_"), last, F.lit(NAME_SUFFIX)),
             "first_seq": F.min("seq").over(batch),
         }
-        with cached(records):
-            if not records.isEmpty():
-                batched = loading.with_flush_batches(records, batch_rows, interval_s)
-                self.saved.write(batched.withColumns(naming), write_no)
+        batched = loading.with_flush_batches(records, batch_rows, interval_s)
+        self.saved.write(batched.withColumns(naming), write_no)
 
     def replay(self, table: LongTable, quarantine: Quarantine) -> None:
         """Append every pending write in order of name and seq, and retire its batches."""
         for write_no in self.pending():
-            records = self.saved.read(write_no).withColumnRenamed("spool_name", "origin")
+            # The files differ widely in size, so their records are dealt out evenly for parsing.
+            saved = self.saved.read(write_no).hint("rebalance", "seq")
+            records = saved.withColumnRenamed("spool_name", "origin")
             screened = loading.for_writing(loading.screen_payloads(records), "first_seq")
             with cached(screened):
                 table.append(loading.storable(screened), order=["origin", "seq"])

@@ -4,6 +4,7 @@ Each table has one writer at a time.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Sequence
 from datetime import date, datetime, time
 from typing import Any
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from signalmill import filesystem
 from signalmill.functions.columns import quoted
-from signalmill.functions.time import instant, to_micros, utc_day
+from signalmill.functions.time import from_micros, instant, to_micros, utc_day
 from signalmill.model import DAY
 
 
@@ -48,6 +49,15 @@ def on_days(rows: DataFrame, days: Sequence[date]) -> DataFrame:
     return rows.where(in_range & utc_day("ts").isin(*days))
 
 
+def since(rows: DataFrame, start_us: int | None) -> DataFrame:
+    """The rows at or after a time, or all for None. Earlier day partitions are skipped."""
+    if start_us is None:
+        return rows
+    if "day" in rows.columns:
+        rows = rows.where(F.col("day") >= from_micros(start_us).date())
+    return rows.where(F.col("ts") >= instant(start_us))
+
+
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions that `rows` fall in, once all tasks have succeeded."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -97,10 +107,9 @@ class BatchLog:
             return no_rows(self.spark, self.schema)
         return self.spark.read.load(folder, self.file_format, self.schema).drop("batch")
 
-    def latest(self, before: int | None = None) -> DataFrame:
+    def latest(self) -> DataFrame:
         """The rows of the last batch, for a log whose batches are versions of one table."""
-        earlier = [batch for batch in self.batches() if before is None or batch < before]
-        return self.read(earlier[-1]) if earlier else no_rows(self.spark, self.schema)
+        return self.read(self.next_batch() - 1)
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
@@ -124,10 +133,7 @@ class LiveTable:
 
 
 class DailyTable:
-    """A table of time buckets, partitioned by UTC day, in which a write replaces whole days.
-
-    A day has a bounded number of buckets, so it is written as one file in time order.
-    """
+    """A table of time buckets, partitioned by UTC day, in which a write replaces whole days."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType, ts: str = "ts"):
         self.spark, self.path, self.schema, self.ts = spark, path, schema, ts
@@ -144,10 +150,8 @@ class DailyTable:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def replace_days(self, rows: DataFrame) -> None:
-        # The cost is mostly per file, so even few rows are spread over all cores.
-        by_day = rows.withColumn("day", utc_day(self.ts)).repartition(
-            self.spark.sparkContext.defaultParallelism, "day"
-        )
+        """Write files in time order: one for a quiet day, several side by side for a busy one."""
+        by_day = rows.withColumn("day", utc_day(self.ts)).hint("rebalance", "day")
         replace_partitions(by_day.sortWithinPartitions("day", self.ts), self.path, ["day"])
 
 
@@ -158,13 +162,26 @@ class Journal:
         self.spark, self.path = spark, path
 
     def read(self, default: Any = None) -> Any:
-        versions = filesystem.partition_numbers(self.spark, self.path, "version")
-        if not versions:
+        version = self._last_version()
+        if not version:
             return default
-        return json.loads(filesystem.read_text(self.spark, f"{self.path}/version={versions[-1]}"))
+        return json.loads(filesystem.read_text(self.spark, self._file(version)))
 
     def write(self, value: Any) -> None:
-        version = max(filesystem.partition_numbers(self.spark, self.path, "version"), default=0) + 1
         staged = filesystem.staging_path(self.path)
         filesystem.write_text(self.spark, staged, json.dumps(value))
-        filesystem.publish(self.spark, staged, f"{self.path}/version={version}")
+        filesystem.publish(self.spark, staged, self._file(self._last_version() + 1))
+
+    def _last_version(self) -> int:
+        """Versions count from 1 without gaps, so a few probes find the last without a listing."""
+
+        def is_unused(version: int) -> bool:
+            return not filesystem.exists(self.spark, self._file(version))
+
+        unused = 1
+        while not is_unused(unused):
+            unused *= 2
+        return bisect_left(range(1, unused), True, lo=unused // 2, key=is_unused)
+
+    def _file(self, version: int) -> str:
+        return f"{self.path}/version={version}"

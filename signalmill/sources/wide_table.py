@@ -63,11 +63,16 @@ class WideTable:
         return files.read(files.days()[-1:]).agg(F.unix_micros(F.max("ts"))).first()[0]
 
     def merge(
-        self, staged: DataFrame, overwrite: bool = True, days: Sequence[date] | None = None
+        self,
+        staged: DataFrame,
+        overwrite: bool = True,
+        days: Sequence[date] | None = None,
+        buckets: DataFrame | None = None,
     ) -> None:
         """Merge rows by `ts` as `pivot.merge_wide` does, rewriting only the days they fall on.
 
-        The staged columns are named by label. Passing `days` saves a pass over `staged`.
+        The staged columns are named by label. Passing the `days` and the `buckets` of `staged`
+        saves a pass over it for each.
         """
         labels = staged.columns
         time_at = labels.index("ts")
@@ -82,7 +87,7 @@ class WideTable:
         rows = pivot.with_layout(staged.toDF(*names), types)
         files = self._files()
         if set(days) & set(files.days()):
-            rows = pivot.merge_wide(files.read(days), rows, overwrite)
+            rows = pivot.merge_wide(files.read(days), rows, overwrite, buckets)
         files.replace_days(rows)
 
     def _files(self) -> DailyTable:

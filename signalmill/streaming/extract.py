@@ -7,19 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from signalmill.functions.aggregates import newest
-from signalmill.model import HEARTBEAT, MESSAGE_LOG_SCHEMA, RAW_TOPIC, SIGNAL, WARMUP_SAMPLES
+from signalmill.model import (
+    HEARTBEAT,
+    MESSAGE_LOG_SCHEMA,
+    RAW_TOPIC,
+    SECOND,
+    SIGNAL,
+    WARMUP_SAMPLES,
+)
 from signalmill.operators import messages as wire
 from signalmill.operators import thinning
+from signalmill.operators.blocks import cut_into_blocks
 from signalmill.operators.settings import to_messages
 from signalmill.sources import inputs
-from signalmill.sources.tables import BatchLog
-from signalmill.streaming.running import start
+from signalmill.sources.tables import BatchLog, LiveTable
+from signalmill.streaming.running import start_batches
 from signalmill.workspace import cached
 
 _STATE_SCHEMA = (
     "controller string, namespace_index int, route_name string, n_published bigint, "
-    "newest_us bigint, held struct<ts: timestamp, seq: bigint, value: double>"
+    "newest_us bigint, held_us bigint, held_value double"
 )
 
 
@@ -38,40 +45,49 @@ class Publisher:
         warmup: int = WARMUP_SAMPLES,
         heartbeat: int = HEARTBEAT,
     ):
-        self.settings, self.warmup, self.heartbeat = settings, warmup, heartbeat
-        self._states = BatchLog(settings.sparkSession, f"{checkpoint}/signals", _STATE_SCHEMA)
+        self.settings, self.checkpoint = settings, checkpoint
+        self.warmup, self.heartbeat = warmup, heartbeat
 
     @contextmanager
     def publishing(self, samples: DataFrame, batch: int) -> Iterator[DataFrame]:
         """Give the typed messages of a batch, and advance the state once they are delivered."""
-        state = self._states.latest(before=batch)
+        state = self._state_after(batch - 1).read()
+        resumed = self.settings.join(state, SIGNAL, "left")
+        blocks = cut_into_blocks(samples, resumed, by_arrival=True)
         lanes = thinning.policy_lanes(
-            self.settings.join(state, SIGNAL, "left"),
+            blocks.signals,
             heartbeat=self.heartbeat,
             warmup_left=F.greatest(self.warmup - F.zeroifnull("n_published"), F.lit(0)),
-            newest_us=F.col("newest_us"),
-            held_us=F.unix_micros("held.ts"),
-            held_value=F.col("held.value"),
+            **{name: F.col(name) for name in ("newest_us", "held_us", "held_value")},
         )
-        kept = thinning.thin(samples, lanes, by_arrival=True)
-        with cached(kept.select(thinning.SAMPLE_COLUMNS)) as published:
+        with cached(thinning.thin(blocks, lanes).select(thinning.SAMPLE_COLUMNS)) as published:
             yield to_messages(published, self.settings)
-            self._states.write(_advance(state, samples, published), batch)
+            self._state_after(batch).replace(_advance(state, blocks.signals, published))
+
+    def _state_after(self, batch: int) -> LiveTable:
+        """Two tables take turns, so a batch that is run again still finds the state before it."""
+        path = f"{self.checkpoint}/signals_{batch % 2}"
+        return LiveTable(self.settings.sparkSession, path, _STATE_SCHEMA)
 
 
-def _advance(state: DataFrame, samples: DataFrame, published: DataFrame) -> DataFrame:
-    seen = samples.groupBy(SIGNAL).agg(F.max(F.unix_micros("ts")).alias("newest_us"))
+def _advance(state: DataFrame, polled: DataFrame, published: DataFrame) -> DataFrame:
+    seen = polled.select(*SIGNAL, F.col("last_us").alias("newest_us"))
     sent = published.groupBy(SIGNAL).agg(
-        F.count("*").alias("n_published"), newest(["value"], order=["ts", "seq"]).alias("held")
+        F.count("*").alias("n_published"),
+        F.max(F.unix_micros("ts")).alias("held_us"),
+        F.max_by("value", "seq").alias("held_value"),
+        F.lit(True).alias("is_new"),
     )
     return (
-        state.unionByName(seen, allowMissingColumns=True)
+        state.withColumn("is_new", F.lit(False))
+        .unionByName(seen, allowMissingColumns=True)
         .unionByName(sent, allowMissingColumns=True)
         .groupBy(SIGNAL)
         .agg(
             F.sum("n_published").alias("n_published"),
             F.max("newest_us").alias("newest_us"),
-            F.max("held").alias("held"),
+            F.max("held_us").alias("held_us"),
+            F.max_by("held_value", "is_new").alias("held_value"),
         )
     )
 
@@ -87,6 +103,8 @@ def start_extract(
     config: str,
     output: str,
     checkpoint: str,
+    warmup: int = WARMUP_SAMPLES,
+    heartbeat_s: float = HEARTBEAT / SECOND,
     interval_s: float = 1,
     once: bool = False,
 ) -> StreamingQuery:
@@ -95,7 +113,8 @@ def start_extract(
     Those are a signal's first samples, its changes or moves beyond its deadband, and one per
     heartbeat. Samples without settings, and those older than an earlier arrival, are skipped.
     """
-    publisher = Publisher(inputs.read_settings(spark, config), checkpoint)
+    settings = inputs.read_settings(spark, config)
+    publisher = Publisher(settings, checkpoint, warmup, round(heartbeat_s * SECOND))
     message_log = open_message_log(spark, output)
 
     def publish(samples: DataFrame, batch: int) -> None:
@@ -108,5 +127,5 @@ def start_extract(
             )
             message_log.write(outgoing, batch)
 
-    writer = inputs.stream_samples(spark, source).writeStream.foreachBatch(publish)
-    return start(writer, checkpoint, interval_s, once)
+    stream = inputs.stream_samples(spark, source)
+    return start_batches(stream, publish, checkpoint, interval_s, once, [message_log])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from signalmill.model import FLUSH_SECONDS
+from signalmill.model import FLUSH_SECONDS, HEARTBEAT, SECOND, WARMUP_SAMPLES
 from signalmill.operators import loading
 from signalmill.operators import messages as wire
 from signalmill.operators.points import points_of_messages
@@ -14,7 +14,7 @@ from signalmill.sources.long_table import LongTable
 from signalmill.sources.points_table import PointsTable
 from signalmill.sources.quarantine import Quarantine
 from signalmill.streaming.extract import Publisher
-from signalmill.streaming.running import start
+from signalmill.streaming.running import start_batches
 from signalmill.workspace import cached
 
 ORIGIN = "samples"
@@ -30,6 +30,8 @@ def start_ingest(
     points_table: str,
     quarantine: str,
     checkpoint: str,
+    warmup: int = WARMUP_SAMPLES,
+    heartbeat_s: float = HEARTBEAT / SECOND,
     interval_s: float = FLUSH_SECONDS,
     once: bool = False,
 ) -> StreamingQuery:
@@ -38,7 +40,8 @@ def start_ingest(
     The result is that of the extract, transform, load and metrics services in a row, but messages
     stay typed rows throughout. It needs no spool: a failed batch is read again from the source.
     """
-    publisher = Publisher(inputs.read_settings(spark, config), checkpoint)
+    settings = inputs.read_settings(spark, config)
+    publisher = Publisher(settings, checkpoint, warmup, round(heartbeat_s * SECOND))
     scaling_rules = inputs.read_rules(spark, rules)
     readings, points = LongTable(spark, table), PointsTable(spark, points_table)
     refusals = Quarantine(spark, quarantine).of_stage("ingest")
@@ -54,5 +57,5 @@ def start_ingest(
                 readings.append(loading.storable(rows))
                 refusals.write(loading.refused(rows), batch)
 
-    writer = inputs.stream_samples(spark, source).writeStream.foreachBatch(store)
-    return start(writer, checkpoint, interval_s, once)
+    stream = inputs.stream_samples(spark, source)
+    return start_batches(stream, store, checkpoint, interval_s, once, [refusals])

@@ -13,8 +13,9 @@ from signalmill.operators import loading
 from signalmill.sources import inputs
 from signalmill.sources.long_table import LongTable
 from signalmill.sources.quarantine import Quarantine
-from signalmill.sources.spool import Spool
-from signalmill.streaming.running import start
+from signalmill.sources.spool import Spool, to_records
+from signalmill.sources.tables import BatchLog
+from signalmill.streaming.running import start_batches
 from signalmill.workspace import cached
 
 _WRITE_ERRORS = (OSError, Py4JJavaError, PySparkException)
@@ -24,7 +25,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Loader:
-    """Sends each message to the table, to the quarantine or, while the table fails, to the spool."""
+    """Sends each message to the table, the quarantine or, while the table fails, the spool."""
 
     table: LongTable
     quarantine: Quarantine
@@ -32,22 +33,32 @@ class Loader:
     batch_rows: int = FLUSH_ROWS
     interval_s: float = FLUSH_SECONDS
 
+    @property
+    def refusals(self) -> BatchLog:
+        return self.quarantine.of_stage("load")
+
     def flush(self, messages: DataFrame, batch: int) -> None:
         """Store a numbered batch, and after a good write whatever the spool still holds."""
-        refusals = self.quarantine.of_stage("load")
         # The refusals are written last, so they mark a batch that is safe in table or spool.
-        if refusals.has(batch):
+        if self.refusals.has(batch):
             return
+        if not self.spool.saved.has(batch) and self._store(messages, batch):
+            self._replay()
+        else:
+            self._set_aside(messages, batch)
+
+    def _store(self, messages: DataFrame, batch: int) -> bool:
         screened = loading.screen_payloads(messages).withColumnRenamed("topic", "origin")
         with cached(loading.for_writing(screened)) as rows:
-            refused = loading.refused(rows)
-            is_stored = not self.spool.saved.has(batch) and self._append(loading.storable(rows))
-            if not is_stored:
-                self.spool.save(messages, batch, self.batch_rows, self.interval_s)
-                refused = refused.where(refused.reason.isin(*loading.SHAPE_REASONS))
-            refusals.write(refused, batch)
-        if is_stored:
-            self._replay()
+            is_stored = self._append(loading.storable(rows))
+            if is_stored:
+                self.refusals.write(loading.refused(rows), batch)
+        return is_stored
+
+    def _set_aside(self, messages: DataFrame, batch: int) -> None:
+        with cached(to_records(messages)) as records:
+            self.spool.save(loading.storable(records), batch, self.batch_rows, self.interval_s)
+            self.refusals.write(loading.refused(records), batch)
 
     def _append(self, rows: DataFrame) -> bool:
         try:
@@ -74,19 +85,22 @@ def start_load(
     checkpoint: str,
     batch_rows: int = FLUSH_ROWS,
     interval_s: float = FLUSH_SECONDS,
+    table_offline: bool = False,
     once: bool = False,
 ) -> StreamingQuery:
     """Sanitize scaled messages and append them to the long table, once per reading key.
 
     Every `interval_s`, what has arrived is cut into files of at most `batch_rows` rows, which are
-    written in parallel and appear together.
+    written in parallel and appear together. With `table_offline`, as during maintenance, the table
+    is left alone and every batch is spooled.
     """
     loader = Loader(
-        LongTable(spark, table),
+        LongTable(spark, table, read_only=table_offline),
         Quarantine(spark, quarantine),
         Spool(spark, spool),
         batch_rows,
         interval_s,
     )
     messages = inputs.stream_messages(spark, source, SCALED_TOPIC)
-    return start(messages.writeStream.foreachBatch(loader.flush), checkpoint, interval_s, once)
+    logs = [loader.refusals, loader.spool.saved]
+    return start_batches(messages, loader.flush, checkpoint, interval_s, once, logs)

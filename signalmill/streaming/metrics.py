@@ -8,7 +8,7 @@ from signalmill.operators.points import points_of_payloads, to_lines
 from signalmill.sources import inputs
 from signalmill.sources.points_table import PointsTable
 from signalmill.sources.tables import BatchLog
-from signalmill.streaming.running import start
+from signalmill.streaming.running import start_batches
 from signalmill.workspace import cached
 
 
@@ -36,4 +36,4 @@ def start_metrics(
             line_files.write(to_lines(points), batch)
 
     stream = points_of_payloads(inputs.stream_messages(spark, source, SCALED_TOPIC))
-    return start(stream.writeStream.foreachBatch(store), checkpoint, interval_s, once)
+    return start_batches(stream, store, checkpoint, interval_s, once, [line_files])

@@ -14,7 +14,7 @@ from signalmill.operators.messages import VALUE_COLUMNS
 from signalmill.operators.ordered import with_rank
 from signalmill.sources import inputs
 from signalmill.sources.tables import LiveTable
-from signalmill.streaming.running import start
+from signalmill.streaming.running import start_batches
 from signalmill.workspace import cached
 
 REFRESH_SECONDS = 5
@@ -60,13 +60,13 @@ def start_message_monitor(
 
     def refresh(latest: DataFrame, batch: int) -> None:
         with cached(latest):
-            table.replace(with_rank(latest.withColumn("age", F.bitwise_not("seq")), "age", "recency"))
+            aged = latest.withColumn("age", F.bitwise_not("seq"))
+            table.replace(with_rank(aged, "age", "recency"))
             n_records, n_names = latest.agg(F.sum("n_messages"), F.count("*")).first()
         log.info("refresh %d: %d records of %d browse names", batch, n_records or 0, n_names)
 
     stream = last_messages(inputs.stream_messages(spark, source, SCALED_TOPIC))
-    writer = stream.writeStream.outputMode("complete").foreachBatch(refresh)
-    return start(writer, checkpoint, interval_s, once)
+    return start_batches(stream, refresh, checkpoint, interval_s, once, output_mode="complete")
 
 
 def open_current_values(spark: SparkSession, path: str) -> LiveTable:
@@ -79,25 +79,27 @@ def open_current_values(spark: SparkSession, path: str) -> LiveTable:
     )
 
 
-def current_values(readings: DataFrame) -> DataFrame:
-    """Per series, the newest reading and the newest valid one, in a batch or a stream."""
-    return (
-        readings.groupBy(SERIES)
-        .agg(
-            F.count("*").alias("n_readings"),
-            newest(["code", "value"]).alias("last"),
-            F.max(F.when(is_valid(), F.struct("ts", "id", "value"))).alias("last_valid"),
-        )
-        .select(
-            *SERIES,
-            "last.code",
-            "last.ts",
-            "last.value",
-            is_sentinel("last.value").alias("is_sentinel"),
-            F.col("last_valid.ts").alias("last_valid_ts"),
-            F.col("last_valid.value").alias("last_valid_value"),
-            "n_readings",
-        )
+def _newest_per_code(readings: DataFrame) -> DataFrame:
+    """The state of the stream. With the code in its key, it aggregates without a sort."""
+    valid_ts = F.when(is_valid(), F.col("ts"))
+    return readings.groupBy(*SERIES, "code").agg(
+        F.max("ts").alias("ts"),
+        F.max_by("value", "ts").alias("value"),
+        F.max(valid_ts).alias("last_valid_ts"),
+        F.max_by("value", valid_ts).alias("last_valid_value"),
+        F.count("*").alias("n_readings"),
+    )
+
+
+def _newest_per_series(per_code: DataFrame) -> DataFrame:
+    return per_code.groupBy(SERIES).agg(
+        F.max_by("code", "ts").alias("code"),
+        F.max("ts").alias("ts"),
+        F.max_by("value", "ts").alias("value"),
+        is_sentinel(F.max_by("value", "ts")).alias("is_sentinel"),
+        F.max("last_valid_ts").alias("last_valid_ts"),
+        F.max_by("last_valid_value", "last_valid_ts").alias("last_valid_value"),
+        F.sum("n_readings").alias("n_readings"),
     )
 
 
@@ -112,9 +114,9 @@ def start_current_values(
 ) -> StreamingQuery:
     """Keep each series' current value by event time, so old replays never replace newer values."""
     table = open_current_values(spark, output)
-    writer = (
-        current_values(inputs.stream_readings(spark, source))
-        .writeStream.outputMode("complete")
-        .foreachBatch(lambda values, batch: table.replace(values))
-    )
-    return start(writer, checkpoint, interval_s, once)
+
+    def refresh(per_code: DataFrame, batch: int) -> None:
+        table.replace(_newest_per_series(per_code))
+
+    stream = _newest_per_code(inputs.stream_readings(spark, source))
+    return start_batches(stream, refresh, checkpoint, interval_s, once, output_mode="complete")

@@ -1,13 +1,18 @@
-"""Starting a service, and feeding it an archive as if that were arriving live."""
+"""Starting a service, and running one over an archive."""
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from signalmill import filesystem
-from signalmill.operators.ordered import cut_points, range_slice
-from signalmill.workspace import scratch_folder
+from signalmill.operators.ordered import MAX_RANGE_SLICES, cut_points, with_range_slices
+from signalmill.sources.tables import BatchLog, Journal
+from signalmill.workspace import scratch_folder, scratch_scope
+
+INCREMENT_BYTES_SETTING = "spark.signalmill.replay.incrementBytes"
+INCREMENT_BYTES_PER_CORE = 128 * 1024 * 1024
 
 
 def start(
@@ -21,23 +26,62 @@ def start(
     return writer.option("checkpointLocation", checkpoint).start()
 
 
+def start_batches(
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    interval_s: float,
+    once: bool,
+    logs: Sequence[BatchLog] = (),
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Like `start`, passing each micro-batch and its number to `handle`.
+
+    A batch that is run again after a crash has the same number. The numbers of a new checkpoint
+    follow those that `logs` hold already, so its batches are not mistaken for repeats.
+    """
+    numbering = Journal(stream.sparkSession, f"{checkpoint}/first_batch")
+    first_batch = numbering.read()
+    if first_batch is None:
+        first_batch = max((log.next_batch() for log in logs), default=0)
+        numbering.write(first_batch)
+
+    def run(rows: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            handle(rows, first_batch + batch_id)
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(run)
+    return start(writer, checkpoint, interval_s, once)
+
+
 def replay(
-    archive: DataFrame,
-    position: str,
+    spark: SparkSession,
     service: Callable[..., StreamingQuery],
-    n_increments: int = 2,
+    archive: str,
+    position: str,
+    min_increments: int = 1,
+    **options: object,
 ) -> None:
-    """Deliver all of `archive` to a service in increments that follow `position`.
+    """Run a service with `options` over all of an archive, in increments of a bounded size.
 
-    A file source takes files as they appear, so an archive that is stored in any other order has
-    to be cut up first. `service` is called with `source`, `checkpoint` and `once` for each
-    increment, and so resumes from its checkpoint each time.
+    An archive that fits one increment is streamed where it lies. A larger one is first cut up by
+    `position`, since a file source would take its files in no particular order. The service
+    resumes from its checkpoint for each increment.
     """
-    spark = archive.sparkSession
-    increment = range_slice(position, cut_points(archive, position, n_increments))
+    default_bytes = INCREMENT_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    increment_bytes = int(spark.conf.get(INCREMENT_BYTES_SETTING, str(default_bytes)))
+    needed = math.ceil(filesystem.size_in_bytes(spark, archive) / increment_bytes)
+    n_increments = min(max(needed, min_increments), MAX_RANGE_SLICES)
+
     with scratch_folder(spark) as folder:
-        waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-        archive.withColumn("batch", increment).write.partitionBy("batch").parquet(waiting)
+        options |= {"checkpoint": f"{folder}/checkpoint", "once": True}
+        if n_increments == 1:
+            service(spark, source=archive, **options).awaitTermination()
+            return
+        rows, waiting, inbox = spark.read.parquet(archive), f"{folder}/waiting", f"{folder}/inbox"
+        cuts = cut_points(rows, position, n_increments)
+        increments = with_range_slices(rows.drop("batch"), position, cuts, "batch")
+        increments.write.partitionBy("batch").parquet(waiting)
         for number in filesystem.partition_numbers(spark, waiting, "batch"):
             filesystem.publish(spark, f"{waiting}/batch={number}", f"{inbox}/batch={number}")
-            service(source=inbox, checkpoint=f"{folder}/checkpoint", once=True).awaitTermination()
+            service(spark, source=inbox, **options).awaitTermination()

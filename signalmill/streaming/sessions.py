@@ -15,7 +15,7 @@ from signalmill.functions.time import bucket, elapsed, utc_day
 from signalmill.model import MAX_SILENCE
 from signalmill.sources import inputs
 from signalmill.sources.tables import BatchLog
-from signalmill.streaming.running import start
+from signalmill.streaming.running import start_batches
 
 _SPAN_SCHEMA = (
     "controller string, day date, start_ts timestamp, end_ts timestamp, n_readings bigint, "
@@ -45,7 +45,8 @@ def daily_spans(readings: DataFrame) -> DataFrame:
 
     Readings in one bucket of `MAX_SILENCE` always share a session, so only buckets are ordered.
     """
-    spans = readings.groupBy("controller", utc_day("ts").alias("day"), bucket("ts", MAX_SILENCE)).agg(
+    day = utc_day("ts").alias("day")
+    spans = readings.groupBy("controller", day, bucket("ts", MAX_SILENCE)).agg(
         F.min("ts").alias("start_ts"),
         F.max("ts").alias("end_ts"),
         F.count("*").alias("n_readings"),
@@ -73,7 +74,9 @@ def start_sessions(
 ) -> StreamingQuery:
     """Track each controller's connected periods. Two missed heartbeats end a period."""
     span_log = BatchLog(spark, output, _SPAN_SCHEMA)
-    writer = inputs.stream_readings(spark, source).writeStream.foreachBatch(
-        lambda readings, batch: span_log.write(daily_spans(readings), batch)
-    )
-    return start(writer, checkpoint, interval_s, once)
+
+    def record(readings: DataFrame, batch: int) -> None:
+        span_log.write(daily_spans(readings), batch)
+
+    stream = inputs.stream_readings(spark, source)
+    return start_batches(stream, record, checkpoint, interval_s, once, [span_log])

@@ -1,5 +1,7 @@
 """The transform service: from raw messages to scaled ones."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,15 +18,17 @@ def start_transform(
     rules: str,
     output: str,
     checkpoint: str,
+    wire_keys: Mapping[str, str] | None = None,
     interval_s: float = 1,
     once: bool = False,
 ) -> StreamingQuery:
     """Check and scale raw messages, and publish them on the scaled topic.
 
     Rejected payloads go to their own topic of the same log, with a `reason`. One file sink
-    commits both, so each message is read once and written exactly once.
+    commits both, so each message is read once and written exactly once. For a feed that names its
+    keys differently, `wire_keys` maps each message key to the feed's name for it.
     """
     raw = inputs.stream_messages(spark, source, RAW_TOPIC)
-    outgoing = scale_payloads(raw, inputs.read_rules(spark, rules))
+    outgoing = scale_payloads(raw, inputs.read_rules(spark, rules), wire_keys)
     writer = outgoing.writeStream.format("parquet").partitionBy("topic").option("path", output)
     return start(writer, checkpoint, interval_s, once)

@@ -13,7 +13,7 @@ from signalmill.functions.values import is_valid
 from signalmill.model import MINUTE, VALUE_TYPE
 from signalmill.sources import inputs
 from signalmill.sources.tables import DailyTable, conform, days_of
-from signalmill.streaming.running import start
+from signalmill.streaming.running import start_batches
 from signalmill.workspace import cached
 
 WINDOW_MINUTES = 5
@@ -87,8 +87,12 @@ def start_trends(
     interval_s: float = 60,
     once: bool = False,
 ) -> StreamingQuery:
-    """Keep each code's mean and range over windows that start at every whole minute."""
-    writer = inputs.stream_readings(spark, source).writeStream.foreachBatch(
-        lambda readings, batch: add_readings(spark, output, readings, batch, window_minutes)
-    )
-    return start(writer, checkpoint, interval_s, once)
+    """Keep each code's mean and range over windows that start at every whole minute.
+
+    `output` is the state of the stream, so it belongs to one `checkpoint`.
+    """
+
+    def add(readings: DataFrame, batch: int) -> None:
+        add_readings(spark, output, readings, batch, window_minutes)
+
+    return start_batches(inputs.stream_readings(spark, source), add, checkpoint, interval_s, once)

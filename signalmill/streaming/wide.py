@@ -24,7 +24,7 @@ from signalmill.sources.long_table import LongTable
 from signalmill.sources.quarantine import Quarantine
 from signalmill.sources.tables import BatchLog
 from signalmill.sources.wide_table import WideTable
-from signalmill.streaming.running import start
+from signalmill.streaming.running import start, start_batches
 from signalmill.workspace import cached
 
 MAX_DELAY_SECONDS = 300
@@ -65,8 +65,8 @@ def start_live_pivot(
         refresh_wide(wide, counted.read(), resolution, selection)
 
     wide.widen(selection.types)
-    writer = inputs.stream_messages(spark, source, SCALED_TOPIC).writeStream.foreachBatch(advance)
-    return start(writer, checkpoint, interval_s, once)
+    stream = inputs.stream_messages(spark, source, SCALED_TOPIC)
+    return start_batches(stream, advance, checkpoint, interval_s, once, [refusals])
 
 
 def start_raw_to_wide(
@@ -99,8 +99,8 @@ def start_raw_to_wide(
         selection = Selection.from_catalog(signals.read(), resolution)
         refresh_wide(wide, tiered, resolution, selection, backfill=False)
 
-    writer = inputs.stream_messages(spark, source, RAW_TOPIC).writeStream.foreachBatch(advance)
-    return start(writer, checkpoint, interval_s, once)
+    stream = inputs.stream_messages(spark, source, RAW_TOPIC)
+    return start_batches(stream, advance, checkpoint, interval_s, once, [refusals])
 
 
 def start_closed_buckets(

@@ -7,7 +7,8 @@ import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager, suppress
+from contextlib import ExitStack, contextmanager, suppress
+from contextvars import ContextVar
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from signalmill import filesystem
 from signalmill.session import runs_on_one_machine
 
+_until_exit = ExitStack()
+atexit.register(_until_exit.close)
+_scope = ContextVar("scratch_scope", default=_until_exit)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -33,38 +38,35 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/signalmill/{label}-{uuid.uuid4().hex}"
 
 
-class _ScratchFolder:
-    """A folder that this process names itself, and is therefore free to remove."""
-
-    def __init__(self, spark: SparkSession):
-        self.path = new_folder(spark, "scratch")
-        self._system, self._location = filesystem.resolve(spark, self.path)
-
-    def remove(self) -> None:
-        with suppress(Py4JError, ConnectionError):
-            self._system.delete(self._location, True)
-
-
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
-    """A new folder that is removed when the block ends."""
-    folder = _ScratchFolder(spark)
+    """A new folder of a random name, which is removed again when the block ends."""
+    folder = new_folder(spark, "scratch")
+    system, own_folder = filesystem.resolve(spark, folder)
     try:
-        yield folder.path
+        yield folder
     finally:
-        folder.remove()
+        with suppress(Py4JError, ConnectionError):
+            system.delete(own_folder, True)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the tables that are materialized in this block when it ends, as a service must."""
+    with ExitStack() as stack:
+        stack.callback(_scope.reset, _scope.set(stack))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table that lasts until the process ends.
+    """Compute `rows` once into a table that lasts as long as its `scratch_scope`, or the process.
 
     This cuts the lineage, and it tells the planner the true size of the result. A later join
     broadcasts it only if that size is within `spark.sql.autoBroadcastJoinThreshold`.
     """
-    folder = _ScratchFolder(rows.sparkSession)
-    atexit.register(folder.remove)
-    rows.write.parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    folder = _scope.get().enter_context(scratch_folder(rows.sparkSession))
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
