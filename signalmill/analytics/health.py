@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalmill.analytics.dashboards import now_in_micros
-from signalmill.functions.aggregates import newest
+from signalmill.functions.aggregates import newest, time_then
 from signalmill.functions.columns import is_finite
 from signalmill.functions.time import bucket, elapsed, shifted
 from signalmill.model import DAY, HEARTBEAT, MAX_SILENCE, MILLISECOND, SERIES, SIGNAL
@@ -50,7 +50,7 @@ def settings_drift(readings: DataFrame, settings: DataFrame) -> DataFrame:
     configured = settings.select(*SIGNAL, F.struct(*COMPARED_SETTINGS).alias("wanted"))
     stored = (
         readings.groupBy(*SIGNAL, *COMPARED_SETTINGS)
-        .agg(F.max("ts").alias("ts"), F.max_by("id", "ts").alias("id"))
+        .agg(F.max("ts").alias("ts"), F.max_by("id", time_then("id")).alias("id"))
         .groupBy(SIGNAL)
         .agg(newest(COMPARED_SETTINGS).alias("found"))
     )

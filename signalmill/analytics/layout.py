@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from signalmill.functions.columns import quoted
+from signalmill.operators.pivot import by_position
 from signalmill.sources.wide_table import WideColumn, WideTable
 
 
@@ -46,9 +46,12 @@ def describe_columns(table: WideTable, added: Collection[WideColumn] = ()) -> Da
         for number, (name, data_type) in enumerate(rows.dtypes, start=1)
     ]
     # One count per column would be too wide an aggregation to compile.
-    numbers = ", ".join(f"nvl2({quoted(name)}, {number}, NULL)" for name, number, *_ in columns)
+    numbers = ", ".join(f"nvl2(c{place}, {place + 1}, NULL)" for place in range(len(columns)))
     counts = (
-        rows.selectExpr(f"explode(array_compact(array({numbers}))) AS column_no")
+        by_position(rows)
+        .selectExpr(f"array({numbers}) AS filled")
+        .select(F.explode("filled").alias("column_no"))
+        .dropna()
         .groupBy("column_no")
         .count()
     )

@@ -1,6 +1,7 @@
 """Aggregates whose result does not depend on how the rows are partitioned."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +19,14 @@ def comparable_mean(value: ColumnOrName = "value") -> Column:
     return F.try_divide(F.sum(value), F.count(value)).cast("double")
 
 
+def time_then(tiebreak: str) -> Column:
+    """One number that orders rows by `ts` and then by an integer, for `min_by` and `max_by`.
+
+    A struct would order them too, but makes Spark sort all rows to aggregate them.
+    """
+    return F.unix_micros("ts").cast("decimal(18,0)") * F.lit(Decimal(2**64)) + F.col(tiebreak)
+
+
 def newest(columns: Sequence[ColumnOrName], order: Sequence[str] = ("ts", "id")) -> Column:
     """A struct of `order` and `columns` from the row that comes last by `order`."""
     return F.max(F.struct(*order, *columns))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalmill.functions.aggregates import newest
+from signalmill.functions.aggregates import newest, time_then
 from signalmill.model import RESOLUTIONS
 
 SUPPLIED = ["browse_name", "controller", "site", "is_run_status", "data_type", "tier"]
@@ -15,9 +15,10 @@ def discover_signals(readings: DataFrame) -> DataFrame:
 
     `n_variants` counts the different sets of attributes that the code has had.
     """
+    as_of = F.struct(F.max("ts").alias("ts"), F.max_by("id", time_then("id")).alias("id"))
     return (
         readings.groupBy("code", *SUPPLIED)
-        .agg(newest([]).alias("as_of"))
+        .agg(as_of.alias("as_of"))
         .groupBy("code")
         .agg(newest(SUPPLIED, order=["as_of"]).alias("latest"), F.count("*").alias("n_variants"))
         .select("code", "latest.*", "n_variants")

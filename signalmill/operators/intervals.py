@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from signalmill.functions.aggregates import time_then
 from signalmill.functions.columns import floor_to
 from signalmill.functions.time import elapsed
 from signalmill.model import MAX_SILENCE, MILLISECOND, SIGNAL
@@ -173,7 +174,7 @@ def collapse_steady_runs(
     states = materialize(
         sliced.groupBy(*slice_key, *state)
         .agg(
-            F.min_by(tiebreak, "ts").alias(tiebreak),
+            F.min_by(tiebreak, time_then(tiebreak)).alias(tiebreak),
             F.min("ts").alias("start_ts"),
             F.max("ts").alias("end_ts"),
             F.count("*").alias("n_rows"),

@@ -118,16 +118,25 @@ def peaks_sql(table: str, resolution: str, codes: Iterable[str]) -> str:
     return f"SELECT {start} AS ts, {cells} FROM {table} GROUP BY ALL"
 
 
+def by_position(wide: DataFrame) -> DataFrame:
+    """`wide` with its columns named c0, c1 and so on, for use in SQL text.
+
+    Codes can hold anything, and Spark substitutes `${...}` even within a quoted name.
+    """
+    return wide.toDF(*(f"c{place}" for place in range(len(wide.columns))))
+
+
 def unpivot(wide: DataFrame, labels: Sequence[str], label_name: str = "code") -> DataFrame:
     """One row per non-null cell: `ts`, its label and its `value` as a number.
 
     `labels` name the columns after `ts`. A row without cells gives the label '' and a null value.
     """
-    casts = ", ".join(f"try_cast({quoted(name)} AS double)" for name in wide.columns[1:])
+    casts = ", ".join(f"try_cast(c{place + 1} AS double)" for place in range(len(labels)))
     cells, place = F.col("cells"), F.col("place")
     names = F.expr(f"array({', '.join(map(sql_text, [*labels, '']))})")
     return (
-        wide.selectExpr("ts", f"CAST(array({casts}) AS array<double>) AS cells")
+        by_position(wide)
+        .selectExpr("c0 AS ts", f"CAST(array({casts}) AS array<double>) AS cells")
         .withColumn("cells", F.when(F.array_max(cells).isNotNull(), cells))
         .select("ts", F.posexplode_outer(cells).alias("place", "value"))
         .where(F.col("value").isNotNull() | place.isNull())
@@ -137,14 +146,12 @@ def unpivot(wide: DataFrame, labels: Sequence[str], label_name: str = "code") ->
 
 def with_layout(wide: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """`wide` as `ts` and then exactly these typed columns in alphabetical order; new ones null."""
-    if wide.dtypes == [("ts", "timestamp"), *sorted(types.items())]:
+    layout = [("ts", "timestamp"), *sorted(types.items())]
+    if wide.dtypes == layout:
         return wide
-    present = set(wide.columns)
-    cells = [
-        f"CAST({quoted(name) if name in present else 'NULL'} AS {types[name]}) AS {quoted(name)}"
-        for name in sorted(types)
-    ]
-    return wide.selectExpr("ts", *cells)
+    source = {name: f"c{place}" for place, name in enumerate(wide.columns)}
+    casts = [f"CAST({source.get(name, 'NULL')} AS {data_type})" for name, data_type in layout]
+    return by_position(wide).selectExpr(*casts).toDF(*dict(layout))
 
 
 def cell_types(wide: DataFrame) -> dict[str, str]:

@@ -4,6 +4,8 @@ import json
 import logging
 import posixpath
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,23 +75,36 @@ def stream_readings(spark: SparkSession, location: str) -> DataFrame:
 
 def read_backup_files(spark: SparkSession, folder: str) -> DataFrame:
     """The `file_name` and `body` of every file in a folder of saved batches."""
-    return spark.read.format("binaryFile").load(folder).select(
+    # The names hold times, and Hadoop's checksummed local file system cannot open one with a colon.
+    without_checksums = {
+        "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "fs.file.impl.disable.cache": "true",
+    }
+    files = spark.read.format("binaryFile").options(**without_checksums).load(folder)
+    return files.select(
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("content").cast("string").alias("body"),
     )
 
 
+def _yaml_as_json(text: str) -> str:
+    try:
+        import yaml
+    except ImportError as error:
+        raise ImportError("reading YAML needs PyYAML; JSON and Parquet do not") from error
+    try:
+        return json.dumps(yaml.safe_load(text) or [], default=str)
+    except yaml.YAMLError as error:
+        raise ValueError(f"not valid YAML: {error}") from error
+
+
 def _read_list(spark: SparkSession, location: str, schema: str) -> DataFrame:
     """A Parquet table, or a JSON or YAML list whose positions fill the schema's first column."""
     if not location.endswith((".json", ".yaml", ".yml")):
         return spark.read.schema(schema).parquet(location)
     text = filesystem.read_text(spark, location)
     if not location.endswith(".json"):
-        try:
-            import yaml
-        except ImportError as error:
-            raise ImportError("reading YAML needs PyYAML; JSON and Parquet do not") from error
-        text = json.dumps(yaml.safe_load(text) or [])
+        text = _yaml_as_json(text)
     entries = F.from_json(F.lit(text), f"array<struct<{schema}>>", {"mode": "FAILFAST"})
     return (
         spark.range(1)
@@ -106,13 +121,17 @@ def read_settings(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_rules(spark: SparkSession, location: str) -> DataFrame:
-    """The scaling rules, fixed as they are now. A list that cannot be read means no rules."""
+    """The scaling rules, fixed as they are now."""
+    return materialize(_read_list(spark, location, model.RULE_SCHEMA))
+
+
+def read_rules_or_none(spark: SparkSession, location: str) -> DataFrame:
+    """Like `read_rules`, for a service that must not stop: an unreadable list means no rules."""
     try:
         rules = _read_list(spark, location, model.RULE_SCHEMA)
+        # Reading is tried on its own, so that a failed write is not taken for a bad list.
         rules.write.format("noop").mode("append").save()
-    except ImportError:
-        raise
-    except Exception as error:
+    except (ValueError, Py4JJavaError, PySparkException) as error:
         log.error("cannot read the rules at %s, so values stay unscaled: %s", location, error)
         return no_rows(spark, model.RULE_SCHEMA)
     return materialize(rules)

@@ -42,7 +42,7 @@ def start_ingest(
     """
     settings = inputs.read_settings(spark, config)
     publisher = Publisher(settings, checkpoint, warmup, round(heartbeat_s * SECOND))
-    scaling_rules = inputs.read_rules(spark, rules)
+    scaling_rules = inputs.read_rules_or_none(spark, rules)
     readings, points = LongTable(spark, table), PointsTable(spark, points_table)
     refusals = Quarantine(spark, quarantine).of_stage("ingest")
 

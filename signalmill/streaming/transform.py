@@ -29,6 +29,6 @@ def start_transform(
     keys differently, `wire_keys` maps each message key to the feed's name for it.
     """
     raw = inputs.stream_messages(spark, source, RAW_TOPIC)
-    outgoing = scale_payloads(raw, inputs.read_rules(spark, rules), wire_keys)
+    outgoing = scale_payloads(raw, inputs.read_rules_or_none(spark, rules), wire_keys)
     writer = outgoing.writeStream.format("parquet").partitionBy("topic").option("path", output)
     return start(writer, checkpoint, interval_s, once)

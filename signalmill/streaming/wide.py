@@ -88,7 +88,7 @@ def start_raw_to_wide(
     The wide table gains a column whenever a new code appears, which a streaming aggregation
     cannot do. Readings of an unknown tier are stored, but go no further.
     """
-    scaling_rules = inputs.read_rules(spark, rules)
+    scaling_rules = inputs.read_rules_or_none(spark, rules)
     readings, signals = LongTable(spark, table), CatalogTable(spark, catalog)
     wide, refusals = WideTable(spark, output), Quarantine(spark, quarantine).of_stage("raw_to_wide")
 
