@@ -2,16 +2,21 @@
 
 import json
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from signalmill import model
@@ -68,6 +73,10 @@ def config_of(*nodes: dict) -> list[dict]:
     return [{"entry_no": 1, "controller": "plc", "site": "north", "nodes": list(nodes)}]
 
 
+def rule(order: int, name: str | None, data_type: str | None, factor: float | None) -> dict:
+    return {"rule_order": order, "browse_name": name, "data_type": data_type, "factor": factor}
+
+
 def reading(row_id: int, seconds: float, value: float, name: str = "p", **fields) -> dict:
     controller = fields.get("controller", "plc")
     return {
@@ -136,12 +145,37 @@ def write_data_folder(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def run_once(service: Callable[..., StreamingQuery], **options: object) -> None:
+    """Start a service, let it handle the input that is there, and stop it."""
+    options = {name: str(it) if isinstance(it, Path) else it for name, it in options.items()}
+    service(SparkSession.active(), once=True, **options).awaitTermination()
+
+
+@contextmanager
+def crashing(owner: type, method: str, after: int = 0) -> Iterator[None]:
+    """Expect the block to fail because a method does, from its call number `after` + 1 on."""
+    original, calls = getattr(owner, method), count()
+
+    def crash(*arguments: object, **options: object) -> object:
+        if next(calls) >= after:
+            raise RuntimeError("simulated crash")
+        return original(*arguments, **options)
+
+    with patch.object(owner, method, crash), pytest.raises(Exception, match="simulated crash"):
+        yield
+
+
+def data_files(folder: Path) -> set[Path]:
+    return set(folder.rglob("*.parquet"))
+
+
 def run_duckdb(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in TABLE_SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(name)
         return connection.sql(statement).to_arrow_table()
 
 
