@@ -1,7 +1,8 @@
 """Which of a machine's signals move together."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +14,8 @@ from signalmill.model import SECOND
 BUCKET_WIDTH = 10 * SECOND
 MIN_COMMON_BUCKETS = 10
 
-_BUCKETS_PER_TILE = 4096
+_BUCKETS_PER_TILE = 8640
+_PAIRS_AT_ONCE = 500
 _PAIR = ["controller", "code_a", "code_b"]
 _MOMENTS_SCHEMA = (
     "controller string, code_a string, code_b string, n bigint, products double, "
@@ -25,33 +27,38 @@ _MOMENTS_SCHEMA = (
 def _moments_per_tile(means: DataFrame) -> DataFrame:
     """The moments of each pair of codes within a tile, a bounded run of a controller's buckets.
 
-    A tile is laid out as a matrix of buckets by codes, so no row per bucket and pair is made.
+    A tile is laid out as a matrix of codes by buckets, so no row per bucket and pair is made.
     """
 
-    def moments(tile: pd.DataFrame) -> pd.DataFrame:
-        table = tile.pivot(index="bucket", columns="code", values="mean").sort_index(axis=1)
-        codes, matrix = table.columns.to_numpy(), table.to_numpy()
+    def moments_of(a: np.ndarray, b: np.ndarray) -> dict[str, np.ndarray]:
+        common = ~np.isnan(a) & ~np.isnan(b)
+        moments, centred = {"n": common.sum(axis=1)}, {}
+        for side, values in (("a", a), ("b", b)):
+            mean = values.mean(axis=1, where=common)
+            centred[side] = np.where(common, values - mean[:, None], 0)
+            moments[f"mean_{side}"] = mean
+            moments[f"squares_{side}"] = (centred[side] ** 2).sum(axis=1)
+            moments[f"low_{side}"] = values.min(axis=1, where=common, initial=np.inf)
+            moments[f"high_{side}"] = values.max(axis=1, where=common, initial=-np.inf)
+        return moments | {"products": (centred["a"] * centred["b"]).sum(axis=1)}
+
+    def pair_up(tile: pa.Table) -> pa.Table:
+        codes, buckets = pc.unique(tile["code"]).sort(), pc.unique(tile["bucket"])
+        matrix = np.full((len(codes), len(buckets)), np.nan)
+        places = pc.index_in(tile["code"], codes), pc.index_in(tile["bucket"], buckets)
+        matrix[places] = tile["mean"]
+        present = np.isfinite(matrix).astype(np.float32)
+        pairs = np.argwhere(np.triu(present @ present.T, 1))
         parts = []
-        for place, code in enumerate(codes):
-            rows = matrix[~np.isnan(matrix[:, place])]
-            partners = place + 1 + np.flatnonzero(~np.isnan(rows[:, place + 1 :]).all(axis=0))
-            b = rows[:, partners]
-            common = ~np.isnan(b)
-            part = {"code_a": np.full(len(partners), code, dtype=object), "code_b": codes[partners]}
-            centred = {}
-            for side, values in (("a", np.broadcast_to(rows[:, [place]], b.shape)), ("b", b)):
-                part[f"mean_{side}"] = values.mean(axis=0, where=common)
-                part[f"low_{side}"] = values.min(axis=0, where=common, initial=np.inf)
-                part[f"high_{side}"] = values.max(axis=0, where=common, initial=-np.inf)
-                centred[side] = np.where(common, values - part[f"mean_{side}"], 0)
-                part[f"squares_{side}"] = (centred[side] ** 2).sum(axis=0)
-            products = (centred["a"] * centred["b"]).sum(axis=0)
-            parts.append(part | {"n": common.sum(axis=0), "products": products})
-        columns = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
-        return pd.DataFrame(columns).assign(controller=tile["controller"].iloc[0])
+        for some in np.array_split(pairs, 1 + len(pairs) // _PAIRS_AT_ONCE):
+            a, b = some.T
+            controller = pa.repeat(tile["controller"][0], len(some))
+            names = {"controller": controller, "code_a": codes.take(a), "code_b": codes.take(b)}
+            parts.append(pa.table(names | moments_of(matrix[a], matrix[b])))
+        return pa.concat_tables(parts)
 
     tiled = means.withColumn("tile", floor_div(F.col("bucket"), _BUCKETS_PER_TILE))
-    return tiled.groupBy("controller", "tile").applyInPandas(moments, _MOMENTS_SCHEMA)
+    return tiled.groupBy("controller", "tile").applyInArrow(pair_up, _MOMENTS_SCHEMA)
 
 
 def pair_correlations(
@@ -95,17 +102,17 @@ def correlated_groups(readings: DataFrame, min_correlation: float = 0.9) -> Data
     A controller's graph has one node per code, however long its history, so each is one task.
     """
 
-    def components(codes: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-        group_of = {code: {code} for code in codes["code"]}
-        for code_a, code_b in zip(links["code_a"], links["code_b"]):
+    def components(codes: pa.Table, links: pa.Table) -> pa.Table:
+        group_of = {code: {code} for code in codes["code"].to_pylist()}
+        for code_a, code_b in zip(links["code_a"].to_pylist(), links["code_b"].to_pylist()):
             if group_of[code_a] is not group_of[code_b]:
                 joined = group_of[code_a] | group_of[code_b]
                 group_of.update(dict.fromkeys(joined, joined))
-        groups = [group_of[code] for code in codes["code"]]
-        return codes.assign(group_code=list(map(min, groups)), group_size=list(map(len, groups)))
+        firsts, sizes = ([list(map(measure, group_of.values()))] for measure in (min, len))
+        return codes.append_column("group_code", firsts).append_column("group_size", sizes)
 
     nodes = readings.where(is_valid()).select("controller", "code").distinct()
     edges = pair_correlations(readings).where(F.abs("correlation") >= min_correlation).select(_PAIR)
     schema = "controller string, code string, group_code string, group_size bigint"
     graphs = nodes.groupBy("controller").cogroup(edges.groupBy("controller"))
-    return graphs.applyInPandas(components, schema)
+    return graphs.applyInArrow(components, schema)

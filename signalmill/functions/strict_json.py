@@ -67,26 +67,32 @@ def kind_of(variant_type: Column) -> Column:
     )
 
 
+def _is_fractional(variant_type: Column) -> Column:
+    """Whether a type is DECIMAL or DOUBLE, the only ones of parsed JSON that start alike."""
+    return variant_type.startswith("D")
+
+
 def read_as(value: Column, data_type: str) -> Column:
     """A variant as string, boolean, int, double or timestamp; null if it is of another kind."""
     if data_type == "timestamp":
         return parse_instant(read_as(value, "string"))
     found = F.schema_of_variant(value)
     if data_type == "double":
-        is_number = F.substring_index(found, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
-        return F.when(is_number, value.try_cast("double"))
+        return F.when((found == "BIGINT") | _is_fractional(found), value.try_cast("double"))
     expected = {"string": "STRING", "boolean": "BOOLEAN", "int": "BIGINT"}[data_type]
     return F.when(found == expected, value.try_cast(data_type))
 
 
 def json_text(value: Column) -> Column:
     """A variant as JSON text of the same kind; `to_json` alone quotes NaN and turns 2.0 into 2."""
-    fractional = F.substring_index(F.schema_of_variant(value), "(", 1).isin("DECIMAL", "DOUBLE")
-    text = F.when(fractional, value.try_cast("double").cast("string")).otherwise(F.to_json(value))
-    return F.coalesce(text, F.lit("null"))
+    as_double = value.try_cast("double").cast("string")
+    fraction = F.when(_is_fractional(F.schema_of_variant(value)), as_double)
+    return F.coalesce(fraction, F.to_json(value), F.lit("null"))
 
 
 def json_object(members: Mapping[str, Column]) -> Column:
     """The text of a JSON object, given the JSON text of each member."""
-    pairs = [F.concat(F.lit(f"{json.dumps(key)}:"), text) for key, text in members.items()]
-    return F.concat(F.lit("{"), F.concat_ws(",", *pairs), F.lit("}"))
+    pieces = []
+    for key, text in members.items():
+        pieces += [F.lit(("," if pieces else "{") + json.dumps(key) + ":"), text]
+    return F.concat(*pieces, F.lit("}"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill.functions import strict_json
+from signalmill.functions.columns import with_columns_once
 from signalmill.model import KEYS_TO_LOAD
 from signalmill.operators import loading
 from signalmill.operators import messages as wire
@@ -46,14 +47,14 @@ def replay_backup_files(
     waiting = files.where(name.startswith(NAME_PREFIX) & name.endswith(NAME_SUFFIX)).join(
         ledger.read().where("state = 'retired'"), "file_name", "left_anti"
     )
-    screened = loading.screen_parsed(_records(waiting)).withColumn("payload", wire.reencode())
-    replay_no = ledger.next_batch()
+    payload = F.when(F.col("reason").isNotNull(), wire.reencode())
+    screened = with_columns_once(loading.screen_parsed(_records(waiting)), payload=payload)
     with cached(loading.for_writing(screened, "is_whole")) as rows:
         records = rows.where(F.col("seq").isNotNull())
         table.append(loading.storable(records), order=["origin", "seq"])
-        quarantine.of_stage("backup").write(loading.refused(records), replay_no)
+        quarantine.add_new("backup", loading.refused(records))
         outcome = rows.groupBy(F.col("origin").alias("file_name")).agg(
             F.when(F.every("is_whole"), "retired").otherwise("kept").alias("state"),
             F.count("seq").alias("n_records"),
         )
-        ledger.write(outcome, replay_no)
+        ledger.write(outcome)

@@ -20,7 +20,7 @@ def reprocess(
     """
     screened = loading.screen_raw(raw, rules).withColumnRenamed("topic", "origin")
     with cached(loading.for_writing(screened)) as rows:
-        quarantine.of_stage("reprocess").write(loading.refused(rows))
+        quarantine.add_new("reprocess", loading.refused(rows))
         fit = loading.storable(rows).select("origin", "seq", *loading.ROW_COLUMNS)
         stored = table.read_near(fit).select(
             *READING_KEY,

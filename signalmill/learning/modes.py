@@ -21,9 +21,8 @@ def standardized_windows(readings: DataFrame) -> DataFrame:
     """The complete windows, each signal as a z-score within its controller; 0 if constant."""
     windows = materialize(win.complete_windows(readings, SIGNALS))
     z_scores = [F.zeroifnull(win.z_score(name)).alias(f"z_{name}") for name in SIGNALS]
-    return windows.join(win.profiles(windows, SIGNALS), "controller").select(
-        *win.WINDOW_KEY, *z_scores
-    )
+    profiles = materialize(win.profiles(windows, SIGNALS))
+    return windows.join(profiles, "controller").select(*win.WINDOW_KEY, *z_scores)
 
 
 def fit_centres(windows: DataFrame, n_modes: int = N_MODES) -> list[list[float]]:

@@ -135,7 +135,8 @@ def all_refusals(screened: DataFrame, stored: DataFrame) -> DataFrame:
     """
     fit = storable(screened)
     taken = at_times_of(stored, fit).select(*READING_KEY, F.lit(True).alias("stored")).distinct()
-    contested = (
+    # As a table, these keys are broadcast if few, and otherwise a hot one can be split.
+    contested = materialize(
         fit.groupBy(*READING_KEY)
         .agg(F.min("seq").alias("kept_seq"), F.count("*").alias("n_messages"))
         .join(taken, READING_KEY, "left")

@@ -52,9 +52,9 @@ def cut_points(rows: DataFrame, position: str, n_slices: int | None = None) -> l
         n_slices = min(4 * rows.sparkSession.sparkContext.defaultParallelism, MAX_RANGE_SLICES)
     if n_slices < 2:
         return []
-    shares = ", ".join(f"{number / n_slices}D" for number in range(1, n_slices))
-    quantiles = f"percentile_approx({position}, array({shares}), {max(200, 10 * n_slices)})"
-    return sorted(set(rows.selectExpr(quantiles).first()[0] or []))
+    shares = [number / n_slices for number in range(1, n_slices)]
+    quantiles = rows.approxQuantile(position, shares, relativeError=0.1 / n_slices)
+    return sorted({int(quantile) for quantile in quantiles})
 
 
 def with_range_slices(rows: DataFrame, position: str, cuts: Sequence[int], name: str) -> DataFrame:

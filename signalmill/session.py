@@ -8,6 +8,12 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Telemetry compresses so well that even a megabyte is too much work to leave to one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # The JVM only interprets generated methods above this size, which wide tables can reach.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A micro-batch needs more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every expression slows the building of wide plans.

@@ -19,6 +19,11 @@ class Quarantine:
     def of_stage(self, stage: str) -> BatchLog:
         return BatchLog(self.spark, f"{self.path}/stage={stage}", SCHEMA)
 
+    def add_new(self, stage: str, refusals: DataFrame) -> None:
+        """Add the refusals that a stage lacks, for a job that may meet the same messages again."""
+        log = self.of_stage(stage)
+        log.write(refusals.join(log.read(), ["origin", "seq", "reason"], "left_anti"))
+
     def read(self) -> DataFrame:
         folders = [self.path] if filesystem.exists(self.spark, self.path) else []
         return self.spark.read.schema(f"{SCHEMA}, stage string, batch bigint").parquet(*folders)

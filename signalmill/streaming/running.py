@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from signalmill import filesystem
 from signalmill.operators.ordered import MAX_RANGE_SLICES, cut_points, with_range_slices
+from signalmill.sources.inputs import spread
 from signalmill.sources.tables import BatchLog, Journal
 from signalmill.workspace import scratch_folder, scratch_scope
 
@@ -80,7 +81,8 @@ def replay(
             return
         rows, waiting, inbox = spark.read.parquet(archive), f"{folder}/waiting", f"{folder}/inbox"
         cuts = cut_points(rows, position, n_increments)
-        increments = with_range_slices(rows.drop("batch"), position, cuts, "batch")
+        rows = spread(rows.drop("batch"), archive, position)
+        increments = with_range_slices(rows, position, cuts, "batch")
         increments.write.partitionBy("batch").parquet(waiting)
         for number in filesystem.partition_numbers(spark, waiting, "batch"):
             filesystem.publish(spark, f"{waiting}/batch={number}", f"{inbox}/batch={number}")
