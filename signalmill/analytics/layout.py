@@ -1,14 +1,17 @@
-"""Descriptions of a stored wide table, one row per column."""
+"""What a stored wide table holds, whether it is right, and which one a signal belongs in."""
 
 from collections.abc import Collection
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from signalmill.operators.pivot import by_position
+from signalmill.functions.aggregates import plain_mean
+from signalmill.functions.time import bucket, instant, utc_day
+from signalmill.model import MINUTE, RESOLUTIONS, bucket_width
+from signalmill.operators.pivot import by_position, unpivot
 from signalmill.sources.wide_table import WideColumn, WideTable
 
 
@@ -60,3 +63,63 @@ def describe_columns(table: WideTable, added: Collection[WideColumn] = ()) -> Da
     return listing.join(counts, "column_no", "left").select(
         *listing.columns, F.zeroifnull("count").alias("n_values")
     )
+
+
+def audit_cells(
+    wide: DataFrame, readings: DataFrame, resolution: str, tolerance: float = 1e-6
+) -> DataFrame:
+    """Per lower-case column and day, how a wide table's cells compare with the readings' means.
+
+    A cell is right, wrong, missing although there are readings, or unbacked by any. Readings
+    after the newest bucket are merely pending, and are not held against the table.
+    """
+    labels, width = wide.columns[1:], bucket_width(resolution)
+    end = wide.agg(F.unix_micros(F.max("ts")) + width).first()[0]
+    stored = unpivot(wide, labels, "column_name").dropna()
+    expected = (
+        readings.where((F.col("ts") < instant(end)) & F.lower("code").isin(labels))
+        .groupBy(bucket("ts", width).alias("ts"), F.lower("code").alias("column_name"))
+        .agg(plain_mean().alias("mean"))
+    )
+    agrees = F.abs(F.col("value") - F.col("mean")) <= tolerance
+    return (
+        stored.join(expected, ["ts", "column_name"], "full")
+        .groupBy("column_name", utc_day("ts").alias("day"))
+        .agg(
+            F.count_if(agrees).alias("n_right"),
+            F.count_if(~agrees).alias("n_wrong"),
+            F.count_if(F.isnull("value")).alias("n_missing"),
+            F.count_if(F.isnull("mean")).alias("n_unbacked"),
+        )
+    )
+
+
+def advise_tiers(readings: DataFrame, catalog: DataFrame, min_share: float = 0.9) -> DataFrame:
+    """Per code, the coarsest tier that keeps `min_share` of the cells it has at the finest.
+
+    A finer tier than that only adds a column of mostly nulls to a large table.
+    """
+    cells = {tier: f"n_cells_{tier.lower()}" for tier in RESOLUTIONS}
+    finest, *coarser = RESOLUTIONS
+    counted = (
+        readings.groupBy("code", bucket("ts", RESOLUTIONS[finest]).alias("ts"))
+        .agg(F.count("*").alias("n_readings"))
+        .withColumn(cells[finest], F.lit(1))
+        .withColumn("minute", bucket("ts", MINUTE))
+        .repartition("code", "minute")
+    )
+
+    def sums() -> list[Column]:
+        return [F.sum(name).alias(name) for name in counted.columns if name.startswith("n_")]
+
+    for tier in coarser:
+        keys = "code", "minute", bucket("ts", RESOLUTIONS[tier]).alias("ts")
+        counted = counted.groupBy(*keys).agg(*sums(), F.lit(1).alias(cells[tier]))
+    enough = min_share * F.col(cells[finest])
+    advised = F.coalesce(*(F.when(F.col(cells[tier]) >= enough, tier) for tier in reversed(cells)))
+    return (
+        counted.groupBy("code")
+        .agg(*sums())
+        .join(catalog.select("code", F.col("tier").alias("catalog_tier")), "code", "left")
+        .withColumn("advised_tier", advised)
+    )

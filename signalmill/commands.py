@@ -50,13 +50,15 @@ def refresh_tables(
     wide: str,
     resolutions: Sequence[str] = tuple(RESOLUTIONS),
     by_tier: bool = True,
+    valid_only: bool = False,
 ) -> None:
     """Refresh the catalog and the wide table of each resolution. Run it every few minutes.
 
-    A wide table takes the signals of its own and finer tiers, or all without `by_tier`.
+    A wide table takes the signals of its own and finer tiers, or all without `by_tier`. With
+    `valid_only`, error codes are left out of the means.
     """
     readings, signals = inputs.read_readings(spark, table), refresh.CatalogTable(spark, catalog)
-    refresh.refresh_all(readings, signals, wide, resolutions, by_tier)
+    refresh.refresh_all(readings, signals, wide, resolutions, by_tier, valid_only)
 
 
 def merge_wide(spark: SparkSession, *, source: str, output: str, overwrite: bool = True) -> None:

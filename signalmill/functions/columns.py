@@ -41,6 +41,7 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     Catalyst copies a projected expression into every later filter that uses it, which would
     parse a payload many times. It does not copy expressions out of a generator.
     """
-    kept = [name for name in rows.columns if name not in columns]
+    present = rows.columns
+    kept = [name for name in present if name not in columns] if columns.keys() & present else ["*"]
     computed = F.struct(*(column.alias(name) for name, column in columns.items()))
     return rows.select(*kept, F.inline(F.array(computed)))

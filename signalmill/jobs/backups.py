@@ -1,6 +1,6 @@
 """Loading of saved batch files, each a JSON array of messages, into the long table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill.functions import strict_json
@@ -16,20 +16,45 @@ from signalmill.workspace import cached
 
 
 def open_ledger(spark: SparkSession, path: str) -> BatchLog:
-    """What each replay did with each file: 'retired' it, or 'kept' it because it is broken."""
-    return BatchLog(spark, path, "file_name string, state string, n_records bigint")
+    """What each replay did with each file: 'retired' it, or 'kept' it because of a `defect`."""
+    return BatchLog(spark, path, "file_name string, state string, n_records bigint, defect string")
+
+
+def _is_backup() -> Column:
+    name = F.col("file_name")
+    return name.startswith(NAME_PREFIX) & name.endswith(NAME_SUFFIX)
+
+
+def _opened(files: DataFrame) -> DataFrame:
+    """Add `records`, the `defect` that keeps a file from being replayed, and `bad_record_no`."""
+    body, records = F.col("body"), F.col("records")
+    complete = F.transform(records, lambda record: wire.has_keys(KEYS_TO_LOAD, record))
+    unreadable = F.when(strict_json.is_json(body), "not_records").otherwise("undecodable")
+    defect = (
+        F.when(~_is_backup(), "other_name")
+        .when(records.isNull(), unreadable)
+        .when(F.col("bad_record_no").isNotNull(), "incomplete_record")
+    )
+    parsed = strict_json.with_parsed(files, "records", body, f"array<{wire.BODY_TYPE}>")
+    checked = parsed.withColumn("bad_record_no", F.nullifzero(F.array_position(complete, False)))
+    return with_columns_once(checked, defect=defect)
+
+
+def check_backup_files(files: DataFrame) -> DataFrame:
+    """Per file, what would keep it from being replayed and where, without loading anything."""
+    n_records = F.array_size("records").alias("n_records")
+    return _opened(files).select("file_name", "defect", n_records, "bad_record_no")
 
 
 def _records(files: DataFrame) -> DataFrame:
-    """One row per record of a whole file, or one with a null `seq` for a file that gives none."""
-    complete = F.forall("records", lambda record: wire.has_keys(KEYS_TO_LOAD, record))
+    """One row per record of a sound file, or one with a null `seq` for a file that gives none."""
+    sound_records = F.when(F.col("defect").isNull(), F.col("records"))
     return (
-        strict_json.with_parsed(files, "records", F.col("body"), f"array<{wire.BODY_TYPE}>")
-        .withColumn("is_whole", F.coalesce(complete, F.lit(False)))
+        _opened(files)
         .select(
             F.col("file_name").alias("origin"),
-            "is_whole",
-            F.posexplode_outer(F.when(F.col("is_whole"), F.col("records"))).alias("seq", "body"),
+            "defect",
+            F.posexplode_outer(sound_records).alias("seq", "body"),
         )
         .withColumn("seq", F.col("seq") + 1)
     )
@@ -43,18 +68,16 @@ def replay_backup_files(
     A file with a malformed or incomplete record adds nothing and is kept for repair. A record
     that is complete but cannot be stored is quarantined, and does not hold up its file.
     """
-    name = F.col("file_name")
-    waiting = files.where(name.startswith(NAME_PREFIX) & name.endswith(NAME_SUFFIX)).join(
-        ledger.read().where("state = 'retired'"), "file_name", "left_anti"
-    )
+    retired = ledger.read().where("state = 'retired'")
+    waiting = files.where(_is_backup()).join(retired, "file_name", "left_anti")
     payload = F.when(F.col("reason").isNotNull(), wire.reencode())
     screened = with_columns_once(loading.screen_parsed(_records(waiting)), payload=payload)
-    with cached(loading.for_writing(screened, "is_whole")) as rows:
+    with cached(loading.for_writing(screened, "defect")) as rows:
         records = rows.where(F.col("seq").isNotNull())
         table.append(loading.storable(records), order=["origin", "seq"])
         quarantine.add_new("backup", loading.refused(records))
-        outcome = rows.groupBy(F.col("origin").alias("file_name")).agg(
-            F.when(F.every("is_whole"), "retired").otherwise("kept").alias("state"),
+        outcome = rows.groupBy(F.col("origin").alias("file_name"), "defect").agg(
+            F.when(F.col("defect").isNull(), "retired").otherwise("kept").alias("state"),
             F.count("seq").alias("n_records"),
         )
         ledger.write(outcome)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill.functions.time import bucket, utc_day
+from signalmill.functions.values import is_valid
 from signalmill.model import CATALOG_SCHEMA, RESOLUTIONS, bucket_width
 from signalmill.operators import pivot
 from signalmill.operators.catalog import discover_signals, merge_catalog
@@ -123,11 +124,13 @@ def refresh_all(
     wide_root: str,
     resolutions: Sequence[str] = tuple(RESOLUTIONS),
     by_tier: bool = True,
+    valid_only: bool = False,
 ) -> dict[str, WideTable]:
     """Refresh the catalog, then the wide table of each resolution.
 
     The touched readings are summed once, at the finest resolution, and every table is rolled up
     from those sums. Each table records its own progress, so a restart does only what is left.
+    With `valid_only`, error codes are left out of the means.
     """
     spark = readings.sparkSession
     tables = {name: wide_table_at(spark, wide_root, name) for name in resolutions}
@@ -135,6 +138,8 @@ def refresh_all(
     signals = catalog.read()
     selections = {name: Selection.from_catalog(signals, name, by_tier=by_tier) for name in tables}
 
+    if valid_only:
+        readings = readings.where(is_valid())
     unseen = readings.limit(0)
     for name, table in tables.items():
         table.widen(selections[name].types)

@@ -14,7 +14,7 @@ BLOCK_COLUMNS = ["seq", "ts", "value"]
 
 # A block holds a fair share of the samples for one core, within these bounds.
 MIN_BLOCK_ROWS = 100_000
-MAX_BLOCK_ROWS = 1_000_000
+MAX_BLOCK_ROWS = 500_000
 BLOCK_ROWS_SETTING = "spark.signalmill.thinning.blockRows"
 
 
@@ -85,8 +85,9 @@ def _split_overfull(
     A block is numbered by the position at which it starts, so the numbers stay in order.
     """
     n_samples, low, high = F.col("n_samples"), F.col("low"), F.col("high")
-    half_full = F.floor((high.cast("decimal(19,0)") - low).cast("double") * limit / n_samples / 2)
-    width = F.greatest(half_full, F.lit(1)).alias("width")
+    span = (high.cast("decimal(19,0)") - low).cast("double")
+    # Ranges that are a quarter full on average spread evenly, and seldom need splitting again.
+    width = F.greatest(F.floor(span * limit / n_samples / 4), F.lit(1)).alias("width")
     start = F.greatest(low, floor_to(position, F.col("width")))
     while not (overfull := listing.where((n_samples > limit) & (low < high))).isEmpty():
         rows = rows.join(overfull.select(*BLOCK_KEY, "low", width), BLOCK_KEY, "left").select(

@@ -1,5 +1,6 @@
 """Between the long form, one row per reading, and the wide form, one column per signal code."""
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -118,6 +119,23 @@ def peaks_sql(table: str, resolution: str, codes: Iterable[str]) -> str:
     return f"SELECT {start} AS ts, {cells} FROM {table} GROUP BY ALL"
 
 
+def unique_names(wanted: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
+    """`wanted`, with underscores added to the names that Spark could not tell from another."""
+    names, used = [], {name.casefold() for name in taken}
+    for name in wanted:
+        while not name or name.casefold() in used:
+            name += "_"
+        used.add(name.casefold())
+        names.append(name)
+    return names
+
+
+def with_plain_names(wide: DataFrame) -> DataFrame:
+    """`wide` with only ASCII letters, digits and underscores in its names, as most tools need."""
+    plain = (re.sub(r"\W", "_", name, flags=re.ASCII) for name in wide.columns)
+    return wide.toDF(*unique_names(plain))
+
+
 def by_position(wide: DataFrame) -> DataFrame:
     """`wide` with its columns named c0, c1 and so on, for use in SQL text.
 

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 import numpy as np
@@ -13,6 +13,8 @@ REASONS = ("warmup", "all", "change", "deadband", "heartbeat")
 
 # Keeps the relative change finite after a kept zero.
 EPSILON = 1e-9
+# Arrays of this length stay in the processor's cache.
+_CACHED_ROWS = 8192
 
 _SIGNAL = [
     ("controller", pa.string()),
@@ -65,6 +67,7 @@ class Block:
     """Consecutive samples of one signal, in order."""
 
     rows: pa.Table
+    _extremes: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
 
     @classmethod
     def by_time(cls, rows: pa.Table) -> "Block":
@@ -99,6 +102,17 @@ class Block:
     def as_lists(self) -> tuple[list[int], list[float], list[bool]]:
         return self.times.tolist(), self.values.tolist(), self.nulls.tolist()
 
+    def extremes(self, level: int) -> tuple[np.ndarray, np.ndarray]:
+        """The greatest and the least of the 2**level values from each position on."""
+        if not self._extremes:
+            self._extremes.append((np.append(self.values, np.nan),) * 2)
+        while len(self._extremes) <= level:
+            (highs, lows), half = self._extremes[-1], 2 ** (len(self._extremes) - 1)
+            highs = np.append(np.fmax(highs[:-half], highs[half:]), highs[-half:])
+            lows = np.append(np.fmin(lows[:-half], lows[half:]), lows[-half:])
+            self._extremes.append((highs, lows))
+        return self._extremes[level]
+
 
 def walk(block: Block, lane: dict) -> Iterator[int]:
     """The position of each sample that a lane keeps."""
@@ -194,30 +208,33 @@ def _next_heartbeat(block: Block, lane: dict) -> np.ndarray:
 
 
 def _next_kept(block: Block, lane: dict) -> np.ndarray:
-    """For each sample, if it is kept, the next kept position; the block's length for none.
-
-    A stretch holds a move exactly if its greatest or least value is one. So all samples can skip
-    quiet stretches at once, of halving lengths.
-    """
-    end, held = len(block), block.values
-    following = np.arange(1, end + 1)
+    """For each sample, if it is kept, the next kept position; the block's length for none."""
+    following = np.arange(1, len(block) + 1)
     if lane["keep_all"]:
         return following
     due = _next_heartbeat(block, lane)
-    if not lane["on_change"] and lane["threshold"] is None:
+    if lane["on_change"]:
+        changes = following[np.append(block.values[1:] != block.values[:-1], True)]
+        return np.minimum(changes[np.searchsorted(changes, following)], due)
+    if lane["threshold"] is None:
         return due
-    # NaN is always a change, but never a move beyond the deadband.
-    highest, lowest = (np.maximum, np.minimum) if lane["on_change"] else (np.fmax, np.fmin)
-    highs = lows = np.append(held, held[-1])
-    stretches, length, reach = [], 1, (due - following).max()
-    while length <= reach:
-        stretches.append((length, highs, lows))
-        highs = np.append(highest(highs[:-length], highs[length:]), highs[-length:])
-        lows = np.append(lowest(lows[:-length], lows[length:]), lows[-length:])
-        length *= 2
-    for length, highs, lows in reversed(stretches):
-        quiet = ~(_moves(lane, highs[following], held) | _moves(lane, lows[following], held))
-        following = np.minimum(following + length * quiet, due)
+    parts = (slice(start, start + _CACHED_ROWS) for start in range(0, len(block), _CACHED_ROWS))
+    return np.concatenate([_next_move(block, lane, following[part], due[part]) for part in parts])
+
+
+def _next_move(block: Block, lane: dict, following: np.ndarray, due: np.ndarray) -> np.ndarray:
+    """The first move beyond the deadband of the sample before each of `following`, up to `due`.
+
+    A stretch holds a move exactly if its greatest or least value is one. So all samples can skip
+    quiet stretches at once, of halving lengths.
+    """
+    held = block.values[following - 1]
+    scale = np.abs(held) + EPSILON
+    for level in reversed(range(int((due - following).max()).bit_length())):
+        highs, lows = block.extremes(level)
+        furthest = np.fmax(highs.take(following) - held, held - lows.take(following))
+        quiet = ~(furthest / scale >= lane["threshold"])
+        following = np.minimum(following + quiet * 2**level, due)
     return following
 
 

@@ -42,6 +42,12 @@ def messages(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
     return inputs.read_messages(spark, location(data_dir, "broker_messages"), *topics)
 
 
+def backup_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = location(data_dir, "spool_files")
+    files = spark.read.schema("file_name string, body string").parquet(path)
+    return inputs.spread(files, path, "file_name")
+
+
 def settings(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_settings(table(spark, data_dir, "controller_config"))
 

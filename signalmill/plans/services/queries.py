@@ -82,9 +82,8 @@ def spool_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "backups")
     table = data.long_table_copy(spark, data_dir, f"{folder}/readings")
     last_id = table.last_id()
-    saved = data.table(spark, data_dir, "spool_files")
     backups.replay_backup_files(
-        inputs.spread(saved, data.location(data_dir, "spool_files"), "file_name"),
+        data.backup_files(spark, data_dir),
         table,
         backups.open_ledger(spark, f"{folder}/ledger"),
         Quarantine(spark, f"{folder}/quarantine"),
@@ -96,6 +95,11 @@ def spool_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def backup_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why a replay would skip or keep each saved batch file, so that it can be repaired first."""
+    return backups.check_backup_files(data.backup_files(spark, data_dir))
+
+
 def raw_reprocess_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changes in the long table when the raw topic is scaled again by the current rules."""
     folder = new_folder(spark, "reprocess")

@@ -38,7 +38,8 @@ def _wide_copy(spark: SparkSession, data_dir: str) -> WideTable:
 def mean_pivot_1s(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean of every signal of the three fastest tiers in each second, a column per signal."""
     sums = pivot.as_sums(data.readings(spark, data_dir))
-    return pivot.pivot_means(sums, "1S", _selection(spark, data_dir, "1S", lower_case=True))
+    selection = _selection(spark, data_dir, "1S", lower_case=True)
+    return pivot.with_plain_names(pivot.pivot_means(sums, "1S", selection))
 
 
 def catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,6 +155,18 @@ def wide_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.describe_columns(table, added)
 
 
+def wide_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the stored one-second table agrees with the readings, before it is relied on."""
+    wide = data.table(spark, data_dir, "wide_1s")
+    return layout.audit_cells(wide, data.readings(spark, data_dir), "1S")
+
+
+def tier_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each code, the coarsest tier that loses little detail, beside the tier that it has."""
+    catalog = data.table(spark, data_dir, "signal_catalog")
+    return layout.advise_tiers(data.readings(spark, data_dir), catalog)
+
+
 def valid_only_pivot_1min(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute means without error codes, beside the plain means that those codes distort."""
     return quality.means_without_error_codes(data.readings(spark, data_dir), "1M")

@@ -38,14 +38,10 @@ class WideTable:
 
     def widen(self, types: Mapping[str, str]) -> list[WideColumn]:
         """Add a column for each new label and return those added. None is dropped or retyped."""
-        columns, added = self.columns(), []
-        taken = {"ts", "day"} | {column.name.casefold() for column in columns}
-        for label in sorted(set(types) - {column.label for column in columns}):
-            name = label
-            while not name or name.casefold() in taken:
-                name += "_"
-            taken.add(name.casefold())
-            added.append(WideColumn(name, label, types[label]))
+        columns = self.columns()
+        labels = sorted(set(types) - {column.label for column in columns})
+        names = pivot.unique_names(labels, ["ts", "day", *(column.name for column in columns)])
+        added = [WideColumn(name, label, types[label]) for name, label in zip(names, labels)]
         if added:
             self._layout.write(sorted(columns + added))
         return added

@@ -1,6 +1,7 @@
 """The load service: from scaled messages to the long table, through outages."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -83,6 +84,7 @@ def start_load(
     quarantine: str,
     spool: str,
     checkpoint: str,
+    topics: Sequence[str] = (SCALED_TOPIC,),
     batch_rows: int = FLUSH_ROWS,
     interval_s: float = FLUSH_SECONDS,
     table_offline: bool = False,
@@ -101,6 +103,6 @@ def start_load(
         batch_rows,
         interval_s,
     )
-    messages = inputs.stream_messages(spark, source, SCALED_TOPIC)
+    messages = inputs.stream_messages(spark, source, *topics)
     logs = [loader.refusals, loader.spool.saved]
     return start_batches(messages, loader.flush, checkpoint, interval_s, once, logs)

@@ -1,5 +1,7 @@
 """The metrics service: from scaled messages to metric points."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,16 +26,21 @@ def start_metrics(
     points_table: str,
     lines: str,
     checkpoint: str,
+    topics: Sequence[str] = (SCALED_TOPIC,),
+    tags: Sequence[str] = (),
     interval_s: float = 1,
     once: bool = False,
 ) -> StreamingQuery:
-    """Store each scaled message as a point at its own time, and write it as line protocol."""
+    """Store each scaled message as a point at its own time, and write it as line protocol.
+
+    A point does not say where it is from. `tags` adds fields such as the controller to the lines.
+    """
     table, line_files = PointsTable(spark, points_table), open_line_files(spark, lines)
 
     def store(points: DataFrame, batch: int) -> None:
         with cached(points):
             table.append(points, batch)
-            line_files.write(to_lines(points), batch)
+            line_files.write(to_lines(points, tags=tags), batch)
 
-    stream = points_of_payloads(inputs.stream_messages(spark, source, SCALED_TOPIC))
+    stream = points_of_payloads(inputs.stream_messages(spark, source, *topics), tags)
     return start_batches(stream, store, checkpoint, interval_s, once, [line_files])

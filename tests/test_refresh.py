@@ -87,6 +87,13 @@ def test_the_whole_refresh_finishes_after_a_crash_between_its_tables(spark, tmp_
     assert tuples(tables["1M"].read()) == [(at(0), 3.0, "7.0")]
 
 
+def test_error_codes_can_be_left_out_of_the_means(spark, tmp_path):
+    catalog, root = refresh.CatalogTable(spark, str(tmp_path / "catalog")), str(tmp_path / "wide")
+    readings = frame([reading(1, 0, 4), reading(2, 1, -9999)], "readings")
+    tables = refresh.refresh_all(readings, catalog, root, ["1M"], valid_only=True)
+    assert tuples(tables["1M"].read()) == [(at(0), 4.0)]
+
+
 def test_an_unknown_resolution_is_refused_before_anything_is_written(spark, tmp_path):
     catalog = refresh.CatalogTable(spark, str(tmp_path / "catalog"))
     with pytest.raises(ValueError, match="unknown resolution"):
@@ -104,7 +111,7 @@ def test_the_mean_pivot_has_a_column_per_routed_code_and_a_row_per_bucket(spark,
     ]
     data_dir = write_data_folder(tmp_path, readings=readings, signal_catalog=readings[1:])
     wide = queries.mean_pivot_1s(spark, data_dir)
-    assert wide.columns == ["ts", "plc_a.b", "plc_p"]
+    assert wide.columns == ["ts", "plc_a_b", "plc_p"]
     assert tuples(wide) == [(at(0), None, -3331.0), (at(1), 4.0, None), (at(7), None, None)]
 
 

@@ -200,8 +200,8 @@ def test_backup_files_load_in_name_order_and_broken_ones_wait(
     incomplete = [record(2, 5), record(site=ABSENT)]
     whole = {"b": [record(0, 1), record(1, 2)], "a": [record(1, 3), record(0, 1e9)]}
     outcomes = replay(**whole, c=incomplete)
-    assert outcomes == [("retired", 2), ("retired", 2), ("kept", 0)]
-    assert replay(c=incomplete[:1]) == [("retired", 1)]
+    assert outcomes == [("retired", 2, None)] * 2 + [("kept", 0, "incomplete_record")]
+    assert replay(c=incomplete[:1]) == [("retired", 1, None)]
     assert stored("value") == [(3,), (1,), (5,)] and refused() == [(2, "out_of_range")]
 
 
@@ -225,8 +225,9 @@ def test_reprocessing_changes_only_values_and_only_once(
 
 
 def test_metrics_repeats_no_point_after_a_crash(spark, tmp_path, points_table, places):
-    options = places("source", "lines", "checkpoint") | {"points_table": points_table}
-    point = {"ts": support.time_text(0), "value": 0.5}
+    options = places("source", "lines", "checkpoint")
+    options |= {"points_table": points_table, "tags": ["site"]}
+    point = {"ts": support.time_text(0), "value": 0.5, "site": "north"}
     deliver(tmp_path / "source", [message(1, point), message(2, "{}")], "broker_messages")
     with crashing(BatchLog, "write"):
         run_once(start_metrics, **options)
@@ -234,5 +235,5 @@ def test_metrics_repeats_no_point_after_a_crash(spark, tmp_path, points_table, p
     run_once(start_metrics, **options)
 
     assert tuples(PointsTable(spark, points_table).read(), "seq", "value") == [(1, 0.5), (3, 0.5)]
-    line = "telemetry value=0.5 1741045800000000000"
+    line = "telemetry,site=north value=0.5 1741045800000000000"
     assert tuples(open_line_files(spark, options["lines"]).read()) == [(line,), (line,)]
