@@ -1,6 +1,7 @@
 """From scaled messages to rows of the long table: sanitize, check, deduplicate and number."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,32 +31,36 @@ ROW_COLUMNS = [name for name in READING_COLUMNS if name != "id"]
 
 def sanitize(messages: DataFrame) -> DataFrame:
     """Add `value`, a finite double for a value of any kind, and `quality`, which explains it."""
+    number, quality, value = _sanitizing_steps()
+    judged = with_columns_once(messages, number=number).withColumn("quality", quality)
+    return with_columns_once(judged, value=value).drop("number")
+
+
+@cache
+def _sanitizing_steps() -> tuple[Column, Column, Column]:
     number = F.col("number")
-    judged = with_columns_once(messages, number=values.numeric_value()).withColumn(
-        "quality", values.value_quality(number)
-    )
-    stored = values.stored_value(number, F.col("quality"))
-    return with_columns_once(judged, value=stored).drop("number")
+    value = values.stored_value(number, F.col("quality"))
+    return values.numeric_value(), values.value_quality(number), value
 
 
-def _constraints() -> list[tuple[Column, str]]:
-    """What the long table refuses, as (test, 'reason:field') in order of precedence."""
+@cache
+def _broken_constraint() -> Column:
+    """The first thing that the long table refuses about a row, as 'reason:field', or null."""
     required = sorted(key for key in KEYS_TO_SCALE if key != "value")
-    return [
-        *((F.isnull(name), f"unreadable:{name}") for name in required),
-        *((F.length(name) > limit, f"too_long:{name}") for name, limit in TEXT_LIMITS.items()),
-        (F.abs("value") >= VALUE_LIMIT, "out_of_range"),
-    ]
+    return F.coalesce(
+        *(F.when(F.isnull(name), f"unreadable:{name}") for name in required),
+        *(F.when(F.length(name) > most, f"too_long:{name}") for name, most in TEXT_LIMITS.items()),
+        F.when(F.abs("value") >= VALUE_LIMIT, "out_of_range"),
+    )
 
 
-def screen(messages: DataFrame, refused_for: Column | None = None) -> DataFrame:
+def screen(messages: DataFrame, refused_for: Column) -> DataFrame:
     """Turn typed messages into rows for the long table, each with a `reason` if it is refused.
 
     `field_name` names the offending field, if there is one. `refused_for` is a reason found by
     an earlier stage; it takes precedence. Storable rows have a null reason.
     """
-    breaches = [F.when(test, refusal) for test, refusal in _constraints()]
-    refusal = F.coalesce(*([] if refused_for is None else [refused_for]), *breaches)
+    refusal = F.coalesce(refused_for, _broken_constraint())
     rows = _with_refusal(sanitize(messages).withColumn("code", values.signal_code()), refusal)
     return rows.withColumn("value", F.col("value").try_cast(VALUE_TYPE))
 
@@ -66,6 +71,7 @@ def _with_refusal(rows: DataFrame, refusal: Column) -> DataFrame:
     return with_columns_once(rows, refusal=F.split(refusal, ":")).withColumns(parts).drop("refusal")
 
 
+@cache
 def _misshapen() -> Column:
     first_missing = F.substring_index(wire.missing_keys(KEYS_TO_LOAD), ",", 1)
     return F.when(~wire.is_object(), "malformed").when(

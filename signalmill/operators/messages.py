@@ -3,7 +3,7 @@
 import json
 import operator
 from collections.abc import Iterable, Mapping
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,23 +59,28 @@ def read_fields(parsed: DataFrame, keys: Iterable[str] = tuple(MESSAGE_FIELDS))
     The value becomes `value_kind`, `value_number` and `value_text`, along with `value_type`,
     which tells whole numbers (BIGINT) from those written with a fraction or an exponent.
     """
-    fields = {
-        key: strict_json.read_as(F.col(f"body.{key}"), MESSAGE_FIELDS[key])
-        for key in keys
-        if key != "value"
-    }
-    if "value" in keys:
-        value = F.col("body.value")
-        parsed = with_columns_once(parsed, value_type=F.schema_of_variant(value))
-        kind = strict_json.kind_of(F.col("value_type"))
-        fields |= {
-            "value_kind": kind,
-            "value_number": F.when(kind.isin("number", "boolean"), value.try_cast("double")),
-            "value_text": F.when(kind == "string", value.try_cast("string")),
-        }
+    fields = {}
+    for key in keys:
+        fields |= _typed_columns(key)
+    if "value_kind" in fields:
+        parsed = with_columns_once(parsed, value_type=F.schema_of_variant("body.value"))
     return with_columns_once(parsed, **fields)
 
 
+@cache
+def _typed_columns(key: str) -> Mapping[str, Column]:
+    """The expressions for one key. They are kept, as a stream needs them for every batch."""
+    field = F.col(f"body.{key}")
+    if key != "value":
+        return {key: strict_json.read_as(field, MESSAGE_FIELDS[key])}
+    kind = strict_json.kind_of(F.col("value_type"))
+    return {
+        "value_kind": kind,
+        "value_number": F.when(kind.isin("number", "boolean"), field.try_cast("double")),
+        "value_text": F.when(kind == "string", field.try_cast("string")),
+    }
+
+
 def decode(messages: DataFrame, keys: Iterable[str] = tuple(MESSAGE_FIELDS)) -> DataFrame:
     """Parse each `payload` and read its fields. No message is dropped."""
     return read_fields(parse_payloads(messages), keys)

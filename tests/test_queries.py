@@ -1,37 +1,55 @@
 """Every ready-made query whose result is fixed agrees with its plain SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from signalmill.operators.blocks import BLOCK_ROWS_SETTING
 from signalmill.plans.equivalents import equivalent_sql
 from signalmill.plans.index import all_queries
 from signalmill.streaming.running import INCREMENT_BYTES_SETTING
+from signalmill.workspace import scratch_scope
 from tests.odd_plant import write_odd_plant
 from tests.support import assert_same_table, run_duckdb
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
 
+# With these, a few rows take the paths of large data: blocks, restarts and shuffled joins.
+AS_IF_LARGE = {
+    BLOCK_ROWS_SETTING: "200",
+    INCREMENT_BYTES_SETTING: "40000",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
-@pytest.fixture(scope="module")
-def odd_data(session, tmp_path_factory):
-    return write_odd_plant(tmp_path_factory.mktemp("odd_plant"))
-
-
-def check(spark, name, data_dir):
-    found = QUERIES[name](spark, data_dir).toArrow()
-    assert_same_table(found, run_duckdb(equivalent_sql(QUERIES[name]), data_dir))
-    return found
 
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_equals_its_sql(spark, small_data, name):
-    check(spark, name, small_data)
+@pytest.fixture(scope="module")
+def results(request, session, small_data, tmp_path_factory):
+    """The Spark and the SQL result of each selected case. Several cases run at a time."""
+    odd_data = write_odd_plant(tmp_path_factory.mktemp("odd_plant"))
+    plants = {"recorded": (small_data, {}), "odd": (odd_data, AS_IF_LARGE)}
+
+    def run(name, plant):
+        (data_dir, settings), spark = plants[plant], session.newSession()
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        with scratch_scope():
+            found = QUERIES[name](spark, data_dir).toArrow()
+        return found, run_duckdb(equivalent_sql(QUERIES[name]), data_dir)
+
+    cases = [
+        (item.callspec.params["name"], item.callspec.params["plant"])
+        for item in request.session.items
+        if item.module is request.module
+    ]
+    with ThreadPoolExecutor(4) as pool:
+        yield {case: pool.submit(run, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_equals_its_sql_on_odd_rows_handled_as_large_data(spark, set_conf, odd_data, name):
-    set_conf(BLOCK_ROWS_SETTING, 200)
-    set_conf(INCREMENT_BYTES_SETTING, 40_000)
-    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
-    assert check(spark, name, odd_data).num_rows > 0
+@pytest.mark.parametrize("plant", ["recorded", "odd"])
+def test_query_equals_its_sql(results, name, plant):
+    found, expected = results[name, plant].result()
+    assert_same_table(found, expected)
+    assert found.num_rows or plant == "recorded", "the odd plant must give every query work"
