@@ -13,7 +13,7 @@ from signalmill.functions.values import is_valid
 from signalmill.model import MAX_SILENCE, SECOND, SERIES, bucket_width
 from signalmill.operators.ordered import with_overlap
 from signalmill.operators.pivot import has_code
-from signalmill.sources.tables import since
+from signalmill.sources.pruning import since
 
 
 def now_in_micros(rows: DataFrame, now: datetime | None = None) -> int:

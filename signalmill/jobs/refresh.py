@@ -7,14 +7,15 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalmill.functions.time import bucket, utc_day
+from signalmill.functions.time import bucket, instant, shifted
 from signalmill.functions.values import is_valid
 from signalmill.model import CATALOG_SCHEMA, RESOLUTIONS, bucket_width
 from signalmill.operators import pivot
 from signalmill.operators.catalog import discover_signals, merge_catalog
 from signalmill.operators.pivot import Selection
 from signalmill.sources.long_table import arrived_after
-from signalmill.sources.tables import BatchLog, Journal, days_of, on_days, since
+from signalmill.sources.pruning import Periods, days_of, since
+from signalmill.sources.tables import BatchLog, Journal
 from signalmill.sources.wide_table import WideTable
 from signalmill.workspace import cached
 
@@ -68,17 +69,17 @@ def _refresh_from_sums(
         return
     progress = table.progress.read()
     unseen = _unseen(table, sums, selection, backfill)
-    last_id, days = unseen.agg(F.max("id"), F.collect_set(utc_day("ts"))).first()
+    last_id, starts = unseen.agg(F.max("id"), Periods.aggregate()).first()
     if last_id is None:
         return
-    touched = _buckets_of(unseen, width)
+    periods, touched = Periods(starts), _buckets_of(unseen, width)
     if progress is None:
         rows = pivot.pivot_means(sums, resolution, selection)
     else:
-        rows = pivot.pivot_means(on_days(sums, days), resolution, selection, buckets=touched)
+        rows = pivot.pivot_means(periods.narrow(sums), resolution, selection, buckets=touched)
         last_id = max(last_id, progress["last_id"])
     table.widen(selection.types)
-    table.merge(rows, days=days, buckets=touched)
+    table.merge(rows, days=periods.days, buckets=touched)
     table.progress.write({"last_id": last_id, "codes": list(selection.codes)})
 
 
@@ -102,12 +103,13 @@ def resume_wide(
     table: WideTable, readings: DataFrame, resolution: str, selection: Selection
 ) -> None:
     """Continue a table that has no recorded progress from its newest bucket, which is redone."""
-    pending = since(readings, table.high_water_mark())
+    mark, width = table.high_water_mark(), bucket_width(resolution)
+    pending = since(readings, mark)
     days = days_of(pending) if selection.codes else []
     if days:
         rows = pivot.pivot_means(pivot.as_sums(pending), resolution, selection)
-        # Only the first of these days can have stored rows to replace.
-        redone = _buckets_of(on_days(pending, days[:1]), bucket_width(resolution))
+        # No stored row but the newest can be replaced.
+        redone = _buckets_of(pending.where(F.col("ts") < shifted(instant(mark), width)), width)
         table.widen(selection.types)
         table.merge(rows, days=days, buckets=redone)
 
@@ -145,12 +147,12 @@ def refresh_all(
         table.widen(selections[name].types)
         if selections[name].codes:
             unseen = unseen.union(_unseen(table, readings, selections[name], backfill=True))
-    days = days_of(unseen)
-    if not days:
+    periods = Periods.of(unseen)
+    if not periods.starts:
         return tables
 
     finest = min(map(bucket_width, tables))
-    with cached(pivot.roll_up(pivot.as_sums(on_days(readings, days)), finest)) as sums:
+    with cached(pivot.roll_up(pivot.as_sums(periods.narrow(readings)), finest)) as sums:
 
         @inheritable_thread_target(spark)
         def refresh(name: str) -> None:

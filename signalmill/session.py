@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Telemetry compresses so well that even a megabyte is too much work to leave to one task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Otherwise a cached micro-batch keeps every shuffle partition, and is written as many files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The JVM only interprets generated methods above this size, which wide tables can reach.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A micro-batch needs more generated classes than the default cache holds.

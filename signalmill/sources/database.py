@@ -2,12 +2,14 @@
 
 import logging
 from collections.abc import Mapping
+from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from signalmill import filesystem
 from signalmill.model import FLUSH_ROWS, READING_COLUMNS, TEXT_LIMITS
 from signalmill.session import runs_on_one_machine
 
@@ -25,9 +27,10 @@ def configured_url(spark: SparkSession, folder: str) -> str:
         return url
     if not runs_on_one_machine(spark):
         raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
-    path = folder.removeprefix("file:")
-    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{path}.log")
-    return f"jdbc:derby:{path};create=true"
+    path = urlparse(folder).path
+    filesystem.make_folder(spark, folder)
+    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{path}/derby.log")
+    return f"jdbc:derby:{path}/data;create=true"
 
 
 class DatabaseTable:

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill import filesystem
-from signalmill.functions.time import instant, utc_day
+from signalmill.functions.time import utc_day
 from signalmill.model import READING_SCHEMA
 from signalmill.operators.loading import ROW_COLUMNS, at_times_of, new_readings
-from signalmill.sources.tables import conform, on_days, replace_partitions
+from signalmill.sources.pruning import Periods
+from signalmill.sources.tables import conform, replace_partitions
 
 # `origin` and `seq` trace a row to the topic or file that it came from, and its place there.
 STORED_SCHEMA = f"{READING_SCHEMA}, origin string, seq bigint"
@@ -52,14 +53,10 @@ class LongTable:
         return self.spark.read.schema(schema).parquet(*folders)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
-        """The readings at the times of `rows`. Only the days and the span of those are scanned."""
+        """The readings at the times of `rows`. Only the periods of those are scanned."""
         if self.is_empty():
             return self.read().limit(0)
-        micros = F.unix_micros("ts")
-        extent = F.collect_set(utc_day("ts")), F.min(micros), F.max(micros)
-        days, first, last = rows.agg(*extent).first()
-        in_span = F.col("ts").between(instant(first), instant(last))
-        return at_times_of(on_days(self.read(), days).where(in_span), rows)
+        return at_times_of(Periods.of(rows).narrow(self.read()), rows)
 
     def import_readings(self, readings: DataFrame) -> None:
         """Fill an empty table with readings that have their ids already."""

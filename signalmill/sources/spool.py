@@ -7,8 +7,9 @@ from signalmill.model import FLUSH_ROWS, FLUSH_SECONDS
 from signalmill.operators import loading
 from signalmill.operators import messages as wire
 from signalmill.sources.long_table import LongTable
+from signalmill.sources.pruning import Periods
 from signalmill.sources.quarantine import Quarantine
-from signalmill.sources.tables import BatchLog, days_of, on_days
+from signalmill.sources.tables import BatchLog
 from signalmill.workspace import cached
 
 NAME_PREFIX = "backup_"
@@ -87,7 +88,8 @@ class Spool:
 
 def _outcome(screened: DataFrame, table: LongTable) -> DataFrame:
     """Counts per batch. They come from the table, so they hold after an interrupted replay too."""
-    stored = on_days(table.read(), days_of(screened)).where(F.col("origin").startswith(NAME_PREFIX))
+    replayed = table.read().where(F.col("origin").startswith(NAME_PREFIX))
+    stored = Periods.of(screened).narrow(replayed)
     return (
         screened.join(stored.select("origin", "seq", "id"), ["origin", "seq"], "left")
         .groupBy(F.col("origin").alias("spool_name"), "first_seq")

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from signalmill.functions.columns import quoted
 from signalmill.operators import pivot
-from signalmill.sources.tables import DailyTable, Journal, days_of
+from signalmill.sources.pruning import days_of
+from signalmill.sources.tables import DailyTable, Journal
 
 
 class WideColumn(NamedTuple):

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from signalmill import filesystem
 from signalmill.model import (
     HEARTBEAT,
     MESSAGE_LOG_SCHEMA,
@@ -116,6 +117,8 @@ def start_extract(
     settings = inputs.read_settings(spark, config)
     publisher = Publisher(settings, checkpoint, warmup, round(heartbeat_s * SECOND))
     message_log = open_message_log(spark, output)
+    # The next service can then be started before the first message exists.
+    filesystem.make_folder(spark, output)
 
     def publish(samples: DataFrame, batch: int) -> None:
         with publisher.publishing(samples, batch) as messages:

@@ -12,7 +12,8 @@ from signalmill.functions.time import bucket, shifted
 from signalmill.functions.values import is_valid
 from signalmill.model import MINUTE, VALUE_TYPE
 from signalmill.sources import inputs
-from signalmill.sources.tables import DailyTable, conform, days_of
+from signalmill.sources.pruning import days_of
+from signalmill.sources.tables import DailyTable, conform
 from signalmill.streaming.running import start_batches
 from signalmill.workspace import cached
 

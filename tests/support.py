@@ -133,7 +133,8 @@ def frame(rows: Iterable[Mapping], schema: str) -> DataFrame:
 def deliver(folder: Path, rows: Iterable[Mapping], schema: str) -> str:
     """Add a Parquet file to a folder, as a producer would, and return the folder's path."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(rows, schema), folder / f"{len(list(folder.iterdir()))}.parquet")
+    pq.write_table(arrow_table(rows, schema), folder / "_incoming")
+    (folder / "_incoming").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
     return str(folder)
 
 

@@ -2,10 +2,11 @@
 
 import json
 import math
+from pathlib import Path
 
 import pytest
 
-from signalmill import commands
+from signalmill import commands, filesystem
 from signalmill.model import MESSAGE_FIELDS, RAW_TOPIC, REJECTED_TOPIC, SCALED_TOPIC
 from signalmill.sources import inputs
 from signalmill.sources.long_table import LongTable
@@ -28,14 +29,14 @@ def config(tmp_path):
     nodes = [node("p"), node("run", is_run_status=True)]
     path = tmp_path / "controllers.json"
     path.write_text(json.dumps([{"controller": "plc", "site": "north", "nodes": nodes}]))
-    return path
+    return str(path)
 
 
 @pytest.fixture
 def rules(tmp_path):
     path = tmp_path / "rules.yaml"
     path.write_text("- {browse_name: p, factor: 2}\n- {browse_name: p, factor: 3}\n")
-    return path
+    return str(path)
 
 
 @pytest.fixture
@@ -92,7 +93,7 @@ def test_extract_resumes_with_every_signals_state(spark, tmp_path, config, place
     assert bodies[1]["ts"] == "2025-03-03T23:50:00.000001Z"
 
 
-def test_one_ingest_job_equals_the_three_services_in_a_row(
+def test_one_ingest_job_equals_the_three_live_services_in_a_row(
     spark, tmp_path, config, rules, points_table, places, stored, refused
 ):
     options = places("source", "table", "quarantine", "checkpoint")
@@ -100,28 +101,57 @@ def test_one_ingest_job_equals_the_three_services_in_a_row(
     deliver(tmp_path / "source", FIRST_POLLS + SECOND_POLLS, "poll_samples")
     with crashing(LiveTable, "replace"):
         run_once(start_ingest, **options)
-    source = deliver(tmp_path / "source", THIRD_POLLS, "poll_samples")
+    deliver(tmp_path / "source", THIRD_POLLS, "poll_samples")
     run_once(start_ingest, **options)
 
     assert stored("seq", "value") == list(zip(PUBLISHED, [200, 1, 200, -9999, 212, -9996]))
     assert refused() == [(11, "out_of_range")]
     assert tuples(PointsTable(spark, points_table).read(), "seq") == list(zip(PUBLISHED))
 
-    raw, scaled, table, *rest = (tmp_path / "chain" / str(number) for number in range(8))
-    run_once(start_extract, source=source, config=config, output=raw, checkpoint=rest[0], warmup=2)
-    run_once(start_transform, source=raw, rules=rules, output=scaled, checkpoint=rest[1])
-    folders = dict(zip(["quarantine", "spool", "checkpoint"], rest[2:]))
-    run_once(start_load, source=scaled, table=table, **folders)
+    polls, raw, scaled, table, *own = (str(tmp_path / "chain" / str(n)) for n in range(9))
+    Path(polls).mkdir(parents=True)
+    side_tables = {"quarantine": own[3], "spool": own[4], "interval_s": 1}
+    services = [
+        start_extract(spark, source=polls, config=config, output=raw, checkpoint=own[0], warmup=2),
+        start_transform(spark, source=raw, rules=rules, output=scaled, checkpoint=own[1]),
+        start_load(spark, source=scaled, table=table, checkpoint=own[2], **side_tables),
+    ]
+    try:
+        deliver(Path(polls), FIRST_POLLS + SECOND_POLLS + THIRD_POLLS, "poll_samples")
+        for service in services:
+            service.processAllAvailable()
+    finally:
+        for service in services:
+            service.stop()
     columns = ["seq", "ts", "code", "value", "site", "data_type", "tier"]
     assert tuples(LongTable(spark, str(table)).read(), *columns) == stored(*columns)
 
 
+def test_ingest_survives_losing_all_intermediate_results_before_each_write(
+    spark, tmp_path, config, rules, points_table, places, stored, refused, monkeypatch
+):
+    context, staging_path = spark.sparkContext._jsc, filesystem.staging_path
+
+    def lose_executor(folder):
+        executor = context.sc().env()
+        executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+        for cached_id in context.getPersistentRDDs():
+            executor.blockManager().master().removeRdd(cached_id, True)
+        return staging_path(folder)
+
+    monkeypatch.setattr(filesystem, "staging_path", lose_executor)
+    options = places("source", "table", "quarantine", "checkpoint") | {"warmup": 2}
+    deliver(tmp_path / "source", FIRST_POLLS + SECOND_POLLS + THIRD_POLLS, "poll_samples")
+    run_once(start_ingest, config=config, rules=rules, points_table=points_table, **options)
+    assert stored("seq") == list(zip(PUBLISHED[:-1])) and refused() == [(11, "out_of_range")]
+
+
 def test_transform_resumes_and_takes_unreadable_rules_as_none(spark, tmp_path, rules, places):
     options = places("source", "output", "checkpoint") | {"rules": rules}
     first = [message(1, record(), RAW_TOPIC), message(2, "{", RAW_TOPIC), message(3, record())]
     deliver(tmp_path / "source", first, "broker_messages")
     run_once(start_transform, **options)
-    rules.write_text("- {browse_name: p")
+    Path(rules).write_text("- {browse_name: p")
     deliver(tmp_path / "source", [message(4, record(), RAW_TOPIC)], "broker_messages")
     run_once(start_transform, **options)
 
@@ -208,7 +238,7 @@ def test_backup_files_load_in_name_order_and_broken_ones_wait(
 def test_reprocessing_changes_only_values_and_only_once(
     spark, tmp_path, rules, places, stored, refused
 ):
-    options = places("source", "table", "quarantine") | {"rules": str(rules)}
+    options = places("source", "table", "quarantine") | {"rules": rules}
     before = [support.reading(10, 0, 1, tier="1M"), support.reading(11, 1, 7)]
     LongTable(spark, options["table"]).import_readings(support.frame(before, "readings"))
     bodies = [record(0, 1), record(0, 9), record(2, 2), record(3, None)]

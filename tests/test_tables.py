@@ -11,6 +11,7 @@ from signalmill import filesystem, workspace
 from signalmill.sources.long_table import STORED_SCHEMA, LongTable, WriteRefused
 from signalmill.sources.named_tables import create_database
 from signalmill.sources.points_table import PointsTable
+from signalmill.sources.pruning import Periods
 from signalmill.sources.tables import BatchLog, Journal
 from signalmill.sources.wide_table import WideTable
 from tests.support import at, crashing, data_files, frame, reading, tuples
@@ -79,6 +80,20 @@ def test_a_live_batch_is_checked_without_shuffling_or_scanning_the_whole_table(s
     assert "BroadcastHashJoin" in plan and "PartitionFilters: []" not in plan
 
 
+def test_narrowing_keeps_every_touched_period_and_skips_the_long_gaps():
+    rows = frame([{"ts": at(300 * step)} for step in range(-1, 1000)], "ts timestamp")
+
+    def kept_for(*steps):
+        touched = frame([{"ts": at(300 * step)} for step in steps], "ts timestamp")
+        return {ts for (ts,) in tuples(Periods.of(touched).narrow(rows))}
+
+    assert kept_for() == set()
+    assert kept_for(0, 900) == {at(300 * step) for step in (-1, 0, 1, 899, 900, 901)}
+    scattered = kept_for(*range(0, 200, 6), 900)
+    assert scattered >= {at(300 * (step + near)) for step in range(0, 200, 6) for near in (-1, 1)}
+    assert at(300 * 500) not in scattered
+
+
 def test_an_upsert_overwrites_with_nulls_and_rewrites_only_its_days(spark, tmp_path):
     table = WideTable(spark, str(tmp_path))
     table.merge(wide_rows(["kept", "b"], (-DAY_S, 1.0, 2.0), (0, 3.0, 4.0), (1, 5.0, 6.0)))
