@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill.functions.time import bucket, instant, shifted
@@ -13,7 +13,7 @@ from signalmill.model import CATALOG_SCHEMA, RESOLUTIONS, bucket_width
 from signalmill.operators import pivot
 from signalmill.operators.catalog import discover_signals, merge_catalog
 from signalmill.operators.pivot import Selection
-from signalmill.sources.long_table import arrived_after
+from signalmill.sources.long_table import arrived_after, is_after
 from signalmill.sources.pruning import Periods, days_of, since
 from signalmill.sources.tables import BatchLog, Journal
 from signalmill.sources.wide_table import WideTable
@@ -46,15 +46,13 @@ class CatalogTable:
             self._progress.write(last_id)
 
 
-def _unseen(table: WideTable, rows: DataFrame, selection: Selection, backfill: bool) -> DataFrame:
-    """The rows that `table` does not reflect: new arrivals, and the past of newly added codes."""
+def _is_unseen(table: WideTable, rows: DataFrame, selection: Selection, backfill: bool) -> Column:
+    """Whether `table` lacks a row: it is a new arrival, or from the past of a newly added code."""
     progress = table.progress.read()
     if progress is None:
-        return rows
-    added = sorted(set(selection.codes) - set(progress["codes"]))
-    if backfill and added:
-        return rows.where((F.col("id") > progress["last_id"]) | pivot.has_code(added))
-    return arrived_after(rows, progress["last_id"])
+        return F.lit(True)
+    added = sorted(set(selection.codes) - set(progress["codes"])) if backfill else []
+    return is_after(rows, progress["last_id"]) | pivot.has_code(added)
 
 
 def _buckets_of(rows: DataFrame, width: int) -> DataFrame:
@@ -68,7 +66,7 @@ def _refresh_from_sums(
     if not selection.codes:
         return
     progress = table.progress.read()
-    unseen = _unseen(table, sums, selection, backfill)
+    unseen = sums.where(_is_unseen(table, sums, selection, backfill))
     last_id, starts = unseen.agg(F.max("id"), Periods.aggregate()).first()
     if last_id is None:
         return
@@ -142,12 +140,12 @@ def refresh_all(
 
     if valid_only:
         readings = readings.where(is_valid())
-    unseen = readings.limit(0)
+    is_unseen = F.lit(False)
     for name, table in tables.items():
         table.widen(selections[name].types)
         if selections[name].codes:
-            unseen = unseen.union(_unseen(table, readings, selections[name], backfill=True))
-    periods = Periods.of(unseen)
+            is_unseen |= _is_unseen(table, readings, selections[name], backfill=True)
+    periods = Periods.of(readings.where(is_unseen))
     if not periods.starts:
         return tables
 

@@ -102,9 +102,9 @@ def pivot_means(
     cells = roll_up(sums.withColumn("code", selection.label()), bucket_width(resolution))
     if buckets is not None:
         cells = cells.join(buckets, "ts")
-    mean = F.col("total").cast("double") / F.col("n_readings")
+    means = cells.withColumn("mean", F.col("total").cast("double") / F.col("n_readings"))
     # Cells are shuffled while they are narrow; a partial pivot would shuffle mostly empty rows.
-    wide = cells.repartition("ts").groupBy("ts").pivot("code", selection.labels).agg(F.max(mean))
+    wide = means.repartition("ts").groupBy("ts").pivot("code", selection.labels).max("mean")
     return wide.toDF("ts", *selection.labels)
 
 

@@ -7,7 +7,7 @@ next id is known without reading a row.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill import filesystem
@@ -26,13 +26,16 @@ class WriteRefused(OSError):
     """The table does not take writes at the moment."""
 
 
-def arrived_after(readings: DataFrame, last_id: int | None) -> DataFrame:
-    """The readings with a greater id; all for None. Earlier batches of a long table are skipped."""
+def is_after(readings: DataFrame, last_id: int | None) -> Column:
+    """Whether a reading has a greater id; true for None. A long table skips earlier batches."""
     if last_id is None:
-        return readings
-    if "upto_id" in readings.columns:
-        readings = readings.where(F.col("upto_id") > last_id)
-    return readings.where(F.col("id") > last_id)
+        return F.lit(True)
+    is_later = F.col("id") > last_id
+    return is_later & (F.col("upto_id") > last_id) if "upto_id" in readings.columns else is_later
+
+
+def arrived_after(readings: DataFrame, last_id: int | None) -> DataFrame:
+    return readings.where(is_after(readings, last_id))
 
 
 class LongTable:

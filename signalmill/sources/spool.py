@@ -45,7 +45,9 @@ class Spool:
         self.retired = BatchLog(spark, f"{path}/retired", _RETIRED_SCHEMA)
 
     def pending(self) -> list[int]:
-        return sorted(set(self.saved.batches()) - set(self.retired.batches()))
+        """The saved writes after the last one that a replay took."""
+        first = self.retired.next_batch()
+        return [write_no for write_no in self.saved.batches() if write_no >= first]
 
     def save(
         self,
@@ -74,16 +76,17 @@ class Spool:
         self.saved.write(batched.withColumns(naming), write_no)
 
     def replay(self, table: LongTable, quarantine: Quarantine) -> None:
-        """Append every pending write in order of name and seq, and retire its batches."""
-        for write_no in self.pending():
-            # The files differ widely in size, so their records are dealt out evenly for parsing.
-            saved = self.saved.read(write_no).hint("rebalance", "seq")
-            records = saved.withColumnRenamed("spool_name", "origin")
-            screened = loading.for_writing(loading.screen_payloads(records), "first_seq")
-            with cached(screened):
-                table.append(loading.storable(screened), order=["origin", "seq"])
-                quarantine.of_stage("replay").write(loading.refused(screened), write_no)
-                self.retired.write(_outcome(screened, table), write_no)
+        """Append all pending batches at once, in order of name and seq, and retire them."""
+        pending = self.pending()
+        if not pending:
+            return
+        # The files differ widely in size, so their records are dealt out evenly for parsing.
+        saved = self.saved.read(pending).hint("rebalance", "seq")
+        screened = loading.screen_payloads(saved.withColumnRenamed("spool_name", "origin"))
+        with cached(loading.for_writing(screened, "first_seq")) as rows:
+            table.append(loading.storable(rows), order=["origin", "seq"])
+            quarantine.add_new("replay", loading.refused(rows))
+            self.retired.write(_outcome(rows, table), pending[-1])
 
 
 def _outcome(screened: DataFrame, table: LongTable) -> DataFrame:

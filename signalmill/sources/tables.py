@@ -76,16 +76,17 @@ class BatchLog:
         writer.partitionBy(*self.partition_by).save(staged)
         filesystem.publish(self.spark, staged, self._folder(batch))
 
-    def read(self, batch: int | None = None) -> DataFrame:
-        """The rows of one batch, or of all."""
-        folder = self.path if batch is None else self._folder(batch)
-        if not filesystem.exists(self.spark, folder):
+    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
+        """The rows of some batches, or of all."""
+        folders = [self.path] if batches is None else list(map(self._folder, batches))
+        if not folders or not filesystem.exists(self.spark, self.path):
             return no_rows(self.spark, self.schema)
-        return self.spark.read.load(folder, self.file_format, self.schema).drop("batch")
+        reader = self.spark.read.option("basePath", self.path)
+        return reader.load(folders, self.file_format, self.schema).drop("batch")
 
     def latest(self) -> DataFrame:
         """The rows of the last batch, for a log whose batches are versions of one table."""
-        return self.read(self.next_batch() - 1)
+        return self.read(self.batches()[-1:])
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"

@@ -7,18 +7,24 @@ from dataclasses import dataclass
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from signalmill.model import FLUSH_ROWS, FLUSH_SECONDS, SCALED_TOPIC
+from signalmill.functions.time import elapsed
+from signalmill.model import FLUSH_ROWS, FLUSH_SECONDS, MESSAGE_LOG_SCHEMA, SCALED_TOPIC, SECOND
 from signalmill.operators import loading
 from signalmill.sources import inputs
 from signalmill.sources.long_table import LongTable
 from signalmill.sources.quarantine import Quarantine
 from signalmill.sources.spool import Spool, to_records
-from signalmill.sources.tables import BatchLog
-from signalmill.streaming.running import start_batches
+from signalmill.sources.tables import BatchLog, LiveTable
+from signalmill.streaming.running import start_batches, with_idle_batches
 from signalmill.workspace import cached
 
+# How often the service looks whether a flush is due.
+CHECK_SECONDS = 5
+
+_BUFFER_SCHEMA = f"{MESSAGE_LOG_SCHEMA}, buffered_at timestamp, kept_by bigint"
 _WRITE_ERRORS = (OSError, Py4JJavaError, PySparkException)
 
 log = logging.getLogger(__name__)
@@ -38,10 +44,13 @@ class Loader:
     def refusals(self) -> BatchLog:
         return self.quarantine.of_stage("load")
 
+    def has_flushed(self, batch: int) -> bool:
+        """Refusals are written last, so they mark a batch that is safe in table or spool."""
+        return self.refusals.has(batch)
+
     def flush(self, messages: DataFrame, batch: int) -> None:
         """Store a numbered batch, and after a good write whatever the spool still holds."""
-        # The refusals are written last, so they mark a batch that is safe in table or spool.
-        if self.refusals.has(batch):
+        if self.has_flushed(batch):
             return
         if not self.spool.saved.has(batch) and self._store(messages, batch):
             self._replay()
@@ -76,6 +85,38 @@ class Loader:
             log.warning("the spool is kept until the next good write: %s", error)
 
 
+@dataclass(frozen=True)
+class MessageBuffer:
+    """Holds messages back until there are enough for a flush, or the first has waited enough.
+
+    Waiting messages are saved with the checkpoint, so a crash loses none. They are always fewer
+    than the loader's `batch_rows`. With `drains`, nothing is held back.
+    """
+
+    loader: Loader
+    checkpoint: str
+    drains: bool = False
+
+    def receive(self, arrived: DataFrame, batch: int) -> None:
+        now = F.current_timestamp()
+        messages = arrived.withColumn("buffered_at", now)
+        if not self.loader.has_flushed(batch - 1):
+            waiting = self._kept_by(batch - 1).read().where(F.col("kept_by") == batch - 1)
+            messages = messages.unionByName(waiting.drop("kept_by"))
+
+        is_full = F.count("*") >= self.loader.batch_rows
+        is_overdue = elapsed(F.min("buffered_at"), now) >= self.loader.interval_s * SECOND
+        if self.drains or messages.agg(is_full | is_overdue).first()[0]:
+            self.loader.flush(messages, batch)
+        else:
+            self._kept_by(batch).replace(messages.withColumn("kept_by", F.lit(batch)))
+
+    def _kept_by(self, batch: int) -> LiveTable:
+        """Two tables take turns, so a batch that is run again still finds what came before."""
+        path = f"{self.checkpoint}/buffer_{batch % 2}"
+        return LiveTable(self.loader.table.spark, path, _BUFFER_SCHEMA)
+
+
 def start_load(
     spark: SparkSession,
     *,
@@ -92,9 +133,9 @@ def start_load(
 ) -> StreamingQuery:
     """Sanitize scaled messages and append them to the long table, once per reading key.
 
-    Every `interval_s`, what has arrived is cut into files of at most `batch_rows` rows, which are
-    written in parallel and appear together. With `table_offline`, as during maintenance, the table
-    is left alone and every batch is spooled.
+    A flush happens when `batch_rows` messages wait, or the first has waited for `interval_s`. A
+    backlog is cut into files of `batch_rows`, which are written in parallel and appear together.
+    With `table_offline`, as during maintenance, every flush goes to the spool.
     """
     loader = Loader(
         LongTable(spark, table, read_only=table_offline),
@@ -103,6 +144,7 @@ def start_load(
         batch_rows,
         interval_s,
     )
-    messages = inputs.stream_messages(spark, source, *topics)
-    logs = [loader.refusals, loader.spool.saved]
-    return start_batches(messages, loader.flush, checkpoint, interval_s, once, logs)
+    buffer = MessageBuffer(loader, checkpoint, drains=once)
+    messages = with_idle_batches(inputs.stream_messages(spark, source, *topics))
+    check_s, logs = min(interval_s, CHECK_SECONDS), [loader.refusals, loader.spool.saved]
+    return start_batches(messages, buffer.receive, checkpoint, check_s, once, logs)

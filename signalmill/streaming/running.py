@@ -55,6 +55,13 @@ def start_batches(
     return start(writer, checkpoint, interval_s, once)
 
 
+def with_idle_batches(stream: DataFrame) -> DataFrame:
+    """The same stream, but every trigger makes a batch even if no row has arrived."""
+    clock = stream.sparkSession.readStream.format("rate-micro-batch")
+    ticks = clock.load(rowsPerBatch=1, numPartitions=1).where("value < 0").select()
+    return stream.unionByName(ticks, allowMissingColumns=True)
+
+
 def replay(
     spark: SparkSession,
     service: Callable[..., StreamingQuery],

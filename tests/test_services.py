@@ -2,6 +2,7 @@
 
 import json
 import math
+import time
 from pathlib import Path
 
 import pytest
@@ -17,7 +18,7 @@ from signalmill.sources.spool import Spool
 from signalmill.sources.tables import BatchLog, LiveTable
 from signalmill.streaming.extract import start_extract
 from signalmill.streaming.ingest import start_ingest
-from signalmill.streaming.load import start_load
+from signalmill.streaming.load import Loader, MessageBuffer, start_load
 from signalmill.streaming.metrics import open_line_files, start_metrics
 from signalmill.streaming.transform import start_transform
 from tests import support
@@ -118,13 +119,15 @@ def test_one_ingest_job_equals_the_three_live_services_in_a_row(
     ]
     try:
         deliver(Path(polls), FIRST_POLLS + SECOND_POLLS + THIRD_POLLS, "poll_samples")
-        for service in services:
-            service.processAllAvailable()
+        deadline = time.monotonic() + 180
+        while LongTable(spark, table).is_empty() and time.monotonic() < deadline:
+            for service in services:
+                service.awaitTermination(0.2)
     finally:
         for service in services:
             service.stop()
     columns = ["seq", "ts", "code", "value", "site", "data_type", "tier"]
-    assert tuples(LongTable(spark, str(table)).read(), *columns) == stored(*columns)
+    assert tuples(LongTable(spark, table).read(), *columns) == stored(*columns)
 
 
 def test_ingest_survives_losing_all_intermediate_results_before_each_write(
@@ -189,6 +192,20 @@ def test_load_neither_loses_nor_repeats_a_row(tmp_path, places, stored, refused)
     assert refused() == [(4, "malformed"), (7, "unreadable")]
 
 
+def test_messages_wait_until_they_are_enough_or_overdue(spark, places, stored):
+    table, quarantine, spool, checkpoint = places("table", "quarantine", "spool", "at").values()
+    tables = LongTable(spark, table), Quarantine(spark, quarantine), Spool(spark, spool)
+
+    def stored_after(batch, *seqs, interval_s=3600):
+        arrived = support.frame([message(seq, record(seq)) for seq in seqs], "broker_messages")
+        MessageBuffer(Loader(*tables, 3, interval_s), checkpoint).receive(arrived, batch)
+        return [seq for (seq,) in stored("seq")]
+
+    assert stored_after(0, 1) == stored_after(1, 2) == stored_after(1, 2) == []
+    assert stored_after(2, 3) == stored_after(3) == stored_after(4, 4, 5) == [1, 2, 3]
+    assert stored_after(5, interval_s=0.001) == [1, 2, 3, 4, 5]
+
+
 def test_load_spools_in_an_outage_and_replays_after_a_good_write(
     spark, tmp_path, places, stored, refused
 ):
@@ -204,16 +221,20 @@ def test_load_spools_in_an_outage_and_replays_after_a_good_write(
     ]
     deliver(tmp_path / "source", during, "broker_messages")
     run_once(start_load, **options | {"table": in_the_way / "table"})
-    deliver(tmp_path / "source", [message(6, None)], "broker_messages")
-    run_once(start_load, **options, table_offline=True)
-    assert spool.pending() == [0] and stored() == []
+    for late in (message(6, None), message(7, record(-1, 7))):
+        deliver(tmp_path / "source", [late], "broker_messages")
+        run_once(start_load, **options, table_offline=True)
+    assert spool.pending() == [0, 2] and stored() == []
 
-    deliver(tmp_path / "source", [message(7, record(2, 7))], "broker_messages")
+    deliver(tmp_path / "source", [message(8, record(2, 8))], "broker_messages")
     run_once(start_load, **options)
-    name = f"backup_{support.time_text(0)}_{support.time_text(1)}.json"
-    assert spool.pending() == []
-    assert tuples(spool.retired.read()) == [(1, name, 2, 1, 1), (4, name, 2, 1, 0)]
-    assert stored("seq") == [(7,), (1,), (5,)]
+    name, earlier_name = (
+        f"backup_{support.time_text(first)}_{support.time_text(last)}.json"
+        for first, last in [(0, 1), (-1, -1)]
+    )
+    retired = [(1, name, 2, 1, 1), (4, name, 2, 1, 0), (7, earlier_name, 1, 1, 0)]
+    assert spool.pending() == [] and tuples(spool.retired.read()) == retired
+    assert stored("seq") == [(8,), (7,), (1,), (5,)]
     assert refused() == [(2, "unreadable"), (3, "missing_key"), (6, "malformed")]
 
 
