@@ -9,7 +9,9 @@ from signalmill.functions.columns import floor_to
 from signalmill.model import SIGNAL
 from signalmill.workspace import materialize
 
-BLOCK_KEY = ["signal_no", "block"]
+# A signal's blocks are told apart, and ordered, by the time and the seq at which they start.
+BLOCK_START = ["from_us", "from_seq"]
+BLOCK_KEY = ["signal_no", *BLOCK_START]
 BLOCK_COLUMNS = ["seq", "ts", "value"]
 
 # A block holds a fair share of the samples for one core, within these bounds.
@@ -37,16 +39,16 @@ class Blocks:
 def cut_into_blocks(
     samples: DataFrame, settings: DataFrame | None = None, by_arrival: bool = False
 ) -> Blocks:
-    """Cut each signal's samples into ranges of `ts`, or with `by_arrival` into ranges of `seq`.
+    """Cut each signal's samples into ranges by `ts` and `seq`, or with `by_arrival` by `seq` alone.
 
     With `settings`, only the signals listed there are taken, and `signals` gets their columns.
     """
-    position = F.col("seq") if by_arrival else F.unix_micros("ts")
-    census = samples.groupBy(SIGNAL).agg(*_extent(position))
+    census = samples.groupBy(SIGNAL).agg(*_extent())
     if settings is not None:
         census = census.join(settings, SIGNAL)
-    numbering = {"signal_no": F.monotonically_increasing_id(), "block": F.lit(0).cast("bigint")}
-    signals = materialize(census.withColumns(numbering))
+    uncut = dict.fromkeys(BLOCK_START, F.lit(0).cast("bigint"))
+    numbered = census.withColumn("signal_no", F.monotonically_increasing_id())
+    signals = materialize(numbered.withColumns(uncut))
 
     def samples_of(chosen: DataFrame) -> DataFrame:
         return samples.join(chosen, SIGNAL).select(*BLOCK_KEY, *BLOCK_COLUMNS)
@@ -56,18 +58,22 @@ def cut_into_blocks(
     if not total or longest <= limit:
         return Blocks(signals, by_arrival, samples_of(signals))
     fits = F.col("n_samples") <= limit
-    long = signals.where(~fits)
-    cut, listing = _split_overfull(samples_of(long), long, position, limit)
+    cut, listing = samples_of(signals.where(~fits)), signals.where(~fits)
+    # After the cuts in time, only repeats at one instant can still overfill a block.
+    for axis in ["seq"] if by_arrival else ["us", "seq"]:
+        cut, listing = _split_overfull(cut, listing, axis, limit)
     return Blocks(signals, by_arrival, samples_of(signals.where(fits)), cut, listing)
 
 
-def _extent(position: Column) -> list[Column]:
-    return [
-        F.count("*").alias("n_samples"),
-        F.min(position).alias("low"),
-        F.max(position).alias("high"),
-        F.max(F.unix_micros("ts")).alias("last_us"),
-    ]
+def _positions() -> dict[str, Column]:
+    return {"us": F.unix_micros("ts"), "seq": F.col("seq")}
+
+
+def _extent() -> list[Column]:
+    extent = [F.count("*").alias("n_samples")]
+    for axis, position in _positions().items():
+        extent += [F.min(position).alias(f"first_{axis}"), F.max(position).alias(f"last_{axis}")]
+    return extent
 
 
 def _block_rows(samples: DataFrame, total: int) -> int:
@@ -78,20 +84,19 @@ def _block_rows(samples: DataFrame, total: int) -> int:
 
 
 def _split_overfull(
-    rows: DataFrame, listing: DataFrame, position: Column, limit: int
+    rows: DataFrame, listing: DataFrame, axis: str, limit: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Split the blocks above `limit` into equal ranges, and again where a burst overfills one.
-
-    A block is numbered by the position at which it starts, so the numbers stay in order.
-    """
-    n_samples, low, high = F.col("n_samples"), F.col("low"), F.col("high")
-    span = (high.cast("decimal(19,0)") - low).cast("double")
+    """Split the blocks above `limit` into equal ranges, and again where a burst overfills one."""
+    n_samples, first, last = F.col("n_samples"), F.col(f"first_{axis}"), F.col(f"last_{axis}")
+    span = (last.cast("decimal(19,0)") - first).cast("double")
     # Ranges that are a quarter full on average spread evenly, and seldom need splitting again.
     width = F.greatest(F.floor(span * limit / n_samples / 4), F.lit(1)).alias("width")
-    start = F.greatest(low, floor_to(position, F.col("width")))
-    while not (overfull := listing.where((n_samples > limit) & (low < high))).isEmpty():
-        rows = rows.join(overfull.select(*BLOCK_KEY, "low", width), BLOCK_KEY, "left").select(
-            "signal_no", F.coalesce(start, "block").alias("block"), *BLOCK_COLUMNS
+    start = F.greatest(first, floor_to(_positions()[axis], F.col("width")))
+    while not (overfull := listing.where((n_samples > limit) & (first < last))).isEmpty():
+        rows = (
+            rows.join(overfull.select(*BLOCK_KEY, first, width), BLOCK_KEY, "left")
+            .withColumn(f"from_{axis}", F.coalesce(start, f"from_{axis}"))
+            .select(*BLOCK_KEY, *BLOCK_COLUMNS)
         )
-        listing = materialize(rows.groupBy(BLOCK_KEY).agg(*_extent(position)))
+        listing = materialize(rows.groupBy(BLOCK_KEY).agg(*_extent()))
     return rows, listing

@@ -25,7 +25,13 @@ from signalmill.functions.columns import is_finite
 from signalmill.model import HEARTBEAT, SAMPLE_SCHEMA, SIGNAL, WARMUP_SAMPLES
 from signalmill.operators import ordered
 from signalmill.operators import thinning_tasks as tasks
-from signalmill.operators.blocks import BLOCK_COLUMNS, BLOCK_KEY, Blocks, cut_into_blocks
+from signalmill.operators.blocks import (
+    BLOCK_COLUMNS,
+    BLOCK_KEY,
+    BLOCK_START,
+    Blocks,
+    cut_into_blocks,
+)
 from signalmill.operators.settings import samples_of
 
 # The task code travels with the job, so executors need not have this package installed.
@@ -35,7 +41,7 @@ SAMPLE_COLUMNS = ["seq", *SIGNAL, "ts", "value"]
 KEPT_SCHEMA = f"{SAMPLE_SCHEMA}, reason string, previous_kept double, n_skipped bigint"
 
 _NEW_LANE = {
-    "block": 0,
+    **dict.fromkeys(BLOCK_START, 0),
     "lane_no": 0,
     "on_change": False,
     "keep_all": False,
@@ -98,11 +104,11 @@ def _per_block(
 
 def _lanes_at_block_starts(blocks: Blocks, lanes: DataFrame) -> DataFrame:
     """One row per lane and block of a cut signal, with the lane's true progress at its start."""
-    in_order = Window.partitionBy("signal_no").orderBy("block")
+    in_order = Window.partitionBy("signal_no").orderBy(BLOCK_START)
     earlier = F.max("last_us").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     in_every_block = (
         blocks.listing.select(*BLOCK_KEY, earlier.alias("earlier_us"))
-        .join(lanes.drop("block"), "signal_no")
+        .join(lanes.drop(*BLOCK_START), "signal_no")
         .withColumn("newest_us", F.greatest("newest_us", "earlier_us"))
         .select([F.col(name).alias(name) for name in tasks.LANE_SCHEMA.names])
     )
@@ -110,7 +116,7 @@ def _lanes_at_block_starts(blocks: Blocks, lanes: DataFrame) -> DataFrame:
     return (
         _per_block(blocks.cut, in_every_block, tasks.routes, schema, blocks.by_arrival)
         .repartition("signal_no", "lane_no")
-        .sortWithinPartitions("signal_no", "lane_no", "block")
+        .sortWithinPartitions("signal_no", "lane_no", *BLOCK_START)
         .mapInArrow(tasks.follow_routes, from_arrow_schema(tasks.LANE_SCHEMA))
     )
 

@@ -31,7 +31,8 @@ _PROGRESS = [
 LANE_SCHEMA = pa.schema(
     [
         *_SIGNAL,
-        ("block", pa.int64()),
+        ("from_us", pa.int64()),
+        ("from_seq", pa.int64()),
         ("lane_no", pa.int32()),
         ("threshold", pa.float64()),
         ("on_change", pa.bool_()),
@@ -257,7 +258,9 @@ def _may_be_first(block: Block, lane: dict) -> np.ndarray:
     possible[: lane["warmup_left"]] = True
     if lane["heartbeat_us"] is not None:
         overdue = block.times >= block.times[0] + lane["heartbeat_us"]
-        possible[~overdue] = True
+        # A heartbeat falls on the first sample of an instant, or on the first after failed reads.
+        may_beat = (np.diff(block.times) > 0) | (block.nulls[:-1] & ~block.nulls[1:])
+        possible[1:] |= may_beat & ~overdue[1:]
         possible[[np.argmax(overdue), np.argmax(overdue & ~block.nulls)]] = True
     return np.flatnonzero(possible)
 

@@ -7,9 +7,9 @@ from random import Random
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from signalmill.analytics.thresholds import tune_thresholds
+from signalmill.model import HEARTBEAT
 from signalmill.operators import thinning
 from signalmill.operators import thinning_tasks as tasks
 from signalmill.operators.blocks import BLOCK_KEY, BLOCK_ROWS_SETTING, cut_into_blocks
@@ -130,18 +130,22 @@ def test_a_status_is_published_when_it_changes():
     assert reasons_of(history, is_run_status=True) == expected
 
 
-def test_no_block_is_overfull_despite_a_burst_and_a_wrong_clock(set_conf):
+def test_no_block_is_overfull_despite_a_burst_a_flood_of_repeats_and_a_wrong_clock(set_conf):
     set_conf(BLOCK_ROWS_SETTING, 100)
-    seconds = [-1.7e9, *range(0, 3000, 10), *(500 + n / 1000 for n in range(600))]
-    busy = [sample(seq, second, 1.0) for seq, second in enumerate(seconds)]
+    seconds = [-1.7e9, *range(0, 3000, 10), *(500 + n / 1000 for n in range(600)), *[2000] * 450]
+    busy = [sample(seq, second, 1.0 + seq % 7) for seq, second in enumerate(seconds)]
     blocks = cut_into_blocks(frame([*busy, sample(-1, 0, 1.0, "quiet")], "poll_samples"))
 
-    extents = blocks.cut.groupBy(BLOCK_KEY).agg(F.count("*"), F.min("ts"), F.max("ts"))
-    _, _, sizes, firsts, lasts = zip(*tuples(extents))
+    sizes = [size for (size,) in tuples(blocks.cut.groupBy(BLOCK_KEY).count(), "count")]
     assert max(sizes) <= 100 and sum(sizes) == len(busy)
-    assert all(last < first for last, first in zip(lasts, firsts[1:]))
     assert tuples(blocks.whole, "seq") == [(-1,)]
 
+    busy.sort(key=lambda row: (row["ts"], row["seq"]))
+    points = [(row["ts"].timestamp(), row["value"]) for row in busy]
+    expected = [busy[place]["seq"] for place, _ in brute_force(points, 0.8, heartbeat=60)]
+    lanes = thinning.make_lanes(blocks.signals, threshold=0.8, heartbeat_us=HEARTBEAT)
+    assert tuples(thinning.thin(blocks, lanes), "seq") == sorted(zip([-1, *expected]))
+
 
 def test_tuning_equals_a_plain_bisection(set_conf):
     set_conf(BLOCK_ROWS_SETTING, 150)
