@@ -44,6 +44,7 @@ def recent_readings(
 
 
 def newest_rows(wide: DataFrame, limit: int = 10) -> DataFrame:
+    """The last buckets of a wide table, newest first."""
     return wide.orderBy(F.desc("ts")).limit(limit)
 
 

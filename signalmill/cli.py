@@ -72,6 +72,7 @@ _OPTION_TYPES = {
 }
 _OPTION_HELP = {
     "source": "the input file or folder",
+    "source_format": "the format of the input files, such as json or csv",
     "output": "the folder of the result",
     "checkpoint": "the folder in which the stream records its progress",
     "config": "the controller list, as Parquet, JSON or YAML",
@@ -107,6 +108,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand per entry of `COMMANDS`."""
     parser = argparse.ArgumentParser("signalmill", description="Industrial telemetry on Spark.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     parser.add_argument(
@@ -149,6 +151,7 @@ def execute(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command in a session of its own."""
     parser = build_parser()
     arguments = parser.parse_args(argv)
     if not all("=" in setting for setting in arguments.conf):

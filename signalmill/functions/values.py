@@ -84,6 +84,7 @@ def is_sentinel(value: ColumnOrName = "value") -> Column:
 
 
 def is_valid(value: ColumnOrName = "value") -> Column:
+    """Whether a stored value is a real reading rather than an error code."""
     return ~is_sentinel(value)
 
 

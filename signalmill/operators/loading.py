@@ -106,10 +106,12 @@ def for_writing(screened: DataFrame, *extra: str) -> DataFrame:
 
 
 def storable(screened: DataFrame) -> DataFrame:
+    """The screened messages that the long table takes."""
     return screened.where(F.col("reason").isNull())
 
 
 def refused(screened: DataFrame) -> DataFrame:
+    """The screened messages that belong in the quarantine."""
     return screened.where(F.col("reason").isNotNull())
 
 

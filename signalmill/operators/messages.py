@@ -40,6 +40,7 @@ def parse_payloads(messages: DataFrame, wire_keys: Mapping[str, str] | None = No
 
 
 def is_object() -> Column:
+    """Whether the payload was one JSON object."""
     return F.col("body").isNotNull()
 
 

@@ -39,6 +39,7 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def time_slice(ts: str = "ts", width: int = SLICE_WIDTH) -> Column:
+    """The number of the slice of `width` that a time falls in."""
     return floor_div(F.unix_micros(ts), width)
 
 

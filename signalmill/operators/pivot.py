@@ -69,6 +69,7 @@ class Selection:
 
 
 def has_code(codes: Iterable[str]) -> Column:
+    """Whether a row's `code` is exactly one of `codes`."""
     listed = ", ".join(map(sql_text, codes))
     return F.expr(f"code IN ({listed})") if listed else F.lit(False)
 
@@ -173,6 +174,7 @@ def with_layout(wide: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 def cell_types(wide: DataFrame) -> dict[str, str]:
+    """The type of each column other than `ts`."""
     return {name: data_type for name, data_type in wide.dtypes if name != "ts"}
 
 

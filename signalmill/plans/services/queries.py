@@ -48,17 +48,24 @@ def transform_service(spark: SparkSession, data_dir: str) -> DataFrame:
     return wire.decode(scaled).select("seq", *wire.DECODED_COLUMNS)
 
 
-def _run_loader(spark: SparkSession, data_dir: str, folder: str, **options: object) -> None:
-    locations = {name: f"{folder}/{name}" for name in ("table", "quarantine", "spool")}
-    data.stream(spark, data_dir, "broker_messages", start_load, **locations, **options)
-
-
 def load_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that the scaled topic adds to the long table."""
     folder = new_folder(spark, "load")
     table = data.long_table_copy(spark, data_dir, f"{folder}/table")
     last_id = table.last_id()
-    _run_loader(spark, data_dir, folder, batch_rows=ARCHIVE_BATCH_ROWS)
+    quarantine, spool = f"{folder}/quarantine", f"{folder}/spool"
+    data.stream(
+        spark,
+        data_dir,
+        "broker_messages",
+        start_load,
+        table=table.path,
+        quarantine=quarantine,
+        spool=spool,
+        batch_rows=ARCHIVE_BATCH_ROWS,
+    )
+    # No good write follows the last batch, so if that one was spooled it has to be replayed here.
+    Spool(spark, spool).replay(table, Quarantine(spark, quarantine))
     return arrived_after(table.read(), last_id).select("seq", "id", *_STORED_FIELDS)
 
 

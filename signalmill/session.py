@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Otherwise a cached micro-batch keeps every shuffle partition, and is written as many files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A batch is cached for seconds, and compressing it would take longer than computing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # The JVM only interprets generated methods above this size, which wide tables can reach.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A micro-batch needs more generated classes than the default cache holds.

@@ -34,6 +34,7 @@ def spread(rows: DataFrame, location: str, key: str) -> DataFrame:
 
 
 def read_samples(spark: SparkSession, location: str) -> DataFrame:
+    """Archived samples in Parquet."""
     return spark.read.schema(model.SAMPLE_SCHEMA).parquet(location)
 
 
@@ -48,29 +49,34 @@ def read_messages(spark: SparkSession, location: str, *topics: str) -> DataFrame
     return spread(messages.where(F.col("topic").isin(*topics)), location, "seq")
 
 
-def _stream(spark: SparkSession, location: str, schema: str, **options: bool) -> DataFrame:
+def _stream(
+    spark: SparkSession, location: str, schema: str, file_format: str, **options: bool
+) -> DataFrame:
     if filesystem.is_file(spark, location):
         # The file source wants a folder or a pattern; this pattern matches just the one file.
         folder, name = posixpath.split(location)
         location = posixpath.join(folder, f"{{{name}}}")
-    return spark.readStream.schema(schema).options(**options).parquet(location)
+    return spark.readStream.load(location, file_format, schema, **options)
 
 
-def stream_messages(spark: SparkSession, location: str, *topics: str) -> DataFrame:
+def stream_messages(
+    spark: SparkSession, location: str, *topics: str, file_format: str = "parquet"
+) -> DataFrame:
     """Like `read_messages`, as a stream of the files that appear in the log."""
     # A log that is still empty does not show its partition columns, so they are declared.
     schema = model.MESSAGE_LOG_SCHEMA.replace("topic", "batch bigint, topic")
-    messages = _stream(spark, location, schema).drop("batch")
+    messages = _stream(spark, location, schema, file_format).drop("batch")
     return spread(messages.where(F.col("topic").isin(*topics)), location, "seq")
 
 
-def stream_samples(spark: SparkSession, location: str) -> DataFrame:
-    return _stream(spark, location, model.SAMPLE_SCHEMA, recursiveFileLookup=True)
+def stream_samples(spark: SparkSession, location: str, file_format: str = "parquet") -> DataFrame:
+    """The samples of the files that a poller adds to a folder, in order of `seq`."""
+    return _stream(spark, location, model.SAMPLE_SCHEMA, file_format, recursiveFileLookup=True)
 
 
 def stream_readings(spark: SparkSession, location: str) -> DataFrame:
     """The readings of a long table as a stream, batch by batch as they are appended."""
-    return _stream(spark, location, model.READING_SCHEMA, recursiveFileLookup=True)
+    return _stream(spark, location, model.READING_SCHEMA, "parquet", recursiveFileLookup=True)
 
 
 def read_backup_files(spark: SparkSession, folder: str) -> DataFrame:

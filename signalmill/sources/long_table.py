@@ -35,6 +35,7 @@ def is_after(readings: DataFrame, last_id: int | None) -> Column:
 
 
 def arrived_after(readings: DataFrame, last_id: int | None) -> DataFrame:
+    """The readings that were stored after the one with `last_id`."""
     return readings.where(is_after(readings, last_id))
 
 
@@ -51,6 +52,7 @@ class LongTable:
         return not filesystem.partition_values(self.spark, self.path, "upto_id")
 
     def read(self) -> DataFrame:
+        """All readings stored so far, with their origin and their partition columns."""
         folders = [self.path] if filesystem.exists(self.spark, self.path) else []
         schema = f"{STORED_SCHEMA}, upto_id bigint, day date"
         return self.spark.read.schema(schema).parquet(*folders)

@@ -17,6 +17,7 @@ class Quarantine:
         self.spark, self.path = spark, path
 
     def of_stage(self, stage: str) -> BatchLog:
+        """The part of the table that one stage writes."""
         return BatchLog(self.spark, f"{self.path}/stage={stage}", SCHEMA)
 
     def add_new(self, stage: str, refusals: DataFrame) -> None:

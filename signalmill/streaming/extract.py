@@ -94,6 +94,7 @@ def _advance(state: DataFrame, polled: DataFrame, published: DataFrame) -> DataF
 
 
 def open_message_log(spark: SparkSession, path: str) -> BatchLog:
+    """A log of messages, partitioned by batch and topic, that the next service can follow."""
     return BatchLog(spark, path, MESSAGE_LOG_SCHEMA, partition_by=["topic"])
 
 
@@ -104,6 +105,7 @@ def start_extract(
     config: str,
     output: str,
     checkpoint: str,
+    source_format: str = "parquet",
     warmup: int = WARMUP_SAMPLES,
     heartbeat_s: float = HEARTBEAT / SECOND,
     interval_s: float = 1,
@@ -130,5 +132,5 @@ def start_extract(
             )
             message_log.write(outgoing, batch)
 
-    stream = inputs.stream_samples(spark, source)
+    stream = inputs.stream_samples(spark, source, source_format)
     return start_batches(stream, publish, checkpoint, interval_s, once, [message_log])

@@ -30,6 +30,7 @@ def start_ingest(
     points_table: str,
     quarantine: str,
     checkpoint: str,
+    source_format: str = "parquet",
     warmup: int = WARMUP_SAMPLES,
     heartbeat_s: float = HEARTBEAT / SECOND,
     interval_s: float = FLUSH_SECONDS,
@@ -57,5 +58,5 @@ def start_ingest(
                 readings.append(loading.storable(rows))
                 refusals.write(loading.refused(rows), batch)
 
-    stream = inputs.stream_samples(spark, source)
+    stream = inputs.stream_samples(spark, source, source_format)
     return start_batches(stream, store, checkpoint, interval_s, once, [refusals])

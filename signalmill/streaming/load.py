@@ -98,6 +98,7 @@ class MessageBuffer:
     drains: bool = False
 
     def receive(self, arrived: DataFrame, batch: int) -> None:
+        """Flush a micro-batch together with the waiting messages, or let it wait with them."""
         now = F.current_timestamp()
         messages = arrived.withColumn("buffered_at", now)
         if not self.loader.has_flushed(batch - 1):
@@ -125,6 +126,7 @@ def start_load(
     quarantine: str,
     spool: str,
     checkpoint: str,
+    source_format: str = "parquet",
     topics: Sequence[str] = (SCALED_TOPIC,),
     batch_rows: int = FLUSH_ROWS,
     interval_s: float = FLUSH_SECONDS,
@@ -145,6 +147,6 @@ def start_load(
         interval_s,
     )
     buffer = MessageBuffer(loader, checkpoint, drains=once)
-    messages = with_idle_batches(inputs.stream_messages(spark, source, *topics))
+    scaled = inputs.stream_messages(spark, source, *topics, file_format=source_format)
     check_s, logs = min(interval_s, CHECK_SECONDS), [loader.refusals, loader.spool.saved]
-    return start_batches(messages, buffer.receive, checkpoint, check_s, once, logs)
+    return start_batches(with_idle_batches(scaled), buffer.receive, checkpoint, check_s, once, logs)

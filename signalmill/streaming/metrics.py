@@ -26,6 +26,7 @@ def start_metrics(
     points_table: str,
     lines: str,
     checkpoint: str,
+    source_format: str = "parquet",
     topics: Sequence[str] = (SCALED_TOPIC,),
     tags: Sequence[str] = (),
     interval_s: float = 1,
@@ -42,5 +43,6 @@ def start_metrics(
             table.append(points, batch)
             line_files.write(to_lines(points, tags=tags), batch)
 
-    stream = points_of_payloads(inputs.stream_messages(spark, source, *topics), tags)
+    scaled = inputs.stream_messages(spark, source, *topics, file_format=source_format)
+    stream = points_of_payloads(scaled, tags)
     return start_batches(stream, store, checkpoint, interval_s, once, [line_files])

@@ -23,6 +23,7 @@ log = logging.getLogger(__name__)
 
 
 def open_last_messages(spark: SparkSession, path: str) -> LiveTable:
+    """The table that the message monitor keeps."""
     return LiveTable(
         spark,
         path,
@@ -70,6 +71,7 @@ def start_message_monitor(
 
 
 def open_current_values(spark: SparkSession, path: str) -> LiveTable:
+    """The table of each series' current value."""
     return LiveTable(
         spark,
         path,

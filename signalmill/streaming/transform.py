@@ -18,6 +18,7 @@ def start_transform(
     rules: str,
     output: str,
     checkpoint: str,
+    source_format: str = "parquet",
     topics: Sequence[str] = (RAW_TOPIC,),
     wire_keys: Mapping[str, str] | None = None,
     interval_s: float = 1,
@@ -29,7 +30,7 @@ def start_transform(
     commits both, so each message is read once and written exactly once. For a feed that names its
     keys differently, `wire_keys` maps each message key to the feed's name for it.
     """
-    raw = inputs.stream_messages(spark, source, *topics)
+    raw = inputs.stream_messages(spark, source, *topics, file_format=source_format)
     outgoing = scale_payloads(raw, inputs.read_rules_or_none(spark, rules), wire_keys)
     writer = outgoing.writeStream.format("parquet").partitionBy("topic").option("path", output)
     return start(writer, checkpoint, interval_s, once)

@@ -31,6 +31,7 @@ def _open(spark: SparkSession, path: str) -> DailyTable:
 
 
 def read_trends(spark: SparkSession, path: str) -> DataFrame:
+    """All windows so far, the newest included."""
     return _open(spark, path).read().drop("total", "batch")
 
 

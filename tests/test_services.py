@@ -9,6 +9,7 @@ import pytest
 
 from signalmill import commands, filesystem
 from signalmill.model import MESSAGE_FIELDS, RAW_TOPIC, REJECTED_TOPIC, SCALED_TOPIC
+from signalmill.plans.services.queries import load_service
 from signalmill.sources import inputs
 from signalmill.sources.long_table import LongTable
 from signalmill.sources.named_tables import create_database
@@ -167,6 +168,17 @@ def test_transform_resumes_and_takes_unreadable_rules_as_none(spark, tmp_path, r
     ]
 
 
+def test_transform_reads_a_foreign_feed_of_json_lines(spark, tmp_path, rules, places):
+    body = record(value=ABSENT, Reading=4)
+    lines = [json.dumps(message(1, body, topic), default=str) for topic in ("line/1", "line/2")]
+    (tmp_path / "source").write_text("\n".join(lines))
+    feed = {"source_format": "json", "topics": ["line/1"], "wire_keys": {"value": "Reading"}}
+    run_once(start_transform, rules=rules, **places("source", "output", "checkpoint"), **feed)
+
+    scaled = inputs.read_messages(spark, str(tmp_path / "output"), SCALED_TOPIC)
+    assert [json.loads(payload) for (payload,) in tuples(scaled, "payload")] == [record(value=8.0)]
+
+
 @pytest.mark.parametrize("name", ["absent.json", "absent.parquet", "bad.json", "bad.parquet"])
 def test_only_services_go_on_without_their_rules(spark, tmp_path, name):
     if name.startswith("bad"):
@@ -238,6 +250,16 @@ def test_load_spools_in_an_outage_and_replays_after_a_good_write(
     assert refused() == [(2, "unreadable"), (3, "missing_key"), (6, "malformed")]
 
 
+def test_an_archive_is_loaded_whole_even_if_its_last_write_fails(spark, tmp_path, monkeypatch):
+    def refuse_once(*arguments, **options):
+        monkeypatch.undo()
+        raise OSError("simulated outage")
+
+    monkeypatch.setattr(LongTable, "append", refuse_once)
+    data_dir = support.write_data_folder(tmp_path, broker_messages=[message(1, record())])
+    assert tuples(load_service(spark, data_dir), "seq") == [(1,)]
+
+
 def test_backup_files_load_in_name_order_and_broken_ones_wait(
     spark, tmp_path, places, stored, refused
 ):
