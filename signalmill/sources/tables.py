@@ -101,7 +101,7 @@ class LiveTable:
     def replace(self, rows: DataFrame) -> None:
         """Swap in `rows`, unless there are none. The old rows stay readable while they compute."""
         current = conform(rows, self.schema).withColumn("state", F.lit("current"))
-        replace_partitions(current.hint("rebalance"), self.path, ["state"])
+        replace_partitions(current, self.path, ["state"])
 
     def read(self) -> DataFrame:
         if not filesystem.exists(self.spark, self.path):
