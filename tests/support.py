@@ -126,8 +126,13 @@ def arrow_table(rows: Iterable[Mapping], schema: str) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(fields))
 
 
+def _test_session() -> SparkSession:
+    """The session of the fixtures. The active one may be a side session of an earlier test."""
+    return SparkSession.builder.getOrCreate()
+
+
 def frame(rows: Iterable[Mapping], schema: str) -> DataFrame:
-    return SparkSession.active().createDataFrame(arrow_table(rows, schema))
+    return _test_session().createDataFrame(arrow_table(rows, schema))
 
 
 def deliver(folder: Path, rows: Iterable[Mapping], schema: str) -> str:
@@ -149,7 +154,7 @@ def write_data_folder(folder: Path, **tables: Iterable[Mapping]) -> str:
 def run_once(service: Callable[..., StreamingQuery], **options: object) -> None:
     """Start a service, let it handle the input that is there, and stop it."""
     options = {name: str(it) if isinstance(it, Path) else it for name, it in options.items()}
-    service(SparkSession.active(), once=True, **options).awaitTermination()
+    service(_test_session(), once=True, **options).awaitTermination()
 
 
 @contextmanager
