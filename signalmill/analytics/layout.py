@@ -2,26 +2,17 @@
 
 from collections.abc import Collection
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from signalmill.functions.aggregates import plain_mean
 from signalmill.functions.time import bucket, instant, utc_day
 from signalmill.model import MINUTE, RESOLUTIONS, bucket_width
 from signalmill.operators.pivot import by_position, unpivot
+from signalmill.sources.tables import listing
 from signalmill.sources.wide_table import WideColumn, WideTable
 
 
-def _listing(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    fields = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(
-        pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
-    )
-
-
 def describe_cells(table: WideTable) -> DataFrame:
     """Per code, the column's type and the number, time span and range of its cells."""
     columns = [(column.label, column.type) for column in table.columns()]
@@ -37,8 +28,8 @@ def describe_cells(table: WideTable) -> DataFrame:
             F.max("value").alias("max_cell"),
         )
     )
-    listing = _listing(table.spark, columns, "code string, column_type string")
-    return listing.join(filled, "code", "left").fillna({"n_cells": 0})
+    described = listing(table.spark, columns, "code string, column_type string")
+    return described.join(filled, "code", "left").fillna({"n_cells": 0})
 
 
 def describe_columns(table: WideTable, added: Collection[WideColumn] = ()) -> DataFrame:
@@ -59,9 +50,9 @@ def describe_columns(table: WideTable, added: Collection[WideColumn] = ()) -> Da
         .count()
     )
     schema = "column_name string, column_no int, column_type string, is_new boolean"
-    listing = _listing(table.spark, columns, schema)
-    return listing.join(counts, "column_no", "left").select(
-        *listing.columns, F.zeroifnull("count").alias("n_values")
+    described = listing(table.spark, columns, schema)
+    return described.join(counts, "column_no", "left").select(
+        *described.columns, F.zeroifnull("count").alias("n_values")
     )
 
 

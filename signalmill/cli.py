@@ -40,6 +40,8 @@ COMMANDS = {
     "closed-buckets": wide.start_closed_buckets,
     "raw-to-wide": wide.start_raw_to_wide,
     "import-readings": commands.import_readings,
+    "compact": commands.compact_readings,
+    "list-retired": commands.list_retired,
     "import-catalog": commands.import_catalog,
     "refresh": commands.refresh_tables,
     "refresh-catalog": commands.refresh_catalog,

@@ -16,18 +16,38 @@ from signalmill.operators import pivot, points
 from signalmill.plans.index import all_queries
 from signalmill.sources import inputs, named_tables
 from signalmill.sources.database import DatabaseTable
-from signalmill.sources.long_table import LongTable
+from signalmill.sources.long_table import ROWS_PER_FILE, LongTable
 from signalmill.sources.points_table import RETENTION, PointsTable
 from signalmill.sources.quarantine import Quarantine
 from signalmill.sources.spool import Spool
+from signalmill.sources.tables import listing
 from signalmill.sources.wide_table import WideTable
 from signalmill.streaming.metrics import open_line_files
 from signalmill.workspace import materialize
 
 
 def import_readings(spark: SparkSession, *, source: str, table: str) -> None:
-    """Start a long table from existing readings. Importing a long table compacts its batches."""
-    LongTable(spark, table).import_readings(spark.read.parquet(source))
+    """Start a long table from existing readings."""
+    LongTable(spark, table).import_readings(inputs.read_readings(spark, source))
+
+
+def compact_readings(
+    spark: SparkSession, *, table: str, rows_per_file: int = ROWS_PER_FILE
+) -> DataFrame:
+    """Merge the many small batches of the long table's closed days, and list those days."""
+    days = LongTable(spark, table).compact(rows_per_file)
+    return listing(spark, zip(days), "day date")
+
+
+def list_retired(spark: SparkSession, *, table: str, wide: str | None = None) -> DataFrame:
+    """List the files that compaction, corrections and refreshes have replaced.
+
+    They can be removed once no running query or lagging stream reads them.
+    """
+    files = LongTable(spark, table).retired_files()
+    for resolution in RESOLUTIONS if wide else ():
+        files += refresh.wide_table_at(spark, wide, resolution).retired_files()
+    return listing(spark, zip(files), "file string")
 
 
 def import_catalog(spark: SparkSession, *, source: str, catalog: str) -> None:
@@ -85,12 +105,17 @@ def keep_peaks(
     resolution: str = "1S",
     as_view: bool = False,
 ) -> None:
-    """Keep the greatest value of some codes per bucket under a name, as a table or a live view."""
-    query = pivot.peaks_sql(named_tables.parquet_table(table), resolution, codes)
+    """Keep the greatest value of some codes per bucket under a name, as a table or a live view.
+
+    Like a stream, the view shows the readings as they were appended, without later corrections.
+    """
     if as_view:
+        query = pivot.peaks_sql(named_tables.parquet_table(table), resolution, codes)
         named_tables.define_view(spark, peaks_table, query, temporary=False)
     else:
-        named_tables.store_in_time_order(spark.sql(query), peaks_table)
+        readings = {"readings": inputs.read_readings(spark, table)}
+        peaks = named_tables.run_sql(spark, readings, pivot.peaks_sql("readings", resolution, codes))
+        named_tables.store_in_time_order(peaks, peaks_table)
 
 
 def replay_spool(spark: SparkSession, *, spool: str, table: str, quarantine: str) -> DataFrame:

@@ -4,8 +4,12 @@ Publishing relies on an atomic rename, as Spark's own streaming checkpoints do.
 """
 
 import posixpath
+import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 
+from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
 
@@ -56,6 +60,30 @@ def staging_path(folder: str) -> str:
     return f"{folder}/_staging/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def staging(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A new `staging_path`. What the block writes there and does not publish is removed again."""
+    staged = staging_path(folder)
+    try:
+        yield staged
+    finally:
+        with suppress(Py4JError, ConnectionError):
+            system, own_folder = resolve(spark, staged)
+            system.delete(own_folder, True)
+
+
+def date_in_name_order(spark: SparkSession, folder: str) -> None:
+    """Give the files of a fresh write rising times, as a stream takes the oldest file first."""
+    system, location = resolve(spark, folder)
+    files, folders = [], [location]
+    while folders:
+        for entry in system.listStatus(folders.pop()):
+            (folders if entry.isDirectory() else files).append(entry.getPath())
+    first_ms = time.time_ns() // 1_000_000 - len(files)
+    for ms, file in enumerate(sorted(files, key=lambda file: file.getName()), first_ms):
+        system.setTimes(file, ms, -1)
+
+
 def publish(spark: SparkSession, staged: str, target: str) -> None:
     """Make a finished file or folder visible in one step. Nothing is ever replaced."""
     system, destination = resolve(spark, target)

@@ -14,7 +14,7 @@ from signalmill.operators import pivot
 from signalmill.operators.catalog import discover_signals, merge_catalog
 from signalmill.operators.pivot import Selection
 from signalmill.sources.long_table import arrived_after, is_after
-from signalmill.sources.pruning import Periods, days_of, since
+from signalmill.sources.pruning import Periods, since
 from signalmill.sources.tables import BatchLog, Journal
 from signalmill.sources.wide_table import WideTable
 from signalmill.workspace import cached
@@ -77,7 +77,7 @@ def _refresh_from_sums(
         rows = pivot.pivot_means(periods.narrow(sums), resolution, selection, buckets=touched)
         last_id = max(last_id, progress["last_id"])
     table.widen(selection.types)
-    table.merge(rows, days=periods.days, buckets=touched)
+    table.merge(rows, periods=periods, buckets=touched)
     table.progress.write({"last_id": last_id, "codes": list(selection.codes)})
 
 
@@ -103,13 +103,13 @@ def resume_wide(
     """Continue a table that has no recorded progress from its newest bucket, which is redone."""
     mark, width = table.high_water_mark(), bucket_width(resolution)
     pending = since(readings, mark)
-    days = days_of(pending) if selection.codes else []
-    if days:
+    periods = Periods.of(pending) if selection.codes else Periods([])
+    if periods.starts:
         rows = pivot.pivot_means(pivot.as_sums(pending), resolution, selection)
         # No stored row but the newest can be replaced.
         redone = _buckets_of(pending.where(F.col("ts") < shifted(instant(mark), width)), width)
         table.widen(selection.types)
-        table.merge(rows, days=days, buckets=redone)
+        table.merge(rows, periods=periods, buckets=redone)
 
 
 def wide_table_at(spark: SparkSession, wide_root: str, resolution: str) -> WideTable:

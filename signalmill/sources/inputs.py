@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from signalmill import filesystem, model
 from signalmill.operators.settings import resolve_settings
+from signalmill.sources.long_table import PARTITIONS, LongTable
 from signalmill.sources.tables import no_rows
 from signalmill.workspace import materialize
 
@@ -40,7 +41,10 @@ def read_samples(spark: SparkSession, location: str) -> DataFrame:
 
 def read_readings(spark: SparkSession, location: str) -> DataFrame:
     """Readings in any Parquet layout. A long table brings its partition columns along."""
-    return spark.read.schema(model.READING_SCHEMA).parquet(location)
+    table = LongTable(spark, location)
+    if filesystem.is_file(spark, location) or table.is_empty():
+        return spark.read.schema(model.READING_SCHEMA).parquet(location)
+    return table.read().select(*model.READING_COLUMNS, *PARTITIONS)
 
 
 def read_messages(spark: SparkSession, location: str, *topics: str) -> DataFrame:

@@ -1,25 +1,49 @@
 """The long table: one row per reading key, in a Parquet folder.
 
-Its layout is `upto_id=<last id of the batch>/day=<UTC day>`. A batch is written aside and appears
-by one rename, so it is stored all or nothing. Scans can skip both by day and by arrival, and the
-next id is known without reading a row.
+Batches are appended as `upto_id=<last id of the batch>/day=<UTC day>`. A batch is written aside and
+appears by one rename, so it is stored all or nothing, and a stream can follow the folder. An index
+has the last id and each day's parts, so an append opens only the parts at its own times.
+
+Compacting or correcting writes new parts in a hidden folder, and retires the old ones in the index.
+Appended files never change, so a stream sees each reading once, as it was appended.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill import filesystem
-from signalmill.functions.time import utc_day
+from signalmill.functions.time import from_micros, utc_day
 from signalmill.model import READING_SCHEMA
-from signalmill.operators.loading import ROW_COLUMNS, at_times_of, new_readings
+from signalmill.operators.loading import at_times_of, new_readings
 from signalmill.sources.pruning import Periods
-from signalmill.sources.tables import conform, replace_partitions
+from signalmill.sources.tables import DayIndex, conform, listing
 
-# `origin` and `seq` trace a row to the topic or file that it came from, and its place there.
-STORED_SCHEMA = f"{READING_SCHEMA}, origin string, seq bigint"
+# These trace a row to the topic or file that it came from, its place there, and its flush batch.
+TRACE_SCHEMA = "origin string, seq bigint, window_start timestamp, batch_no int"
+STORED_SCHEMA = f"{READING_SCHEMA}, {TRACE_SCHEMA}"
 PARTITIONS = ["upto_id", "day"]
+ROWS_PER_FILE = 5_000_000
+
+_REWRITTEN = "_rewritten"
+
+
+class Part(NamedTuple):
+    """The files of one day in a `folder`, which hold no id above `upto_id`."""
+
+    folder: str
+    upto_id: int
+    first_us: int
+    last_us: int
+    n_readings: int
+
+    @property
+    def day(self) -> date:
+        return from_micros(self.first_us).date()
 
 
 class WriteRefused(OSError):
@@ -44,47 +68,58 @@ class LongTable:
 
     def __init__(self, spark: SparkSession, path: str, read_only: bool = False):
         self.spark, self.path, self.read_only = spark, path, read_only
+        self._index = DayIndex(spark, path)
 
     def last_id(self) -> int:
-        return max(filesystem.partition_numbers(self.spark, self.path, "upto_id"), default=0)
+        return self._index.summary() or 0
 
     def is_empty(self) -> bool:
-        return not filesystem.partition_values(self.spark, self.path, "upto_id")
+        return self._index.summary() is None
+
+    def parts(self, days: Iterable[date] | None = None) -> list[Part]:
+        """The current parts of `days`, or of all."""
+        return [Part(*part) for parts in self._index.read(days).values() for part in parts]
 
-    def read(self) -> DataFrame:
-        """All readings stored so far, with their origin and their partition columns."""
-        folders = [self.path] if filesystem.exists(self.spark, self.path) else []
-        schema = f"{STORED_SCHEMA}, upto_id bigint, day date"
-        return self.spark.read.schema(schema).parquet(*folders)
+    def read(self, periods: Periods | None = None) -> DataFrame:
+        """The readings with their traces and partition columns: all, or at least those of `periods`."""
+        if periods is None:
+            return self._read_parts(self.parts())
+        parts = self.parts(periods.days)
+        near = [part for part in parts if periods.touch(part.first_us, part.last_us)]
+        return periods.narrow(self._read_parts(near))
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The readings at the times of `rows`. Only the periods of those are scanned."""
         if self.is_empty():
             return self.read().limit(0)
-        return at_times_of(Periods.of(rows).narrow(self.read()), rows)
+        return at_times_of(self.read(Periods.of(rows)), rows)
 
     def import_readings(self, readings: DataFrame) -> None:
-        """Fill an empty table with readings that have their ids already."""
-        self._check_writable()
-        if not self.is_empty():
-            raise FileExistsError(f"{self.path} holds readings already")
+        """Fill an empty table with readings that have their ids already, as one batch."""
+        self._check_empty()
         self._add_batch(readings.withColumn("day", utc_day("ts")).hint("rebalance", "day"))
 
-    def append(
-        self, rows: DataFrame, order: Sequence[str] = ("seq",), rows_per_file: int = 0
-    ) -> None:
+    def import_batches(self, readings: DataFrame) -> None:
+        """Like `import_readings`, keeping the batches apart that `upto_id` gives.
+
+        They count as history: a stream that follows the table starts after them.
+        """
+        self._check_empty()
+        last_id = readings.agg(F.max("upto_id")).first()[0]
+        rows = readings.withColumn("day", utc_day("ts")).hint("rebalance", *PARTITIONS)
+        self._replace([], rows, last_id)
+
+    def append(self, rows: DataFrame, order: Sequence[str] = ("seq",)) -> None:
         """Store the first of `rows`, by `order`, for each reading key that the table lacks.
 
         Appending the same rows again adds nothing, which is what makes every writer safe to
         restart. `rows` is read several times, so it should be cached.
         """
         self._check_writable()
-        candidates = rows.select(*ROW_COLUMNS, "origin", "seq")
-        self.append_new(new_readings(candidates, self.read_near(rows), order), order, rows_per_file)
+        candidates = conform(rows, STORED_SCHEMA)
+        self.append_new(new_readings(candidates, self.read_near(rows), order), order)
 
-    def append_new(
-        self, rows: DataFrame, order: Sequence[str] = ("seq",), rows_per_file: int = 0
-    ) -> None:
+    def append_new(self, rows: DataFrame, order: Sequence[str] = ("seq",)) -> None:
         """Store rows whose reading keys are known to be new. Ids rise with `order`, with gaps."""
         self._check_writable()
         numbered = (
@@ -92,31 +127,111 @@ class LongTable:
             .sortWithinPartitions(*order)
             .withColumn("id", F.monotonically_increasing_id() + (self.last_id() + 1))
         )
-        self._add_batch(numbered.withColumn("day", utc_day("ts")), rows_per_file)
+        self._add_batch(numbered.withColumn("day", utc_day("ts")))
 
     def replace_values(self, changes: DataFrame) -> None:
-        """Set `value` for stored rows, given with their `id`, `upto_id` and `day`.
+        """Set `value` for stored rows, given with their `id`, `upto_id` and `day`, all or nothing.
 
-        Only the partitions that hold such a row are rewritten.
+        Only the parts that hold such a row are rewritten.
         """
         self._check_writable()
-        rewritten = (
-            self.read()
-            .join(changes.select(PARTITIONS).distinct(), PARTITIONS, "left_semi")
-            .join(changes.select("id", F.col("value").alias("new_value")), "id", "left")
-            .withColumn("value", F.coalesce("new_value", "value"))
-            .drop("new_value")
-        )
-        replace_partitions(rewritten.hint("rebalance", *PARTITIONS), self.path, PARTITIONS)
+        touched = set(map(tuple, changes.select(PARTITIONS).distinct().collect()))
+        of_days = self.parts(day for _, day in touched)
+        parts = [part for part in of_days if (part.upto_id, part.day) in touched]
+        if parts:
+            corrected = (
+                self._read_parts(parts)
+                .join(changes.select("id", F.col("value").alias("new_value")), "id", "left")
+                .withColumn("value", F.coalesce("new_value", "value"))
+            )
+            self._replace(parts, corrected.hint("rebalance", *PARTITIONS), self.last_id())
+
+    def compact(self, rows_per_file: int = ROWS_PER_FILE) -> list[date]:
+        """Merge the parts of each day before the newest into one, and return the days merged.
+
+        No reading changes, and the new part has the greatest `upto_id` of the old ones, so the
+        progress that refreshes have recorded stays valid. Late readings can still be appended.
+        """
+        self._check_writable()
+        closed = self._index.read(self._index.days()[:-1])
+        crowded = {day: [Part(*p) for p in parts] for day, parts in closed.items() if parts[1:]}
+        if not crowded:
+            return []
+        plan = [
+            (day, max(p.upto_id for p in parts), sum(p.n_readings for p in parts) / rows_per_file)
+            for day, parts in crowded.items()
+        ]
+        targets = listing(self.spark, plan, "day date, upto_id bigint, n_files double")
+        old = [part for parts in crowded.values() for part in parts]
+        # There is one target per day, so the calendar bounds what is broadcast.
+        merged = self._read_parts(old).drop("upto_id").join(F.broadcast(targets), "day")
+        n_tasks = sum(math.ceil(n_files) for _, _, n_files in plan)
+        file_no = F.pmod(F.xxhash64("id"), F.ceil("n_files"))
+        self._replace(old, merged.repartition(n_tasks, "day", file_no), self.last_id())
+        return list(crowded)
+
+    def retired_files(self) -> list[str]:
+        """The files that only a lagging stream could need. Removing them is left to the operator."""
+        if not filesystem.exists(self.spark, f"{self.path}/{_REWRITTEN}"):
+            return []
+        reader = self.spark.read.schema(STORED_SCHEMA).option("recursiveFileLookup", True)
+        stored = reader.parquet(self.path, f"{self.path}/{_REWRITTEN}/*")
+        return sorted(set(stored.inputFiles()) - set(self.read().inputFiles()))
 
     def _check_writable(self) -> None:
         if self.read_only:
             raise WriteRefused(f"{self.path} is read-only")
+        if self.is_empty() and filesystem.partition_values(self.spark, self.path, "upto_id"):
+            raise WriteRefused(f"{self.path} has batches but no index; import it into a new table")
+
+    def _check_empty(self) -> None:
+        self._check_writable()
+        if not self.is_empty():
+            raise FileExistsError(f"{self.path} holds readings already")
 
-    def _add_batch(self, rows: DataFrame, rows_per_file: int = 0) -> None:
-        staged = filesystem.staging_path(self.path)
-        in_order = conform(rows, f"{STORED_SCHEMA}, day date").sortWithinPartitions("day", "ts")
-        in_order.write.option("maxRecordsPerFile", rows_per_file).partitionBy("day").parquet(staged)
-        last_id = self.spark.read.schema("id bigint").parquet(staged).agg(F.max("id")).first()[0]
-        if last_id is not None:
-            filesystem.publish(self.spark, staged, f"{self.path}/upto_id={last_id}")
+    def _read_parts(self, parts: Sequence[Part]) -> DataFrame:
+        def read(base: str, chosen: Iterable[Part]) -> DataFrame:
+            folders = [f"{self.path}/{part.folder}/day={part.day}" for part in chosen]
+            reader = self.spark.read.schema(f"{STORED_SCHEMA}, upto_id bigint, day date")
+            if folders:
+                reader = reader.option("basePath", base)
+            return reader.parquet(*folders).drop("version")
+
+        rewritten = [part for part in parts if part.folder.startswith(_REWRITTEN)]
+        rows = read(self.path, sorted(set(parts) - set(rewritten)))
+        return rows.union(read(f"{self.path}/{_REWRITTEN}", rewritten)) if rewritten else rows
+
+    def _add_batch(self, rows: DataFrame) -> None:
+        with filesystem.staging(self.spark, self.path) as staged:
+            written = self._write(rows, staged, ["day"], F.max("id"))
+            if written:
+                last_id = max(part.upto_id for part in written)
+                folder = f"upto_id={last_id}"
+                parts = [part._replace(folder=folder, upto_id=last_id) for part in written]
+                self._index.commit(staged, folder, self._days_after([], parts), last_id)
+
+    def _replace(self, old: Sequence[Part], rows: DataFrame, last_id: int) -> None:
+        folder = f"{_REWRITTEN}/version={self._index.next_version()}"
+        with filesystem.staging(self.spark, self.path) as staged:
+            written = self._write(rows, staged, PARTITIONS, F.max("upto_id"))
+            if new := [part._replace(folder=f"{folder}/upto_id={part.upto_id}") for part in written]:
+                self._index.commit(staged, folder, self._days_after(old, new), last_id)
+
+    def _write(
+        self, rows: DataFrame, staged: str, partitions: Sequence[str], upto_id: Column
+    ) -> list[Part]:
+        """Write rows in time order, and describe the parts that this makes."""
+        types = {"upto_id": "bigint", "day": "date"}
+        schema = ", ".join([STORED_SCHEMA, *(f"{name} {types[name]}" for name in partitions)])
+        in_order = conform(rows, schema).sortWithinPartitions(*partitions, "ts")
+        in_order.write.partitionBy(*partitions).parquet(staged)
+        span = F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts"))
+        by_part = self.spark.read.schema(schema).parquet(staged).groupBy(*partitions)
+        described = by_part.agg(upto_id, *span, F.count("*")).collect()
+        return [Part(staged, *row[len(partitions) :]) for row in described]
+
+    def _days_after(self, old: Sequence[Part], new: Sequence[Part]) -> dict[date, list[Part]]:
+        days = {part.day: [] for part in new}
+        for part in sorted(set(self.parts(days)) - set(old) | set(new)):
+            days[part.day].append(part)
+        return days

@@ -5,11 +5,15 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalmill.functions.columns import sql_text
 from signalmill.functions.time import from_micros, instant, to_micros, utc_day
 from signalmill.sources.tables import conform
+from signalmill.workspace import scratch_folder
 
 RETENTION = timedelta(days=30)
 
+# While a day is being cut, this property of the table names a copy of the points that stay.
+_SURVIVORS = "signalmill.survivors"
 _SCHEMA = (
     "seq bigint, ts timestamp, namespace_index double, value double, route_name string, "
     "browse_name string, data_type string, batch bigint, day date"
@@ -48,20 +52,42 @@ class PointsTable:
         self._may_repeat = False
 
     def expire(self, now: datetime, keep: timedelta = RETENTION) -> None:
-        """Remove the points older than `now - keep`. Only the day that this cuts is read."""
+        """Remove the points older than `now - keep`. Only the day that this cuts is read.
+
+        What stays of that day is saved aside first. If a crash interrupts the swap, the next call
+        puts it back.
+        """
+        self._restore_survivors()
         limit_us = to_micros(now - keep)
         is_kept = F.col("ts") >= instant(limit_us)
         cut_day = from_micros(limit_us).date()
         on_cut_day = self._current().where(F.col("day") == cut_day)
         keeps_some, keeps_all = on_cut_day.agg(F.some(is_kept), F.every(is_kept)).first()
         if keeps_some and not keeps_all:
-            survivors = on_cut_day.where(is_kept).hint("rebalance")
-            survivors.write.insertInto(self.name, overwrite=True)
+            with scratch_folder(self.spark, outlasts_failure=True) as folder:
+                on_cut_day.where(is_kept).hint("rebalance").write.parquet(folder)
+                self._alter(f"SET TBLPROPERTIES ('{_SURVIVORS}' = {sql_text(folder)})")
+                self._saved(folder).write.insertInto(self.name, overwrite=True)
+                self._alter(f"UNSET TBLPROPERTIES ('{_SURVIVORS}')")
 
         first_kept = cut_day if keeps_some else cut_day + timedelta(days=1)
         expired = [f"PARTITION (day='{day}')" for day in self._days() if day < first_kept]
         if expired:
-            self._run(f"ALTER TABLE IDENTIFIER(:name) DROP IF EXISTS {', '.join(expired)}")
+            self._alter(f"DROP IF EXISTS {', '.join(expired)}")
+
+    def _restore_survivors(self) -> None:
+        properties = dict(self._run("SHOW TBLPROPERTIES IDENTIFIER(:name)").collect())
+        if _SURVIVORS in properties:
+            saved = self._saved(properties[_SURVIVORS])
+            present = self._current().where(F.col("day") == saved.select("day").first().day)
+            saved.exceptAll(present).write.insertInto(self.name)
+            self._alter(f"UNSET TBLPROPERTIES ('{_SURVIVORS}')")
+
+    def _saved(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(_SCHEMA).parquet(folder)
+
+    def _alter(self, change: str) -> None:
+        self._run(f"ALTER TABLE IDENTIFIER(:name) {change}")
 
     def _current(self) -> DataFrame:
         self.spark.catalog.refreshTable(self.name)

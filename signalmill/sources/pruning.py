@@ -1,6 +1,8 @@
 """Time filters in a form that lets a scan skip partitions and row groups."""
 
 import operator
+import re
+from bisect import bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -10,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalmill.functions.columns import floor_to
-from signalmill.functions.time import from_micros, instant, utc_day
+from signalmill.functions.time import from_micros, instant
 from signalmill.model import MINUTE
 
 # A multiple of every resolution, so a period holds only whole buckets.
@@ -18,9 +20,15 @@ PERIOD = 15 * MINUTE
 _MAX_RANGES = 8
 
 
-def days_of(rows: DataFrame, ts: str = "ts") -> list[date]:
-    """The UTC days that `rows` fall on. The calendar bounds their number."""
-    return sorted(rows.agg(F.collect_set(utc_day(ts))).first()[0])
+def newest_us(rows: DataFrame) -> int | None:
+    """The greatest `ts` in microseconds. Of rows stored by day, only the last day is read."""
+    greatest = F.unix_micros(F.max("ts"))
+    days = re.findall(r"/day=(\d{4}-\d\d-\d\d)/", " ".join(rows.inputFiles()))
+    if days and "day" in rows.columns:
+        (found,) = rows.where(F.col("day") == date.fromisoformat(max(days))).agg(greatest).first()
+        if found is not None:
+            return found
+    return rows.agg(greatest).first()[0]
 
 
 def since(rows: DataFrame, start_us: int | None) -> DataFrame:
@@ -34,7 +42,7 @@ def since(rows: DataFrame, start_us: int | None) -> DataFrame:
 
 @dataclass(frozen=True)
 class Periods:
-    """The quarter hours that some rows fall in, by their start. The calendar bounds their number.
+    """The quarter hours that some rows fall in, by ascending start. The calendar bounds them.
 
     A live batch touches one or two, and a few more if it has late readings. So the work for it
     does not grow with the day, let alone with the table.
@@ -43,18 +51,22 @@ class Periods:
     starts: Sequence[int]
 
     @staticmethod
-    def aggregate() -> Column:
+    def aggregate(ts: str = "ts") -> Column:
         """The `starts` of the aggregated rows."""
-        return F.collect_set(floor_to(F.unix_micros("ts"), PERIOD))
+        return F.sort_array(F.collect_set(floor_to(F.unix_micros(ts), PERIOD)))
 
     @classmethod
-    def of(cls, rows: DataFrame) -> "Periods":
-        return cls(rows.agg(cls.aggregate()).first()[0])
+    def of(cls, rows: DataFrame, ts: str = "ts") -> "Periods":
+        return cls(rows.agg(cls.aggregate(ts)).first()[0])
 
     @property
     def days(self) -> list[date]:
         return sorted({from_micros(start).date() for start in self.starts})
 
+    def touch(self, first_us: int, last_us: int) -> bool:
+        """Whether any time from the first to the last lies in one of the periods."""
+        return bisect_right(self.starts, first_us - PERIOD) < bisect_right(self.starts, last_us)
+
     def narrow(self, rows: DataFrame) -> DataFrame:
         """The rows in these periods. If they are scattered, whole periods in between stay too."""
         if not self.starts:
@@ -66,7 +78,7 @@ class Periods:
 
     def _ranges(self) -> list[tuple[int, int]]:
         """A few ranges that cover all periods and leave out the longest gaps between them."""
-        starts = sorted(self.starts)
+        starts = self.starts
         by_gap = sorted(range(1, len(starts)), key=lambda at: starts[at - 1] - starts[at])
         breaks = sorted(by_gap[: _MAX_RANGES - 1])
         return [

@@ -91,8 +91,7 @@ class Spool:
 
 def _outcome(screened: DataFrame, table: LongTable) -> DataFrame:
     """Counts per batch. They come from the table, so they hold after an interrupted replay too."""
-    replayed = table.read().where(F.col("origin").startswith(NAME_PREFIX))
-    stored = Periods.of(screened).narrow(replayed)
+    stored = table.read(Periods.of(screened)).where(F.col("origin").startswith(NAME_PREFIX))
     return (
         screened.join(stored.select("origin", "seq", "id"), ["origin", "seq"], "left")
         .groupBy(F.col("origin").alias("spool_name"), "first_seq")

@@ -5,12 +5,14 @@ Each table has one writer at a time.
 
 import json
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from signalmill import filesystem
@@ -34,6 +36,14 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return conform(spark.range(0).drop("id"), schema).limit(0)
 
 
+def listing(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A small table of rows that are at hand, which needs no Python worker to be read."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(
+        pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+    )
+
+
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions that `rows` fall in, once all tasks have succeeded."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -110,7 +120,7 @@ class LiveTable:
 
 
 class DailyTable:
-    """A table of time buckets, partitioned by UTC day, in which a write replaces whole days."""
+    """A table partitioned by UTC day, for results that are recomputed whole if a write fails."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType, ts: str = "ts"):
         self.spark, self.path, self.schema, self.ts = spark, path, schema, ts
@@ -139,17 +149,18 @@ class Journal:
         self.spark, self.path = spark, path
 
     def read(self, default: Any = None) -> Any:
-        version = self._last_version()
-        if not version:
-            return default
+        version = self.last_version()
+        return self.read_version(version) if version else default
+
+    def read_version(self, version: int) -> Any:
         return json.loads(filesystem.read_text(self.spark, self._file(version)))
 
     def write(self, value: Any) -> None:
         staged = filesystem.staging_path(self.path)
         filesystem.write_text(self.spark, staged, json.dumps(value))
-        filesystem.publish(self.spark, staged, self._file(self._last_version() + 1))
+        filesystem.publish(self.spark, staged, self._file(self.last_version() + 1))
 
-    def _last_version(self) -> int:
+    def last_version(self) -> int:
         """Versions count from 1 without gaps, so a few probes find the last without a listing."""
 
         def is_unused(version: int) -> bool:
@@ -162,3 +173,51 @@ class Journal:
 
     def _file(self, version: int) -> str:
         return f"{self.path}/version={version}"
+
+
+class DayIndex:
+    """Names the files that hold each UTC day of a table, so nothing has to list its history.
+
+    Files are never overwritten. A change writes a new folder, and one journal entry with the days
+    that it touches and a pointer to the last entry for each other day. The entry counts from the
+    moment its folder is published, so a crash at any step leaves the table as it was.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        self._journal = Journal(spark, f"{path}/_index")
+
+    def next_version(self) -> int:
+        return self._journal.last_version() + 1
+
+    def days(self) -> list[date]:
+        return sorted(map(date.fromisoformat, self._head()["versions"]))
+
+    def summary(self) -> Any:
+        """What the last change said of the whole table; None before the first."""
+        return self._head()["summary"]
+
+    def read(self, days: Iterable[date] | None = None) -> dict[date, Any]:
+        """What is recorded for those of `days` that the table has, or for all."""
+        versions = self._head()["versions"]
+        wanted = sorted(versions if days is None else versions.keys() & map(str, days))
+        needed = {versions[day] for day in wanted}
+        entries = {version: self._journal.read_version(version)["days"] for version in needed}
+        return {date.fromisoformat(day): entries[versions[day]][day] for day in wanted}
+
+    def commit(
+        self, staged: str, folder: str, changed: Mapping[date, Any], summary: Any = None
+    ) -> None:
+        """Publish `staged` as a new `folder` of the table, along with the `changed` days."""
+        days = {str(day): content for day, content in changed.items()}
+        versions = self._head()["versions"] | dict.fromkeys(days, self.next_version())
+        entry = {"folder": folder, "summary": summary, "versions": versions, "days": days}
+        self._journal.write(entry)
+        filesystem.publish(self.spark, staged, f"{self.path}/{folder}")
+
+    def _head(self) -> dict[str, Any]:
+        for version in range(self._journal.last_version(), 0, -1):
+            entry = self._journal.read_version(version)
+            if filesystem.exists(self.spark, f"{self.path}/{entry['folder']}"):
+                return entry
+        return {"summary": None, "versions": {}}

@@ -1,11 +1,10 @@
-"""A wide table: one row per time bucket and one column per signal, partitioned by day.
+"""A wide table: one row per time bucket and one column per signal, updated by the quarter hour.
 
 Its list of columns is kept beside the data. Adding a column therefore rewrites nothing: files
 that lack it read as null.
 """
 
-from collections.abc import Mapping, Sequence
-from datetime import date
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +12,9 @@ from pyspark.sql import functions as F
 
 from signalmill.functions.columns import quoted
 from signalmill.operators import pivot
-from signalmill.sources.pruning import days_of
-from signalmill.sources.tables import DailyTable, Journal
+from signalmill.sources.period_table import RESERVED_NAMES, PeriodTable
+from signalmill.sources.pruning import Periods
+from signalmill.sources.tables import Journal
 
 
 class WideColumn(NamedTuple):
@@ -41,41 +41,45 @@ class WideTable:
         """Add a column for each new label and return those added. None is dropped or retyped."""
         columns = self.columns()
         labels = sorted(set(types) - {column.label for column in columns})
-        names = pivot.unique_names(labels, ["ts", "day", *(column.name for column in columns)])
+        taken = ["ts", *RESERVED_NAMES, *(column.name for column in columns)]
+        names = pivot.unique_names(labels, taken)
         added = [WideColumn(name, label, types[label]) for name, label in zip(names, labels)]
         if added:
             self._layout.write(sorted(columns + added))
         return added
 
-    def read(self, days: Sequence[date] | None = None) -> DataFrame:
-        return self._files().read(days)
+    def read(self, periods: Periods | None = None) -> DataFrame:
+        return self._files().read(periods)
+
+    def retired_files(self) -> list[str]:
+        return self._files().retired_files()
 
     def cells(self, label_name: str = "code") -> DataFrame:
         """The table in long form, as `pivot.unpivot` gives it."""
         return pivot.unpivot(self.read(), [column.label for column in self.columns()], label_name)
 
     def high_water_mark(self) -> int | None:
-        """The start of the newest bucket in microseconds, read from the last day alone."""
+        """The start of the newest bucket in microseconds, read from the last period alone."""
         files = self._files()
-        return files.read(files.days()[-1:]).agg(F.unix_micros(F.max("ts"))).first()[0]
+        return files.read(files.last_period()).agg(F.unix_micros(F.max("ts"))).first()[0]
 
     def merge(
         self,
         staged: DataFrame,
         overwrite: bool = True,
-        days: Sequence[date] | None = None,
+        periods: Periods | None = None,
         buckets: DataFrame | None = None,
     ) -> None:
-        """Merge rows by `ts` as `pivot.merge_wide` does, rewriting only the days they fall on.
+        """Merge rows by `ts` as `pivot.merge_wide` does, rewriting only their quarter hours.
 
-        The staged columns are named by label. Passing the `days` and the `buckets` of `staged`
+        The staged columns are named by label. Passing the `periods` and the `buckets` of `staged`
         saves a pass over it for each.
         """
         labels = staged.columns
         time_at = labels.index("ts")
-        if days is None:
-            days = days_of(staged.select(staged[time_at]))
-        if not days:
+        if periods is None:
+            periods = Periods.of(staged.select(staged[time_at]))
+        if not periods.starts:
             return
         self.widen(dict(cell for place, cell in enumerate(staged.dtypes) if place != time_at))
         known = {column.label: column for column in self.columns()}
@@ -83,10 +87,10 @@ class WideTable:
         types = {column.name: column.type for column in known.values() if column.name in names}
         rows = pivot.with_layout(staged.toDF(*names), types)
         files = self._files()
-        if set(days) & set(files.days()):
-            rows = pivot.merge_wide(files.read(days), rows, overwrite, buckets)
-        files.replace_days(rows)
+        if files.holds_any(periods):
+            rows = pivot.merge_wide(files.read(periods), rows, overwrite, buckets)
+        files.replace_periods(rows)
 
-    def _files(self) -> DailyTable:
+    def _files(self) -> PeriodTable:
         cells = (f"{quoted(column.name)} {column.type}" for column in self.columns())
-        return DailyTable(self.spark, self.path, ", ".join(["ts timestamp", *cells]))
+        return PeriodTable(self.spark, self.path, ", ".join(["ts timestamp", *cells]))

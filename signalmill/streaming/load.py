@@ -72,7 +72,7 @@ class Loader:
 
     def _append(self, rows: DataFrame) -> bool:
         try:
-            self.table.append(rows, rows_per_file=self.batch_rows)
+            self.table.append(rows)
         except _WRITE_ERRORS as error:
             log.warning("the long table refused a batch, which goes to the spool: %s", error)
             return False

@@ -12,8 +12,9 @@ from signalmill.functions.time import bucket, shifted
 from signalmill.functions.values import is_valid
 from signalmill.model import MINUTE, VALUE_TYPE
 from signalmill.sources import inputs
-from signalmill.sources.pruning import days_of
-from signalmill.sources.tables import DailyTable, conform
+from signalmill.sources.period_table import PeriodTable
+from signalmill.sources.pruning import Periods
+from signalmill.sources.tables import conform
 from signalmill.streaming.running import start_batches
 from signalmill.workspace import cached
 
@@ -26,8 +27,8 @@ _SCHEMA = (
 )
 
 
-def _open(spark: SparkSession, path: str) -> DailyTable:
-    return DailyTable(spark, path, _SCHEMA, ts="window_start")
+def _open(spark: SparkSession, path: str) -> PeriodTable:
+    return PeriodTable(spark, path, _SCHEMA, ts="window_start")
 
 
 def read_trends(spark: SparkSession, path: str) -> DataFrame:
@@ -62,7 +63,7 @@ def add_readings(
     """Add a numbered batch to its windows. Each row notes its last batch, so none counts twice."""
     table = _open(spark, path)
     with cached(_contributions(readings, window_minutes)) as added:
-        stored = table.read(days_of(added, "window_start"))
+        stored = table.read(Periods.of(added, "window_start"))
         uncounted = added.join(stored.where(F.col("batch") >= batch), _KEY, "left_anti")
         merged = (
             stored.union(conform(uncounted.withColumn("batch", F.lit(batch)), _SCHEMA))
@@ -76,7 +77,7 @@ def add_readings(
             )
             .withColumn("mean_value", F.col("total").cast("double") / F.col("n_readings"))
         )
-        table.replace_days(conform(merged, _SCHEMA))
+        table.replace_periods(conform(merged, _SCHEMA))
 
 
 def start_trends(

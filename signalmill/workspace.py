@@ -39,15 +39,18 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession) -> Iterator[str]:
+def scratch_folder(spark: SparkSession, outlasts_failure: bool = False) -> Iterator[str]:
     """A new folder of a random name, which is removed again when the block ends."""
     folder = new_folder(spark, "scratch")
     system, own_folder = filesystem.resolve(spark, folder)
+    is_needed = outlasts_failure
     try:
         yield folder
+        is_needed = False
     finally:
-        with suppress(Py4JError, ConnectionError):
-            system.delete(own_folder, True)
+        if not is_needed:
+            with suppress(Py4JError, ConnectionError):
+                system.delete(own_folder, True)
 
 
 @contextmanager

@@ -10,6 +10,7 @@ import pytest
 import signalmill
 from signalmill import cli
 from signalmill.sources.named_tables import create_database
+from signalmill.sources.wide_table import WideTable
 from tests.support import at, config_of, deliver, message, node, reading, record, tuples
 
 
@@ -66,7 +67,7 @@ def test_a_wide_table_from_elsewhere_is_taken_over_and_resumed(spark, tmp_path,
     run("refresh-catalog --table ~/table --catalog ~/catalog")
     run("merge-wide --source ~/rows --output ~/wide")
     run("resume-wide --table ~/table --catalog ~/catalog --output ~/wide")
-    rows = tuples(spark.read.parquet(str(tmp_path / "wide")), "ts", "plc_gone", "plc_p")
+    rows = tuples(WideTable(spark, str(tmp_path / "wide")).read(), "ts", "plc_gone", "plc_p")
     assert rows == [(at(0), None, 1.5), (at(200), None, None)]
 
 

@@ -4,6 +4,7 @@ import logging
 
 import pytest
 
+from signalmill import filesystem
 from signalmill.jobs.refresh import CatalogTable
 from signalmill.model import RAW_TOPIC
 from signalmill.sources.long_table import STORED_SCHEMA, LongTable
@@ -68,7 +69,10 @@ def test_a_late_reading_joins_two_sessions_across_midnight(spark, options, follo
 
 
 def test_a_late_reading_updates_its_trend_windows_once(spark, options, follow):
-    follow(trends.start_trends, [(0, 1), (3 * DAY_S, -9999)], [(60, 3)], window_minutes=2)
+    follow(trends.start_trends, [(0, 1), (3 * DAY_S, -9999)], window_minutes=2)
+    with crashing(filesystem, "publish", after=3):
+        follow(trends.start_trends, [(60, 3)], window_minutes=2)
+    run_once(trends.start_trends, **options, window_minutes=2)
     repeated = frame([reading(0, 60, 3)], "readings")
     trends.add_readings(spark, options["output"], repeated, batch=1, window_minutes=2)
     windows = trends.read_trends(spark, options["output"])

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from signalmill import filesystem
 from signalmill.functions.time import bucket, legacy_bucket
 from signalmill.jobs import refresh
 from signalmill.model import RESOLUTIONS
@@ -47,14 +48,29 @@ def test_late_readings_and_new_codes_correct_just_their_buckets(spark, tmp_path)
 
     first = (-DAY_S, 9, "b"), (0.2, 1, "b"), (1.0, 10, "b"), (1.4, 20, "b"), (2.1, 5, "a")
     assert after(*first) == [(at(0), 1), (at(1), 15), (at(2), None)]
-    earlier_day = data_files(tmp_path / "day=2025-03-02")
     assert after((1.8, 60, "b"), (0.7, 3, "b")) == [(at(0), 2), (at(1), 30), (at(2), None)]
     both = ("plc_A", "plc_B")
     assert after(codes=both) == [(at(0), None, 2), (at(1), None, 30), (at(2), 5, None)]
 
     files = data_files(tmp_path)
     after(codes=both)
-    assert data_files(tmp_path) == files and earlier_day and earlier_day < files
+    assert data_files(tmp_path) == files
+
+
+@pytest.mark.parametrize("step", range(3))
+def test_one_new_reading_rewrites_one_quarter_hour_despite_a_crash(spark, tmp_path, step):
+    table = WideTable(spark, str(tmp_path))
+    arrived = [reading(n, -900 * n, n) for n in range(6)]
+    refresh.refresh_wide(table, frame(arrived, "readings"), "1S", selecting("plc_P"))
+    first_files, readings = data_files(tmp_path), frame([*arrived, reading(6, 1, 6)], "readings")
+    with crashing(filesystem, "publish", after=step):
+        refresh.refresh_wide(table, readings, "1S", selecting("plc_P"))
+    assert table.read().count() in (6, 7)
+
+    refresh.refresh_wide(table, readings, "1S", selecting("plc_P"))
+    assert tuples(table.read()) == tuples(readings.selectExpr("ts", "double(value)"))
+    rewritten = spark.read.parquet(*map(str, data_files(tmp_path) - first_files))
+    assert set(tuples(rewritten, "ts")) == {(at(0),), (at(1),)}
 
 
 def test_nothing_is_written_without_selected_codes(spark, tmp_path):

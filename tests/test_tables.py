@@ -6,9 +6,12 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from signalmill import filesystem, workspace
-from signalmill.sources.long_table import STORED_SCHEMA, LongTable, WriteRefused
+from signalmill.sources.inputs import read_readings
+from signalmill.sources.long_table import STORED_SCHEMA, LongTable, WriteRefused, arrived_after
 from signalmill.sources.named_tables import create_database
 from signalmill.sources.points_table import PointsTable
 from signalmill.sources.pruning import Periods
@@ -59,16 +62,71 @@ def test_the_long_table_keeps_the_first_row_of_each_key_under_rising_ids(spark,
     assert ids[0] == 500 and ids[-1] == table.last_id() and len(set(ids)) == 3
 
 
-def test_a_failed_append_leaves_nothing_visible(spark, tmp_path):
+@pytest.mark.parametrize("step", range(2))
+def test_a_failed_append_leaves_nothing_visible(spark, tmp_path, step):
     table = LongTable(spark, str(tmp_path))
     table.append(arriving((1, 0, 1.0)))
-    with crashing(filesystem, "publish"):
+    with crashing(filesystem, "publish", after=step):
         table.append(arriving((2, 1, 2.0), (3, DAY_S, 3.0)))
     with pytest.raises(WriteRefused):
         LongTable(spark, table.path, read_only=True).append(arriving((4, 2, 4.0)))
     with pytest.raises(FileExistsError):
         table.import_readings(frame([reading(1, 3, 5.0)], "readings"))
-    assert tuples(spark.read.parquet(table.path), "value") == [(Decimal(1),)]
+    for rows in (table.read(), spark.read.parquet(table.path)):
+        assert tuples(rows, "value") == [(Decimal(1),)]
+    table.append(arriving((2, 1, 2.0)))
+    assert tuples(table.read(), "value") == [(1,), (2,)]
+
+
+def in_batches(table, seconds):
+    """Fill a table with one batch for each of these times."""
+    rows = [reading(n, second, n, upto_id=n) for n, second in enumerate(seconds, start=1)]
+    table.import_batches(frame(rows, f"{STORED_SCHEMA}, upto_id bigint"))
+
+
+def test_an_append_opens_only_the_batches_at_its_times_and_leaves_no_litter(spark, tmp_path):
+    table = LongTable(spark, str(tmp_path))
+    in_batches(table, range(0, 200 * 900, 900))
+    assert len(table.read_near(arriving((1, 900, 0.0))).inputFiles()) == 1
+
+    files = set(tmp_path.rglob("*"))
+    table.append(arriving((1, 900, 0.0)))
+    assert set(tmp_path.rglob("*")) == files
+
+
+@pytest.mark.parametrize("step", range(2))
+def test_compaction_keeps_every_row_once_and_closed_days_open(spark, tmp_path, step):
+    table = LongTable(spark, str(tmp_path))
+    in_batches(table, [-DAY_S, 0, DAY_S, DAY_S + 1])
+    table.append(arriving((1, 1, 5.0)))
+    before, refreshed_upto = tuples(table.read().drop("upto_id")), 4
+    with crashing(filesystem, "publish", after=step):
+        table.compact()
+    assert tuples(table.read().drop("upto_id")) == before
+
+    assert table.compact() == [at(0).date()] and table.compact() == []
+    assert tuples(table.read().drop("upto_id")) == before
+    assert len(table.read().inputFiles()) == 4 and len(table.retired_files()) == 2
+    table.append(arriving((2, 0, 6.0), (3, 2, 7.0)))
+    assert tuples(arrived_after(table.read(), refreshed_upto), "value") == [(5,), (7,)]
+
+
+@pytest.mark.parametrize("step", range(2))
+def test_a_correction_is_all_or_nothing(spark, tmp_path, step):
+    table = LongTable(spark, str(tmp_path))
+    table.append(arriving((1, 0, 1.0), (2, 1, 2.0), (3, DAY_S, 3.0)))
+    changes = table.read().where("seq != 2").withColumn("value", F.lit(Decimal(9)))
+    with crashing(filesystem, "publish", after=step):
+        table.replace_values(changes)
+    assert tuples(table.read(), "seq", "value") == [(1, 1), (2, 2), (3, 3)]
+    table.replace_values(changes)
+    assert tuples(read_readings(spark, table.path), "value") == [(2,), (9,), (9,)]
+
+
+def test_batches_without_an_index_are_not_taken_for_an_empty_table(spark, tmp_path):
+    (tmp_path / "upto_id=7").mkdir()
+    with pytest.raises(WriteRefused, match="no index"):
+        LongTable(spark, str(tmp_path)).append(arriving((1, 0, 1.0)))
 
 
 def test_a_live_batch_is_checked_without_shuffling_or_scanning_the_whole_table(spark, tmp_path):
@@ -94,10 +152,10 @@ def test_narrowing_keeps_every_touched_period_and_skips_the_long_gaps():
     assert at(300 * 500) not in scattered
 
 
-def test_an_upsert_overwrites_with_nulls_and_rewrites_only_its_days(spark, tmp_path):
+def test_an_upsert_overwrites_with_nulls_and_rewrites_only_its_quarter_hours(spark, tmp_path):
     table = WideTable(spark, str(tmp_path))
     table.merge(wide_rows(["kept", "b"], (-DAY_S, 1.0, 2.0), (0, 3.0, 4.0), (1, 5.0, 6.0)))
-    untouched = data_files(tmp_path / "day=2025-03-02")
+    first_files = data_files(tmp_path)
     for _ in range(2):
         table.merge(wide_rows(["b", "a.x"], (0, None, 7.0), (2, 8.0, None)))
     table.merge(wide_rows(["never"]))
@@ -109,7 +167,9 @@ def test_an_upsert_overwrites_with_nulls_and_rewrites_only_its_days(spark, tmp_p
         (at(1), None, 6.0, 5.0),
         (at(2), None, 8.0, None),
     ]
-    assert untouched and untouched == data_files(tmp_path / "day=2025-03-02")
+    rewritten = spark.read.parquet(*map(str, data_files(tmp_path) - first_files))
+    assert set(tuples(rewritten, "ts")) == {(at(0),), (at(1),), (at(2),)}
+    assert len(table.retired_files()) == 1
 
 
 def test_widening_rewrites_and_retypes_nothing(spark, tmp_path):
@@ -136,6 +196,18 @@ def test_expired_points_leave_the_stored_files(spark, tmp_path):
     assert stored_after(1) == [(at(0),)]
 
 
+def test_the_cut_day_comes_back_after_a_crash_in_its_swap(spark, tmp_path):
+    table = PointsTable(spark, f"{create_database(spark, str(tmp_path))}.points")
+    table.append(frame([{"ts": at(second)} for second in (0, 2, 2)], "metric_points"), batch=0)
+    with crashing(DataFrameWriter, "insertInto"):
+        table.expire(at(1), keep=timedelta(0))
+    # An overwrite first removes the old files. This is the state if it gets no further.
+    spark.sql(f"ALTER TABLE {table.name} DROP PARTITION (day='2025-03-03')")
+    table.append(frame([{"ts": at(3)}], "metric_points"), batch=1)
+    table.expire(at(1), keep=timedelta(0))
+    assert tuples(table.read(), "ts") == [(at(2),), (at(2),), (at(3),)]
+
+
 def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     with workspace.scratch_scope():
         files = workspace.materialize(spark.range(3)).inputFiles()
