@@ -1,6 +1,8 @@
 """Strict JSON on top of Spark's lenient parser, keeping the JSON kind of every value.
 
-The one extension is that bare NaN, Infinity and -Infinity are numbers, as pollers write them.
+The one extension is that bare NaN, Infinity and -Infinity are numbers, as pollers write them. Of
+a repeated key, the last counts. The parser takes numbers of up to 1,000 digits and nesting up to
+about 1,000 deep, and calls a text beyond that undecodable.
 """
 
 import json
@@ -48,6 +50,8 @@ def is_json(text: Column) -> Column:
 
 def with_parsed(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
     """Add `name`: `text` as `schema` if all of it is one JSON value of that shape, else null."""
+    # The parser has no option for this. Without it, a repeat within a value fails the whole text.
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     sealed = F.col("_sealed")
     value = F.when(_is_one_value(text, sealed), F.get(sealed["values"], 0))
     parsed = with_columns_once(rows, _sealed=_parse_sealed(text, schema))

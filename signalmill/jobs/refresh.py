@@ -11,7 +11,7 @@ from signalmill.functions.time import bucket, instant, shifted
 from signalmill.functions.values import is_valid
 from signalmill.model import CATALOG_SCHEMA, RESOLUTIONS, bucket_width
 from signalmill.operators import pivot
-from signalmill.operators.catalog import discover_signals, merge_catalog
+from signalmill.operators.catalog import HISTORY_SCHEMA, discover_signals, merge_catalog
 from signalmill.operators.pivot import Selection
 from signalmill.sources.long_table import arrived_after, is_after
 from signalmill.sources.pruning import Periods, since
@@ -24,8 +24,8 @@ class CatalogTable:
     """The stored catalog. Every refresh that finds new readings adds a version."""
 
     def __init__(self, spark: SparkSession, path: str):
-        extras = "as_of struct<ts: timestamp, id: bigint>, outcome string, n_variants bigint"
-        self._versions = BatchLog(spark, path, f"{CATALOG_SCHEMA}, {extras}")
+        schema = f"{CATALOG_SCHEMA}, outcome string, n_variants bigint, {HISTORY_SCHEMA}"
+        self._versions = BatchLog(spark, path, schema)
         self._progress = Journal(spark, f"{path}/_progress")
 
     def import_signals(self, signals: DataFrame) -> None:
@@ -34,8 +34,8 @@ class CatalogTable:
         self._versions.write(signals.withColumns(untouched))
 
     def read(self) -> DataFrame:
-        """The current catalog. `outcome` and `n_variants` tell what the last refresh found."""
-        return self._versions.latest().drop("as_of")
+        """The current catalog. `outcome` tells what the last refresh did to each row."""
+        return self._versions.latest().drop("as_of", "variants")
 
     def refresh(self, readings: DataFrame) -> None:
         """Upsert the signals of the readings that arrived since the last refresh."""

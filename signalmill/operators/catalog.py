@@ -8,20 +8,26 @@ from signalmill.model import RESOLUTIONS
 
 SUPPLIED = ["browse_name", "controller", "site", "is_run_status", "data_type", "tier"]
 ATTRIBUTES = [*SUPPLIED, "frequency"]
+# What a stored catalog row needs so that later readings can be merged into it.
+HISTORY_SCHEMA = (
+    "as_of struct<ts: timestamp, id: bigint>, variants array<struct<browse_name: string, "
+    "controller: string, site: string, is_run_status: boolean, data_type: string, tier: string>>"
+)
 
 
 def discover_signals(readings: DataFrame) -> DataFrame:
     """Each code with the attributes of its newest reading, whose `ts` and `id` are `as_of`.
 
-    `n_variants` counts the different sets of attributes that the code has had.
+    `variants` lists the different sets of attributes that the code has had.
     """
     as_of = F.struct(F.max("ts").alias("ts"), F.max_by("id", time_then("id")).alias("id"))
+    variants = F.collect_list(F.struct(*SUPPLIED)).alias("variants")
     return (
         readings.groupBy("code", *SUPPLIED)
         .agg(as_of.alias("as_of"))
         .groupBy("code")
-        .agg(newest(SUPPLIED, order=["as_of"]).alias("latest"), F.count("*").alias("n_variants"))
-        .select("code", "latest.*", "n_variants")
+        .agg(newest(SUPPLIED, order=["as_of"]).alias("latest"), variants)
+        .select("code", "latest.*", "variants")
         .withColumn("frequency", F.when(F.col("tier").isin(*RESOLUTIONS), F.col("tier")))
     )
 
@@ -29,26 +35,30 @@ def discover_signals(readings: DataFrame) -> DataFrame:
 def merge_catalog(catalog: DataFrame, found: DataFrame) -> DataFrame:
     """Upsert discovered signals by code, with each row's `outcome`. Nothing is deleted.
 
-    A row that stems from a newer reading stays, so late readings cannot turn it back.
+    `found` need only cover the new readings: variants add up, and a row that stems from a newer
+    reading stays, so late readings cannot turn it back.
     """
     entry = F.struct(F.struct(*ATTRIBUTES).alias("attributes"), "as_of")
     old, new = F.col("old"), F.col("new")
     keeps_old = new.isNull() | (old["as_of"] > new["as_of"])
+    known, seen = (F.coalesce(name, F.array()) for name in ("known_variants", "variants"))
+    variants = F.array_union(known, seen)
     outcome = (
         F.when(old.isNull(), "inserted")
-        .when(new.isNull(), "retained")
+        .when(F.size(variants) == 0, "retained")
         .when(keeps_old | (old["attributes"] == new["attributes"]), "unchanged")
         .otherwise("updated")
     )
     return (
-        catalog.select("code", entry.alias("old"))
-        .join(found.select("code", entry.alias("new"), "n_variants"), "code", "full")
+        catalog.select("code", entry.alias("old"), F.col("variants").alias("known_variants"))
+        .join(found.select("code", entry.alias("new"), "variants"), "code", "full")
         .withColumn("merged", F.when(keeps_old, old).otherwise(new))
         .select(
             "code",
             "merged.attributes.*",
             "merged.as_of",
             outcome.alias("outcome"),
-            F.zeroifnull("n_variants").alias("n_variants"),
+            F.size(variants).cast("bigint").alias("n_variants"),
+            variants.alias("variants"),
         )
     )

@@ -12,8 +12,6 @@ from signalmill.functions.time import bucket
 from signalmill.model import RESOLUTIONS, bucket_width, tiers_within
 
 NUMERIC_DATA_TYPES = ("Float", "Boolean")
-# Column names are part of the plan, so their number has to be bounded.
-MAX_WIDE_COLUMNS = 10_000
 
 
 @dataclass(frozen=True)
@@ -41,18 +39,16 @@ class Selection:
         """The catalog's codes whose tier is `resolution` or finer; any tier without `by_tier`."""
         tiers = tiers_within(resolution) if by_tier else list(RESOLUTIONS)
         is_numeric = F.col("data_type").isin(*NUMERIC_DATA_TYPES)
-        signals = (
+        # The codes become column names, so they are part of the plan in any case.
+        signals = sorted(
             catalog.where(F.col("tier").isin(tiers))
             .select(
                 "code",
                 (F.lower("code") if lower_case else F.col("code")).alias("label"),
                 F.when(is_numeric, "double").otherwise("string").alias("type"),
             )
-            .orderBy("code")
-            .take(MAX_WIDE_COLUMNS + 1)
+            .collect()
         )
-        if len(signals) > MAX_WIDE_COLUMNS:
-            raise ValueError(f"more than {MAX_WIDE_COLUMNS} codes; split the catalog, e.g. by site")
         types = {}
         for signal in signals:
             types.setdefault(signal.label, signal.type)
@@ -120,21 +116,35 @@ def peaks_sql(table: str, resolution: str, codes: Iterable[str]) -> str:
     return f"SELECT {start} AS ts, {cells} FROM {table} GROUP BY ALL"
 
 
+def _spellings(name: str) -> set[str]:
+    """A name as Spark compares it: in lower case, and letter by letter through upper case."""
+    letters = (letter.upper() if len(letter.upper()) == 1 else letter for letter in name)
+    return {name.lower(), "".join(letter.lower()[0] for letter in letters)}
+
+
 def unique_names(wanted: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
     """`wanted`, with underscores added to the names that Spark could not tell from another."""
-    names, used = [], {name.casefold() for name in taken}
+    names, used = [], set().union(*map(_spellings, taken))
     for name in wanted:
-        while not name or name.casefold() in used:
+        while not name or _spellings(name) & used:
             name += "_"
-        used.add(name.casefold())
+        used |= _spellings(name)
         names.append(name)
     return names
 
 
 def with_plain_names(wide: DataFrame) -> DataFrame:
-    """`wide` with only ASCII letters, digits and underscores in its names, as most tools need."""
-    plain = (re.sub(r"\W", "_", name, flags=re.ASCII) for name in wide.columns)
-    return wide.toDF(*unique_names(plain))
+    """`wide` with only ASCII letters, digits and underscores in its names, as most tools need.
+
+    A column whose name changes keeps the old one as its comment.
+    """
+    plain = unique_names(re.sub(r"\W", "_", name, flags=re.ASCII) for name in wide.columns)
+    return wide.toDF(*plain).select(
+        *(
+            new if new == old else F.col(new).alias(new, metadata={"comment": old})
+            for old, new in zip(wide.columns, plain)
+        )
+    )
 
 
 def by_position(wide: DataFrame) -> DataFrame:

@@ -81,15 +81,30 @@ def test_nothing_is_written_without_selected_codes(spark, tmp_path):
 
 def test_a_late_reading_does_not_turn_the_catalog_back(spark, tmp_path):
     catalog = refresh.CatalogTable(spark, str(tmp_path))
+    catalog.import_signals(frame([reading(0, 0, 0, "gone")], "signal_catalog"))
     arrived = [reading(1, 50, 1, tier="1M"), reading(2, 10, 1, "old", tier="slow")]
     catalog.refresh(frame(arrived, "readings"))
     catalog.refresh(frame([*arrived, reading(3, 20, 1, tier="100mS")], "readings"))
-    assert tuples(catalog.read(), "code", "tier", "frequency", "outcome") == [
-        ("plc_OLD", "slow", None, "retained"),
-        ("plc_P", "1M", "1M", "unchanged"),
+    assert tuples(catalog.read(), "code", "tier", "frequency", "outcome", "n_variants") == [
+        ("plc_GONE", "1S", None, "retained", 0),
+        ("plc_OLD", "slow", None, "unchanged", 1),
+        ("plc_P", "1M", "1M", "unchanged", 2),
     ]
 
 
+def test_column_names_clash_only_where_spark_cannot_tell_them_apart(spark, tmp_path):
+    table = WideTable(spark, str(tmp_path))
+    labels = ["strasse_p", "straße_p", "ıd", "id"]
+    table.merge(spark.sql("SELECT timestamp_seconds(0), 1d, 2d, 3d, 4d").toDF("ts", *labels))
+    assert table.read().columns == ["ts", "id", "strasse_p", "straße_p", "ıd_"]
+    assert dict(tuples(table.cells(), "code", "value")) == dict(zip(labels, [1, 2, 3, 4]))
+
+
+def test_a_catalog_of_any_size_gives_a_selection(spark):
+    catalog = spark.range(10_001).selectExpr("string(id) code", "'1S' tier", "'Float' data_type")
+    assert len(Selection.from_catalog(catalog, "1S").codes) == 10_001
+
+
 def test_the_whole_refresh_finishes_after_a_crash_between_its_tables(spark, tmp_path):
     catalog, root = refresh.CatalogTable(spark, str(tmp_path / "catalog")), str(tmp_path / "wide")
     arrived = [reading(1, 0.1, 1), reading(2, 30, 7, "slow", tier="1M", data_type="Int32")]
@@ -128,6 +143,7 @@ def test_the_mean_pivot_has_a_column_per_routed_code_and_a_row_per_bucket(spark,
     data_dir = write_data_folder(tmp_path, readings=readings, signal_catalog=readings[1:])
     wide = queries.mean_pivot_1s(spark, data_dir)
     assert wide.columns == ["ts", "plc_a_b", "plc_p"]
+    assert wide.schema["plc_a_b"].metadata["comment"] == "plc_a.b"
     assert tuples(wide) == [(at(0), None, -3331.0), (at(1), 4.0, None), (at(7), None, None)]
 
 
