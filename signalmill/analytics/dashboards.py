@@ -13,14 +13,14 @@ from signalmill.functions.values import is_valid
 from signalmill.model import MAX_SILENCE, SECOND, SERIES, bucket_width
 from signalmill.operators.ordered import with_overlap
 from signalmill.operators.pivot import has_code
-from signalmill.sources.pruning import since
+from signalmill.sources.pruning import newest_us, since
 
 
 def now_in_micros(rows: DataFrame, now: datetime | None = None) -> int:
     """`now`, or for an archive, whose clock has stopped, the greatest `ts` of its rows."""
     if now is not None:
         return to_micros(now)
-    return rows.agg(F.unix_micros(F.max("ts"))).first()[0] or 0
+    return newest_us(rows) or 0
 
 
 def recent_readings(

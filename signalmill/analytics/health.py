@@ -9,7 +9,7 @@ from signalmill.analytics.dashboards import now_in_micros
 from signalmill.functions.aggregates import newest, time_then
 from signalmill.functions.columns import is_finite
 from signalmill.functions.time import bucket, elapsed, shifted
-from signalmill.model import DAY, HEARTBEAT, MAX_SILENCE, MILLISECOND, SERIES, SIGNAL
+from signalmill.model import DAY, HEARTBEAT, MAX_SILENCE, MILLISECOND, MINUTE, SERIES, SIGNAL
 from signalmill.operators import ordered
 from signalmill.operators.intervals import collapse_runs
 from signalmill.operators.percentiles import exact_percentiles
@@ -29,8 +29,9 @@ def liveness(
 
     Without `now`, the time of the newest reading is taken.
     """
-    last_seen = readings.groupBy(SIGNAL).agg(F.max("ts").alias("last_ts"))
-    silence = F.lit(now_in_micros(readings, now)).cast("bigint") - F.unix_micros("last_ts")
+    last_seen = materialize(readings.groupBy(SIGNAL).agg(F.max("ts").alias("last_ts")))
+    now_us = now_in_micros(last_seen.withColumnRenamed("last_ts", "ts"), now)
+    silence = F.lit(now_us).cast("bigint") - F.unix_micros("last_ts")
     state = (
         F.when(F.col("last_ts").isNull(), "never_seen")
         .when(silence > max_silence, "silent")
@@ -91,8 +92,9 @@ def outages(readings: DataFrame) -> DataFrame:
     """Every gap of more than two heartbeats, with how much its controller sent meanwhile.
 
     A range join of gaps and readings could be quadratic. Instead the two ends of each gap are
-    sorted in among the controller's readings, and the running count at one is taken from that at
-    the other. A heartbeat at either end is left out, as signals do not stop at the same instant.
+    sorted in among the controller's counts per minute, and the running count at one is taken from
+    that at the other. Only a minute that holds such an end is counted by the instant. A heartbeat
+    at either end is left out, as signals do not stop at the same instant.
     """
     gap = F.struct(*SERIES, "gap_start", "gap_end", "gap_us").alias("gap")
     ends = F.array(
@@ -100,13 +102,21 @@ def outages(readings: DataFrame) -> DataFrame:
         F.struct(shifted("gap_end", -HEARTBEAT - 1).alias("ts"), F.lit(1).alias("sign")),
     )
     probes = materialize(_silences(readings)).select("controller", gap, F.inline(ends))
-    timeline = readings.select("controller", "ts").unionByName(probes, allowMissingColumns=True)
+    minute = bucket("ts", MINUTE).alias("minute")
+    probed = probes.select("controller", minute, F.lit(True).alias("is_probed")).distinct()
+    counted_at = F.when(F.col("is_probed"), F.col("ts")).otherwise(F.col("minute"))
+    counts = (
+        readings.select("controller", "ts", minute)
+        .join(materialize(probed), ["controller", "minute"], "left")
+        .groupBy("controller", counted_at.alias("ts"))
+        .count()
+    )
     counted = ordered.over_slices(
-        timeline,
+        counts.unionByName(probes, allowMissingColumns=True),
         keys=["controller"],
         order=["ts", "sign"],
         slice_no=ordered.time_slice(),
-        n_so_far=ordered.running_sum(F.col("sign").isNull().cast("int")),
+        n_so_far=ordered.running_sum(F.zeroifnull("count")),
     )
     return (
         counted.where(F.col("sign").isNotNull())

@@ -22,7 +22,7 @@ from signalmill.model import MINUTE
 
 # A signal that is polled every 50 ms has 18,000 samples in a slice.
 SLICE_WIDTH = 15 * MINUTE
-MAX_RANGE_SLICES = 8192
+ROWS_PER_RANGE_SLICE = 5_000_000
 
 _BEFORE = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -46,11 +46,12 @@ def time_slice(ts: str = "ts", width: int = SLICE_WIDTH) -> Column:
 def cut_points(rows: DataFrame, position: str, n_slices: int | None = None) -> list[int]:
     """Ascending values that cut an integer column into slices of about equally many rows.
 
-    They follow the quantiles, so gaps in a sequence number do not matter. The default is four
-    slices per core.
+    They follow the quantiles, so gaps in a sequence number do not matter. By default there is a
+    slice for each core, and one more for every `ROWS_PER_RANGE_SLICE` rows.
     """
     if n_slices is None:
-        n_slices = min(4 * rows.sparkSession.sparkContext.defaultParallelism, MAX_RANGE_SLICES)
+        n_cores = rows.sparkSession.sparkContext.defaultParallelism
+        n_slices = n_cores + rows.count() // ROWS_PER_RANGE_SLICE
     if n_slices < 2:
         return []
     shares = [number / n_slices for number in range(1, n_slices)]
@@ -107,6 +108,17 @@ def running_sum(amount: Column) -> Carried:
     )
 
 
+def running_max(value: Column) -> Carried:
+    """The greatest `value` up to and including the row; null while there has been none."""
+    return Carried(
+        summary=lambda order: F.max(value),
+        across=lambda summary, slices: F.max(summary).over(slices.rowsBetween(*_BEFORE)),
+        within=lambda carried, window: F.greatest(
+            F.max(value).over(window.rowsBetween(*_SO_FAR)), carried
+        ),
+    )
+
+
 def key_total(amount: Column) -> Carried:
     """The sum of `amount` over all rows of the key."""
     return Carried(
@@ -159,7 +171,7 @@ def _whole_table_slices(
 ) -> tuple[DataFrame, WindowSpec, Column]:
     """Slice a table by `position`; give the rows, their window and the summary of earlier slices.
 
-    At most `MAX_RANGE_SLICES` numbers are collected, however large the table is.
+    Two numbers per slice are collected, and there are as many tasks as slices.
     """
     cuts = cut_points(rows, position)
     sliced = with_range_slices(rows, position, cuts, "_slice")
@@ -170,7 +182,8 @@ def _whole_table_slices(
         if number in summaries:
             so_far = summaries[number] if so_far is None else combine(so_far, summaries[number])
     carried = F.expr(f"CAST(array({', '.join(earlier)}) AS array<bigint>)[_slice]")
-    return sliced, Window.partitionBy("_slice").orderBy(position), carried
+    dealt = sliced.repartition(len(cuts) + 1, "_slice")
+    return dealt, Window.partitionBy("_slice").orderBy(position), carried
 
 
 def with_rank(rows: DataFrame, position: str, name: str) -> DataFrame:

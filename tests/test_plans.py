@@ -6,11 +6,11 @@ import pytest
 
 from signalmill.analytics import dashboards
 from signalmill.model import SCALED_TOPIC
-from signalmill.operators import loading
+from signalmill.operators import loading, ordered
 from signalmill.plans import data
 from signalmill.plans.index import all_queries
 from signalmill.sources.long_table import LongTable, arrived_after
-from tests.support import at, frame, reading
+from tests.support import at, frame, reading, tuples
 
 IN_TIME_ORDER = [
     "daily_run_time",
@@ -69,3 +69,22 @@ def test_scans_of_the_long_table_skip_old_days_and_old_batches(spark, tmp_path,
     assert "GreaterThanOrEqual(ts," in recent and "TakeOrderedAndProject" in recent
     fresh = plan_of(arrived_after(table.read(), 7))
     assert re.search(r"PartitionFilters: .*upto_id#\d+L > 7", fresh)
+
+
+def test_the_panel_never_opens_old_days(spark, tmp_path):
+    table = LongTable(spark, str(tmp_path))
+    table.import_readings(frame([reading(1, 0, 1), reading(2, 3 * 86_400, 2)], "readings"))
+    for file in tmp_path.glob("upto_id=*/day=2025-03-03/*.parquet"):
+        file.write_text("spoilt for the test, so that reading it would fail")
+    assert tuples(dashboards.recent_readings(table.read(), ["p"]), "value") == [(2,)]
+
+
+def test_readings_are_counted_before_they_are_shuffled_among_the_gaps(spark, small_data, plan_of):
+    plan = plan_of(all_queries()["outage_gaps"](spark, small_data))
+    assert "partial_count(1)" in plan and not re.search(r"hashpartitioning\(.*minute", plan)
+
+
+def test_slices_grow_in_number_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_RANGE_SLICE", 100)
+    few, many = (len(ordered.cut_points(spark.range(n), "id")) for n in (1000, 5000))
+    assert many - few == 40
