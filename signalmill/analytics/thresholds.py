@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalmill.functions.columns import is_finite
-from signalmill.model import HEARTBEAT, SIGNAL, VALUE_LIMIT
+from signalmill.model import HEARTBEAT, SIGNAL, VALUE_LIMIT, WARMUP_SAMPLES
 from signalmill.operators import thinning
 from signalmill.operators.blocks import cut_into_blocks
 from signalmill.operators.thinning_tasks import REASONS
@@ -24,8 +24,17 @@ _NUMBERED_SIGNAL = [*SIGNAL, "signal_no"]
 def traffic_reduction(samples: DataFrame, settings: DataFrame) -> DataFrame:
     """Per polled signal, how many samples each rule of the policy publishes and how many none."""
     blocks = cut_into_blocks(samples)
-    lanes = thinning.policy_lanes(blocks.signals.join(settings, SIGNAL))
-    published = thinning.tally(blocks, lanes).drop("n_samples")
+    configured, n_samples = blocks.signals.join(settings, SIGNAL), F.col("n_samples")
+    selective = thinning.policy_lanes(configured.where("NOT publish_all"))
+    n_warmup = F.least(n_samples, F.lit(WARMUP_SAMPLES))
+    unthinned = configured.where("publish_all").select(
+        *SIGNAL,
+        n_samples.alias("n_kept"),
+        n_warmup.alias("n_warmup"),
+        (n_samples - n_warmup).alias("n_all"),
+    )
+    thinned = thinning.tally(blocks.of_signals(selective), selective).drop("n_samples")
+    published = thinned.unionByName(unthinned, allowMissingColumns=True)
     n_published = F.zeroifnull("n_kept")
     return blocks.signals.join(published, SIGNAL, "left").select(
         *SIGNAL,

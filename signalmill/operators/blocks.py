@@ -1,6 +1,6 @@
 """Samples cut into blocks: stretches of one signal that are small enough for one task."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +35,12 @@ class Blocks:
     cut: DataFrame | None = None
     listing: DataFrame | None = None
 
+    def of_signals(self, chosen: DataFrame) -> "Blocks":
+        """Only the samples of the signals whose `signal_no` is in `chosen`."""
+        whole = self.whole.join(chosen, "signal_no", "left_semi")
+        cut = None if self.cut is None else self.cut.join(chosen, "signal_no", "left_semi")
+        return replace(self, whole=whole, cut=cut)
+
 
 def cut_into_blocks(
     samples: DataFrame, settings: DataFrame | None = None, by_arrival: bool = False

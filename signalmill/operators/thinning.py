@@ -138,6 +138,27 @@ def thin(blocks: Blocks, lanes: DataFrame) -> DataFrame:
     return _walk(blocks, lanes, tasks.kept_rows, StructType.fromDDL(KEPT_SCHEMA))
 
 
+def publish(blocks: Blocks, lanes: DataFrame) -> DataFrame:
+    """Like `thin`, with just the `reason`.
+
+    Signals that keep everything stay out of Python, and their reason is `all` from the start.
+    """
+    selective = lanes.where("NOT keep_all")
+    thinned = thin(blocks.of_signals(selective), selective).select(*SAMPLE_COLUMNS, "reason")
+    return thinned.union(_keep_everything(blocks, lanes.where("keep_all")))
+
+
+def _keep_everything(blocks: Blocks, lanes: DataFrame) -> DataFrame:
+    rows = blocks.whole if blocks.cut is None else blocks.whole.union(blocks.cut)
+    rows = rows.join(lanes.select(*SIGNAL, "signal_no", "newest_us"), "signal_no")
+    if blocks.by_arrival:
+        own = F.unix_micros("ts")
+        so_far = ordered.running_max(own)
+        rows = ordered.over_slices(rows, ["signal_no"], ["seq"], F.col("from_seq"), so_far=so_far)
+        rows = rows.where(own >= F.greatest("so_far", "newest_us"))
+    return rows.select(*SAMPLE_COLUMNS, F.lit("all").alias("reason"))
+
+
 def tally(blocks: Blocks, lanes: DataFrame) -> DataFrame:
     """Per signal and threshold, how many samples its lane would keep, why, and at what error."""
     schema = from_arrow_schema(tasks.TALLY_SCHEMA)
@@ -158,7 +179,18 @@ def apply_publish_policy(
     """The samples that the full policy publishes in time order, each with its `reason`."""
     blocks = cut_into_blocks(samples, settings)
     lanes = policy_lanes(blocks.signals, warmup, heartbeat)
-    return thin(blocks, lanes).select(*SAMPLE_COLUMNS, "reason")
+    # Spark applies the limit before the shuffle too, so each task sends only a few rows.
+    in_order = Window.partitionBy(*SIGNAL).orderBy("ts", "seq")
+    warmup_ends = materialize(
+        samples_of(samples, settings.where("publish_all"))
+        .withColumn("place", F.row_number().over(in_order))
+        .where(F.col("place") <= warmup)
+        .groupBy(SIGNAL)
+        .agg(F.max(F.struct("ts", "seq")).alias("warmup_end"))
+    )
+    reason = F.when(F.struct("ts", "seq") <= F.col("warmup_end"), "warmup").otherwise(F.col("reason"))
+    published = publish(blocks, lanes).join(warmup_ends, SIGNAL, "left")
+    return published.select(*SAMPLE_COLUMNS, reason.alias("reason"))
 
 
 def deadband(samples: DataFrame, threshold: float) -> DataFrame:

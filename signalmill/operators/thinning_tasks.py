@@ -99,10 +99,6 @@ class Block:
     def nulls(self) -> np.ndarray:
         return self.rows["value"].is_null().to_numpy()
 
-    @cached_property
-    def as_lists(self) -> tuple[list[int], list[float], list[bool]]:
-        return self.times.tolist(), self.values.tolist(), self.nulls.tolist()
-
     def extremes(self, level: int) -> tuple[np.ndarray, np.ndarray]:
         """The greatest and the least of the 2**level values from each position on."""
         if not self._extremes:
@@ -115,32 +111,29 @@ class Block:
         return self._extremes[level]
 
 
-def walk(block: Block, lane: dict) -> Iterator[int]:
-    """The position of each sample that a lane keeps."""
-    if lane["keep_all"]:
-        yield from range(len(block))
-        return
-    times, values, nulls = block.as_lists
-    warmup, on_change = lane["warmup_left"], lane["on_change"]
-    has_deadband = lane["threshold"] is not None
-    threshold = lane["threshold"] if has_deadband else math.nan
-    heartbeat = math.inf if lane["heartbeat_us"] is None else lane["heartbeat_us"]
-
-    held = math.nan if lane["held_value"] is None else lane["held_value"]
-    scale = abs(held) + EPSILON
-    due = -math.inf if lane["held_us"] is None else lane["held_us"] + heartbeat
-    # A failed read does not replace a measurement just because a heartbeat is due.
-    skips_nulls = has_deadband and lane["held_value"] is not None
-    for position, value in enumerate(values):
-        if (
-            abs(value - held) / scale >= threshold
-            or (on_change and value != held)
-            or (times[position] >= due and not (skips_nulls and nulls[position]))
-            or position < warmup
-        ):
-            yield position
-            held, scale, due = value, abs(value) + EPSILON, times[position] + heartbeat
-            skips_nulls = has_deadband and not nulls[position]
+def walk(block: Block, lane: dict) -> np.ndarray:
+    """The positions of the samples that a lane keeps, found by jumping from each to the next."""
+    warmed = min(lane["warmup_left"], len(block))
+    with np.errstate(all="ignore"):
+        following = _next_kept(block, lane)
+    kept, position = list(range(warmed - 1)), warmed - 1 if warmed else _first_kept(block, lane)
+    while position < len(following):
+        kept.append(position)
+        position = following.item(position)
+    return np.array(kept, np.int64)
+
+
+def _first_kept(block: Block, lane: dict) -> int:
+    """The first position that a lane past its warm-up keeps; the block's length for none."""
+    held, held_us, heartbeat_us = lane["held_value"], lane["held_us"], lane["heartbeat_us"]
+    if lane["keep_all"] or held_us is None:
+        return 0
+    keeps = _moves(lane, block.values, np.array(held, dtype=float))
+    if heartbeat_us is not None:
+        # A failed read does not replace a measurement just because a heartbeat is due.
+        skips_nulls = lane["threshold"] is not None and held is not None
+        keeps |= (block.times >= held_us + heartbeat_us) & ~(skips_nulls & block.nulls)
+    return int(np.argmax(np.append(keeps, True)))
 
 
 def _moves(lane: dict, values: np.ndarray, held: np.ndarray) -> np.ndarray:
@@ -154,7 +147,7 @@ def _moves(lane: dict, values: np.ndarray, held: np.ndarray) -> np.ndarray:
 
 def _walked(block: Block, lane: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The kept positions, the place of each one's reason in `REASONS`, and all values held."""
-    positions = np.fromiter(walk(block, lane), np.int64)
+    positions = walk(block, lane)
     held = np.append(np.array(lane["held_value"], dtype=float), block.values[positions])
     moved = _moves(lane, held[1:], held[:-1])
     applies = np.broadcast_arrays(
@@ -261,7 +254,10 @@ def _may_be_first(block: Block, lane: dict) -> np.ndarray:
         # A heartbeat falls on the first sample of an instant, or on the first after failed reads.
         may_beat = (np.diff(block.times) > 0) | (block.nulls[:-1] & ~block.nulls[1:])
         possible[1:] |= may_beat & ~overdue[1:]
-        possible[[np.argmax(overdue), np.argmax(overdue & ~block.nulls)]] = True
+        must_beat = overdue & ~block.nulls
+        possible[[np.argmax(overdue), np.argmax(must_beat)]] = True
+        if must_beat.any():
+            possible[max(np.argmax(must_beat) + 1, lane["warmup_left"]) :] = False
     return np.flatnonzero(possible)
 
 
@@ -295,11 +291,8 @@ def _leave_block(lane: dict, n_rows: int, entries: pa.StructArray) -> dict:
     """The progress of a lane after a block of `n_rows` samples with these routes."""
     progress = {name: lane[name] for name, _ in _PROGRESS}
     warmed = min(lane["warmup_left"], n_rows)
-    if warmed:
-        taken = warmed - 1
-    else:
-        taken = next(walk(Block(pa.Table.from_struct_array(entries)), lane), None)
-    if taken is None:
+    taken = warmed - 1 if warmed else _first_kept(Block(pa.Table.from_struct_array(entries)), lane)
+    if taken == len(entries):
         return progress | {"n_skipped": lane["n_skipped"] + n_rows}
     route = entries[taken].as_py() | {"warmup_left": lane["warmup_left"] - warmed}
     return {name: route[name] for name in progress}

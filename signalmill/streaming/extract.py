@@ -61,7 +61,7 @@ class Publisher:
             warmup_left=F.greatest(self.warmup - F.zeroifnull("n_published"), F.lit(0)),
             **{name: F.col(name) for name in ("newest_us", "held_us", "held_value")},
         )
-        with cached(thinning.thin(blocks, lanes).select(thinning.SAMPLE_COLUMNS)) as published:
+        with cached(thinning.publish(blocks, lanes).select(thinning.SAMPLE_COLUMNS)) as published:
             yield to_messages(published, self.settings)
             self._state_after(batch).replace(_advance(state, blocks.signals, published))
 

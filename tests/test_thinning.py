@@ -99,6 +99,23 @@ def test_blocks_walked_apart_give_the_sequential_result(
     assert kept["n_skipped"].to_pylist() == gaps
 
 
+def test_a_heartbeat_bounds_the_routes_of_a_rising_counter():
+    lane = dict.fromkeys(tasks.LANE_SCHEMA.names)
+    lane |= {"threshold": 0.05, "heartbeat_us": 60, "warmup_left": 10, "n_skipped": 0}
+
+    def n_routes(n_rows):
+        rows = pa.table({"ts": range(n_rows), "value": [1e9 + n for n in range(n_rows)]})
+        return len(tasks.routes(tasks.Block(rows), [lane])["routes"][0])
+
+    assert n_routes(1000) == n_routes(100_000) <= 61
+
+
+def test_signals_that_publish_everything_stay_out_of_python(monkeypatch):
+    monkeypatch.setattr(tasks, "kept_rows", lambda block, lanes: 1 / 0)
+    history = [(2, 1.0), (0, None), (1, 1.0)]
+    assert reasons_of(history, publish_all=True) == ["all", "warmup", "warmup"]
+
+
 def reasons_of(history, **setting):
     samples = frame([sample(seq, *point) for seq, point in enumerate(history)], "poll_samples")
     policy = resolve_settings(frame(config_of(node(**setting)), "controller_config"))
