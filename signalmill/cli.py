@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from signalmill import commands
+from signalmill.jobs import takeover
 from signalmill.plans.index import all_queries
 from signalmill.session import build_session
 from signalmill.streaming import (
+    closed_means,
     extract,
     ingest,
     load,
@@ -38,7 +40,10 @@ COMMANDS = {
     "sessions": sessions.start_sessions,
     "live-pivot": wide.start_live_pivot,
     "closed-buckets": wide.start_closed_buckets,
+    "closed-means": closed_means.start_closed_means,
     "raw-to-wide": wide.start_raw_to_wide,
+    "import-lists": takeover.import_plant_lists,
+    "take-over": takeover.take_over_feed,
     "import-readings": commands.import_readings,
     "compact": commands.compact_readings,
     "list-retired": commands.list_retired,
@@ -66,6 +71,7 @@ _OPTION_TYPES = {
     str: {},
     str | None: {},
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
     bool: {"action": argparse.BooleanOptionalAction},
     datetime | None: {"type": datetime.fromisoformat, "metavar": "ISO_TIME"},
@@ -86,6 +92,10 @@ _OPTION_HELP = {
     "spool": "the folder for batches that the long table did not take",
     "points_table": "the name of the metric points table in the metastore",
     "lines": "the folder for line-protocol text",
+    "wire_keys": "the source's own names for message keys",
+    "output_keys": "other names to write the message keys under",
+    "field_names": "the files' own names for fields",
+    "max_batch_bytes": "the most input for one batch; by default 128 MiB per core",
     "interval_s": "the seconds between two batches",
     "once": "stop when the input that is there has been handled",
 }

@@ -11,10 +11,10 @@ from signalmill.jobs.reprocess import reprocess
 from signalmill.jobs.warehouse import Warehouse
 from signalmill.learning.faults import fault_windows
 from signalmill.learning.releases import ModelRegistry
-from signalmill.model import FLUSH_ROWS, MAX_SILENCE, RAW_TOPIC, RESOLUTIONS, SECOND
+from signalmill.model import FLUSH_ROWS, MAX_SILENCE, RAW_TOPIC, RESOLUTIONS, SECOND, Renaming
 from signalmill.operators import pivot, points
 from signalmill.plans.index import all_queries
-from signalmill.sources import inputs, named_tables
+from signalmill.sources import inputs, named_tables, plant_lists
 from signalmill.sources.database import DatabaseTable
 from signalmill.sources.long_table import ROWS_PER_FILE, LongTable
 from signalmill.sources.points_table import RETENTION, PointsTable
@@ -118,15 +118,23 @@ def keep_peaks(
         named_tables.store_in_time_order(peaks, peaks_table)
 
 
-def replay_spool(spark: SparkSession, *, spool: str, table: str, quarantine: str) -> DataFrame:
+def replay_spool(
+    spark: SparkSession, *, spool: str, table: str, quarantine: str, wire_keys: Renaming = None
+) -> DataFrame:
     """Append what a stopped load service left in its spool, and list the retired batches."""
-    saved = Spool(spark, spool)
+    saved = Spool(spark, spool, wire_keys)
     saved.replay(LongTable(spark, table), Quarantine(spark, quarantine))
     return saved.retired.read()
 
 
 def replay_backups(
-    spark: SparkSession, *, source: str, table: str, ledger: str, quarantine: str
+    spark: SparkSession,
+    *,
+    source: str,
+    table: str,
+    ledger: str,
+    quarantine: str,
+    wire_keys: Renaming = None,
 ) -> DataFrame:
     """Append a folder of `backup_*.json` message arrays, and list what became of each file."""
     outcomes = backups.open_ledger(spark, ledger)
@@ -135,6 +143,7 @@ def replay_backups(
         LongTable(spark, table),
         outcomes,
         Quarantine(spark, quarantine),
+        wire_keys,
     )
     return outcomes.latest()
 
@@ -145,7 +154,7 @@ def reprocess_raw(
     """Scale archived raw messages by the current rules and merge them into the long table."""
     return reprocess(
         inputs.read_messages(spark, source, RAW_TOPIC),
-        inputs.read_rules(spark, rules),
+        plant_lists.read_rules(spark, rules),
         LongTable(spark, table),
         Quarantine(spark, quarantine),
     )
@@ -198,7 +207,7 @@ def check_liveness(
     max_silence_s: float = MAX_SILENCE / SECOND,
 ) -> DataFrame:
     """Report each configured signal as live, silent or never seen, at `now` or the last reading."""
-    readings, settings = inputs.read_readings(spark, table), inputs.read_settings(spark, config)
+    readings, settings = inputs.read_readings(spark, table), plant_lists.read_settings(spark, config)
     return health.liveness(readings, settings, now, round(max_silence_s * SECOND))
 
 

@@ -75,13 +75,18 @@ def staging(spark: SparkSession, folder: str) -> Iterator[str]:
 def date_in_name_order(spark: SparkSession, folder: str) -> None:
     """Give the files of a fresh write rising times, as a stream takes the oldest file first."""
     system, location = resolve(spark, folder)
-    files, folders = [], [location]
+    files, folders = {}, [location]
     while folders:
         for entry in system.listStatus(folders.pop()):
-            (folders if entry.isDirectory() else files).append(entry.getPath())
+            path = entry.getPath()
+            if entry.isDirectory():
+                folders.append(path)
+            else:
+                files.setdefault(path.getName(), []).append(path)
     first_ms = time.time_ns() // 1_000_000 - len(files)
-    for ms, file in enumerate(sorted(files, key=lambda file: file.getName()), first_ms):
-        system.setTimes(file, ms, -1)
+    for ms, name in enumerate(sorted(files, key=lambda name: (len(name), name)), first_ms):
+        for file in files[name]:
+            system.setTimes(file, ms, -1)
 
 
 def publish(spark: SparkSession, staged: str, target: str) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from signalmill.functions import strict_json
 from signalmill.functions.columns import with_columns_once
-from signalmill.model import KEYS_TO_LOAD
+from signalmill.model import KEYS_TO_LOAD, Renaming
 from signalmill.operators import loading
 from signalmill.operators import messages as wire
 from signalmill.sources.long_table import LongTable
@@ -25,7 +25,7 @@ def _is_backup() -> Column:
     return name.startswith(NAME_PREFIX) & name.endswith(NAME_SUFFIX)
 
 
-def _opened(files: DataFrame) -> DataFrame:
+def _opened(files: DataFrame, wire_keys: Renaming) -> DataFrame:
     """Add `records`, the `defect` that keeps a file from being replayed, and `bad_record_no`."""
     body, records = F.col("body"), F.col("records")
     complete = F.transform(records, lambda record: wire.has_keys(KEYS_TO_LOAD, record))
@@ -35,22 +35,23 @@ def _opened(files: DataFrame) -> DataFrame:
         .when(records.isNull(), unreadable)
         .when(F.col("bad_record_no").isNotNull(), "incomplete_record")
     )
-    parsed = strict_json.with_parsed(files, "records", body, f"array<{wire.BODY_TYPE}>")
+    parsed = strict_json.with_parsed(files, "records", body, f"array<{wire.wire_type(wire_keys)}>")
+    parsed = parsed.withColumn("records", records.cast(f"array<{wire.BODY_TYPE}>"))
     checked = parsed.withColumn("bad_record_no", F.nullifzero(F.array_position(complete, False)))
     return with_columns_once(checked, defect=defect)
 
 
-def check_backup_files(files: DataFrame) -> DataFrame:
+def check_backup_files(files: DataFrame, wire_keys: Renaming = None) -> DataFrame:
     """Per file, what would keep it from being replayed and where, without loading anything."""
     n_records = F.array_size("records").alias("n_records")
-    return _opened(files).select("file_name", "defect", n_records, "bad_record_no")
+    return _opened(files, wire_keys).select("file_name", "defect", n_records, "bad_record_no")
 
 
-def _records(files: DataFrame) -> DataFrame:
+def _records(files: DataFrame, wire_keys: Renaming) -> DataFrame:
     """One row per record of a sound file, or one with a null `seq` for a file that gives none."""
     sound_records = F.when(F.col("defect").isNull(), F.col("records"))
     return (
-        _opened(files)
+        _opened(files, wire_keys)
         .select(
             F.col("file_name").alias("origin"),
             "defect",
@@ -61,7 +62,11 @@ def _records(files: DataFrame) -> DataFrame:
 
 
 def replay_backup_files(
-    files: DataFrame, table: LongTable, ledger: BatchLog, quarantine: Quarantine
+    files: DataFrame,
+    table: LongTable,
+    ledger: BatchLog,
+    quarantine: Quarantine,
+    wire_keys: Renaming = None,
 ) -> None:
     """Append the records of the files that are not retired yet, in order of name and position.
 
@@ -70,8 +75,9 @@ def replay_backup_files(
     """
     retired = ledger.read().where("state = 'retired'")
     waiting = files.where(_is_backup()).join(retired, "file_name", "left_anti")
-    payload = F.when(F.col("reason").isNotNull(), wire.reencode())
-    screened = with_columns_once(loading.screen_parsed(_records(waiting)), payload=payload)
+    payload = F.when(F.col("reason").isNotNull(), wire.reencode(wire_keys))
+    screened = loading.screen_parsed(_records(waiting, wire_keys))
+    screened = with_columns_once(screened, payload=payload)
     with cached(loading.for_writing(screened, "defect")) as rows:
         records = rows.where(F.col("seq").isNotNull())
         table.append(loading.storable(records), order=["origin", "seq"])

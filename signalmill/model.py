@@ -1,5 +1,10 @@
 """The vocabulary that every job shares: keys, tiers, error codes, limits and schemas."""
 
+from collections.abc import Mapping
+
+# The names that a foreign feed or file uses, by our name for the key or field. Others are as ours.
+Renaming = Mapping[str, str] | None
+
 # Durations are whole microseconds throughout, so that time arithmetic is exact.
 MILLISECOND = 1_000
 SECOND = 1_000 * MILLISECOND
@@ -21,6 +26,8 @@ MAX_SILENCE = 2 * HEARTBEAT
 # The loader writes after this many messages or this many seconds.
 FLUSH_ROWS = 10_000
 FLUSH_SECONDS = 120
+# For this long after its start, it writes whatever has arrived, so a new plant shows up at once.
+FAST_START_SECONDS = 10
 
 RAW_TOPIC = "plant/raw"
 SCALED_TOPIC = "plant/scaled"

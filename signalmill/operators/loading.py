@@ -20,6 +20,7 @@ from signalmill.model import (
     TEXT_LIMITS,
     VALUE_LIMIT,
     VALUE_TYPE,
+    Renaming,
 )
 from signalmill.operators import messages as wire
 from signalmill.operators import ordered
@@ -89,14 +90,14 @@ def screen_parsed(parsed: DataFrame) -> DataFrame:
     return screen(wire.read_fields(parsed, KEYS_TO_SCALE), _misshapen())
 
 
-def screen_payloads(messages: DataFrame) -> DataFrame:
+def screen_payloads(messages: DataFrame, wire_keys: Renaming = None) -> DataFrame:
     """Like `screen`, starting from each message's JSON `payload`."""
-    return screen_parsed(wire.parse_payloads(messages))
+    return screen_parsed(wire.parse_payloads(messages, wire_keys))
 
 
-def screen_raw(raw: DataFrame, rules: DataFrame) -> DataFrame:
+def screen_raw(raw: DataFrame, rules: DataFrame, wire_keys: Renaming = None) -> DataFrame:
     """Scale and screen raw payloads in one pass, without JSON in between."""
-    return screen(scale_decoded(wire.decode(raw, KEYS_TO_SCALE), rules), F.col("reason"))
+    return screen(scale_decoded(wire.decode(raw, KEYS_TO_SCALE, wire_keys), rules), F.col("reason"))
 
 
 def for_writing(screened: DataFrame, *extra: str) -> DataFrame:
@@ -183,9 +184,15 @@ def audit_conversions(screened: DataFrame) -> DataFrame:
     )
 
 
-def buffered(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
+def buffered(messages: DataFrame, keys: Sequence[str], wire_keys: Renaming = None) -> DataFrame:
     """The messages that enter the loader's buffer, with the fields `keys` read."""
-    return wire.read_fields(wire.parse_payloads(messages).where(wire.has_keys(KEYS_TO_LOAD)), keys)
+    complete = wire.parse_payloads(messages, wire_keys).where(wire.has_keys(KEYS_TO_LOAD))
+    return wire.read_fields(complete, keys)
+
+
+def is_buffered() -> Column:
+    """Whether a screened message is complete, and so takes a place in a flush batch."""
+    return F.col("reason").isNull() | ~F.col("reason").isin("malformed", "missing_key")
 
 
 def with_flush_batches(
@@ -194,7 +201,7 @@ def with_flush_batches(
     """Add `window_start` and `batch_no`: each interval's messages, cut every `batch_rows`.
 
     A backlog can put any number of messages in one interval, so they are counted in slices of
-    `seq`. The input is read three times.
+    `seq`. The input is read several times.
     """
     cuts = ordered.cut_points(messages, "seq")
     placed = ordered.over_slices(

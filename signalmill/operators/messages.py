@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from signalmill.functions import strict_json
 from signalmill.functions.columns import ColumnOrName, as_column, with_columns_once
-from signalmill.model import KEYS_TO_LOAD, KEYS_TO_SCALE, MESSAGE_FIELDS, RAW_TOPIC
+from signalmill.model import KEYS_TO_LOAD, KEYS_TO_SCALE, MESSAGE_FIELDS, RAW_TOPIC, Renaming
 
 VALUE_COLUMNS = ["value_kind", "value_number", "value_text"]
 DECODED_COLUMNS = [
@@ -25,17 +25,24 @@ _WRITE_OPTIONS = {
 }
 
 
-def _on_the_wire(wire_keys: Mapping[str, str] | None) -> dict[str, str]:
+def _on_the_wire(wire_keys: Renaming) -> dict[str, str]:
     return {key: (wire_keys or {}).get(key, key) for key in MESSAGE_FIELDS}
 
 
-def parse_payloads(messages: DataFrame, wire_keys: Mapping[str, str] | None = None) -> DataFrame:
+def wire_type(wire_keys: Renaming) -> str:
+    """`BODY_TYPE` under a feed's own key names. A cast turns one into the other."""
+    names = list(_on_the_wire(wire_keys).values())
+    if len(set(names)) < len(names) or set(wire_keys or {}) - set(MESSAGE_FIELDS):
+        raise ValueError(f"wire_keys must give distinct names to some of {list(MESSAGE_FIELDS)}")
+    return strict_json.object_schema(names)
+
+
+def parse_payloads(messages: DataFrame, wire_keys: Renaming = None) -> DataFrame:
     """Add `body`, a struct of one variant per message key; null unless `payload` is an object.
 
     `wire_keys` maps message keys to the names that a feed uses instead.
     """
-    schema = strict_json.object_schema(_on_the_wire(wire_keys).values())
-    parsed = strict_json.with_parsed(messages, "body", F.col("payload"), schema)
+    parsed = strict_json.with_parsed(messages, "body", F.col("payload"), wire_type(wire_keys))
     return parsed.withColumn("body", F.col("body").cast(BODY_TYPE)) if wire_keys else parsed
 
 
@@ -82,9 +89,11 @@ def _typed_columns(key: str) -> Mapping[str, Column]:
     }
 
 
-def decode(messages: DataFrame, keys: Iterable[str] = tuple(MESSAGE_FIELDS)) -> DataFrame:
+def decode(
+    messages: DataFrame, keys: Iterable[str] = tuple(MESSAGE_FIELDS), wire_keys: Renaming = None
+) -> DataFrame:
     """Parse each `payload` and read its fields. No message is dropped."""
-    return read_fields(parse_payloads(messages), keys)
+    return read_fields(parse_payloads(messages, wire_keys), keys)
 
 
 def non_object_verdict() -> Column:
@@ -109,7 +118,7 @@ def validate(messages: DataFrame) -> DataFrame:
     )
 
 
-def encode(wire_keys: Mapping[str, str] | None = None) -> Column:
+def encode(wire_keys: Renaming = None) -> Column:
     """The payload for typed message columns whose value is a number, boolean, string or null."""
     kind, number = F.col("value_kind"), F.col("value_number")
     # The value is written apart from the other fields, as `to_json` would put NaN in quotes.
@@ -131,6 +140,8 @@ def field_text(key: str) -> Column:
     return strict_json.json_text(F.col(f"body.{key}"))
 
 
-def reencode(**replaced: Column) -> Column:
+def reencode(wire_keys: Renaming = None, **replaced: Column) -> Column:
     """The payload for `body` without its extra keys, given new JSON text for some fields."""
-    return strict_json.json_object({key: field_text(key) for key in MESSAGE_FIELDS} | replaced)
+    texts = {key: field_text(key) for key in MESSAGE_FIELDS} | replaced
+    names = _on_the_wire(wire_keys)
+    return strict_json.json_object({names[key]: text for key, text in texts.items()})

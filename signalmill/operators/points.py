@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from signalmill.functions import line_protocol, strict_json
 from signalmill.functions.columns import is_finite
+from signalmill.model import Renaming
 from signalmill.operators import messages as wire
 
 MEASUREMENT = "telemetry"
@@ -35,10 +36,12 @@ def points_of_messages(messages: DataFrame, tags: Sequence[str] = ()) -> DataFra
     )
 
 
-def points_of_payloads(messages: DataFrame, tags: Sequence[str] = ()) -> DataFrame:
+def points_of_payloads(
+    messages: DataFrame, tags: Sequence[str] = (), wire_keys: Renaming = None
+) -> DataFrame:
     """Like `points_of_messages` for JSON payloads, where any number passes as a namespace."""
     namespace = strict_json.read_as(F.col("body.namespace_index"), "double")
-    decoded = wire.decode(messages, ["ts", "value", *STRING_FIELDS, *tags])
+    decoded = wire.decode(messages, ["ts", "value", *STRING_FIELDS, *tags], wire_keys)
     return points_of_messages(decoded.withColumn("namespace_index", namespace), tags)
 
 

@@ -1,13 +1,11 @@
 """Scaling of raw values to engineering units, by the first rule for their browse name."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalmill.functions.columns import with_columns_once
 from signalmill.functions.values import numeric_value
-from signalmill.model import KEYS_TO_SCALE, REJECTED_TOPIC, SCALED_TOPIC
+from signalmill.model import KEYS_TO_SCALE, REJECTED_TOPIC, SCALED_TOPIC, Renaming
 from signalmill.operators import messages as wire
 from signalmill.operators.ordered import first_per_key
 
@@ -73,7 +71,7 @@ def scale_decoded(decoded: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def scale_payloads(
-    raw: DataFrame, rules: DataFrame, wire_keys: Mapping[str, str] | None = None
+    raw: DataFrame, rules: DataFrame, wire_keys: Renaming = None, output_keys: Renaming = None
 ) -> DataFrame:
     """One outgoing message per raw one: scaled, or unchanged on the topic for rejects."""
     parsed = wire.parse_payloads(raw, wire_keys)
@@ -82,7 +80,7 @@ def scale_payloads(
     value = F.when(F.col("is_scaled"), F.col("value_number").cast("string")).otherwise(
         wire.field_text("value")
     )
-    payload = wire.reencode(value=value, processed=F.lit("true"))
+    payload = wire.reencode(output_keys, value=value, processed=F.lit("true"))
     return scaled.select(
         "seq",
         "received_at",

@@ -1,6 +1,6 @@
 """The settings in force for each signal, from the hand-kept list of controllers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalmill.model import SIGNAL
@@ -19,15 +19,32 @@ DEFAULTS = {
 MESSAGE_SETTINGS = ["site", "browse_name", "data_type", "is_run_status", "tier"]
 
 
-def resolve_settings(config: DataFrame) -> DataFrame:
-    """One row per signal, from its first named node, with the defaults filled in."""
-    nodes = (
+def _nodes(config: DataFrame) -> DataFrame:
+    return (
         config.select("*", F.posexplode("nodes").alias("place", "node"))
         .select("entry_no", "place", "controller", "site", "node.*")
-        .dropna(subset=["controller", "route_name", "browse_name"])
         .withColumns({name: F.coalesce(name, F.lit(value)) for name, value in DEFAULTS.items()})
     )
-    return first_per_key(nodes, SIGNAL, ["entry_no", "place"]).select(
+
+
+def _is_named() -> Column:
+    return F.isnotnull("controller") & F.isnotnull("route_name") & F.isnotnull("browse_name")
+
+
+def explain_nodes(config: DataFrame) -> DataFrame:
+    """Every listed node with its defaults, its `place` from 0, and its `state`.
+
+    That is `incomplete` without its names, `active` if it supplies its signal's settings, and
+    `shadowed` if an earlier node does.
+    """
+    rank = F.row_number().over(Window.partitionBy(*SIGNAL, _is_named()).orderBy("entry_no", "place"))
+    state = F.when(~_is_named(), "incomplete").when(rank == 1, "active").otherwise("shadowed")
+    return _nodes(config).withColumn("state", state)
+
+
+def resolve_settings(config: DataFrame) -> DataFrame:
+    """One row per signal, from its first named node, with the defaults filled in."""
+    return first_per_key(_nodes(config).where(_is_named()), SIGNAL, ["entry_no", "place"]).select(
         *SIGNAL,
         "site",
         "browse_name",

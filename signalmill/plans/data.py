@@ -1,14 +1,10 @@
 """The tables of a data folder."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from signalmill.operators.settings import resolve_settings
 from signalmill.sources import inputs
 from signalmill.sources.long_table import LongTable
-from signalmill.streaming.running import replay
 
 # The signals on the standard plant panel.
 PANEL_CODES = (
@@ -26,6 +22,10 @@ def location(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def locations(data_dir: str, *names: str) -> list[str]:
+    return [location(data_dir, name) for name in names]
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(location(data_dir, name))
 
@@ -43,27 +43,13 @@ def messages(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
 
 
 def backup_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = location(data_dir, "spool_files")
-    files = spark.read.schema("file_name string, body string").parquet(path)
-    return inputs.spread(files, path, "file_name")
+    return inputs.read_backup_files(spark, location(data_dir, "spool_files"))
 
 
 def settings(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_settings(table(spark, data_dir, "controller_config"))
 
 
-def stream(
-    spark: SparkSession,
-    data_dir: str,
-    name: str,
-    service: Callable[..., StreamingQuery],
-    **options: object,
-) -> None:
-    """Stream all of a table through a service, in the order in which its rows arrived."""
-    position = "id" if name == "readings" else "seq"
-    replay(spark, service, location(data_dir, name), position, **options)
-
-
 def long_table_copy(spark: SparkSession, data_dir: str, path: str) -> LongTable:
     """A writable long table at `path` that starts with the folder's readings."""
     copy = LongTable(spark, path)

@@ -4,9 +4,11 @@ The statement for a query lies beside its code as `<query>.sql`. A line `-- uses
 shared statements `fragments/a.sql` and `fragments/b.sql` available as tables of those names.
 """
 
+import inspect
 import re
 from collections.abc import Callable
 from importlib.resources import files
+from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
@@ -23,7 +25,7 @@ def _fragments(statement: str) -> dict[str, str]:
 
 def equivalent_sql(query: Callable) -> str | None:
     """The complete statement for a query function, or None if its result is not fixed."""
-    file = files(query.__module__.rpartition(".")[0]).joinpath(f"{query.__name__}.sql")
+    file = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
     if not file.is_file():
         return None
     statement = file.read_text("utf-8")

@@ -4,46 +4,47 @@ from pyspark.sql import DataFrame, SparkSession
 
 from signalmill.plans import data
 from signalmill.sources.wide_table import WideTable
-from signalmill.streaming import monitors, sessions, trends, wide
+from signalmill.streaming import closed_means, monitors, sessions, trends, wide
+from signalmill.streaming.running import replay, replay_in_order, replay_in_stages
 from signalmill.workspace import new_folder
 
 
 def buffer_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last scaled message of each browse name, with counts and a flag for invalid values."""
-    output = new_folder(spark, "last_messages")
-    data.stream(spark, data_dir, "broker_messages", monitors.start_message_monitor, output=output)
+    output, log = new_folder(spark, "last_messages"), data.location(data_dir, "broker_messages")
+    replay(spark, monitors.start_message_monitor, log, output=output)
     return monitors.open_last_messages(spark, output).read()
 
 
 def stream_last_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current value of every series by event time."""
     output = new_folder(spark, "current_values")
-    data.stream(spark, data_dir, "readings", monitors.start_current_values, output=output)
+    replay(spark, monitors.start_current_values, data.location(data_dir, "readings"), output=output)
     return monitors.open_current_values(spark, output).read()
 
 
 def stream_sliding_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each code's five-minute mean and range, advancing every minute."""
     output = new_folder(spark, "trends")
-    data.stream(spark, data_dir, "readings", trends.start_trends, output=output)
+    replay(spark, trends.start_trends, data.location(data_dir, "readings"), output=output)
     return trends.read_trends(spark, output)
 
 
 def stream_controller_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each controller was connected."""
     output = new_folder(spark, "sessions")
-    data.stream(spark, data_dir, "readings", sessions.start_sessions, output=output)
+    replay(spark, sessions.start_sessions, data.location(data_dir, "readings"), output=output)
     return sessions.read_sessions(spark, output)
 
 
 def stream_pivot_1s(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-second means of the panel's signals, from scaled messages within five minutes of time."""
     folder = new_folder(spark, "live_pivot")
-    data.stream(
+    replay_in_order(
         spark,
-        data_dir,
-        "broker_messages",
         wide.start_live_pivot,
+        data.location(data_dir, "broker_messages"),
+        "seq",
         codes=data.PANEL_CODES,
         output=f"{folder}/wide",
         quarantine=f"{folder}/quarantine",
@@ -54,12 +55,11 @@ def stream_pivot_1s(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_messages_to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of the one-minute wide table that grows, batch by batch, from the raw topic."""
     folder = new_folder(spark, "raw_to_wide")
-    data.stream(
+    replay_in_stages(
         spark,
-        data_dir,
-        "broker_messages",
         wide.start_raw_to_wide,
-        min_increments=2,
+        data.location(data_dir, "broker_messages"),
+        "seq",
         rules=data.location(data_dir, "transform_rules"),
         table=f"{folder}/readings",
         catalog=f"{folder}/catalog",
@@ -67,3 +67,13 @@ def stream_messages_to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
         quarantine=f"{folder}/quarantine",
     )
     return WideTable(spark, f"{folder}/wide").cells()
+
+
+def stream_closed_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each one-second mean that a five-minute watermark has closed, and each reading behind it."""
+    output, late = new_folder(spark, "closed_means"), new_folder(spark, "late_readings")
+    table = data.location(data_dir, "readings")
+    replay_in_stages(spark, closed_means.start_closed_means, table, "id", output=output, late=late)
+    means = closed_means.open_means(spark, output).read().selectExpr("'mean' AS kind", "*")
+    behind = closed_means.open_late_readings(spark, late).read()
+    return means.union(behind.selectExpr("'late'", "id", "code", "ts", "double(value)", "1L"))

@@ -1,5 +1,8 @@
 """Each query runs a service to the end of the archive and returns what the service wrote."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,60 +16,70 @@ from signalmill.operators.points import POINT_COLUMNS
 from signalmill.plans import data
 from signalmill.sources import inputs
 from signalmill.sources.long_table import LongTable, arrived_after
+from signalmill.sources.message_log import open_message_log
 from signalmill.sources.named_tables import create_database
 from signalmill.sources.points_table import PointsTable
 from signalmill.sources.quarantine import Quarantine
 from signalmill.sources.spool import Spool
-from signalmill.streaming.extract import open_message_log, start_extract
+from signalmill.streaming.extract import start_extract
 from signalmill.streaming.ingest import start_ingest
 from signalmill.streaming.load import Loader, start_load
 from signalmill.streaming.metrics import start_metrics
+from signalmill.streaming.running import replay, replay_in_order
 from signalmill.streaming.transform import start_transform
 from signalmill.workspace import new_folder
 
-# An archive arrives all at once, and in the live batch size it would make countless tiny files.
-ARCHIVE_BATCH_ROWS = 5_000_000
-
 _DESCRIPTION = ["browse_name", "code", "value", "data_type", "is_run_status", "tier"]
-_STORED_FIELDS = [*READING_KEY, *_DESCRIPTION]
+STORED_FIELDS = [*READING_KEY, *_DESCRIPTION]
 
 
 def extract_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw messages that the publish policy makes of the stream of polled samples."""
     output = new_folder(spark, "raw_messages")
-    config = data.location(data_dir, "controller_config")
-    data.stream(spark, data_dir, "poll_samples", start_extract, config=config, output=output)
+    samples, config = data.locations(data_dir, "poll_samples", "controller_config")
+    replay_in_order(spark, start_extract, samples, "seq", config=config, output=output)
     published = wire.decode(open_message_log(spark, output).read())
     return published.withColumnRenamed("value_number", "value").select("seq", *MESSAGE_FIELDS)
 
 
 def transform_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scaled messages that the rules make of the raw topic."""
-    output, rules = new_folder(spark, "scaled_messages"), data.location(data_dir, "transform_rules")
-    data.stream(spark, data_dir, "broker_messages", start_transform, rules=rules, output=output)
+    output = new_folder(spark, "scaled_messages")
+    log, rules = data.locations(data_dir, "broker_messages", "transform_rules")
+    replay(spark, start_transform, log, rules=rules, output=output, keep_order=False)
     scaled = inputs.read_messages(spark, output, SCALED_TOPIC)
     return wire.decode(scaled).select("seq", *wire.DECODED_COLUMNS)
 
 
 def load_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that the scaled topic adds to the long table."""
-    folder = new_folder(spark, "load")
+    folder, log = new_folder(spark, "load"), data.location(data_dir, "broker_messages")
     table = data.long_table_copy(spark, data_dir, f"{folder}/table")
     last_id = table.last_id()
+    with _loading_into(table, folder) as places:
+        replay_in_order(spark, start_load, log, "seq", **places)
+    return arrived_after(table.read(), last_id).select("seq", "id", *STORED_FIELDS)
+
+
+def services_in_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The long table that extract, transform and load make, as three streams joined by topics."""
+    folder = new_folder(spark, "series")
+    raw, scaled, table = f"{folder}/raw", f"{folder}/scaled", LongTable(spark, f"{folder}/table")
+    samples, config = data.locations(data_dir, "poll_samples", "controller_config")
+    rules = data.location(data_dir, "transform_rules")
+    replay_in_order(spark, start_extract, samples, "seq", config=config, output=raw)
+    replay(spark, start_transform, raw, rules=rules, output=scaled)
+    with _loading_into(table, folder) as places:
+        replay(spark, start_load, scaled, **places)
+    return table.read().select("seq", "id", *STORED_FIELDS)
+
+
+@contextmanager
+def _loading_into(table: LongTable, folder: str) -> Iterator[dict[str, str]]:
     quarantine, spool = f"{folder}/quarantine", f"{folder}/spool"
-    data.stream(
-        spark,
-        data_dir,
-        "broker_messages",
-        start_load,
-        table=table.path,
-        quarantine=quarantine,
-        spool=spool,
-        batch_rows=ARCHIVE_BATCH_ROWS,
-    )
+    yield {"table": table.path, "quarantine": quarantine, "spool": spool}
     # No good write follows the last batch, so if that one was spooled it has to be replayed here.
-    Spool(spark, spool).replay(table, Quarantine(spark, quarantine))
-    return arrived_after(table.read(), last_id).select("seq", "id", *_STORED_FIELDS)
+    Spool(table.spark, spool).replay(table, Quarantine(table.spark, quarantine))
 
 
 def load_outage_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +111,7 @@ def spool_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrived_after(table.read(), last_id).select(
         F.col("origin").alias("file_name"),
         F.col("seq").cast("int").alias("record_no"),
-        *_STORED_FIELDS,
+        *STORED_FIELDS,
     )
 
 
@@ -123,7 +136,7 @@ def metrics_service(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "metrics")
     points_table = f"{create_database(spark, folder)}.points"
     outputs = {"points_table": points_table, "lines": f"{folder}/lines"}
-    data.stream(spark, data_dir, "broker_messages", start_metrics, **outputs)
+    replay(spark, start_metrics, data.location(data_dir, "broker_messages"), **outputs)
     return PointsTable(spark, points_table).read()
 
 
@@ -140,15 +153,15 @@ def ingest_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long table that the whole ingest makes of the stream of polled samples."""
     folder = new_folder(spark, "ingest")
     table = LongTable(spark, f"{folder}/readings")
-    data.stream(
+    replay_in_order(
         spark,
-        data_dir,
-        "poll_samples",
         start_ingest,
+        data.location(data_dir, "poll_samples"),
+        "seq",
         config=data.location(data_dir, "controller_config"),
         rules=data.location(data_dir, "transform_rules"),
         table=table.path,
         points_table=f"{create_database(spark, folder)}.points",
         quarantine=f"{folder}/quarantine",
     )
-    return table.read().select("seq", *_STORED_FIELDS)
+    return table.read().select("seq", *STORED_FIELDS)

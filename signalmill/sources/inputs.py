@@ -1,24 +1,29 @@
-"""Reading samples, messages, readings and the two hand-kept lists, with declared schemas."""
+"""Reading samples, messages and readings with declared schemas, as tables and as streams.
+
+A stream takes the oldest files first, and at most `max_batch_bytes` of them in a micro-batch, or
+one file if that is larger. So a backlog of any size is worked off in batches of a bounded size.
+"""
 
-import json
-import logging
 import posixpath
+from collections.abc import Sequence
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill import filesystem, model
-from signalmill.operators.settings import resolve_settings
 from signalmill.sources.long_table import PARTITIONS, LongTable
-from signalmill.sources.tables import no_rows
-from signalmill.workspace import materialize
+
+BATCH_BYTES_SETTING = "spark.signalmill.stream.batchBytes"
+BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 
 # Spark does not split a scan more finely than this.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
-log = logging.getLogger(__name__)
+
+def default_batch_bytes(spark: SparkSession) -> int:
+    """The intake per micro-batch of a stream that sets no limit of its own."""
+    for_all_cores = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(for_all_cores)))
 
 
 def spread(rows: DataFrame, location: str, key: str) -> DataFrame:
@@ -54,94 +59,66 @@ def read_messages(spark: SparkSession, location: str, *topics: str) -> DataFrame
 
 
 def _stream(
-    spark: SparkSession, location: str, schema: str, file_format: str, **options: bool
+    spark: SparkSession,
+    location: str,
+    schema: str,
+    file_format: str,
+    max_batch_bytes: int | None,
+    **options: bool,
 ) -> DataFrame:
     if filesystem.is_file(spark, location):
         # The file source wants a folder or a pattern; this pattern matches just the one file.
         folder, name = posixpath.split(location)
         location = posixpath.join(folder, f"{{{name}}}")
-    return spark.readStream.load(location, file_format, schema, **options)
+    limit = max_batch_bytes or default_batch_bytes(spark)
+    return spark.readStream.load(location, file_format, schema, maxBytesPerTrigger=limit, **options)
 
 
 def stream_messages(
-    spark: SparkSession, location: str, *topics: str, file_format: str = "parquet"
+    spark: SparkSession,
+    location: str,
+    topics: Sequence[str],
+    file_format: str = "parquet",
+    max_batch_bytes: int | None = None,
 ) -> DataFrame:
     """Like `read_messages`, as a stream of the files that appear in the log."""
     # A log that is still empty does not show its partition columns, so they are declared.
     schema = model.MESSAGE_LOG_SCHEMA.replace("topic", "batch bigint, topic")
-    messages = _stream(spark, location, schema, file_format).drop("batch")
+    messages = _stream(spark, location, schema, file_format, max_batch_bytes).drop("batch")
     return spread(messages.where(F.col("topic").isin(*topics)), location, "seq")
 
 
-def stream_samples(spark: SparkSession, location: str, file_format: str = "parquet") -> DataFrame:
+def stream_samples(
+    spark: SparkSession,
+    location: str,
+    file_format: str = "parquet",
+    max_batch_bytes: int | None = None,
+) -> DataFrame:
     """The samples of the files that a poller adds to a folder, in order of `seq`."""
-    return _stream(spark, location, model.SAMPLE_SCHEMA, file_format, recursiveFileLookup=True)
+    schema = model.SAMPLE_SCHEMA
+    return _stream(spark, location, schema, file_format, max_batch_bytes, recursiveFileLookup=True)
 
 
-def stream_readings(spark: SparkSession, location: str) -> DataFrame:
+def stream_readings(
+    spark: SparkSession, location: str, max_batch_bytes: int | None = None
+) -> DataFrame:
     """The readings of a long table as a stream, batch by batch as they are appended."""
-    return _stream(spark, location, model.READING_SCHEMA, "parquet", recursiveFileLookup=True)
+    schema = model.READING_SCHEMA
+    return _stream(spark, location, schema, "parquet", max_batch_bytes, recursiveFileLookup=True)
 
 
-def read_backup_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file_name` and `body` of every file in a folder of saved batches."""
+def read_backup_files(spark: SparkSession, location: str) -> DataFrame:
+    """The `file_name` and `body` of saved batches: files in a folder, or a `.parquet` table."""
+    if location.endswith(".parquet"):
+        packed = spark.read.schema("file_name string, body string").parquet(location)
+        return spread(packed, location, "file_name")
     # The names hold times, and Hadoop's checksummed local file system cannot open one with a colon.
     without_checksums = {
         "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "fs.file.impl.disable.cache": "true",
     }
-    files = spark.read.format("binaryFile").options(**without_checksums).load(folder)
+    files = spark.read.format("binaryFile").options(**without_checksums).load(location)
     return files.select(
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("content").cast("string").alias("body"),
     )
-
-
-def _yaml_as_json(text: str) -> str:
-    try:
-        import yaml
-    except ImportError as error:
-        raise ImportError("reading YAML needs PyYAML; JSON and Parquet do not") from error
-    try:
-        return json.dumps(yaml.safe_load(text) or [], default=str)
-    except yaml.YAMLError as error:
-        raise ValueError(f"not valid YAML: {error}") from error
-
-
-def _read_list(spark: SparkSession, location: str, schema: str) -> DataFrame:
-    """A Parquet table, or a JSON or YAML list whose positions fill the schema's first column."""
-    if not location.endswith((".json", ".yaml", ".yml")):
-        return spark.read.schema(schema).parquet(location)
-    text = filesystem.read_text(spark, location)
-    if not location.endswith(".json"):
-        text = _yaml_as_json(text)
-    entries = F.from_json(F.lit(text), f"array<struct<{schema}>>", {"mode": "FAILFAST"})
-    return (
-        spark.range(1)
-        .select(F.posexplode(entries))
-        .select("pos", "col.*")
-        .withColumn(schema.split()[0], F.col("pos").cast("bigint") + 1)
-        .drop("pos")
-    )
-
-
-def read_settings(spark: SparkSession, location: str) -> DataFrame:
-    """The settings that a controller list puts in force, fixed as they are now."""
-    return materialize(resolve_settings(_read_list(spark, location, model.CONFIG_SCHEMA)))
-
-
-def read_rules(spark: SparkSession, location: str) -> DataFrame:
-    """The scaling rules, fixed as they are now."""
-    return materialize(_read_list(spark, location, model.RULE_SCHEMA))
-
-
-def read_rules_or_none(spark: SparkSession, location: str) -> DataFrame:
-    """Like `read_rules`, for a service that must not stop: an unreadable list means no rules."""
-    try:
-        rules = _read_list(spark, location, model.RULE_SCHEMA)
-        # Reading is tried on its own, so that a failed write is not taken for a bad list.
-        rules.write.format("noop").mode("append").save()
-    except (ValueError, Py4JJavaError, PySparkException) as error:
-        log.error("cannot read the rules at %s, so values stay unscaled: %s", location, error)
-        return no_rows(spark, model.RULE_SCHEMA)
-    return materialize(rules)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from signalmill.model import FLUSH_ROWS, FLUSH_SECONDS
+from signalmill.model import FLUSH_ROWS, FLUSH_SECONDS, Renaming
 from signalmill.operators import loading
 from signalmill.operators import messages as wire
 from signalmill.sources.long_table import LongTable
@@ -23,10 +23,10 @@ _RETIRED_SCHEMA = (
 )
 
 
-def to_records(messages: DataFrame) -> DataFrame:
+def to_records(messages: DataFrame, wire_keys: Renaming = None) -> DataFrame:
     """What the spool needs of each message, and a `reason` if it is malformed or incomplete."""
     time_text = F.when(F.col("ts").isNotNull(), F.col("body.ts").try_cast("string"))
-    screened = loading.screen_shape(wire.decode(messages, ["ts"]))
+    screened = loading.screen_shape(wire.decode(messages, ["ts"], wire_keys))
     return screened.withColumns({"time_text": time_text, "origin": F.col("topic")}).select(
         "origin", "seq", "received_at", "payload", "time_text", "reason", "field_name"
     )
@@ -37,10 +37,11 @@ class Spool:
 
     A flush batch is a folder named for its first and last time, and below that for its first
     seq, so batches of equal names both survive. Replay deletes nothing: it enters each batch in
-    the `retired` table, with what became of its records.
+    the `retired` table, with what became of its records. Payloads keep their feed's `wire_keys`.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, wire_keys: Renaming = None):
+        self.wire_keys = wire_keys
         self.saved = BatchLog(spark, f"{path}/saved", _RECORD_SCHEMA, "json", _BATCH_KEY)
         self.retired = BatchLog(spark, f"{path}/retired", _RETIRED_SCHEMA)
 
@@ -81,8 +82,8 @@ class Spool:
         if not pending:
             return
         # The files differ widely in size, so their records are dealt out evenly for parsing.
-        saved = self.saved.read(pending).hint("rebalance", "seq")
-        screened = loading.screen_payloads(saved.withColumnRenamed("spool_name", "origin"))
+        saved = self.saved.read(pending).withColumnRenamed("spool_name", "origin")
+        screened = loading.screen_payloads(saved.hint("rebalance", "seq"), self.wire_keys)
         with cached(loading.for_writing(screened, "first_seq")) as rows:
             table.append(loading.storable(rows), order=["origin", "seq"])
             quarantine.add_new("replay", loading.refused(rows))

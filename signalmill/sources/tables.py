@@ -54,6 +54,7 @@ class BatchLog:
     """An append-only table of numbered batches, each of which appears whole and only once.
 
     A stream passes its batch id, so a batch that is run again after a crash is not added again.
+    With `keeps_order`, a stream that follows the log gets a batch's files partition by partition.
     """
 
     def __init__(
@@ -63,9 +64,11 @@ class BatchLog:
         schema: str,
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
+        keeps_order: bool = False,
     ):
         self.spark, self.path, self.schema = spark, path, schema
         self.file_format, self.partition_by = file_format, partition_by
+        self.keeps_order = keeps_order
 
     def batches(self) -> list[int]:
         return filesystem.partition_numbers(self.spark, self.path, "batch")
@@ -84,6 +87,8 @@ class BatchLog:
         staged = filesystem.staging_path(self.path)
         writer = conform(rows, self.schema).write.format(self.file_format)
         writer.partitionBy(*self.partition_by).save(staged)
+        if self.keeps_order:
+            filesystem.date_in_name_order(self.spark, staged)
         filesystem.publish(self.spark, staged, self._folder(batch))
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:

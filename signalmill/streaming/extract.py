@@ -7,21 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from signalmill import filesystem
-from signalmill.model import (
-    HEARTBEAT,
-    MESSAGE_LOG_SCHEMA,
-    RAW_TOPIC,
-    SECOND,
-    SIGNAL,
-    WARMUP_SAMPLES,
-)
+from signalmill.model import HEARTBEAT, RAW_TOPIC, SECOND, SIGNAL, WARMUP_SAMPLES, Renaming
 from signalmill.operators import messages as wire
 from signalmill.operators import thinning
 from signalmill.operators.blocks import cut_into_blocks
 from signalmill.operators.settings import to_messages
-from signalmill.sources import inputs
-from signalmill.sources.tables import BatchLog, LiveTable
+from signalmill.sources import inputs, plant_lists
+from signalmill.sources.message_log import open_message_log
+from signalmill.sources.tables import LiveTable
 from signalmill.streaming.running import start_batches
 from signalmill.workspace import cached
 
@@ -93,11 +86,6 @@ def _advance(state: DataFrame, polled: DataFrame, published: DataFrame) -> DataF
     )
 
 
-def open_message_log(spark: SparkSession, path: str) -> BatchLog:
-    """A log of messages, partitioned by batch and topic, that the next service can follow."""
-    return BatchLog(spark, path, MESSAGE_LOG_SCHEMA, partition_by=["topic"])
-
-
 def start_extract(
     spark: SparkSession,
     *,
@@ -106,31 +94,32 @@ def start_extract(
     output: str,
     checkpoint: str,
     source_format: str = "parquet",
+    output_keys: Renaming = None,
     warmup: int = WARMUP_SAMPLES,
     heartbeat_s: float = HEARTBEAT / SECOND,
     interval_s: float = 1,
+    max_batch_bytes: int | None = None,
     once: bool = False,
 ) -> StreamingQuery:
     """Publish the samples that matter as JSON messages on the raw topic.
 
     Those are a signal's first samples, its changes or moves beyond its deadband, and one per
     heartbeat. Samples without settings, and those older than an earlier arrival, are skipped.
+    `output_keys` gives other names to the message keys, for consumers that expect their own.
     """
-    settings = inputs.read_settings(spark, config)
+    settings = plant_lists.read_settings(spark, config)
     publisher = Publisher(settings, checkpoint, warmup, round(heartbeat_s * SECOND))
     message_log = open_message_log(spark, output)
-    # The next service can then be started before the first message exists.
-    filesystem.make_folder(spark, output)
 
     def publish(samples: DataFrame, batch: int) -> None:
         with publisher.publishing(samples, batch) as messages:
-            outgoing = messages.select(
+            outgoing = messages.repartitionByRange("seq").select(
                 "seq",
                 F.current_timestamp().alias("received_at"),
-                wire.encode().alias("payload"),
+                wire.encode(output_keys).alias("payload"),
                 F.lit(RAW_TOPIC).alias("topic"),
             )
             message_log.write(outgoing, batch)
 
-    stream = inputs.stream_samples(spark, source, source_format)
+    stream = inputs.stream_samples(spark, source, source_format, max_batch_bytes)
     return start_batches(stream, publish, checkpoint, interval_s, once, [message_log])

@@ -9,7 +9,7 @@ from signalmill.operators import loading
 from signalmill.operators import messages as wire
 from signalmill.operators.points import points_of_messages
 from signalmill.operators.scaling import scale_values
-from signalmill.sources import inputs
+from signalmill.sources import inputs, plant_lists
 from signalmill.sources.long_table import LongTable
 from signalmill.sources.points_table import PointsTable
 from signalmill.sources.quarantine import Quarantine
@@ -34,6 +34,7 @@ def start_ingest(
     warmup: int = WARMUP_SAMPLES,
     heartbeat_s: float = HEARTBEAT / SECOND,
     interval_s: float = FLUSH_SECONDS,
+    max_batch_bytes: int | None = None,
     once: bool = False,
 ) -> StreamingQuery:
     """Carry polled samples to the long table and the metric points in one job.
@@ -41,9 +42,9 @@ def start_ingest(
     The result is that of the extract, transform, load and metrics services in a row, but messages
     stay typed rows throughout. It needs no spool: a failed batch is read again from the source.
     """
-    settings = inputs.read_settings(spark, config)
+    settings = plant_lists.read_settings(spark, config)
     publisher = Publisher(settings, checkpoint, warmup, round(heartbeat_s * SECOND))
-    scaling_rules = inputs.read_rules_or_none(spark, rules)
+    scaling_rules = plant_lists.read_rules_or_none(spark, rules)
     readings, points = LongTable(spark, table), PointsTable(spark, points_table)
     refusals = Quarantine(spark, quarantine).of_stage("ingest")
 
@@ -58,5 +59,5 @@ def start_ingest(
                 readings.append(loading.storable(rows))
                 refusals.write(loading.refused(rows), batch)
 
-    stream = inputs.stream_samples(spark, source, source_format)
+    stream = inputs.stream_samples(spark, source, source_format, max_batch_bytes)
     return start_batches(stream, store, checkpoint, interval_s, once, [refusals])

@@ -1,6 +1,8 @@
 """The load service: from scaled messages to the long table, through outages."""
 
 import logging
+import math
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,7 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from signalmill.functions.time import elapsed
-from signalmill.model import FLUSH_ROWS, FLUSH_SECONDS, MESSAGE_LOG_SCHEMA, SCALED_TOPIC, SECOND
+from signalmill.model import (
+    FAST_START_SECONDS,
+    FLUSH_ROWS,
+    FLUSH_SECONDS,
+    MESSAGE_LOG_SCHEMA,
+    SCALED_TOPIC,
+    SECOND,
+    Renaming,
+)
 from signalmill.operators import loading
 from signalmill.sources import inputs
 from signalmill.sources.long_table import LongTable
@@ -32,7 +42,10 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Loader:
-    """Sends each message to the table, the quarantine or, while the table fails, the spool."""
+    """Sends each message to the table, the quarantine or, while the table fails, the spool.
+
+    Payloads are read by the spool's `wire_keys`.
+    """
 
     table: LongTable
     quarantine: Quarantine
@@ -58,15 +71,19 @@ class Loader:
             self._set_aside(messages, batch)
 
     def _store(self, messages: DataFrame, batch: int) -> bool:
-        screened = loading.screen_payloads(messages).withColumnRenamed("topic", "origin")
-        with cached(loading.for_writing(screened)) as rows:
-            is_stored = self._append(loading.storable(rows))
+        screened = loading.screen_payloads(messages, self.spool.wire_keys)
+        traced = screened.withColumnRenamed("topic", "origin")
+        with cached(loading.for_writing(traced, "received_at")) as rows:
+            complete = rows.where(loading.is_buffered()).drop("payload")
+            batched = loading.with_flush_batches(complete, self.batch_rows, self.interval_s)
+            with cached(loading.storable(batched)) as fit:
+                is_stored = self._append(fit)
             if is_stored:
                 self.refusals.write(loading.refused(rows), batch)
         return is_stored
 
     def _set_aside(self, messages: DataFrame, batch: int) -> None:
-        with cached(to_records(messages)) as records:
+        with cached(to_records(messages, self.spool.wire_keys)) as records:
             self.spool.save(loading.storable(records), batch, self.batch_rows, self.interval_s)
             self.refusals.write(loading.refused(records), batch)
 
@@ -90,12 +107,12 @@ class MessageBuffer:
     """Holds messages back until there are enough for a flush, or the first has waited enough.
 
     Waiting messages are saved with the checkpoint, so a crash loses none. They are always fewer
-    than the loader's `batch_rows`. With `drains`, nothing is held back.
+    than the loader's `batch_rows`. Until `eager_until` on the monotonic clock, none is held back.
     """
 
     loader: Loader
     checkpoint: str
-    drains: bool = False
+    eager_until: float = -math.inf
 
     def receive(self, arrived: DataFrame, batch: int) -> None:
         """Flush a micro-batch together with the waiting messages, or let it wait with them."""
@@ -105,9 +122,10 @@ class MessageBuffer:
             waiting = self._kept_by(batch - 1).read().where(F.col("kept_by") == batch - 1)
             messages = messages.unionByName(waiting.drop("kept_by"))
 
-        is_full = F.count("*") >= self.loader.batch_rows
+        is_eager = time.monotonic() < self.eager_until
+        is_full = F.count("*") >= (1 if is_eager else self.loader.batch_rows)
         is_overdue = elapsed(F.min("buffered_at"), now) >= self.loader.interval_s * SECOND
-        if self.drains or messages.agg(is_full | is_overdue).first()[0]:
+        if messages.agg(is_full | is_overdue).first()[0]:
             self.loader.flush(messages, batch)
         else:
             self._kept_by(batch).replace(messages.withColumn("kept_by", F.lit(batch)))
@@ -128,25 +146,30 @@ def start_load(
     checkpoint: str,
     source_format: str = "parquet",
     topics: Sequence[str] = (SCALED_TOPIC,),
+    wire_keys: Renaming = None,
     batch_rows: int = FLUSH_ROWS,
     interval_s: float = FLUSH_SECONDS,
+    fast_start_s: float = FAST_START_SECONDS,
     table_offline: bool = False,
+    max_batch_bytes: int | None = None,
     once: bool = False,
 ) -> StreamingQuery:
     """Sanitize scaled messages and append them to the long table, once per reading key.
 
-    A flush happens when `batch_rows` messages wait, or the first has waited for `interval_s`. A
-    backlog is cut into files of `batch_rows`, which are written in parallel and appear together.
-    With `table_offline`, as during maintenance, every flush goes to the spool.
+    A flush happens when `batch_rows` messages wait, or the first has waited for `interval_s`, and at
+    every check in the first `fast_start_s`. A backlog is cut into such batches by the broker's
+    clock; they are written in parallel and appear together, and each row records its batch. With
+    `table_offline`, as during maintenance, every flush goes to the spool.
     """
     loader = Loader(
         LongTable(spark, table, read_only=table_offline),
         Quarantine(spark, quarantine),
-        Spool(spark, spool),
+        Spool(spark, spool, wire_keys),
         batch_rows,
         interval_s,
     )
-    buffer = MessageBuffer(loader, checkpoint, drains=once)
-    scaled = inputs.stream_messages(spark, source, *topics, file_format=source_format)
+    eager_until = math.inf if once else time.monotonic() + fast_start_s
+    buffer = MessageBuffer(loader, checkpoint, eager_until)
+    scaled = inputs.stream_messages(spark, source, topics, source_format, max_batch_bytes)
     check_s, logs = min(interval_s, CHECK_SECONDS), [loader.refusals, loader.spool.saved]
     return start_batches(with_idle_batches(scaled), buffer.receive, checkpoint, check_s, once, logs)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from signalmill.model import SCALED_TOPIC
+from signalmill.model import SCALED_TOPIC, Renaming
 from signalmill.operators.points import points_of_payloads, to_lines
 from signalmill.sources import inputs
 from signalmill.sources.points_table import PointsTable
@@ -28,8 +28,10 @@ def start_metrics(
     checkpoint: str,
     source_format: str = "parquet",
     topics: Sequence[str] = (SCALED_TOPIC,),
+    wire_keys: Renaming = None,
     tags: Sequence[str] = (),
     interval_s: float = 1,
+    max_batch_bytes: int | None = None,
     once: bool = False,
 ) -> StreamingQuery:
     """Store each scaled message as a point at its own time, and write it as line protocol.
@@ -43,6 +45,6 @@ def start_metrics(
             table.append(points, batch)
             line_files.write(to_lines(points, tags=tags), batch)
 
-    scaled = inputs.stream_messages(spark, source, *topics, file_format=source_format)
-    stream = points_of_payloads(scaled, tags)
+    scaled = inputs.stream_messages(spark, source, topics, source_format, max_batch_bytes)
+    stream = points_of_payloads(scaled, tags, wire_keys)
     return start_batches(stream, store, checkpoint, interval_s, once, [line_files])

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from signalmill.functions.aggregates import newest
 from signalmill.functions.values import is_invalid_value, is_sentinel, is_valid
-from signalmill.model import SCALED_TOPIC, SERIES, VALUE_TYPE
+from signalmill.model import SCALED_TOPIC, SERIES, VALUE_TYPE, Renaming
 from signalmill.operators import loading
 from signalmill.operators.messages import VALUE_COLUMNS
 from signalmill.operators.ordered import with_rank
@@ -32,10 +32,10 @@ def open_last_messages(spark: SparkSession, path: str) -> LiveTable:
     )
 
 
-def last_messages(messages: DataFrame) -> DataFrame:
+def last_messages(messages: DataFrame, wire_keys: Renaming = None) -> DataFrame:
     """Per browse name, the number of messages and the last to arrive, in a batch or a stream."""
     latest = (
-        loading.buffered(messages, ["browse_name", "controller", "ts", "value"])
+        loading.buffered(messages, ["browse_name", "controller", "ts", "value"], wire_keys)
         .where(F.col("browse_name").isNotNull())
         .groupBy("browse_name")
         .agg(
@@ -53,7 +53,9 @@ def start_message_monitor(
     source: str,
     output: str,
     checkpoint: str,
+    wire_keys: Renaming = None,
     interval_s: float = REFRESH_SECONDS,
+    max_batch_bytes: int | None = None,
     once: bool = False,
 ) -> StreamingQuery:
     """Keep a table of the last message for each browse name, newest first, and log the totals."""
@@ -66,7 +68,8 @@ def start_message_monitor(
             n_records, n_names = latest.agg(F.sum("n_messages"), F.count("*")).first()
         log.info("refresh %d: %d records of %d browse names", batch, n_records or 0, n_names)
 
-    stream = last_messages(inputs.stream_messages(spark, source, SCALED_TOPIC))
+    scaled = inputs.stream_messages(spark, source, [SCALED_TOPIC], max_batch_bytes=max_batch_bytes)
+    stream = last_messages(scaled, wire_keys)
     return start_batches(stream, refresh, checkpoint, interval_s, once, output_mode="complete")
 
 
@@ -112,6 +115,7 @@ def start_current_values(
     output: str,
     checkpoint: str,
     interval_s: float = REFRESH_SECONDS,
+    max_batch_bytes: int | None = None,
     once: bool = False,
 ) -> StreamingQuery:
     """Keep each series' current value by event time, so old replays never replace newer values."""
@@ -120,5 +124,5 @@ def start_current_values(
     def refresh(per_code: DataFrame, batch: int) -> None:
         table.replace(_newest_per_series(per_code))
 
-    stream = _newest_per_code(inputs.stream_readings(spark, source))
+    stream = _newest_per_code(inputs.stream_readings(spark, source, max_batch_bytes))
     return start_batches(stream, refresh, checkpoint, interval_s, once, output_mode="complete")

@@ -3,17 +3,16 @@
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from signalmill import filesystem
-from signalmill.operators.ordered import MAX_RANGE_SLICES, cut_points, with_range_slices
-from signalmill.sources.inputs import spread
+from signalmill.sources.inputs import default_batch_bytes
 from signalmill.sources.tables import BatchLog, Journal
 from signalmill.workspace import scratch_folder, scratch_scope
 
-INCREMENT_BYTES_SETTING = "spark.signalmill.replay.incrementBytes"
-INCREMENT_BYTES_PER_CORE = 128 * 1024 * 1024
+Service = Callable[..., StreamingQuery]
 
 
 def start(
@@ -62,35 +61,58 @@ def with_idle_batches(stream: DataFrame) -> DataFrame:
     return stream.unionByName(ticks, allowMissingColumns=True)
 
 
-def replay(
-    spark: SparkSession,
-    service: Callable[..., StreamingQuery],
-    archive: str,
-    position: str,
-    min_increments: int = 1,
-    **options: object,
+def replay(spark: SparkSession, service: Service, archive: str, **options: object) -> None:
+    """Run a service with `options` over all of an archive where it lies, oldest files first."""
+    with scratch_folder(spark) as checkpoint:
+        stream = service(spark, source=archive, checkpoint=checkpoint, once=True, **options)
+        stream.awaitTermination()
+
+
+def replay_in_order(
+    spark: SparkSession, service: Service, archive: str, position: str, **options: object
 ) -> None:
-    """Run a service with `options` over all of an archive, in increments of a bounded size.
+    """Like `replay`, for a service that needs its rows in order of `position`.
 
-    An archive that fits one increment is streamed where it lies. A larger one is first cut up by
-    `position`, since a file source would take its files in no particular order. The service
-    resumes from its checkpoint for each increment.
+    An archive that was recorded live has that order. One whose files overlap is sorted first.
     """
-    default_bytes = INCREMENT_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    increment_bytes = int(spark.conf.get(INCREMENT_BYTES_SETTING, str(default_bytes)))
-    needed = math.ceil(filesystem.size_in_bytes(spark, archive) / increment_bytes)
-    n_increments = min(max(needed, min_increments), MAX_RANGE_SLICES)
-
-    with scratch_folder(spark) as folder:
-        options |= {"checkpoint": f"{folder}/checkpoint", "once": True}
-        if n_increments == 1:
-            service(spark, source=archive, **options).awaitTermination()
-            return
-        rows, waiting, inbox = spark.read.parquet(archive), f"{folder}/waiting", f"{folder}/inbox"
-        cuts = cut_points(rows, position, n_increments)
-        rows = spread(rows.drop("batch"), archive, position)
-        increments = with_range_slices(rows, position, cuts, "batch")
-        increments.write.partitionBy("batch").parquet(waiting)
-        for number in filesystem.partition_numbers(spark, waiting, "batch"):
-            filesystem.publish(spark, f"{waiting}/batch={number}", f"{inbox}/batch={number}")
-            service(spark, source=inbox, **options).awaitTermination()
+    rows = spark.read.parquet(archive)
+    if _files_are_in_order(rows, position):
+        replay(spark, service, archive, **options)
+        return
+    with scratch_folder(spark) as copy:
+        write_in_order(rows, position, copy, filesystem.size_in_bytes(spark, archive))
+        replay(spark, service, copy, **options)
+
+
+def replay_in_stages(
+    spark: SparkSession, service: Service, archive: str, position: str, **options: object
+) -> None:
+    """Like `replay_in_order`, in at least two batches. As a file is never split, it sorts a copy."""
+    with scratch_folder(spark) as copy:
+        n_bytes = filesystem.size_in_bytes(spark, archive)
+        write_in_order(spark.read.parquet(archive), position, copy, n_bytes)
+        limit = min(default_batch_bytes(spark), filesystem.size_in_bytes(spark, copy) * 2 // 3)
+        replay(spark, service, copy, max_batch_bytes=limit, **options)
+
+
+def write_in_order(rows: DataFrame, position: str, folder: str, n_bytes: int) -> None:
+    """Write about `n_bytes` of rows so that a stream reads them by `position`, on all cores."""
+    spark = rows.sparkSession
+    n_batches = max(math.ceil(n_bytes / default_batch_bytes(spark)), 1)
+    n_files = n_batches * max(spark.sparkContext.defaultParallelism, 2)
+    rows.repartitionByRange(n_files, position).write.parquet(folder)
+    filesystem.date_in_name_order(spark, folder)
+
+
+def _files_are_in_order(rows: DataFrame, position: str) -> bool:
+    """Whether each file is younger than the one before it by `position`, and does not overlap it."""
+    if len(rows.inputFiles()) < 2:
+        return True
+    written = F.col("_metadata.file_modification_time").alias("written")
+    files = rows.groupBy("_metadata.file_path", written).agg(
+        F.min(position).alias("first"), F.max(position).alias("last")
+    )
+    by_position = Window.orderBy("first")
+    overlaps = F.lag("last").over(by_position) >= F.col("first")
+    is_older = F.lag("written").over(by_position) >= F.col("written")
+    return files.withColumn("is_misplaced", overlaps | is_older).where("is_misplaced").isEmpty()

@@ -70,6 +70,7 @@ def start_sessions(
     output: str,
     checkpoint: str,
     interval_s: float = 60,
+    max_batch_bytes: int | None = None,
     once: bool = False,
 ) -> StreamingQuery:
     """Track each controller's connected periods. Two missed heartbeats end a period."""
@@ -78,5 +79,5 @@ def start_sessions(
     def record(readings: DataFrame, batch: int) -> None:
         span_log.write(daily_spans(readings), batch)
 
-    stream = inputs.stream_readings(spark, source)
+    stream = inputs.stream_readings(spark, source, max_batch_bytes)
     return start_batches(stream, record, checkpoint, interval_s, once, [span_log])

@@ -1,14 +1,15 @@
 """The transform service: from raw messages to scaled ones."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from signalmill.model import RAW_TOPIC
+from signalmill.model import RAW_TOPIC, Renaming
 from signalmill.operators.scaling import scale_payloads
-from signalmill.sources import inputs
-from signalmill.streaming.running import start
+from signalmill.sources import inputs, plant_lists
+from signalmill.sources.message_log import open_message_log
+from signalmill.streaming.running import start_batches
 
 
 def start_transform(
@@ -20,17 +21,27 @@ def start_transform(
     checkpoint: str,
     source_format: str = "parquet",
     topics: Sequence[str] = (RAW_TOPIC,),
-    wire_keys: Mapping[str, str] | None = None,
+    wire_keys: Renaming = None,
+    output_keys: Renaming = None,
+    keep_order: bool = True,
     interval_s: float = 1,
+    max_batch_bytes: int | None = None,
     once: bool = False,
 ) -> StreamingQuery:
     """Check and scale raw messages, and publish them on the scaled topic.
 
-    Rejected payloads go to their own topic of the same log, with a `reason`. One file sink
-    commits both, so each message is read once and written exactly once. For a feed that names its
-    keys differently, `wire_keys` maps each message key to the feed's name for it.
+    Rejected payloads go to their own topic of the same log, with a `reason`. Both appear together,
+    so each message is written exactly once. `wire_keys` maps message keys to the names that the
+    source has for them, and `output_keys` to those that are written. Without `keep_order` nothing
+    is shuffled, but a loader that takes only part of a batch may get it out of order.
     """
-    raw = inputs.stream_messages(spark, source, *topics, file_format=source_format)
-    outgoing = scale_payloads(raw, inputs.read_rules_or_none(spark, rules), wire_keys)
-    writer = outgoing.writeStream.format("parquet").partitionBy("topic").option("path", output)
-    return start(writer, checkpoint, interval_s, once)
+    scaling_rules = plant_lists.read_rules_or_none(spark, rules)
+    message_log = open_message_log(spark, output)
+
+    def publish(raw: DataFrame, batch: int) -> None:
+        if keep_order:
+            raw = raw.repartitionByRange(spark.sparkContext.defaultParallelism, "seq")
+        message_log.write(scale_payloads(raw, scaling_rules, wire_keys, output_keys), batch)
+
+    stream = inputs.stream_messages(spark, source, topics, source_format, max_batch_bytes)
+    return start_batches(stream, publish, checkpoint, interval_s, once, [message_log])

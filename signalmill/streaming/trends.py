@@ -88,6 +88,7 @@ def start_trends(
     checkpoint: str,
     window_minutes: int = WINDOW_MINUTES,
     interval_s: float = 60,
+    max_batch_bytes: int | None = None,
     once: bool = False,
 ) -> StreamingQuery:
     """Keep each code's mean and range over windows that start at every whole minute.
@@ -98,4 +99,5 @@ def start_trends(
     def add(readings: DataFrame, batch: int) -> None:
         add_readings(spark, output, readings, batch, window_minutes)
 
-    return start_batches(inputs.stream_readings(spark, source), add, checkpoint, interval_s, once)
+    stream = inputs.stream_readings(spark, source, max_batch_bytes)
+    return start_batches(stream, add, checkpoint, interval_s, once)

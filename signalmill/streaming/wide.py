@@ -15,12 +15,14 @@ from signalmill.model import (
     RESOLUTIONS,
     SCALED_TOPIC,
     SECOND,
+    Renaming,
     bucket_width,
 )
 from signalmill.operators import loading
 from signalmill.operators.pivot import Selection, has_code
-from signalmill.sources import inputs
+from signalmill.sources import inputs, plant_lists
 from signalmill.sources.long_table import LongTable
+from signalmill.sources.pruning import Periods
 from signalmill.sources.quarantine import Quarantine
 from signalmill.sources.tables import BatchLog
 from signalmill.sources.wide_table import WideTable
@@ -28,12 +30,16 @@ from signalmill.streaming.running import start, start_batches
 from signalmill.workspace import cached
 
 MAX_DELAY_SECONDS = 300
+# The live pivot compacts the closed days of its own readings after this many batches.
+_BATCHES_PER_COMPACTION = 720
 
 
-def _store(screened: DataFrame, batch: int, table: LongTable, refusals: BatchLog) -> None:
+def _store(screened: DataFrame, batch: int, table: LongTable, refusals: BatchLog) -> DataFrame:
+    """Append a batch, and give all stored readings of the periods that it touches."""
     with cached(loading.for_writing(screened.withColumnRenamed("topic", "origin"))) as rows:
         table.append(loading.storable(rows))
         refusals.write(loading.refused(rows), batch)
+        return table.read(Periods.of(loading.storable(rows)))
 
 
 def start_live_pivot(
@@ -44,9 +50,11 @@ def start_live_pivot(
     output: str,
     quarantine: str,
     checkpoint: str,
+    wire_keys: Renaming = None,
     resolution: str = "1S",
     max_delay_s: float = MAX_DELAY_SECONDS,
     interval_s: float = 5,
+    max_batch_bytes: int | None = None,
     once: bool = False,
 ) -> StreamingQuery:
     """Pivot the scaled messages of a few codes into a wide table of means as they arrive.
@@ -60,12 +68,14 @@ def start_live_pivot(
     untimely = F.abs(elapsed("ts", "received_at")) > round(max_delay_s * SECOND)
 
     def advance(messages: DataFrame, batch: int) -> None:
-        chosen = loading.storable(loading.screen_payloads(messages)).where(has_code(codes))
-        _store(chosen.withColumn("reason", F.when(untimely, "untimely")), batch, counted, refusals)
-        refresh_wide(wide, counted.read(), resolution, selection)
+        fit = loading.storable(loading.screen_payloads(messages, wire_keys))
+        judged = fit.where(has_code(codes)).withColumn("reason", F.when(untimely, "untimely"))
+        refresh_wide(wide, _store(judged, batch, counted, refusals), resolution, selection)
+        if (batch + 1) % _BATCHES_PER_COMPACTION == 0:
+            counted.compact()
 
     wide.widen(selection.types)
-    stream = inputs.stream_messages(spark, source, SCALED_TOPIC)
+    stream = inputs.stream_messages(spark, source, [SCALED_TOPIC], max_batch_bytes=max_batch_bytes)
     return start_batches(stream, advance, checkpoint, interval_s, once, [refusals])
 
 
@@ -79,8 +89,10 @@ def start_raw_to_wide(
     output: str,
     quarantine: str,
     checkpoint: str,
+    wire_keys: Renaming = None,
     resolution: str = "1M",
     interval_s: float = FLUSH_SECONDS,
+    max_batch_bytes: int | None = None,
     once: bool = False,
 ) -> StreamingQuery:
     """Scale and store raw messages, and keep a catalog and a wide table current with them.
@@ -88,18 +100,21 @@ def start_raw_to_wide(
     The wide table gains a column whenever a new code appears, which a streaming aggregation
     cannot do. Readings of an unknown tier are stored, but go no further.
     """
-    scaling_rules = inputs.read_rules_or_none(spark, rules)
+    scaling_rules = plant_lists.read_rules_or_none(spark, rules)
     readings, signals = LongTable(spark, table), CatalogTable(spark, catalog)
     wide, refusals = WideTable(spark, output), Quarantine(spark, quarantine).of_stage("raw_to_wide")
 
     def advance(raw: DataFrame, batch: int) -> None:
-        _store(loading.screen_raw(raw, scaling_rules), batch, readings, refusals)
-        tiered = readings.read().where(F.col("tier").isin(*RESOLUTIONS))
+        screened = loading.screen_raw(raw, scaling_rules, wire_keys)
+        touched = _store(screened, batch, readings, refusals)
+        # A table that was filled before this stream began is pivoted whole, once.
+        pending = touched if wide.progress.read() else readings.read()
+        tiered = pending.where(F.col("tier").isin(*RESOLUTIONS))
         signals.refresh(tiered)
         selection = Selection.from_catalog(signals.read(), resolution)
         refresh_wide(wide, tiered, resolution, selection, backfill=False)
 
-    stream = inputs.stream_messages(spark, source, RAW_TOPIC)
+    stream = inputs.stream_messages(spark, source, [RAW_TOPIC], max_batch_bytes=max_batch_bytes)
     return start_batches(stream, advance, checkpoint, interval_s, once, [refusals])
 
 
@@ -113,6 +128,7 @@ def start_closed_buckets(
     resolution: str = "1S",
     max_delay_s: float = MAX_DELAY_SECONDS,
     interval_s: float = 5,
+    max_batch_bytes: int | None = None,
     once: bool = False,
 ) -> StreamingQuery:
     """Append each bucket of means once, when the watermark has passed it.
@@ -126,7 +142,7 @@ def start_closed_buckets(
         for code in sorted(codes, key=str.lower)
     ]
     closed = (
-        inputs.stream_readings(spark, source)
+        inputs.stream_readings(spark, source, max_batch_bytes)
         .where(has_code(codes))
         .withWatermark("ts", f"{round(max_delay_s * 1000)} milliseconds")
         .groupBy(window)

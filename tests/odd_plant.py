@@ -201,7 +201,7 @@ def _points(random: Random) -> list[dict]:
 
 
 def write_odd_plant(folder: Path, seed: int = 1) -> str:
-    """Write the plant as a data folder whose rows are in no particular order."""
+    """Write the plant as a data folder whose rows and files are in no particular order."""
     random = Random(seed)
     readings = _readings(random)
     rules = [
@@ -227,4 +227,8 @@ def write_odd_plant(folder: Path, seed: int = 1) -> str:
         "metric_points": _points(random),
     }
     shuffled = {name: random.sample(rows, len(rows)) for name, rows in tables.items()}
+    for name in ("poll_samples", "broker_messages", "readings"):
+        rows = shuffled.pop(name)
+        for half in (rows[::2], rows[1::2]):
+            support.deliver(folder / f"{name}.parquet", half, name)
     return support.write_data_folder(folder, **shuffled)

@@ -144,10 +144,11 @@ def deliver(folder: Path, rows: Iterable[Mapping], schema: str) -> str:
 
 
 def write_data_folder(folder: Path, **tables: Iterable[Mapping]) -> str:
-    """A data folder with these rows. The other tables are empty."""
+    """A data folder with these rows. The other tables are empty, unless they are there."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in TABLE_SCHEMAS:
-        pq.write_table(arrow_table(tables.get(name, []), name), folder / f"{name}.parquet")
+        if not (path := folder / f"{name}.parquet").is_dir():
+            pq.write_table(arrow_table(tables.get(name, []), name), path)
     return str(folder)
 
 

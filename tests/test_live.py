@@ -9,8 +9,9 @@ from signalmill.jobs.refresh import CatalogTable
 from signalmill.model import RAW_TOPIC
 from signalmill.sources.long_table import STORED_SCHEMA, LongTable
 from signalmill.sources.quarantine import Quarantine
+from signalmill.sources.tables import LiveTable
 from signalmill.sources.wide_table import WideTable
-from signalmill.streaming import monitors, sessions, trends, wide
+from signalmill.streaming import closed_means, monitors, sessions, trends, wide
 from tests.support import at, crashing, deliver, frame, message, reading, record, run_once, tuples
 
 DAY_S = 86_400
@@ -86,6 +87,19 @@ def test_closed_buckets_are_written_once_the_watermark_has_passed(spark, options
     assert tuples(spark.read.parquet(options["output"])) == [(at(0), 2.0), (at(5), 9.0)]
 
 
+def test_every_reading_is_in_one_mean_or_late_or_still_open(spark, tmp_path, options, follow):
+    late = {"late": str(tmp_path / "late"), "max_delay_s": 10}
+    follow(closed_means.start_closed_means, [(0.1, 1), (10.999999, 9)], **late)
+    with crashing(LiveTable, "replace"):
+        follow(closed_means.start_closed_means, [(0.2, 3), (11, 9), (0.3, 100), (1, 5)], **late)
+    follow(closed_means.start_closed_means, [(0.4, 200), (12, 9)], **late)
+
+    means = closed_means.open_means(spark, options["output"]).read()
+    assert tuples(means, "ts", "value", "n_readings") == [(at(0), 2.0, 2), (at(1), 5.0, 1)]
+    behind = closed_means.open_late_readings(spark, late["late"]).read()
+    assert tuples(behind, "value") == [(100,), (200,)]
+
+
 def test_the_live_pivot_counts_each_timely_message_once(spark, tmp_path, options, send):
     options |= {"codes": ["plc_P"], "quarantine": str(tmp_path / "quarantine")}
     send(message(1, record(0.1, 1)), message(2, record(DAY_S, 8), received=DAY_S))

@@ -7,7 +7,7 @@ import pytest
 from signalmill.operators.blocks import BLOCK_ROWS_SETTING
 from signalmill.plans.equivalents import equivalent_sql
 from signalmill.plans.index import all_queries
-from signalmill.streaming.running import INCREMENT_BYTES_SETTING
+from signalmill.sources.inputs import BATCH_BYTES_SETTING
 from signalmill.workspace import scratch_scope
 from tests.odd_plant import write_odd_plant
 from tests.support import assert_same_table, run_duckdb
@@ -15,10 +15,10 @@ from tests.support import assert_same_table, run_duckdb
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
 
-# With these, a few rows take the paths of large data: blocks, restarts and shuffled joins.
+# With these, a few rows take the paths of large data: blocks, batches and shuffled joins.
 AS_IF_LARGE = {
     BLOCK_ROWS_SETTING: "200",
-    INCREMENT_BYTES_SETTING: "40000",
+    BATCH_BYTES_SETTING: "60000",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 

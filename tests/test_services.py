@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 import time
 from pathlib import Path
 
@@ -10,7 +11,7 @@ import pytest
 from signalmill import commands, filesystem
 from signalmill.model import MESSAGE_FIELDS, RAW_TOPIC, REJECTED_TOPIC, SCALED_TOPIC
 from signalmill.plans.services.queries import load_service
-from signalmill.sources import inputs
+from signalmill.sources import inputs, plant_lists
 from signalmill.sources.long_table import LongTable
 from signalmill.sources.named_tables import create_database
 from signalmill.sources.points_table import PointsTable
@@ -21,6 +22,7 @@ from signalmill.streaming.extract import start_extract
 from signalmill.streaming.ingest import start_ingest
 from signalmill.streaming.load import Loader, MessageBuffer, start_load
 from signalmill.streaming.metrics import open_line_files, start_metrics
+from signalmill.streaming.running import replay_in_order, start_batches
 from signalmill.streaming.transform import start_transform
 from tests import support
 from tests.support import ABSENT, crashing, deliver, message, node, record, run_once, sample, tuples
@@ -183,9 +185,9 @@ def test_transform_reads_a_foreign_feed_of_json_lines(spark, tmp_path, rules, pl
 def test_only_services_go_on_without_their_rules(spark, tmp_path, name):
     if name.startswith("bad"):
         (tmp_path / name).write_text("[{")
-    assert inputs.read_rules_or_none(spark, str(tmp_path / name)).isEmpty()
-    with pytest.raises(Exception, match="(?i)exist|malformed|read_file"):
-        inputs.read_rules(spark, str(tmp_path / name))
+    assert plant_lists.read_rules_or_none(spark, str(tmp_path / name)).isEmpty()
+    with pytest.raises(Exception, match="(?i)exist|expecting|read_file"):
+        plant_lists.read_rules(spark, str(tmp_path / name))
 
 
 def test_load_neither_loses_nor_repeats_a_row(tmp_path, places, stored, refused):
@@ -195,7 +197,7 @@ def test_load_neither_loses_nor_repeats_a_row(tmp_path, places, stored, refused)
     with crashing(BatchLog, "write"):
         run_once(start_load, **options)
     run_once(start_load, **options)
-    assert len(list(tmp_path.glob("table/upto_id=*/day=*/*.parquet"))) == 2
+    assert stored("batch_no") == [(1,), (2,)]
 
     other_feed = [message(5, record(1, 5)), message(6, record(2, 6)), message(7, record(tier=1))]
     source = deliver(tmp_path / "other", other_feed, "broker_messages")
@@ -208,14 +210,59 @@ def test_messages_wait_until_they_are_enough_or_overdue(spark, places, stored):
     table, quarantine, spool, checkpoint = places("table", "quarantine", "spool", "at").values()
     tables = LongTable(spark, table), Quarantine(spark, quarantine), Spool(spark, spool)
 
-    def stored_after(batch, *seqs, interval_s=3600):
+    def stored_after(batch, *seqs, interval_s=3600, fast_start_s=0):
         arrived = support.frame([message(seq, record(seq)) for seq in seqs], "broker_messages")
-        MessageBuffer(Loader(*tables, 3, interval_s), checkpoint).receive(arrived, batch)
+        eager_until = time.monotonic() + fast_start_s
+        MessageBuffer(Loader(*tables, 3, interval_s), checkpoint, eager_until).receive(arrived, batch)
         return [seq for (seq,) in stored("seq")]
 
     assert stored_after(0, 1) == stored_after(1, 2) == stored_after(1, 2) == []
     assert stored_after(2, 3) == stored_after(3) == stored_after(4, 4, 5) == [1, 2, 3]
     assert stored_after(5, interval_s=0.001) == [1, 2, 3, 4, 5]
+    assert stored_after(6, 6, fast_start_s=600) == stored_after(7, 7) == [1, 2, 3, 4, 5, 6]
+
+
+def test_a_backlog_is_loaded_in_batches_of_ten_thousand(spark, tmp_path):
+    backlog = [message(seq, record(seq / 1000)) for seq in range(25_000)]
+    loaded = load_service(spark, support.write_data_folder(tmp_path, broker_messages=backlog))
+    batches = spark.read.parquet(*loaded.inputFiles()).groupBy("window_start", "batch_no").count()
+    assert tuples(batches) == [(support.at(0), *it) for it in [(1, 10_000), (2, 10_000), (3, 5000)]]
+
+
+def test_services_that_take_one_file_at_a_time_keep_the_order_under_other_key_names(
+    spark, tmp_path, config, rules, places, stored, set_conf
+):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
+    raw, scaled, *own = (str(tmp_path / "chain" / str(n)) for n in range(5))
+    keys = {"value": "Reading", "ts": "Read at"}
+    polls = deliver(tmp_path / "polls", [sample(n, n // 2, n) for n in (2, 1, 0)], "poll_samples")
+    run_once(
+        start_extract, source=polls, config=config, output=raw, checkpoint=own[0], output_keys=keys
+    )
+    renaming = {"wire_keys": keys, "output_keys": keys}
+    run_once(start_transform, source=raw, rules=rules, output=scaled, checkpoint=own[1], **renaming)
+    stores = places("table", "quarantine", "spool") | {"wire_keys": keys, "max_batch_bytes": 1}
+    run_once(start_load, source=scaled, checkpoint=own[2], **stores)
+
+    assert all('"Read at":' in text for (text,) in tuples(spark.read.parquet(scaled), "payload"))
+    assert stored("seq", "value") == [(0, 0), (2, 4)] and len(set(stored("upto_id"))) == 2
+
+
+@pytest.mark.parametrize("files", [([1, 2], [3]), ([3], [1, 2]), ([1, 3], [2])])
+def test_an_archive_is_copied_only_if_its_files_are_out_of_order(spark, tmp_path, files):
+    sources, batches = [], []
+
+    def service(spark, source, checkpoint, once):
+        sources.append(source)
+        stream = inputs.stream_samples(spark, source, max_batch_bytes=1)
+        return start_batches(stream, lambda rows, _: batches.append(tuples(rows)), checkpoint, 1, once)
+
+    for age, seqs in enumerate(files, start=1):
+        archive = deliver(tmp_path, [sample(seq, 0, 0) for seq in seqs], "poll_samples")
+        os.utime(tmp_path / f"{age}.parquet", (age, age))
+    replay_in_order(spark, service, archive, "seq")
+    assert [row[0] for rows in batches for row in rows] == [1, 2, 3] and len(batches) > 1
+    assert (sources == [archive]) == (files == ([1, 2], [3]))
 
 
 def test_load_spools_in_an_outage_and_replays_after_a_good_write(
