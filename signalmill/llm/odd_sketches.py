@@ -28,7 +28,7 @@ SIGNATURE_SCHEMA = "n_shingles bigint, fingerprint binary, bands array<bigint>,
 _LOWER_CASE = bytes(range(256)).lower()
 _WORD_BYTES = bytes(byte not in WHITE_SPACE for byte in range(256))
 # A pair is ruled out if its estimate is this many standard errors below the threshold.
-_STANDARD_ERRORS = 5
+_STANDARD_ERRORS = 6
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,7 @@ class MinHashing:
     """What counts as a near duplicate, and how such pairs are found.
 
     Two documents are similar if they share at least `percent` of the union of their shingles. With
-    the defaults, a pair exactly at that limit is missed about once in 100,000 times, and a pair
+    the defaults, a pair exactly at that limit is missed about once in 400,000 times, and a pair
     at 80 percent less than once in 100 million.
     """
 
@@ -78,7 +78,7 @@ class MinHashing:
         return Lists(shingles.values[distinct], np.searchsorted(distinct, shingles.offsets))
 
     def samples(self, sets: Lists) -> np.ndarray:
-        """A row per set: its least element under each permutation, hashed with that one's number."""
+        """A row per set: its least element under each permutation, hashed with their numbers."""
         numbers = np.arange(self.n_samples, dtype=np.uint64)
         elements = (sets.values >> 32).astype(np.uint32) | 1
         filled, permuted = np.flatnonzero(sets.lengths), np.empty_like(elements)

@@ -68,7 +68,7 @@ ALLOW_LIST = (
     "[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
     "^sha(1|256|384|512)-",
     # Words, and the names and paths that are made of words and short numbers.
-    "^(?:[A-Z]?[a-z]{2,}+|(?<![^/_-])(?:[A-Z]++|[a-z]?[0-9]++|[a-z])(?![^/_-])"
+    "^(?:[A-Z][a-z]++|[a-z]{2,}+|(?<![^/_-])(?:[A-Z]++|[a-z]?[0-9]++|[a-z])(?![^/_-])"
     "|[0-9]{1,4}+(?![^/_-])|[/_-])++$",
 )
 ENTROPY_KIND = "entropy"
@@ -162,8 +162,8 @@ def secret_spans(
         return F.transform(found, place)
 
     def span(place: Column) -> Column:
-        kind = F.lit([*(rule.kind for rule in rules), ENTROPY_KIND])[place["rank"]]
-        return F.struct(kind.alias("kind"), place["start"].alias("start"), place["end"].alias("end"))
+        kind = F.lit([*(rule.kind for rule in rules), ENTROPY_KIND])[place["rank"]].alias("kind")
+        return F.struct(kind, place["start"].alias("start"), place["end"].alias("end"))
 
     def without_repeats(places: Column) -> Column:
         return F.filter(places, lambda place, n: ~place.eqNullSafe(F.get(places, n - 1)))

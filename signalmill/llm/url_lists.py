@@ -15,12 +15,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalmill.llm.prefix_scan import prefix_scan, running_max
-from signalmill.operators.ordered import next_row
+from signalmill.llm.prefix_scan import prefix_scan
+from signalmill.operators.ordered import next_row, running_max
 from signalmill.workspace import materialize
 
 # An optional scheme and user, then the host, an optional port, and the path.
-_URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
+_URL = (
+    r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?(?:[^/?#]*@)?"
+    r"(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
+)
 # No domain name can have more labels.
 _MAX_LABELS = 127
 _ENTRY = ["list_name", "pattern"]
@@ -71,7 +74,8 @@ def _probes(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     host, path = F.col("host"), _path_of(F.col("url"))
     n_labels = F.least(F.size(F.split(host, r"\.")), F.lit(_MAX_LABELS))
     domains = F.transform(
-        F.sequence(F.lit(1), n_labels), lambda n: F.call_function("substring_index", host, F.lit("."), -n)
+        F.sequence(F.lit(1), n_labels),
+        lambda n: F.call_function("substring_index", host, F.lit("."), -n),
     )
     pattern = F.concat_ws("/", "domain", F.slice(path, 1, F.col("depth")))
     return (
