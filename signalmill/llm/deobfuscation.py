@@ -1,4 +1,4 @@
-"""Transducers that undo the disguises of identifiers, and remember where each character came from."""
+"""Transducers that undo the disguises of identifiers, and know where each character came from."""
 
 import re
 import unicodedata
@@ -22,6 +22,9 @@ _LOOK_ALIKES = {
 _INVISIBLE = "[\u00ad\u200b-\u200f\u202a-\u202e\u2060-\u2064\ufeff]+"
 # Everything but ASCII and the accented Latin letters.
 _FOREIGN = "[^\\x00-\\x7f\u00c0-\u024f]+"
+# A name at the end of a text in which a letter is followed by a digit, a dot or an underscore.
+_COMPOUND_NAME = re.compile(r"[A-Za-z](?:[._][A-Za-z0-9]++|[0-9]++)\Z")
+_LONGEST_MAILBOX = 64
 
 
 class Edit(NamedTuple):
@@ -45,7 +48,7 @@ class Transducer:
     cue: str
 
     def apply(self, text: str) -> tuple[str, list[Edit]]:
-        """The rewritten text and its edits. A rewrite of equal length maps character by character."""
+        """The rewritten text and its edits. A rewrite of equal length maps letter by letter."""
         edits = []
 
         def replace(match: re.Match) -> str:
@@ -109,13 +112,29 @@ def spelled_digits(words: Sequence[str] = DIGIT_WORDS) -> Transducer:
 def at_and_dot() -> Transducer:
     """Turns "ann [at] mail (dot) org" and "ann at mail dot org" into an address.
 
-    A bare "at" is an everyday word, so it counts only before a host with a disguised dot.
+    A bare "at" is an everyday word, so here it counts only before a host with a disguised dot.
     """
     opening, closing = r"[\[({<] ?", r" ?[\])}>]"
-    dot = rf" ?{opening}(?:dot|\.){closing} ?|\b dot \b"
-    at = rf" ?{opening}(?:at|@){closing} ?|\b @ \b|\b at (?=[a-z0-9.-]++(?:{dot}))"
-    cue = rf"{opening}(?:at|dot|\.){closing}| dot |@"
-    return Transducer(f"({at})|{dot}", lambda match: "@" if match[1] else ".", cue)
+    dot = rf" ?(?:{opening}(?:dot|\.){closing}|_dot_|-dot-) ?|\b dot \b"
+    at = rf" ?(?:{opening}(?:at|@){closing}|_at_) ?|\b (?:@|-at-) \b"
+    bare_at = rf"\b at (?=[a-z0-9.-]++(?:{dot}))"
+    cue = rf"{opening}(?:at|dot|\.){closing}|[ _-]dot[ _-]|_at_|-at-|@"
+    return Transducer(f"({at}|{bare_at})|{dot}", lambda match: "@" if match[1] else ".", cue)
+
+
+def telling_at() -> Transducer:
+    """Turns "ann AT mail.org" and "ann.lee at mail.org" into an address, but not "us at mail.org".
+
+    The word has to stand out in upper case, or follow a name that is no plain word.
+    """
+    host = r"(?:[a-z0-9-]+\.)+[a-z]{2,}"
+
+    def rewrite(match: re.Match) -> str:
+        before = match.string[max(match.start() - _LONGEST_MAILBOX, 0) : match.start()]
+        stands_out = match[0].isupper() and match[1].islower()
+        return "@" if stands_out or _COMPOUND_NAME.search(before) else match[0]
+
+    return Transducer(rf"\b at (?=((?>{host}))(?![\w@]))", rewrite, cue=f" at {host}")
 
 
 TRANSDUCERS = (
@@ -124,6 +143,7 @@ TRANSDUCERS = (
     spelled_digits(),
     Transducer(r"\bplus ?(?=[0-9])", lambda match: "+", cue="plus ?[0-9]"),
     at_and_dot(),
+    telling_at(),
 )
 
 

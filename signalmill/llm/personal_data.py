@@ -31,9 +31,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-_SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "disguised": pa.bool_()})
-)
+_SPAN = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "disguised": pa.bool_()}
+_SPANS = pa.list_(pa.struct(_SPAN))
 
 
 class Span(NamedTuple):
@@ -99,7 +98,7 @@ def personal_spans(text: Column, transducers: Sequence[Transducer] = TRANSDUCERS
             spans[row] = find_personal_data(texts[row].as_py(), transducers)
         return pa.array(spans, _SPANS)
 
-    return personal_data(text)
+    return personal_data(F.make_valid_utf8(text))
 
 
 def with_personal_spans(

@@ -24,6 +24,10 @@ DISGUISES = {
     "ann dot lee at example dot org": "email",
     "ann{@}example[.]org": "email",
     "ann @ example.org": "email",
+    "ann_at_example_dot_org": "email",
+    "ann AT example.org": "email",
+    "ann.lee7 at mail.example.org": "email",
+    "ann dot lee at example.org": "email",
     "ａｎｎ＠ехаmрlе．org": "email",
     "a​nn@exa­mple‍.org": "email",
     "one nine two dot zero dot two dot Seven": "ip",
@@ -91,7 +95,7 @@ def test_everyday_words_are_not_taken_for_disguises(text):
     assert find_personal_data(text) == []
 
 
-@pytest.mark.parametrize("part", ["a", "7", "7.", "a@", "+1 ", " ", "one ", "x at "])
+@pytest.mark.parametrize("part", ["a", "7", "7.", "a@", "+1 ", " ", "one ", "x at ", "x at y.zz."])
 def test_long_runs_take_no_quadratic_time(part):
     started = time.process_time()
     find_personal_data(part * 100_000)
