@@ -12,7 +12,9 @@ Empty tables give an empty result. Other columns are ignored.
 """
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +23,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from signalmill.functions.columns import is_finite
-from signalmill.llm.prefix_forest import PrefixForest, Search
+from signalmill.llm.prefix_forest import Nearest, PrefixForest, Search, rescaled
 from signalmill.workspace import materialize
 
 # A shard, and a block of queries, holds about this many components and hash strings.
 BLOCK_NUMBERS = 2**22
 MIN_SHARDS = 8
 
+# Takes a shard and a block of queries, and gives what each query finds.
+ShardSearch = Callable[[pa.Table, pa.Table], Iterator[Nearest]]
+
 _MEETING = ["n_dimensions", "shard", "block"]
 _MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -39,31 +44,62 @@ def nearest_neighbours(
     block_numbers: int = BLOCK_NUMBERS,
 ) -> DataFrame:
     """Per `query_id`, its nearest `vec_id`s but its own, with `rank` from 1 and cosine `score`."""
-    vectors, queries = _usable(vectors), _usable(queries)
+    queries = _usable(queries)
+    visit = _visitor(_usable(vectors), queries, search, block_numbers)
+    unbounded = queries.withColumn("floor", F.lit(-math.inf))
+    glance = visit(unbounded, partial(_search_forest, replace(search, recall=0)))
+    last = glance.where(F.col("rank") == search.k)
+    floors = materialize(last.selectExpr("query_id AS vec_id", "score AS floor"))
+    bounded = queries.join(floors, "vec_id", "left").fillna({"floor": -math.inf})
+    return visit(bounded, partial(_search_forest, search))
+
+
+def measure_recall(found: DataFrame, vectors: DataFrame, queries: DataFrame, k: int = 5) -> float:
+    """The share of the true `k` nearest of `queries` that `found` lists; 1 if there are none.
+
+    Every query is scored against every vector, so pass a sample of the queries for large tables.
+    """
+    queries = _usable(queries)
+    visit = _visitor(_usable(vectors), queries, Search(k), BLOCK_NUMBERS)
+    listed = found.select("query_id", "vec_id", F.lit(1).alias("is_listed"))
+    truth = visit(queries, partial(_score_all, k)).join(listed, ["query_id", "vec_id"], "left")
+    return truth.agg(F.coalesce(F.avg(F.zeroifnull("is_listed")), F.lit(1.0))).first()[0]
+
+
+def _visitor(
+    vectors: DataFrame, queries: DataFrame, search: Search, block_numbers: int
+) -> Callable[[DataFrame, ShardSearch], DataFrame]:
+    """A function that takes blocks of queries to every shard, and ranks what they find there."""
     n_shards = max(_blocks_needed(vectors, search, block_numbers), MIN_SHARDS)
     n_blocks = max(_blocks_needed(queries, search, block_numbers), 1)
     shards = _dealt(vectors, "shard", n_shards).withColumn("block", _each_of(n_blocks))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+
+    def visit(asked: DataFrame, search_shard: ShardSearch) -> DataFrame:
+        def meet(shard: pa.Table, block: pa.Table) -> pa.Table:
+            if not len(shard) or not len(block):
+                return _MATCHES.empty_table()
+            ids, scores = zip(*search_shard(shard, block))
+            askers = np.repeat(block["vec_id"].to_numpy(), list(map(len, ids)))
+            return pa.table([askers, np.concatenate(ids), np.concatenate(scores)], _MATCHES)
 
-    def visit(asked: DataFrame, how: Search) -> DataFrame:
         blocks = _dealt(asked, "block", n_blocks).withColumn("shard", _each_of(n_shards))
-        meetings = shards.groupBy(_MEETING).cogroup(blocks.groupBy(_MEETING))
-        matches = meetings.applyInArrow(
-            lambda shard, block: _search_shard(shard, block, how), from_arrow_schema(_MATCHES)
+        return (
+            shards.groupBy(_MEETING)
+            .cogroup(blocks.groupBy(_MEETING))
+            .applyInArrow(meet, from_arrow_schema(_MATCHES))
+            .select("query_id", rank.alias("rank"), "vec_id", "score")
+            .where(F.col("rank") <= search.k)
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        ranked = matches.select("query_id", rank.alias("rank"), "vec_id", "score")
-        return ranked.where(F.col("rank") <= how.k)
 
-    glance = visit(queries.withColumn("floor", F.lit(-math.inf)), replace(search, recall=0))
-    last = glance.where(F.col("rank") == search.k)
-    floors = materialize(last.selectExpr("query_id AS vec_id", "score AS floor"))
-    return visit(queries.join(floors, "vec_id", "left").fillna({"floor": -math.inf}), search)
+    return visit
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    is_sound = F.forall("embedding", lambda x: is_finite(x)) & F.exists("embedding", lambda x: x != 0)
+    is_number = F.forall("embedding", lambda component: is_finite(component))
+    has_direction = F.exists("embedding", lambda component: component != 0)
     return materialize(
-        rows.where(F.col("vec_id").isNotNull() & is_sound)
+        rows.where(F.col("vec_id").isNotNull() & is_number & has_direction)
         .groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
         .agg(F.min("embedding").alias("embedding"))
         .withColumn("n_dimensions", F.size("embedding"))
@@ -83,15 +119,21 @@ def _each_of(n_parts: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1)))
 
 
-def _search_shard(shard: pa.Table, queries: pa.Table, search: Search) -> pa.Table:
-    if not len(shard) or not len(queries):
-        return _MATCHES.empty_table()
+def _ids_and_vectors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    components = rows["embedding"].combine_chunks().flatten().to_numpy()
+    return rows["vec_id"].to_numpy(), components.reshape(len(rows), -1)
+
+
+def _search_forest(search: Search, shard: pa.Table, queries: pa.Table) -> Iterator[Nearest]:
+    forest = PrefixForest(*_ids_and_vectors(shard), search)
+    return forest.nearest(*_ids_and_vectors(queries), queries["floor"].to_numpy())
 
-    def matrix(rows: pa.Table) -> np.ndarray:
-        return rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 
-    forest = PrefixForest(shard["vec_id"].to_numpy(), matrix(shard), search)
-    query_ids = queries["vec_id"].to_numpy()
-    ids, scores = zip(*forest.nearest(query_ids, matrix(queries), queries["floor"].to_numpy()))
-    askers = np.repeat(query_ids, list(map(len, ids)))
-    return pa.table([askers, np.concatenate(ids), np.concatenate(scores)], _MATCHES)
+def _score_all(k: int, shard: pa.Table, queries: pa.Table) -> Iterator[Nearest]:
+    (ids, vectors), (query_ids, asked) = _ids_and_vectors(shard), _ids_and_vectors(queries)
+    vectors, norms = rescaled(vectors)
+    for query_id, query, norm in zip(query_ids, *rescaled(asked)):
+        cosines = np.einsum("ij,j->i", vectors, query) / (norms * norm)
+        order = np.lexsort((ids, -cosines))
+        best = order[ids[order] != query_id][:k]
+        yield ids[best], cosines[best]

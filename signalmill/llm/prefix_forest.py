@@ -20,6 +20,9 @@ from signalmill.llm.arrays import ranges
 
 HASH_BITS = 64
 
+# The ids and the cosines of what one query has found, best first.
+Nearest = tuple[np.ndarray, np.ndarray]
+
 # The bits after a prefix of each length, from 0 to the whole string.
 _SUFFIXES = np.array([2 ** (HASH_BITS - depth) - 1 for depth in range(HASH_BITS + 1)], np.uint64)
 _QUERIES_AT_ONCE = 256
@@ -44,7 +47,7 @@ class Search:
         return 1 - (1 - agreement**depth) ** self.n_trees >= self.recall
 
 
-def _rescaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def rescaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Vectors and their norms, after an exact scaling that keeps squares within range."""
     _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
     vectors = np.ldexp(vectors.astype(np.float64), -exponents)
@@ -56,7 +59,7 @@ class PrefixForest:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, search: Search):
         self.ids, self.search = ids, search
-        self.vectors, self.norms = _rescaled(vectors)
+        self.vectors, self.norms = rescaled(vectors)
         shape = search.n_trees, vectors.shape[1], HASH_BITS
         self._planes = np.random.default_rng(search.seed).standard_normal(shape)
         strings = self._hash(self.vectors)
@@ -66,17 +69,17 @@ class PrefixForest:
 
     def nearest(
         self, ids: np.ndarray, queries: np.ndarray, floors: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each query, the ids and cosines of its nearest others, best first.
+    ) -> Iterator[Nearest]:
+        """For each query, its nearest vectors with another id.
 
         A query's floor is a cosine that k vectors anywhere are known to reach, or minus infinity.
         Nothing below it is looked for or returned.
         """
-        queries, norms = _rescaled(queries)
+        queries, norms = rescaled(queries)
         for first in range(0, len(ids), _QUERIES_AT_ONCE):
             part = slice(first, first + _QUERIES_AT_ONCE)
-            bounds = self._prefix_ranges(queries[part])
-            yield from map(self._ascend, ids[part], queries[part], norms[part], floors[part], *bounds)
+            asked = ids[part], queries[part], norms[part], floors[part]
+            yield from map(self._ascend, *asked, *self._prefix_ranges(queries[part]))
 
     def _hash(self, vectors: np.ndarray) -> np.ndarray:
         sides = (np.packbits(vectors @ planes > 0, axis=1) for planes in self._planes)
@@ -98,7 +101,7 @@ class PrefixForest:
         floor: float,
         starts: np.ndarray,
         ends: np.ndarray,
-    ) -> tuple[np.ndarray, np.ndarray]:
+    ) -> Nearest:
         k, sizes = self.search.k, ends - starts
         n_matches = np.append(sizes.sum(axis=1), 0)
         n_missing = max(k, self.search.min_share * len(self.ids))

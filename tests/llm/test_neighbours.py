@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from signalmill.llm.neighbours import nearest_neighbours
+from signalmill.llm.neighbours import measure_recall, nearest_neighbours
 from signalmill.llm.prefix_forest import PrefixForest, Search
 from signalmill.llm.queries import nearest_embeddings
 from tests.llm.corpus import with_clutter
@@ -56,6 +56,12 @@ def test_many_shards_and_blocks_of_queries_keep_the_recall():
     assert_good_result(vectors, result, range(110))
 
 
+def test_recall_is_measured_against_every_vector():
+    rows = table((n, [math.cos(n / 10), math.sin(n / 10)]) for n in range(20))
+    found = frame([{"query_id": 0, "vec_id": n} for n in (0, 1, 2, 4, 9)], "query_id int, vec_id int")
+    assert measure_recall(found, rows, rows.where("vec_id = 0"), k=4) == 0.75
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id():
     unusable = [None, [], [0, -0.0], [1, None], [1, math.nan], [math.inf, 1]]
     rows = [
