@@ -37,7 +37,8 @@ def explain_nodes(config: DataFrame) -> DataFrame:
     That is `incomplete` without its names, `active` if it supplies its signal's settings, and
     `shadowed` if an earlier node does.
     """
-    rank = F.row_number().over(Window.partitionBy(*SIGNAL, _is_named()).orderBy("entry_no", "place"))
+    in_list_order = Window.partitionBy(*SIGNAL, _is_named()).orderBy("entry_no", "place")
+    rank = F.row_number().over(in_list_order)
     state = F.when(~_is_named(), "incomplete").when(rank == 1, "active").otherwise("shadowed")
     return _nodes(config).withColumn("state", state)
 

@@ -7,8 +7,10 @@ A signal that fits a task is walked in one pass. Longer ones are cut into blocks
 in parallel, with the same result:
 
 1. A kept sample wipes out the past, so a block's outcome depends only on which of its samples is
-   kept first. Each block lists the few that could be, and how it would end after each.
-2. These short lists are followed in order, which gives the true state at the start of each block.
+   kept first. Each block lists those that could be, and how it would end after each.
+2. These lists are followed in order, which gives the true state at the start of each block. Of a
+   long list, only an outline is followed at first. That passes a quiet block exactly, and shows
+   which blocks keep a sample; only those are read in full in the next round.
 3. Every block is walked from its true state.
 """
 
@@ -33,6 +35,7 @@ from signalmill.operators.blocks import (
     cut_into_blocks,
 )
 from signalmill.operators.settings import samples_of
+from signalmill.workspace import materialize
 
 # The task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(tasks)
@@ -113,12 +116,20 @@ def _lanes_at_block_starts(blocks: Blocks, lanes: DataFrame) -> DataFrame:
         .select([F.col(name).alias(name) for name in tasks.LANE_SCHEMA.names])
     )
     schema = from_arrow_schema(tasks.ROUTES_SCHEMA)
-    return (
-        _per_block(blocks.cut, in_every_block, tasks.routes, schema, blocks.by_arrival)
-        .repartition("signal_no", "lane_no")
-        .sortWithinPartitions("signal_no", "lane_no", *BLOCK_START)
-        .mapInArrow(tasks.follow_routes, from_arrow_schema(tasks.LANE_SCHEMA))
-    )
+    routes = _per_block(blocks.cut, in_every_block, tasks.routes, schema, blocks.by_arrival)
+    listed, key = materialize(routes), ["signal_no", "lane_no", *BLOCK_START]
+    marked = listed.withColumn("needs_routes", F.lit(False))
+    is_shown = F.isnull("outline") | F.col("needs_routes")
+    while True:
+        starts = materialize(
+            marked.withColumn("routes", F.when(is_shown, F.col("routes")))
+            .repartition("signal_no", "lane_no")
+            .sortWithinPartitions(key)
+            .mapInArrow(tasks.follow_routes, from_arrow_schema(tasks.STARTS_SCHEMA))
+        )
+        if starts.where("is_guess").isEmpty():
+            return starts.select(tasks.LANE_SCHEMA.names)
+        marked = listed.join(starts.select(*key, "needs_routes"), key)
 
 
 def _walk(blocks: Blocks, lanes: DataFrame, work: BlockWork, schema: StructType) -> DataFrame:
@@ -188,7 +199,8 @@ def apply_publish_policy(
         .groupBy(SIGNAL)
         .agg(F.max(F.struct("ts", "seq")).alias("warmup_end"))
     )
-    reason = F.when(F.struct("ts", "seq") <= F.col("warmup_end"), "warmup").otherwise(F.col("reason"))
+    is_warming_up = F.struct("ts", "seq") <= F.col("warmup_end")
+    reason = F.when(is_warming_up, "warmup").otherwise(F.col("reason"))
     published = publish(blocks, lanes).join(warmup_ends, SIGNAL, "left")
     return published.select(*SAMPLE_COLUMNS, reason.alias("reason"))
 

@@ -15,6 +15,8 @@ REASONS = ("warmup", "all", "change", "deadband", "heartbeat")
 EPSILON = 1e-9
 # Arrays of this length stay in the processor's cache.
 _CACHED_ROWS = 8192
+# An outline has about this many of a block's routes.
+OUTLINE_ROUTES = 256
 
 _SIGNAL = [
     ("controller", pa.string()),
@@ -51,7 +53,11 @@ _ROUTE = pa.struct(
         ("n_skipped", pa.int64()),
     ]
 )
-ROUTES_SCHEMA = pa.schema([*LANE_SCHEMA, ("n_rows", pa.int64()), ("routes", pa.list_(_ROUTE))])
+_ROUTES = pa.list_(_ROUTE)
+ROUTES_SCHEMA = pa.schema(
+    [*LANE_SCHEMA, ("n_rows", pa.int64()), ("routes", _ROUTES), ("outline", _ROUTES)]
+)
+STARTS_SCHEMA = pa.schema([*LANE_SCHEMA, ("needs_routes", pa.bool_()), ("is_guess", pa.bool_())])
 TALLY_SCHEMA = pa.schema(
     [
         *_SIGNAL,
@@ -262,8 +268,12 @@ def _may_be_first(block: Block, lane: dict) -> np.ndarray:
 
 
 def routes(block: Block, lanes: list[dict]) -> pa.Table:
-    """Per lane, each sample that could be kept first, and how the block ends if it is."""
-    lists = []
+    """Per lane, each sample that could be kept first, and how the block ends if it is.
+
+    A heartbeat bounds these routes. Without one, every sample of a slow counter can be a route,
+    so a long list also gets an `outline`.
+    """
+    lists, outlines = [], []
     for lane in lanes:
         with np.errstate(all="ignore"):
             firsts, following = _may_be_first(block, lane), _next_kept(block, lane)
@@ -280,13 +290,26 @@ def routes(block: Block, lanes: list[dict]) -> pa.Table:
         ]
         entries = pa.StructArray.from_arrays(members, fields=list(_ROUTE))
         lists.append(pa.ListArray.from_arrays([0, len(entries)], entries))
+        outlines.append(_outline(entries, block.values[firsts], lane))
     return (
         pa.Table.from_pylist(lanes, LANE_SCHEMA)
         .append_column("n_rows", pa.repeat(len(block), len(lanes)))
         .append_column("routes", pa.concat_arrays(lists))
+        .append_column("outline", pa.concat_arrays(outlines))
     )
 
 
+def _outline(entries: pa.StructArray, values: np.ndarray, lane: dict) -> pa.ListArray:
+    """A few routes that tell exactly whether a lane keeps anything here, and roughly what."""
+    is_bounded = lane["heartbeat_us"] is not None or lane["on_change"]
+    if is_bounded or len(entries) <= OUTLINE_ROUTES + lane["warmup_left"]:
+        return pa.nulls(1, _ROUTES)
+    is_shown = np.arange(len(entries)) < lane["warmup_left"]
+    is_shown[np.linspace(0, len(entries) - 1, OUTLINE_ROUTES, dtype=int)] = True
+    is_shown |= (values == np.fmin.reduce(values)) | (values == np.fmax.reduce(values))
+    return pa.ListArray.from_arrays([0, is_shown.sum()], entries.filter(is_shown))
+
+
 def _leave_block(lane: dict, n_rows: int, entries: pa.StructArray) -> dict:
     """The progress of a lane after a block of `n_rows` samples with these routes."""
     progress = {name: lane[name] for name, _ in _PROGRESS}
@@ -299,13 +322,20 @@ def _leave_block(lane: dict, n_rows: int, entries: pa.StructArray) -> dict:
 
 
 def follow_routes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Follow each lane through its blocks, in order, and give its state at the start of each."""
+    """Follow each lane through its blocks, in order, and give its state at the start of each.
+
+    A block `needs_routes` if the lane keeps something in it. If it came with only its outline,
+    the state after it `is_guess`.
+    """
     current, progress = None, {}
     for batch in batches:
-        lanes = batch.select(LANE_SCHEMA.names).to_pylist()
-        for lane, n_rows, entries in zip(lanes, batch["n_rows"].to_pylist(), batch["routes"]):
+        lanes = batch.select([*LANE_SCHEMA.names, "n_rows"]).to_pylist()
+        for lane, whole, outline in zip(lanes, batch["routes"], batch["outline"]):
             identity = lane["signal_no"], lane["lane_no"]
             if identity == current:
                 lane.update(progress)
-            current, progress = identity, _leave_block(lane, n_rows, entries.values)
-        yield pa.RecordBatch.from_pylist(lanes, LANE_SCHEMA)
+            entries = whole.values if whole.is_valid else outline.values
+            current, progress = identity, _leave_block(lane, lane["n_rows"], entries)
+            lane["needs_routes"] = progress["n_skipped"] < lane["n_rows"]
+            lane["is_guess"] = lane["needs_routes"] and not whole.is_valid
+        yield pa.RecordBatch.from_pylist(lanes, STARTS_SCHEMA)

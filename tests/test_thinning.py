@@ -3,8 +3,10 @@
 import math
 from itertools import pairwise
 from random import Random
+from unittest.mock import patch
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -53,8 +55,16 @@ def walk_in_blocks(points, cuts, lane):
     )
     edges = sorted({0, *(cut % len(points) for cut in cuts), len(points)})
     blocks = [tasks.Block(rows[start:end]) for start, end in pairwise(edges)]
-    routes = pa.concat_tables(tasks.routes(block, [lane]) for block in blocks)
-    resumed = pa.Table.from_batches(tasks.follow_routes(routes.to_batches())).to_pylist()
+    with patch.object(tasks, "OUTLINE_ROUTES", 1):
+        listed = pa.concat_tables(tasks.routes(block, [lane]) for block in blocks).to_pylist()
+    resumed = [{"needs_routes": False, "is_guess": True}] * len(blocks)
+    while any(state["is_guess"] for state in resumed):
+        shown = [
+            row | {"routes": None} if row["outline"] and not state["needs_routes"] else row
+            for row, state in zip(listed, resumed)
+        ]
+        (starts,) = tasks.follow_routes([pa.RecordBatch.from_pylist(shown, tasks.ROUTES_SCHEMA)])
+        resumed = starts.to_pylist()
     return pa.concat_tables(tasks.kept_rows(b, [state]) for b, state in zip(blocks, resumed))
 
 
@@ -99,15 +109,25 @@ def test_blocks_walked_apart_give_the_sequential_result(
     assert kept["n_skipped"].to_pylist() == gaps
 
 
-def test_a_heartbeat_bounds_the_routes_of_a_rising_counter():
+@pytest.mark.parametrize("heartbeat, followed", [(60, "routes"), (None, "outline")])
+def test_what_is_followed_of_a_rising_counter_does_not_grow_with_its_blocks(heartbeat, followed):
     lane = dict.fromkeys(tasks.LANE_SCHEMA.names)
-    lane |= {"threshold": 0.05, "heartbeat_us": 60, "warmup_left": 10, "n_skipped": 0}
+    lane |= {"threshold": 0.05, "heartbeat_us": heartbeat, "warmup_left": 1, "n_skipped": 0}
 
     def n_routes(n_rows):
         rows = pa.table({"ts": range(n_rows), "value": [1e9 + n for n in range(n_rows)]})
-        return len(tasks.routes(tasks.Block(rows), [lane])["routes"][0])
+        return len(tasks.routes(tasks.Block(rows), [lane])[followed][0])
 
-    assert n_routes(1000) == n_routes(100_000) <= 61
+    assert n_routes(1000) == n_routes(100_000) <= tasks.OUTLINE_ROUTES
+
+
+def test_a_slow_counter_is_thinned_exactly_through_its_outlines(set_conf, monkeypatch):
+    set_conf(BLOCK_ROWS_SETTING, 200)
+    monkeypatch.setattr(tasks, "OUTLINE_ROUTES", 4)
+    points = [(n, 2000.0 + n % 1300) for n in range(2000)]
+    samples = frame([sample(seq, *point) for seq, point in enumerate(points)], "poll_samples")
+    expected = [(position,) for position, _ in brute_force(points, 0.05)]
+    assert tuples(thinning.deadband(samples, 0.05), "seq") == expected
 
 
 def test_signals_that_publish_everything_stay_out_of_python(monkeypatch):
