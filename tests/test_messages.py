@@ -35,6 +35,7 @@ def test_only_one_complete_strict_json_value_is_decodable():
         whole: "ok",
         f" \n{whole}\t": "ok",
         with_value("NaN"): "ok",
+        with_value('{"a":1,"a":2}'): "ok",
         with_value("-Infinity"): "ok",
         with_value('"+Infinity INF"'): "ok",
         whole.replace('"site"', '"\\u0073ite"'): "ok",
@@ -73,6 +74,7 @@ def test_every_kind_of_value_is_sanitized():
         "true": (1.0, "ok", False),
         "false": (0.0, "ok", False),
         "7": (7.0, "ok", False),
+        '[{"a":1,"a":2}]': (-9993.0, "invalid_type", False),
         "1.23456789": (1.234568, "ok", False),
         "-9999": (-9999.0, "ok", False),
         "1e300": (1e300, "ok", False),

@@ -213,7 +213,8 @@ def test_messages_wait_until_they_are_enough_or_overdue(spark, places, stored):
     def stored_after(batch, *seqs, interval_s=3600, fast_start_s=0):
         arrived = support.frame([message(seq, record(seq)) for seq in seqs], "broker_messages")
         eager_until = time.monotonic() + fast_start_s
-        MessageBuffer(Loader(*tables, 3, interval_s), checkpoint, eager_until).receive(arrived, batch)
+        loader = Loader(*tables, 3, interval_s)
+        MessageBuffer(loader, checkpoint, eager_until).receive(arrived, batch)
         return [seq for (seq,) in stored("seq")]
 
     assert stored_after(0, 1) == stored_after(1, 2) == stored_after(1, 2) == []
@@ -255,7 +256,7 @@ def test_an_archive_is_copied_only_if_its_files_are_out_of_order(spark, tmp_path
     def service(spark, source, checkpoint, once):
         sources.append(source)
         stream = inputs.stream_samples(spark, source, max_batch_bytes=1)
-        return start_batches(stream, lambda rows, _: batches.append(tuples(rows)), checkpoint, 1, once)
+        return start_batches(stream, lambda it, _: batches.append(tuples(it)), checkpoint, 1, once)
 
     for age, seqs in enumerate(files, start=1):
         archive = deliver(tmp_path, [sample(seq, 0, 0) for seq in seqs], "poll_samples")

@@ -91,7 +91,8 @@ def test_a_feed_and_its_backups_are_taken_over_once(spark, tmp_path):
     (tmp_path / "backups/backup_a.json").write_text(json.dumps([foreign(0, 3), foreign(2, 4)]))
     (tmp_path / "backups/backup_b.json").write_text(json.dumps([record(3, 5)]))
     for _ in range(2):
-        takeover.take_over_feed(spark, points_table=points, wire_keys={"value": "Reading"}, **places)
+        keys = {"value": "Reading"}
+        takeover.take_over_feed(spark, points_table=points, wire_keys=keys, **places)
 
     assert tuples(LongTable(spark, places["table"]).read(), "value") == [(1,), (4,)]
     refused = Quarantine(spark, places["quarantine"]).read()
