@@ -114,7 +114,8 @@ def keep_peaks(
         named_tables.define_view(spark, peaks_table, query, temporary=False)
     else:
         readings = {"readings": inputs.read_readings(spark, table)}
-        peaks = named_tables.run_sql(spark, readings, pivot.peaks_sql("readings", resolution, codes))
+        query = pivot.peaks_sql("readings", resolution, codes)
+        peaks = named_tables.run_sql(spark, readings, query)
         named_tables.store_in_time_order(peaks, peaks_table)
 
 
@@ -207,7 +208,8 @@ def check_liveness(
     max_silence_s: float = MAX_SILENCE / SECOND,
 ) -> DataFrame:
     """Report each configured signal as live, silent or never seen, at `now` or the last reading."""
-    readings, settings = inputs.read_readings(spark, table), plant_lists.read_settings(spark, config)
+    readings = inputs.read_readings(spark, table)
+    settings = plant_lists.read_settings(spark, config)
     return health.liveness(readings, settings, now, round(max_silence_s * SECOND))
 
 

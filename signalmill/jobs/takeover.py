@@ -34,11 +34,13 @@ def import_plant_lists(
     below `output`. The result shows what becomes of every listed node, and which rule it gets.
     """
     config_table, rules_table = f"{output}/controllers", f"{output}/rules"
-    plant_lists.read_controllers(spark, config, config_path, field_names).write.parquet(config_table)
+    controllers = plant_lists.read_controllers(spark, config, config_path, field_names)
+    controllers.write.parquet(config_table)
     plant_lists.read_rules_or_none(spark, rules, rules_path, field_names).write.parquet(rules_table)
 
     nodes = explain_nodes(spark.read.parquet(config_table))
-    return nodes.join(rules_in_force(spark.read.parquet(rules_table)), "browse_name", "left").select(
+    first_rules = rules_in_force(spark.read.parquet(rules_table))
+    return nodes.join(first_rules, "browse_name", "left").select(
         F.col("entry_no").cast("int").alias("entry_pos"),
         (F.col("place") + 1).alias("node_pos"),
         *nodes.drop("entry_no", "place").columns,

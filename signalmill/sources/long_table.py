@@ -81,7 +81,7 @@ class LongTable:
         return [Part(*part) for parts in self._index.read(days).values() for part in parts]
 
     def read(self, periods: Periods | None = None) -> DataFrame:
-        """The readings with their traces and partition columns: all, or at least those of `periods`."""
+        """The readings, with traces and partition columns: all, or at least those of `periods`."""
         if periods is None:
             return self._read_parts(self.parts())
         parts = self.parts(periods.days)
@@ -171,7 +171,7 @@ class LongTable:
         return list(crowded)
 
     def retired_files(self) -> list[str]:
-        """The files that only a lagging stream could need. Removing them is left to the operator."""
+        """The files that only a lagging stream could need. The table never removes them."""
         if not filesystem.exists(self.spark, f"{self.path}/{_REWRITTEN}"):
             return []
         reader = self.spark.read.schema(STORED_SCHEMA).option("recursiveFileLookup", True)
@@ -214,7 +214,8 @@ class LongTable:
         folder = f"{_REWRITTEN}/version={self._index.next_version()}"
         with filesystem.staging(self.spark, self.path) as staged:
             written = self._write(rows, staged, PARTITIONS, F.max("upto_id"))
-            if new := [part._replace(folder=f"{folder}/upto_id={part.upto_id}") for part in written]:
+            new = [part._replace(folder=f"{folder}/upto_id={part.upto_id}") for part in written]
+            if new:
                 self._index.commit(staged, folder, self._days_after(old, new), last_id)
 
     def _write(

@@ -62,7 +62,7 @@ class PeriodTable:
                 self._index.commit(staged, folder, self._days_after(files))
 
     def retired_files(self) -> list[str]:
-        """The files that no reader needs any more. Removing them is left to whoever runs this."""
+        """The files that no reader needs any more. The table never removes them."""
         if not self._index.days():
             return []
         stored = self.spark.read.schema(self.schema).parquet(f"{self.path}/_versions/*")

@@ -156,7 +156,7 @@ def start_load(
 ) -> StreamingQuery:
     """Sanitize scaled messages and append them to the long table, once per reading key.
 
-    A flush happens when `batch_rows` messages wait, or the first has waited for `interval_s`, and at
+    A flush happens when `batch_rows` messages wait or the first has waited `interval_s`, and at
     every check in the first `fast_start_s`. A backlog is cut into such batches by the broker's
     clock; they are written in parallel and appear together, and each row records its batch. With
     `table_offline`, as during maintenance, every flush goes to the spool.

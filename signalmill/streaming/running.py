@@ -87,7 +87,7 @@ def replay_in_order(
 def replay_in_stages(
     spark: SparkSession, service: Service, archive: str, position: str, **options: object
 ) -> None:
-    """Like `replay_in_order`, in at least two batches. As a file is never split, it sorts a copy."""
+    """Like `replay_in_order`, in two batches at least. No file is split, so it sorts a copy."""
     with scratch_folder(spark) as copy:
         n_bytes = filesystem.size_in_bytes(spark, archive)
         write_in_order(spark.read.parquet(archive), position, copy, n_bytes)
@@ -105,7 +105,7 @@ def write_in_order(rows: DataFrame, position: str, folder: str, n_bytes: int) ->
 
 
 def _files_are_in_order(rows: DataFrame, position: str) -> bool:
-    """Whether each file is younger than the one before it by `position`, and does not overlap it."""
+    """Whether each file is younger than the one before it by `position`, without an overlap."""
     if len(rows.inputFiles()) < 2:
         return True
     written = F.col("_metadata.file_modification_time").alias("written")
