@@ -85,7 +85,8 @@ def _count_repeated_words(words: Column) -> Column:
     firsts = F.slice(words, 1, F.greatest(F.size(words) - WINDOW_WORDS + 1, F.lit(0)))
     suspects = _with_twins(F.transform(firsts, hash_and_position), lambda x: F.shiftright(x, 32))
     repeats = _with_twins(F.transform(suspects, window_and_position), lambda x: x["window"])
-    covered = F.transform(repeats, lambda x: F.array(*(x["first"] + n for n in range(WINDOW_WORDS))))
+    steps = range(WINDOW_WORDS)
+    covered = F.transform(repeats, lambda x: F.array(*(x["first"] + step for step in steps)))
     return F.size(F.array_distinct(F.flatten(covered)))
 
 

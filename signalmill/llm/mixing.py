@@ -53,7 +53,7 @@ def weights_in_turn(*weights: float) -> Weighting:
 
 @dataclass(frozen=True)
 class Mix:
-    """The sources share `volume` times the size of the corpus, each at most `max_epochs` its own."""
+    """Sources share `volume` times the corpus's size, and give at most `max_epochs` their own."""
 
     weighting: Weighting
     volume: float = 1.0
@@ -122,12 +122,14 @@ def _join_by_source(rows: DataFrame, per_source: DataFrame) -> DataFrame:
 
 def _whole_copies(mix: Mix) -> Column:
     is_at_clean_cut = (mix.key() == F.col("cut_key")) & (F.col("cut_words") == F.col("cut_size"))
-    return F.col("epochs") + F.when((mix.key() < F.col("cut_key")) | is_at_clean_cut, 1).otherwise(0)
+    is_taken_again = (mix.key() < F.col("cut_key")) | is_at_clean_cut
+    return F.col("epochs") + F.when(is_taken_again, 1).otherwise(0)
 
 
 def _words_of_cut_copy(size: Column, mix: Mix) -> Column:
     is_cut = (mix.key() == F.col("cut_key")) & (F.col("cut_words") < F.col("cut_size"))
-    share = F.call_function("div", size.cast("decimal(18,0)") * F.col("cut_words"), F.col("cut_size"))
+    scaled = size.cast("decimal(18,0)") * F.col("cut_words")
+    share = F.call_function("div", scaled, F.col("cut_size"))
     return F.when(is_cut, share).otherwise(0)
 
 

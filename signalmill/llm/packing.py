@@ -107,7 +107,8 @@ class Packing:
         bounds = offsets_of(np.where(is_padded, self.capacity, n_tokens))
 
         ids = np.full(bounds[-1], self.pad_id, f"<u{ID_BYTES}")
-        for to, source, n in zip(bounds[sequence] + offset, tokens.offsets[document] + start, length):
+        sources = tokens.offsets[document] + start
+        for to, source, n in zip(bounds[sequence] + offset, sources, length):
             ids[to : to + n] = tokens.values[source : source + n]
         owners = [docs[name].take(document).combine_chunks() for name in ("doc_id", "doc_row")]
         fields = [*owners, tokens.lengths[document], start, length, offset]
@@ -115,7 +116,8 @@ class Packing:
             np.append(firsts, len(placed)), pa.StructArray.from_arrays(fields, _PIECE_FIELDS)
         )
         costs = np.add.reduceat(self.cost(length), firsts)
-        return pa.record_batch([Lists(ids, bounds).to_binary(), n_tokens, costs, pieces], _SEQUENCES)
+        contents = Lists(ids, bounds).to_binary()
+        return pa.record_batch([contents, n_tokens, costs, pieces], _SEQUENCES)
 
 
 def pack_documents(
@@ -136,7 +138,8 @@ def pack_documents(
         encoder = None
         for block in in_blocks(batches, block_bytes):
             encoder = encoder or Encoder(definition.value)
-            yield packing.fill(block, encoder.encode(Lists.from_arrow(block["text"]), packing.end_id))
+            tokens = encoder.encode(Lists.from_arrow(block["text"]), packing.end_id)
+            yield packing.fill(block, tokens)
 
     number = F.monotonically_increasing_id
     return (

@@ -32,7 +32,7 @@ _QUERIES_AT_ONCE = 256
 class Search:
     """Find the `k` nearest, each with a probability of at least `recall`.
 
-    Whatever the recall, a search looks at `min_share` of a shard, or at `k` vectors if that is more.
+    Whatever the recall, a search looks at `min_share` of a shard, and at `k` vectors at least.
     """
 
     k: int = 5

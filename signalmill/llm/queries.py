@@ -70,7 +70,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest of all embeddings, by cosine, to every fiftieth one."""
     vectors = data.table(spark, data_dir, "embeddings")
-    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0))
+    queries = vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0)
+    return neighbours.nearest_neighbours(vectors, queries)
 
 
 def quality_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,8 @@ def quality_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = host_rules.judge_documents(read_documents(spark, data_dir), host="source")
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     base_failed = F.col("short_or_repetitive").alias("base_failed")
-    return judged.select("doc_id", *counts, base_failed, "kept", "host", "host_rate", "host_rejected")
+    verdict = "host", "host_rate", "host_rejected"
+    return judged.select("doc_id", *counts, base_failed, "kept", *verdict)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,11 @@ _BLOCKS_PER_SLICE = 4096
 
 
 def scan_token_files(
-    spark: SparkSession, location: str, separator: int, id_bytes: int = 2, block_ids: int = BLOCK_IDS
+    spark: SparkSession,
+    location: str,
+    separator: int,
+    id_bytes: int = 2,
+    block_ids: int = BLOCK_IDS,
 ) -> DataFrame:
     """One row per document of the files at `location`, whose ids have `id_bytes` each.
 
@@ -67,7 +71,9 @@ def _list_blocks(spark: SparkSession, location: str, id_bytes: int, block_ids: i
     block_no = F.explode(F.sequence(F.lit(0), floor_div(n_ids - 1, block_ids)))
     blocks = materialize(
         listed.where(n_ids > 0).select(
-            F.col("_metadata.file_path").alias("file"), n_ids.alias("n_ids"), block_no.alias("block_no")
+            F.col("_metadata.file_path").alias("file"),
+            n_ids.alias("n_ids"),
+            block_no.alias("block_no"),
         )
     )
     n_tasks = max(blocks.count() // _BLOCKS_PER_TASK, spark.sparkContext.defaultParallelism)

@@ -2,7 +2,7 @@
 
 A byte-level BPE never merges across the blank before a word. So a batch is cut there, and each
 distinct word is encoded once. Ordinary words go through `tiktoken`, which applies the same
-vocabulary several times faster; the others, and all texts of other tokenizers, through `tokenizers`.
+vocabulary several times faster. Other words, and other tokenizers, go through `tokenizers`.
 """
 
 import json
@@ -24,7 +24,7 @@ DEFAULT_TOKENIZER_FILE = "byte_bpe_50k.json"
 BLOCK_BYTES = 8 * 1024 * 1024
 
 # How a byte-level tokenizer splits a text before it merges bytes.
-_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _LONGEST_ORDINARY_WORD = 256
 _BYTES_PER_ROW = 64
 
@@ -98,13 +98,13 @@ class Encoder:
 
 
 def _is_plain_byte_level(settings: dict) -> bool:
-    """Whether the tokenizer only splits by `_BYTE_LEVEL_SPLIT`, and merges in the order of its ids."""
+    """Whether a tokenizer only splits by `_BYTE_LEVEL_SPLIT`, and merges in order of its ids."""
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}
     extras = [
         settings["normalizer"],
         splitter.get("add_prefix_space") or not splitter.get("use_regex", True),
         *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
-        *(token["rstrip"] or len(f"a{token['content']}a".split()) > 1 for token in _added(settings)),
+        *(token["rstrip"] or set(token["content"]) & set(" \n") for token in _added(settings)),
     ]
     if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or any(extras):
         return False
@@ -139,7 +139,7 @@ class _WordEncoder:
         self._token_bytes[list(ranks.values())] = list(map(len, ranks))
 
         codes = np.arange(256)
-        may_be_special = np.isin(codes, [token["content"].encode()[0] for token in _added(settings)])
+        may_be_special = np.isin(codes, [it["content"].encode()[0] for it in _added(settings)])
         # Every white space character starts with one of these bytes.
         may_be_blank = (codes <= 0x20) | np.isin(codes, [0xC2, 0xE1, 0xE2, 0xE3])
         self._begins_word = ~(may_be_blank | may_be_special)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import frame
 
 SCHEMA = "doc_id bigint, text string, source string, n_chars bigint"
-ODD_TEXTS = [None, "", " \t\n\v\f\r", " ", "a", "\0", "﻿😀 é", "x" * 3000]
+ODD_TEXTS = [None, "", " \t\n\v\f\r", "\u00a0", "a", "\0", "\ufeff😀 é", "x" * 3000]
 
 _SYLLABLES = "ka lo mi ne su ta ri vo en al ün ço".split()
 

@@ -30,7 +30,7 @@ def test_matches_are_located_in_code_points():
 
 def test_redaction_merges_spans_that_touch_or_overlap():
     cases = {
-        ("😀bc﻿efgh", ((1, 3), (5, 6))): "😀#﻿e#gh",
+        ("😀bc\ufeffefgh", ((1, 3), (5, 6))): "😀#\ufeffe#gh",
         ("abcdefgh", ((4, 6), (0, 5), (1, 2), (6, 8))): "#",
         ("abc", ()): "abc",
         (None, ()): None,

@@ -31,11 +31,12 @@ def counts_of(text):
 
 
 def hosts(*counts):
-    return frame([{"n_failed": int(k), "n_docs": int(n)} for k, n in counts], "n_failed int, n_docs int")
+    rows = [{"n_failed": int(n_failed), "n_docs": int(n_docs)} for n_failed, n_docs in counts]
+    return frame(rows, "n_failed int, n_docs int")
 
 
 def test_the_counts_equal_plain_python(spark, tmp_path):
-    random, parts = Random(1), ["a", "b", "A", "#", "😀|", " ", " ", "\n", "\r", " "]
+    random, parts = Random(1), ["a", "b", "A", "#", "😀|", " ", " ", "\n", "\r", "\u00a0"]
     distinct = [f"w{n}" for n in range(60)]
     texts = [
         *("".join(random.choices(parts, k=length)) for length in range(0, 600, 3)),

@@ -1,4 +1,4 @@
-"""Importance resampling tells held-out junk from prose, and samples in proportion to the weights."""
+"""Importance resampling tells held-out junk from prose, and samples in proportion to weight."""
 
 import math
 import re
@@ -18,7 +18,8 @@ from tests.support import tuples
 
 
 def ngrams(text):
-    tokens = re.findall(r"[A-Za-z0-9\x80-\U0010ffff]+|[^A-Za-z0-9\x80-\U0010ffff \t-\r]+", text or "")
+    letters = r"A-Za-z0-9\x80-\U0010ffff"
+    tokens = re.findall(rf"[{letters}]+|[^{letters} \t-\r]+", text or "")
     return [*tokens, *("stutter!" if a == b else (a, b) for a, b in zip([None, *tokens], tokens))]
 
 

@@ -17,7 +17,8 @@ N_DOCS = {"B": 2, "a": 150, "a1": 40, "a10": 9, "é": 30, "￮": 1, "😀": 25,
 @pytest.fixture
 def docs():
     random = Random(1)
-    texts = [(prose(random, random.randint(1, 60)), it) for it, n in N_DOCS.items() for _ in range(n)]
+    sources = Counter(N_DOCS).elements()
+    texts = [(prose(random, random.randint(1, 60)), source) for source in sources]
     texts += [(None, "a"), ("", "a"), (" \n", "empty"), (prose(random, 5000), "a1")]
     return rows_of((doc_id, *fields) for doc_id, fields in enumerate(texts))
 
@@ -44,12 +45,14 @@ def test_each_source_gives_its_documents_in_key_order_until_its_budget_is_met(do
     assert len(rows) == docs.count()
 
     for source, target in reshared_targets(sizes).items():
-        own, left, expected = [row for row in rows if row.source == source], int(target + 0.5), Counter()
+        own = [row for row in rows if row.source == source]
+        left, expected = int(target + 0.5), Counter()
         for row in own * 3:
             expected[row.doc_id] += min(row.size, left)
             left -= min(row.size, left)
         assert left == 0 and {row.doc_id: row.taken for row in own} == dict(expected)
-        assert all((row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in own)
+        for row in own:
+            assert (row.source_size, row.target) == (sizes[source], pytest.approx(target))
 
 
 def test_the_mixed_texts_hold_the_words_that_are_taken(docs):
@@ -58,7 +61,8 @@ def test_the_mixed_texts_hold_the_words_that_are_taken(docs):
     assert mixed.columns == cluttered.columns
 
     n_words = Counter()
-    for doc_id, text, n_chars in tuples(mixed.where(F.col("text").isNotNull()), "doc_id", "text", "n_chars"):
+    with_texts = mixed.where(F.col("text").isNotNull())
+    for doc_id, text, n_chars in tuples(with_texts, "doc_id", "text", "n_chars"):
         assert originals[doc_id].startswith(text) and n_chars == len(text)
         n_words[doc_id] += len(text.split())
     assert n_words == Counter(dict(tuples(words_taken(docs, STANDARD_MIX), "doc_id", "taken")))

@@ -58,7 +58,8 @@ def test_many_shards_and_blocks_of_queries_keep_the_recall():
 
 def test_recall_is_measured_against_every_vector():
     rows = table((n, [math.cos(n / 10), math.sin(n / 10)]) for n in range(20))
-    found = frame([{"query_id": 0, "vec_id": n} for n in (0, 1, 2, 4, 9)], "query_id int, vec_id int")
+    listed = [{"query_id": 0, "vec_id": vec_id} for vec_id in (0, 1, 2, 4, 9)]
+    found = frame(listed, "query_id int, vec_id int")
     assert measure_recall(found, rows, rows.where("vec_id = 0"), k=4) == 0.75
 
 

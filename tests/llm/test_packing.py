@@ -38,7 +38,8 @@ def assert_encodes_alike(texts, name=DEFAULT_TOKENIZER_FILE):
     assert [ids[row].tolist() for row in range(len(ids))] == [plain_ids(it, name) for it in texts]
 
 
-PARTS = [" ", "\n", "\t", " ", " ", "the", "'s", "'", "é", "語", "12", "!", "<|endoftext|>"]
+PARTS = [" ", "\n", "\t", "\u00a0", "\u2003", "the", "'s", "'", "é", "語", "12", "!"]
+PARTS += ["<|endoftext|>"]
 
 
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
@@ -103,7 +104,8 @@ def test_the_documents_can_be_read_back_from_the_sequences(set_conf, block_bytes
             assert piece.offset == used
             used += piece.length
             parts[piece.doc_row, piece.doc_id][piece.start] = ids[piece.offset : used]
-        assert used == sequence.n_tokens and ids[used:] == [7] * (64 - used) * (used.bit_count() > 1)
+        n_padding = 64 - used if used.bit_count() > 1 else 0
+        assert used == sequence.n_tokens and ids[used:] == [7] * n_padding
     rebuilt = [(key[1], sum(map(it.get, sorted(it)), [])) for key, it in sorted(parts.items())]
     assert rebuilt == [(doc_id, plain_ids(text)) for doc_id, text in rows]
     assert len({sequence.sequence_id for sequence in sequences}) == len(sequences)

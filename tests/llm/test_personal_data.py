@@ -29,7 +29,7 @@ DISGUISES = {
     "ann.lee7 at mail.example.org": "email",
     "ann dot lee at example.org": "email",
     "ａｎｎ＠ехаmрlе．org": "email",
-    "a​nn@exa­mple‍.org": "email",
+    "a\u200bnn@exa\u00admple\u200d.org": "email",
     "one nine two dot zero dot two dot Seven": "ip",
     "192[.]0[.]2[.]7": "ip",
     "١٩٢.٠.٢.٧": "ip",
@@ -43,21 +43,21 @@ def digits(text):
 
 
 def passes_luhn(numbers):
-    doubled = (n if place % 2 == 0 else 2 * n - 9 * (n > 4) for place, n in enumerate(numbers[::-1]))
+    doubled = (2 * n - 9 * (n > 4) if place % 2 else n for place, n in enumerate(numbers[::-1]))
     return sum(doubled) % 10 == 0
 
 
 PLAIN = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda text: max(map(int, text.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda t: 12 <= len(digits(t)) <= 19 and passes_luhn(digits(t))),
+    "card": (r"[0-9]([ -]?[0-9])+", lambda t: 11 < len(digits(t)) < 20 and passes_luhn(digits(t))),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda text: 9 <= len(digits(text)) <= 15),
 }
 PARTS = ["a", "@", "a.b", ".", "0", "255.", "256", "0000", " ", "-", "+1", "(", "é", "one", "[at]"]
 
 
 @settings(max_examples=1500, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from([*PARTS, "1.2.3", "0000 0000", "​", " dot "]), max_size=30))
+@given(st.lists(st.sampled_from([*PARTS, "1.2.3", "0000 0000", "\u200b", " dot "]), max_size=30))
 def test_plain_spans_are_the_leftmost_matches_that_pass_their_checks(parts):
     text = "".join(parts)
     expected = {
@@ -72,7 +72,7 @@ def test_plain_spans_are_the_leftmost_matches_that_pass_their_checks(parts):
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from([*PARTS, "#", "​", " dot ", "ｘ", "😀"]), max_size=30))
+@given(st.lists(st.sampled_from([*PARTS, "#", "\u200b", " dot ", "ｘ", "😀"]), max_size=30))
 def test_an_untouched_character_maps_back_to_itself(parts):
     text = "".join(parts)
     normalised = normalise(text)
@@ -81,7 +81,7 @@ def test_an_untouched_character_maps_back_to_itself(parts):
 
 
 def test_a_span_covers_the_whole_disguise_in_the_original():
-    texts = [f"😀 nine​, (dot) then: {disguise} ; more" for disguise in DISGUISES]
+    texts = [f"😀 nine\u200b, (dot) then: {disguise} ; more" for disguise in DISGUISES]
     rows = with_personal_spans(documents([*texts, *DISGUISES])).orderBy("doc_id").collect()
     found = [[(row.text[a:b], kind, hidden) for kind, a, b, hidden in row.spans] for row in rows]
     assert found == [[(disguise, kind, True)] for disguise, kind in DISGUISES.items()] * 2

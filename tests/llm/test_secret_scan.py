@@ -40,7 +40,7 @@ def entropy_finds(*texts, **options):
 def test_the_report_has_the_matches_of_the_patterns(spark, tmp_path):
     random = Random(1)
     parts = ["token", "API_key", "Paſſwd", "secret", '"', " ", " = ", ":", "AKIA", "Q2W3E4R5", "😀"]
-    parts += ["0a1b2c3d", "\n", "token=", "toKen="]
+    parts += ["0a1b2c3d", "\n", "token=", "to\u212aen="]
     texts = ["".join(random.choices(parts, k=40)) for _ in range(300)]
     texts += [*ODD_TEXTS, "token=secret = abcdefghijklmnop", "0a1b2c3d4e5f6a7b " * 2000]
     documents(texts).write.parquet(str(tmp_path / "documents.parquet"))

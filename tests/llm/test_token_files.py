@@ -36,7 +36,8 @@ def test_documents_are_stitched_across_blocks(spark, tmp_path, monkeypatch, id_b
 
     found = by_name(scan_token_files(spark, str(tmp_path), separator, id_bytes, block_ids))
     assert tuples(found) == sorted(expected)
-    assert tuples(token_totals(found))[:2] == [("cut off.bin", 3, 32, 20), ("endless.bin", 1, 14, 14)]
+    totals = tuples(token_totals(found))
+    assert totals[:2] == [("cut off.bin", 3, 32, 20), ("endless.bin", 1, 14, 14)]
 
 
 def test_an_empty_folder_has_no_documents(spark, tmp_path):

@@ -72,7 +72,8 @@ def test_the_longest_active_pattern_decides():
     seen = with_clutter(captures(*expected), "pattern", "at", "host", "listing", "blocked")
     judged = judge_captures(seen.union(seen), with_clutter(log, "domain", "url"), ["fine"])
     assert Counter(tuples(judged, "id", "listing.list_name", "blocked", "pattern")) == {
-        (n, name, name in ("spam", "malware"), "clutter"): 2 for n, name in enumerate(expected.values())
+        (n, name, name in ("spam", "malware"), "clutter"): 2
+        for n, name in enumerate(expected.values())
     }
     assert not re.search("Python|Arrow|NestedLoop|Cartesian", plan_of(judged))
 
@@ -82,7 +83,8 @@ def test_a_busy_domain_with_a_long_history_equals_replaying_the_log(set_conf):
     random, log = Random(1), []
     for second in range(0, 400, 2):
         entry = random.choice("xy"), random.choice(["a.test", "a.test", "b.a.test", "c.test"])
-        log.append((*entry, random.choice(["add", "remove"]), second, second + random.randint(1, 30)))
+        action, expiry = random.choice(["add", "remove"]), second + random.randint(1, 30)
+        log.append((*entry, action, second, expiry))
     seen = {(random.choice(["a.test", "b.a.test", "d.test"]), n % 410) for n in range(900)}
 
     expected = set()
@@ -92,7 +94,8 @@ def test_a_busy_domain_with_a_long_history_equals_replaying_the_log(set_conf):
             if action == "add" and second < expiry and f".{host}".endswith(f".{pattern}"):
                 expected.add((host, at(second), name, pattern))
     found = active_listings(captures(*seen), entries(*log))
-    assert tuples(found, "url", "fetched_at", "listing.list_name", "listing.pattern") == sorted(expected)
+    columns = "url", "fetched_at", "listing.list_name", "listing.pattern"
+    assert tuples(found, *columns) == sorted(expected)
 
 
 def test_empty_lists_block_nothing_and_no_captures_give_no_rows():
