@@ -41,6 +41,10 @@ class CharacterClass:
     min_bits: float
     window: int = 20
 
+    def __post_init__(self) -> None:
+        if not 0 < self.window < 256:
+            raise ValueError("a window has from 1 to 255 characters")
+
 
 RULES = (
     Rule(
@@ -82,6 +86,7 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
 
     With n(c) for the count of a character in a window of w, the entropy is log2(w) minus the sum of
     n(c) log2 n(c) over w. A step changes two counts, and so two terms of that sum, the *load*.
+    The counts are the character codes of a short text, as one of those can be changed on its own.
     """
     window = characters.window
     terms = F.lit([round(n * math.log2(max(n, 1)) / _BIT_UNIT) for n in range(window + 2)])
@@ -91,10 +96,13 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
         return F.struct(counts.alias("counts"), *loads)
 
     def change_count(old: Column, code: Column, step: int) -> Column:
-        n = F.get(old["counts"], code)
-        counts = F.transform(old["counts"], lambda m, i: F.when(i == code, m + step).otherwise(m))
-        load = old["load"] + F.coalesce(F.get(terms, n + step) - F.get(terms, n), F.lit(0))
-        return state(counts, load, old["least_load"])
+        def changed(n: Column) -> Column:
+            counts = F.overlay(old["counts"], F.char(n + step), code, 1)
+            load = old["load"] + F.get(terms, n + step) - F.get(terms, n)
+            return state(counts, load, old["least_load"])
+
+        count = F.ascii(F.substring(old["counts"], code, 1))
+        return F.when(code.isNull(), old).otherwise(let(count, changed))
 
     def slide(codes: Column) -> Column:
         def step(old: Column, position: Column) -> Column:
@@ -105,11 +113,11 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
             shrunk = change_count(old, F.get(codes, position - window), -1)
             return let(let(shrunk, lambda s: change_count(s, F.get(codes, position), 1)), note_load)
 
-        empty = state(F.array_repeat(F.lit(0), len(characters.alphabet)), F.lit(0), F.lit(None))
+        empty = state(F.lit("\0" * len(characters.alphabet)), F.lit(0), F.lit(None))
         return F.aggregate(F.transform(codes, lambda _, position: position), empty, step)
 
     alphabet = F.lit(characters.alphabet)
-    codes = F.transform(F.split(candidate, ""), lambda letter: F.position(letter, alphabet) - 1)
+    codes = F.transform(F.split(candidate, ""), lambda letter: F.position(letter, alphabet))
     return math.log2(window) - let(codes, slide)["least_load"] * _BIT_UNIT / window
 
 
