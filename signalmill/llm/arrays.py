@@ -6,6 +6,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
@@ -57,6 +58,12 @@ class Lists:
         values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
         return cls(values, (offsets - offsets[0]) // values.itemsize)
 
+    @classmethod
+    def from_list_array(cls, column: pa.ChunkedArray) -> "Lists":
+        """Spark's arrays of longs as lists of unsigned numbers."""
+        lengths = pc.list_value_length(column).to_numpy()
+        return cls(pc.list_flatten(column).to_numpy().view(np.uint64), offsets_of(lengths))
+
     @classmethod
     def from_rows(cls, matrix: np.ndarray) -> "Lists":
         return cls(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
@@ -94,7 +101,9 @@ class Lists:
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).cast(pa.binary())
 
     def to_list_array(self) -> pa.Array:
-        return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
+        """Lists of 64-bit numbers as Spark's arrays of longs."""
+        offsets = pa.array(self.offsets, pa.int32())
+        return pa.ListArray.from_arrays(offsets, self.values.view(np.int64))
 
 
 def translate(values: np.ndarray, table: bytes) -> np.ndarray:

@@ -26,7 +26,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = _downwards(links, *links.columns)
     while not _are_stars(links):
-        least = links.groupBy("node").agg(F.min("component").alias("least"))
+        # As a table, this is broadcast if small, and otherwise a hot key in a join can be split.
+        least = materialize(links.groupBy("node").agg(F.min("component").alias("least")))
         onwards = least.select(F.col("node").alias("component"), F.col("least").alias("beyond"))
         joined = links.join(least, "node").join(onwards, "component", "left")
         start = F.coalesce(F.nullif("least", "component"), "node")
@@ -43,5 +44,5 @@ def _downwards(rows: DataFrame, one: Column | str, other: Column | str) -> DataF
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that links to a lesser one has no other link."""
     ends = links.selectExpr("stack(2, node, true, component, false) AS (id, is_greater)")
-    is_unsettled = F.bool_or("is_greater") & (F.count("*") > 1)
-    return ends.groupBy("id").agg(is_unsettled.alias("is_unsettled")).where("is_unsettled").isEmpty()
+    is_unsettled = (F.bool_or("is_greater") & (F.count("*") > 1)).alias("is_unsettled")
+    return ends.groupBy("id").agg(is_unsettled).where("is_unsettled").isEmpty()

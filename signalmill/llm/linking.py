@@ -1,12 +1,12 @@
 """The components that a pair test forms among the members of groups, without a table of pairs.
 
 Pairs are tested inside tasks, in *tiles* of bounded size. A task skips the pairs that it has
-connected already, and gives at most one link per member.
+connected already, and gives one link per member: to its *anchor*, the first of the tile it reaches.
 
-1. A group that fits a block is one tile. A larger one is dealt into blocks twice, differently,
-   which connects whatever in it is densely linked at a cost that follows its size.
-2. Members of a large group that are still outside its main component meet all the others, block
-   by block. So the result is that of testing every pair, and only such strays cost more.
+1. A group that fits a block is one tile. A larger one is dealt into blocks, and a few *hubs* come
+   first in all of them. So whatever is densely linked gets the same anchor, at a linear cost.
+2. The *strays* of a large group, which have another anchor than most, meet all its members, block
+   by block. So the result is that of testing every pair, and only strays cost more.
 """
 
 from collections.abc import Callable, Iterator
@@ -24,6 +24,10 @@ from signalmill.workspace import materialize
 # Takes two arrays of row numbers, and tells for each pair of rows whether they are linked.
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
+_N_HUBS = 8
+# Each member of a large group has one row with that `large_group`. Other rows are just links.
+_ANCHORED = "node bigint, weight bigint, large_group bigint, anchor bigint"
+
 
 @dataclass(frozen=True)
 class Linker:
@@ -39,70 +43,87 @@ class Linker:
     def components(self, members: DataFrame) -> DataFrame:
         """The `node` and `component` of members that are linked to a lesser one.
 
-        `members` has a `group`, an integer `node` and its `weight`. A node may be in many groups.
+        `members` has a `group`, a `node` and its `weight`, all long. A node may be in many groups.
         """
-        sizes = members.groupBy("group").agg(
-            F.count("*").alias("n_members"), self._blocks_for(F.sum("weight")).alias("n_blocks")
-        )
-        shared = materialize(members.join(sizes.where("n_members > 1"), "group").drop("n_members"))
-        found = connected_components(self._links(_dealt_twice(shared)))
-
-        in_large_groups = shared.where("n_blocks > 1")
-        if in_large_groups.isEmpty():
-            return found
-        labelled = in_large_groups.join(found, "node", "left")
-        labelled = labelled.withColumn("component", F.coalesce("component", "node"))
-        missed = materialize(self._links(self._strays_against_all(labelled)))
-        return found if missed.isEmpty() else connected_components(found.union(missed))
+        anchored = self._anchor(self._in_blocks(members))
+        in_large_groups = anchored.where(F.col("large_group").isNotNull())
+        layout = self._layout(in_large_groups)
+        if not layout.isEmpty():
+            strays_and_others = in_large_groups.join(layout, "large_group")
+            anchored = anchored.union(self._anchor(_across_blocks(strays_and_others)))
+        return connected_components(anchored.select("node", "anchor"))
 
     def _blocks_for(self, weight: Column) -> Column:
         return F.ceil(weight / self.block_weight)
 
-    def _strays_against_all(self, labelled: DataFrame) -> DataFrame:
+    def _in_blocks(self, members: DataFrame) -> DataFrame:
+        node, n_blocks = F.col("node"), F.col("n_blocks")
+        lot = F.pmod(F.xxhash64(node), F.lit(_N_HUBS))
+        hubs = F.array(*(F.min(F.when(lot == number, node)) for number in range(_N_HUBS)))
+        # As a table, this is broadcast if small, and otherwise a hot group in a join can be split.
+        large = materialize(
+            members.groupBy("group")
+            .agg(self._blocks_for(F.sum("weight")).alias("n_blocks"), hubs.alias("hubs"))
+            .where(n_blocks > 1)
+        )
+        is_hub = F.coalesce(F.array_contains("hubs", node), F.lit(False))
+        own_block = F.pmod(F.xxhash64(node, "group"), n_blocks)
+        blocks = F.when(is_hub, F.sequence(F.lit(0), n_blocks - 1)).otherwise(F.array(own_block))
+        return (
+            members.join(large, "group", "left")
+            .withColumn("block", F.explode(blocks))
+            .select(
+                F.xxhash64("group", "block").alias("tile"),
+                is_hub.alias("comes_first"),
+                node,
+                "weight",
+                F.when(F.col("block") == own_block, F.col("group")).alias("large_group"),
+                node.alias("anchor"),
+            )
+        )
+
+    def _layout(self, anchored: DataFrame) -> DataFrame:
+        """Per large group that has strays: its `main` anchor, and the blocks that both need."""
         weight = F.col("weight")
-        layout = (
-            labelled.groupBy("group", "component")
+        return materialize(
+            anchored.groupBy("large_group", "anchor")
             .agg(F.sum(weight).alias("weight"))
-            .groupBy("group")
+            .groupBy("large_group")
             .agg(
-                F.max(F.struct(weight, "component"))["component"].alias("main"),
+                F.max_by("anchor", weight).alias("main"),
                 self._blocks_for(F.max(weight)).alias("n_main"),
                 self._blocks_for(F.sum(weight) - F.max(weight)).alias("n_stray"),
             )
-        )
-        in_main, lot = F.col("component") == F.col("main"), F.xxhash64("node")
-        n_main, n_stray = F.col("n_main"), F.col("n_stray")
-        block = F.when(in_main, n_stray + F.pmod(lot, n_main)).otherwise(F.pmod(lot, n_stray))
-        n_partners = F.when(in_main, n_stray).otherwise(n_stray + n_main)
-        tile = F.xxhash64("group", F.least(block, "partner"), F.greatest(block, "partner"))
-        return (
-            labelled.join(layout.where(n_stray > 0), "group")
-            .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
-            .where(F.col("partner") != block)
-            .select(tile.alias("tile"), "node", "component")
+            .where("n_stray > 0")
         )
 
-    def _links(self, tiles: DataFrame) -> DataFrame:
+    def _anchor(self, tiles: DataFrame) -> DataFrame:
         make_test = self.make_test
 
-        def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in _whole_tiles(batches):
-                yield _spanning_links(rows, make_test(rows))
+                yield from _with_new_anchors(rows, make_test(rows)).to_batches()
 
-        return (
+        return materialize(
             tiles.join(self.payloads, "node")
-            .drop("node")
             .repartition("tile")
-            .sortWithinPartitions("tile", "component")
-            .mapInArrow(link, "node bigint, component bigint")
+            .sortWithinPartitions("tile", F.desc("comes_first"), "anchor")
+            .mapInArrow(anchor, _ANCHORED)
         )
 
 
-def _dealt_twice(members: DataFrame) -> DataFrame:
-    deals = F.sequence(F.lit(1), F.least("n_blocks", F.lit(2)))
-    block = F.pmod(F.xxhash64("node", "group", "deal"), "n_blocks")
-    return members.withColumn("deal", F.explode(deals)).select(
-        F.xxhash64("group", "deal", block).alias("tile"), "node", F.col("node").alias("component")
+def _across_blocks(members: DataFrame) -> DataFrame:
+    """A tile for each block of strays with each other block of its group."""
+    in_main, lot = F.col("anchor") == F.col("main"), F.xxhash64("node")
+    n_main, n_stray = F.col("n_main"), F.col("n_stray")
+    block = F.when(in_main, n_stray + F.pmod(lot, n_main)).otherwise(F.pmod(lot, n_stray))
+    n_partners = F.when(in_main, n_stray).otherwise(n_stray + n_main)
+    tile = F.xxhash64("large_group", F.least(block, "partner"), F.greatest(block, "partner"))
+    return (
+        members.withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
+        .where(F.col("partner") != block)
+        .select(tile.alias("tile"), in_main.alias("comes_first"), "node", "weight", "anchor")
+        .withColumn("large_group", F.lit(None).cast("bigint"))
     )
 
 
@@ -111,7 +132,8 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     waiting = []
     for batch in batches:
         tiles = batch["tile"].to_numpy()
-        if waiting and (cut := np.searchsorted(tiles, tiles[0], side="right")) < len(batch):
+        if waiting and tiles[-1] != waiting[-1]["tile"][-1].as_py():
+            cut = np.searchsorted(tiles, tiles[-1])
             yield pa.Table.from_batches([*waiting, batch[:cut]])
             waiting, batch = [], batch[cut:]
         waiting.append(batch)
@@ -119,12 +141,12 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting)
 
 
-def _spanning_links(rows: pa.Table, test: PairTest) -> pa.RecordBatch:
+def _with_new_anchors(rows: pa.Table, test: PairTest) -> pa.Table:
     """Test each row against the next in its tile, then the one after, for all tiles at once."""
-    tiles = rows["tile"].to_numpy()
+    tiles, old_anchors = rows["tile"].to_numpy(), rows["anchor"].to_numpy()
     tile_ends = np.searchsorted(tiles, tiles, side="right")
-    ids, nodes = np.unique(rows["component"].to_numpy(), return_inverse=True)
-    roots, active = np.arange(len(ids)), np.arange(len(rows))
+    _, nodes = np.unique(old_anchors, return_inverse=True)
+    roots, active = np.arange(len(rows)), np.arange(len(rows))
     for gap in count(1):
         active = active[active + gap < tile_ends[active]]
         if not len(active):
@@ -132,5 +154,9 @@ def _spanning_links(rows: pa.Table, test: PairTest) -> pa.RecordBatch:
         apart = active[roots[nodes[active]] != roots[nodes[active + gap]]]
         linked = apart[test(apart, apart + gap)]
         unite(roots, nodes[linked], nodes[linked + gap])
-    moved = roots != np.arange(len(ids))
-    return pa.record_batch({"node": ids[moved], "component": ids[roots[moved]]})
+
+    tile_and_root = tile_ends * len(rows) + roots[nodes]
+    _, firsts, inverse = np.unique(tile_and_root, return_index=True, return_inverse=True)
+    anchors = old_anchors[firsts[inverse]]
+    anchored = rows.select(["node", "weight", "large_group"]).append_column("anchor", [anchors])
+    return anchored.filter((anchors != old_anchors) | rows["large_group"].is_valid().to_numpy())

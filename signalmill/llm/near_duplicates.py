@@ -2,14 +2,15 @@
 
 1. One scan gives every document a fingerprint of its shingle set, band keys and an odd sketch.
    Documents with equal sets collapse into the one with the least id.
-2. Documents that share a band key are compared by their odd sketches. Those that could be
-   similar, directly or through others, form a *family*.
-3. Only members of a family are shingled again, and their links are confirmed on the full sets.
+2. Documents that share a band key are candidates, and only they are shingled again. A passage that
+   many share can crowd a bucket, so those with too many shingles of their own leave it.
+3. The candidates in a bucket are compared by their odd sketches. Those that could be similar,
+   directly or through others, form a *family*, whose links are then confirmed on the full sets.
 
 No bucket or family is capped; `linking` says how large ones are split. A null text, or one without
 words, has an empty set and is linked with nothing. So is a row without an id, which is never kept.
-Rows that repeat an id are one document, which has the links of all their texts; each such row is
-reported. An empty table gives an empty result. Other columns are ignored.
+Repeated rows are each reported, and different texts under one id can be linked through it. An empty
+table gives an empty result. Other columns are ignored.
 """
 
 import pyarrow as pa
@@ -36,25 +37,28 @@ def find_near_duplicates(
     with that id is kept. `block_docs` bounds the work of a task and does not change the result.
     """
     signed = materialize(_with_signatures(docs, hashing))
-    linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    originals = materialize(linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    nodes = linkable.withColumnRenamed("doc_id", "node").join(originals, originals.columns)
-    nodes = materialize(nodes.select("node", "bands", "sketch"))
-
-    buckets = nodes.select(F.explode("bands").alias("group"), "node", F.lit(1).alias("weight"))
-    sketches = nodes.select("node", "sketch")
-    related = Linker(sketches, hashing.sketch_test, block_docs).components(buckets)
+    originals = materialize(
+        signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
+        .groupBy("fingerprint", "n_shingles", "bands", "sketch")
+        .agg(F.min("doc_id").alias("node"))
+    )
+    candidates = _in_shared_buckets(originals)
+    sketched = originals.join(candidates.select("node").distinct(), "node")
+    sets = _with_shingles(sketched.select("node", "n_shingles", "sketch"), docs, hashing)
 
-    families = materialize(_with_shingles(docs, _with_roots(related).join(sketches, "node"), hashing))
+    buckets = _without_loners(candidates, sets, hashing.percent, block_docs)
+    related = Linker(sets.drop("shingles"), hashing.sketch_test, block_docs).components(
+        buckets.selectExpr("group", "node", "1L AS weight")
+    )
     weight = F.greatest("n_shingles", F.lit(_SHINGLES_PER_PLACE)).alias("weight")
-    sets = families.select("node", "sketch", "shingles")
     confirmed = Linker(sets, hashing.exact_test, block_docs * _SHINGLES_PER_PLACE).components(
-        families.select("group", "node", weight)
+        _with_roots(related).join(sets.select("node", weight), "node")
     )
 
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node", "doc_id"))
     kept = F.coalesce(component == F.col("doc_id"), F.lit(False))
-    return signed.join(originals.join(confirmed, "node", "left"), "fingerprint", "left").select(
+    labelled = originals.select("fingerprint", "node").join(confirmed, "node", "left")
+    return signed.join(labelled, "fingerprint", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept")
     )
 
@@ -83,14 +87,46 @@ def _with_roots(related: DataFrame) -> DataFrame:
     return related.select(F.col("component").alias("group"), node).distinct()
 
 
-def _with_shingles(docs: DataFrame, members: DataFrame, hashing: MinHashing) -> DataFrame:
-    @F.arrow_udf("binary")
+def _in_shared_buckets(originals: DataFrame) -> DataFrame:
+    """Each `node` in each band's `group` that has others, with its `size` and `smallest` set."""
+    members = originals.select(F.explode("bands").alias("group"), "node", "n_shingles")
+    # As a table, this is broadcast if small, and otherwise a hot bucket in the join can be split.
+    shared = materialize(
+        members.groupBy("group")
+        .agg(F.count("*").alias("size"), F.min("n_shingles").alias("smallest"))
+        .where("size > 1")
+    )
+    return materialize(members.join(shared, "group"))
+
+
+def _with_shingles(nodes: DataFrame, docs: DataFrame, hashing: MinHashing) -> DataFrame:
+    @F.arrow_udf("array<bigint>")
     def shingles(texts: pa.Array) -> pa.Array:
-        sets = map(hashing.shingle_sets, Lists.from_arrow(texts).chunks())
-        return pa.concat_arrays([chunk.to_binary() for chunk in sets])
+        chunks = map(hashing.shingle_sets, Lists.from_arrow(texts).chunks())
+        return pa.concat_arrays([sets.to_list_array() for sets in chunks])
+
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("node"), "text")
+    found = nodes.join(texts, "node").distinct()
+    return materialize(found.select(*nodes.columns, shingles("text").alias("shingles")))
+
 
-    return (
-        members.join(docs.select(F.col("doc_id").cast("bigint").alias("node"), "text"), "node")
-        .select(*members.columns, shingles("text").alias("shingles"))
-        .withColumn("n_shingles", F.expr("length(shingles) DIV 8"))
+def _without_loners(members: DataFrame, sets: DataFrame, percent: int, max_size: int) -> DataFrame:
+    """Take those members out of buckets above `max_size` that are provably similar to none there.
+
+    At best, a partner has all of a member's shingles that anyone else has, and no more than it
+    needs to reach the size of the bucket's smallest set.
+    """
+    is_crowded, size = F.col("size") > max_size, F.col("n_shingles")
+    unshared = materialize(
+        sets.join(members.where(is_crowded).select("node").distinct(), "node")
+        .select("node", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("n_owners"), F.min("node").alias("node"))
+        .where("n_owners = 1")
+        .groupBy("node")
+        .count()
     )
+    most_shared = size - F.zeroifnull("count")
+    least_union = size + F.greatest("smallest", most_shared) - most_shared
+    could_be_similar = 100 * most_shared >= percent * least_union
+    return members.join(unshared, "node", "left").where(~is_crowded | could_be_similar)

@@ -111,7 +111,7 @@ class MinHashing:
         fields = {
             "n_shingles": sets.lengths,
             "fingerprint": Lists.from_rows(np.stack(halves, axis=1)).to_binary(),
-            "bands": Lists.from_rows(bands.view(np.int64)).to_list_array(),
+            "bands": Lists.from_rows(bands).to_list_array(),
             "sketch": Lists.from_rows(self.odd_sketches(samples)).to_binary(),
         }
         return pa.record_batch(fields).to_struct_array()
@@ -125,7 +125,7 @@ class MinHashing:
 
     def exact_test(self, rows: pa.Table) -> PairTest:
         """Whether pairs of `rows` pass the sketch test, and are similar in their `shingles`."""
-        could_be_similar, sets = self.sketch_test(rows), Lists.from_arrow(rows["shingles"], "<u8")
+        could_be_similar, sets = self.sketch_test(rows), Lists.from_list_array(rows["shingles"])
 
         def is_similar(left: np.ndarray, right: np.ndarray) -> bool:
             n_shared = np.count_nonzero(right.take(right.searchsorted(left), mode="clip") == left)

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from signalmill.llm import linking
 from signalmill.llm.arrays import Lists, scramble
 from signalmill.llm.components import connected_components
 from signalmill.llm.linking import Linker
@@ -83,7 +84,7 @@ def test_no_link_is_lost_in_a_large_sparse_group(spark, set_conf):
         values = rows["value"].to_numpy()
         return lambda left, right: values[left] == values[right]
 
-    members = nodes.selectExpr("0 AS group", "node", "1 AS weight")
+    members = nodes.selectExpr("0L AS group", "node", "1L AS weight")
     found = Linker(nodes, equal_values, block_weight=8).components(members)
     expected = dict.fromkeys([*range(1, 30), 45], 0) | {node: node - 45 for node in range(75, 90)}
     assert dict(tuples(found)) == expected
@@ -112,6 +113,15 @@ def test_groups_equal_brute_force_however_they_are_split(block_docs):
     assert tuples(found) == brute_force(dict(enumerate(texts)))
 
 
+def test_a_shared_passage_and_a_crowd_of_near_copies_cost_no_more_than_their_blocks(monkeypatch):
+    monkeypatch.setattr(linking, "_across_blocks", lambda members: pytest.fail("there are strays"))
+    passage, page = ([f"{name}{n}" for n in range(100)] for name in ("shared", "copied"))
+    sharing = [" ".join(passage + [f"own{doc}.{n}" for n in range(100)]) for doc in range(1500)]
+    copies = [" ".join([*page, f"visit{doc}"]) for doc in range(750)]
+    found = find_near_duplicates(documents(sharing + copies), block_docs=32)
+    assert tuples(found.where("kept"), "doc_id") == list(zip(range(1501)))
+
+
 def test_one_whole_row_of_each_group_stays():
     text = prose(Random(3), 100)
     rows = [(2, text), (2, text), (7, f"{text} more"), (None, "no id"), (3, None), (4, None)]
