@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from signalmill.plans import data
 from signalmill.sources.wide_table import WideTable
 from signalmill.streaming import closed_means, monitors, sessions, trends, wide
-from signalmill.streaming.running import replay, replay_in_order, replay_in_stages
+from signalmill.streaming.running import replay, replay_in_stages
 from signalmill.workspace import new_folder
 
 
@@ -40,11 +40,10 @@ def stream_controller_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_pivot_1s(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-second means of the panel's signals, from scaled messages within five minutes of time."""
     folder = new_folder(spark, "live_pivot")
-    replay_in_order(
+    replay(
         spark,
         wide.start_live_pivot,
         data.location(data_dir, "broker_messages"),
-        "seq",
         codes=data.PANEL_CODES,
         output=f"{folder}/wide",
         quarantine=f"{folder}/quarantine",

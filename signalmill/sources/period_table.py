@@ -43,6 +43,8 @@ class PeriodTable:
         rows = reader.option("basePath", f"{self.path}/_versions").parquet(
             *(f"{self.path}/{file}" for file in files)
         )
+        if periods is not None:
+            rows = rows.where(periods.may_hold(self.ts))
         # A period starts at a multiple of its length, which leaves room to add the version.
         stamp = floor_to(F.unix_micros(self.ts), PERIOD) + F.col("_version")
         stamps = {start + _version_of(file) for file, starts in files.items() for start in starts}

@@ -73,8 +73,12 @@ class Periods:
             return rows.limit(0)
         if "day" in rows.columns:
             rows = rows.where(F.col("day").isin(self.days))
-        inside = (F.col("ts").between(*map(instant, span)) for span in self._ranges())
-        return rows.where(reduce(operator.or_, inside))
+        return rows.where(self.may_hold("ts"))
+
+    def may_hold(self, ts: str) -> Column:
+        """A filter for the scan that passes at least all times in these periods."""
+        inside = (F.col(ts).between(*map(instant, span)) for span in self._ranges())
+        return reduce(operator.or_, inside)
 
     def _ranges(self) -> list[tuple[int, int]]:
         """A few ranges that cover all periods and leave out the longest gaps between them."""

@@ -12,34 +12,34 @@ from signalmill.jobs.refresh import CatalogTable, refresh_wide
 from signalmill.model import (
     FLUSH_SECONDS,
     RAW_TOPIC,
+    READING_KEY,
     RESOLUTIONS,
     SCALED_TOPIC,
     SECOND,
+    VALUE_TYPE,
     Renaming,
     bucket_width,
 )
 from signalmill.operators import loading
-from signalmill.operators.pivot import Selection, has_code
+from signalmill.operators.ordered import first_per_key
+from signalmill.operators.pivot import Selection, as_sums, has_code, pivot_means
 from signalmill.sources import inputs, plant_lists
 from signalmill.sources.long_table import LongTable
+from signalmill.sources.period_table import PeriodTable
 from signalmill.sources.pruning import Periods
 from signalmill.sources.quarantine import Quarantine
-from signalmill.sources.tables import BatchLog
+from signalmill.sources.tables import conform
 from signalmill.sources.wide_table import WideTable
 from signalmill.streaming.running import start, start_batches
 from signalmill.workspace import cached
 
 MAX_DELAY_SECONDS = 300
-# The live pivot compacts the closed days of its own readings after this many batches.
-_BATCHES_PER_COMPACTION = 720
 
-
-def _store(screened: DataFrame, batch: int, table: LongTable, refusals: BatchLog) -> DataFrame:
-    """Append a batch, and give all stored readings of the periods that it touches."""
-    with cached(loading.for_writing(screened.withColumnRenamed("topic", "origin"))) as rows:
-        table.append(loading.storable(rows))
-        refusals.write(loading.refused(rows), batch)
-        return table.read(Periods.of(loading.storable(rows)))
+# What the live pivot keeps of a message. Its `id` is the message's seq.
+_COUNTED_SCHEMA = (
+    "controller string, site string, namespace_index int, route_name string, ts timestamp, "
+    f"id bigint, code string, value {VALUE_TYPE}"
+)
 
 
 def start_live_pivot(
@@ -60,19 +60,26 @@ def start_live_pivot(
     """Pivot the scaled messages of a few codes into a wide table of means as they arrive.
 
     A message whose own time is more than `max_delay_s` from the broker's is set aside. That is
-    judged per message, not by a watermark, so the result does not depend on batch boundaries.
+    judged per message, not by a watermark, so neither batches nor their order change the result.
     """
     selection = Selection.of_codes(codes)
-    counted, wide = LongTable(spark, f"{checkpoint}/counted"), WideTable(spark, output)
-    refusals = Quarantine(spark, quarantine).of_stage("live_pivot")
+    counted = PeriodTable(spark, f"{checkpoint}/counted", _COUNTED_SCHEMA)
+    wide, refusals = WideTable(spark, output), Quarantine(spark, quarantine).of_stage("live_pivot")
     untimely = F.abs(elapsed("ts", "received_at")) > round(max_delay_s * SECOND)
 
     def advance(messages: DataFrame, batch: int) -> None:
         fit = loading.storable(loading.screen_payloads(messages, wire_keys))
-        judged = fit.where(has_code(codes)).withColumn("reason", F.when(untimely, "untimely"))
-        refresh_wide(wide, _store(judged, batch, counted, refusals), resolution, selection)
-        if (batch + 1) % _BATCHES_PER_COMPACTION == 0:
-            counted.compact()
+        judged = fit.where(has_code(codes)).withColumns(
+            {"reason": F.when(untimely, "untimely"), "origin": F.col("topic"), "id": F.col("seq")}
+        )
+        with cached(loading.for_writing(judged, "id")) as rows:
+            timely = conform(loading.storable(rows), _COUNTED_SCHEMA)
+            periods = Periods.of(timely)
+            known = counted.read(periods).union(timely)
+            counted.replace_periods(first_per_key(known, READING_KEY, ["id"]))
+            means = pivot_means(as_sums(counted.read(periods)), resolution, selection)
+            wide.merge(means, periods=periods)
+            refusals.write(loading.refused(rows), batch)
 
     wide.widen(selection.types)
     stream = inputs.stream_messages(spark, source, [SCALED_TOPIC], max_batch_bytes=max_batch_bytes)
@@ -106,9 +113,12 @@ def start_raw_to_wide(
 
     def advance(raw: DataFrame, batch: int) -> None:
         screened = loading.screen_raw(raw, scaling_rules, wire_keys)
-        touched = _store(screened, batch, readings, refusals)
+        with cached(loading.for_writing(screened.withColumnRenamed("topic", "origin"))) as rows:
+            readings.append(loading.storable(rows))
+            refusals.write(loading.refused(rows), batch)
+            touched = Periods.of(loading.storable(rows))
         # A table that was filled before this stream began is pivoted whole, once.
-        pending = touched if wide.progress.read() else readings.read()
+        pending = readings.read(touched if wide.progress.read() else None)
         tiered = pending.where(F.col("tier").isin(*RESOLUTIONS))
         signals.refresh(tiered)
         selection = Selection.from_catalog(signals.read(), resolution)
