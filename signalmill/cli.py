@@ -6,6 +6,7 @@ import json
 import logging
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from signalmill import commands
 from signalmill.jobs import takeover
 from signalmill.plans.index import all_queries
-from signalmill.session import build_session
+from signalmill.session import build_session, runs_on_one_machine
 from signalmill.streaming import (
     closed_means,
     extract,
@@ -147,9 +148,17 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _check_warehouse(spark: SparkSession) -> None:
+    is_default = spark.conf.get("spark.sql.warehouse.dir") == f"file:{Path.cwd()}/spark-warehouse"
+    if is_default and not runs_on_one_machine(spark):
+        raise RuntimeError("set spark.sql.warehouse.dir to a folder that all executors can reach")
+
+
 def execute(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a parsed command to its end: wait for a stream, and print or save a result."""
     function = COMMANDS[arguments.command]
+    if _CATALOG_OPTIONS & set(vars(arguments)):
+        _check_warehouse(spark)
     wanted = inspect.signature(function).parameters
     options = {name: value for name, value in vars(arguments).items() if name in wanted}
     with scratch_scope():
