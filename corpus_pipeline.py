@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
-A stage takes `(spark, docs, data_dir)` and works on all that the stage before it kept. All but the
-last return rows with the columns of the documents. To run them and save the result:
+A stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept; `sf_dir` is
+the data folder. All but the last return rows with the columns of the documents. To run them:
 
     python corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
@@ -16,27 +16,27 @@ from signalmill.session import build_session
 from signalmill.workspace import materialize, scratch_scope
 
 
-def select_by_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep an importance sample that resembles the documents labelled as good."""
-    return importance.resample(docs, importance.fit_models(docs, read_good_ids(spark, data_dir)))
+    return importance.resample(docs, importance.fit_models(docs, read_good_ids(spark, sf_dir)))
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
     return near_duplicates.drop_near_duplicates(docs)
 
 
-def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with its credentials masked."""
     return secret_scan.redact_secrets(docs)
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out and repeat documents until each source has its share of the words."""
     return mixing.mix_documents(docs, STANDARD_MIX)
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the mix into sequences of 1024 tokens, and list each piece with its place."""
     return packing.list_pieces(packing.pack_documents(docs))
 
