@@ -141,21 +141,22 @@ def pack_documents(
             tokens = encoder.encode(Lists.from_arrow(block["text"]), packing.end_id)
             yield packing.fill(block, tokens)
 
-    number = F.monotonically_increasing_id
+    number, text = F.monotonically_increasing_id, F.make_valid_utf8("text").alias("text")
     return (
-        docs.select(F.col("doc_id").cast("bigint"), number().alias("doc_row"), "text")
+        docs.select(F.col("doc_id").cast("bigint"), number().alias("doc_row"), text)
         .mapInArrow(pack, from_arrow_schema(_SEQUENCES))
         .select(number().alias("sequence_id"), "*")
     )
 
 
 def list_pieces(sequences: DataFrame) -> DataFrame:
-    """One row per piece, with the `ids_crc32` of what its sequence holds at its place."""
+    """One row per piece, with the `ids` that its sequence holds at its place, and their CRC-32."""
 
-    def with_checksum(piece: Column) -> Column:
+    def with_ids(piece: Column) -> Column:
         ids = F.substring("ids", ID_BYTES * piece["offset"] + 1, ID_BYTES * piece["length"])
-        return piece.withField("ids_crc32", F.crc32(ids))
+        return piece.withField("ids", ids)
 
-    pieces = sequences.select("sequence_id", "cost", F.inline(F.transform("pieces", with_checksum)))
-    columns = "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
-    return pieces.select(*columns, "doc_row", F.col("cost").alias("sequence_cost"))
+    pieces = sequences.select("sequence_id", "cost", F.inline(F.transform("pieces", with_ids)))
+    checksum, cost = F.crc32("ids").alias("ids_crc32"), F.col("cost").alias("sequence_cost")
+    columns = "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    return pieces.select(*columns, "doc_row", cost, "ids")

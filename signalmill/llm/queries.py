@@ -64,7 +64,8 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in cost-balanced sequences of 1024 tokens."""
-    return packing.list_pieces(packing.pack_documents(data.table(spark, data_dir, "documents")))
+    sequences = packing.pack_documents(data.table(spark, data_dir, "documents"))
+    return packing.list_pieces(sequences).drop("ids")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
