@@ -10,10 +10,11 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from signalmill import filesystem
 from signalmill.llm import importance, mixing, near_duplicates, packing, secret_scan
 from signalmill.llm.queries import STANDARD_MIX, read_documents, read_good_ids
 from signalmill.session import build_session
-from signalmill.workspace import materialize, scratch_scope
+from signalmill.workspace import new_folder, scratch_scope
 
 
 def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the mix into sequences of 1024 tokens, and list each piece with its place."""
+    """Pack the mix into sequences of 1024 tokens, and list each piece with its place and ids."""
     return packing.list_pieces(packing.pack_documents(docs))
 
 
@@ -50,21 +51,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents. Each result is stored as Parquet and read again."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to a folder's documents. Each result is stored as Parquet and read again.
+
+    Results go below `output_dir`, or a new shared folder. A stage whose result is there already is
+    skipped, so a run that was stopped can be resumed.
+    """
+    docs, folder = read_documents(spark, sf_dir), output_dir or new_folder(spark, "corpus")
+    for name, stage in STAGES:
+        result = f"{folder}/{name}"
+        if not filesystem.exists(spark, result):
+            with scratch_scope(), filesystem.staging(spark, folder) as staged:
+                stage(spark, docs, sf_dir).write.parquet(staged)
+                filesystem.publish(spark, staged, result)
+        docs = spark.read.parquet(result)
     return docs
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="a folder with documents.parquet and labels.parquet")
-    parser.add_argument("output_dir", help="a new folder for the result")
+    parser.add_argument("output_dir", help="the folder for the result of each stage")
     arguments = parser.parse_args()
-    with build_session("corpus pipeline") as spark, scratch_scope():
-        run(spark, arguments.data_dir).write.parquet(arguments.output_dir)
+    with build_session("corpus pipeline") as spark:
+        run(spark, arguments.data_dir, arguments.output_dir)
 
 
 if __name__ == "__main__":
