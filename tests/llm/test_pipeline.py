@@ -7,7 +7,7 @@ import corpus_pipeline
 from signalmill.workspace import materialize
 from tests.llm.corpus import prose, rows_of, with_clutter
 from tests.llm.test_packing import plain_ids
-from tests.support import tuples
+from tests.support import crashing, tuples
 
 
 def write_folder(spark, folder, docs):
@@ -37,9 +37,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert redacted[:39] == distinct[:39] and redacted[39][1].endswith(" [SECRET]'")
     n_words = [sum(len(text.split()) for _, text in rows) for rows in (redacted, mixed)]
     assert abs(n_words[0] - n_words[1]) <= 1 and max(Counter(mixed).values()) > 1
-    n_packed = sum(length for (length,) in tuples(results[-1], "length"))
+    n_packed = sum(len(ids) // 4 for (ids,) in tuples(results[-1], "ids"))
     assert n_packed == sum(len(plain_ids(text)) for _, text in mixed)
 
 
-def test_an_empty_corpus_passes_through(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, rows_of([]))).isEmpty()
+def test_an_empty_corpus_passes_through_and_a_stopped_run_resumes(spark, tmp_path, monkeypatch):
+    folders = write_folder(spark, tmp_path, rows_of([])), str(tmp_path / "results")
+    with crashing(corpus_pipeline.packing, "pack_documents"):
+        corpus_pipeline.run(spark, *folders)
+    monkeypatch.delattr(corpus_pipeline.importance, "resample")
+    assert corpus_pipeline.run(spark, *folders).isEmpty()
