@@ -59,7 +59,7 @@ class Lists:
         return cls(values, (offsets - offsets[0]) // values.itemsize)
 
     @classmethod
-    def from_list_array(cls, column: pa.ChunkedArray) -> "Lists":
+    def from_list_array(cls, column: pa.Array | pa.ChunkedArray) -> "Lists":
         """Spark's arrays of longs as lists of unsigned numbers."""
         lengths = pc.list_value_length(column).to_numpy()
         return cls(pc.list_flatten(column).to_numpy().view(np.uint64), offsets_of(lengths))

@@ -13,6 +13,9 @@ Repeated rows are each reported, and different texts under one id can be linked
 table gives an empty result. Other columns are ignored.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -116,17 +119,34 @@ def _without_loners(members: DataFrame, sets: DataFrame, percent: int, max_size:
     At best, a partner has all of a member's shingles that anyone else has, and no more than it
     needs to reach the size of the bucket's smallest set.
     """
-    is_crowded, size = F.col("size") > max_size, F.col("n_shingles")
-    unshared = materialize(
-        sets.join(members.where(is_crowded).select("node").distinct(), "node")
-        .select("node", F.explode("shingles").alias("shingle"))
+    crowded, size = members.where(F.col("size") > max_size), F.col("n_shingles")
+    n_unshared = _count_unshared(sets.join(crowded.select("node").distinct(), "node"))
+    most_shared = size - F.zeroifnull("count")
+    least_union = size + F.greatest("smallest", most_shared) - most_shared
+    hopeful = materialize(
+        crowded.join(n_unshared, "node", "left")
+        .where(100 * most_shared >= percent * least_union)
+        .select(members.columns)
+    )
+    return members.where(F.col("size") <= max_size).union(hopeful)
+
+
+def _count_unshared(sets: DataFrame) -> DataFrame:
+    """Per `node`, the `count` of its `shingles` that no other one has."""
+
+    def owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = Lists.from_list_array(batch["shingles"])
+            shingles, firsts, _, counts = np.unique_all(lists.values)
+            nodes = np.repeat(batch["node"].to_numpy(), lists.lengths)[firsts]
+            yield pa.record_batch({"shingle": shingles.view(np.int64), "node": nodes, "n": counts})
+
+    return (
+        sets.select("node", "shingles")
+        .mapInArrow(owners, "shingle bigint, node bigint, n bigint")
         .groupBy("shingle")
-        .agg(F.count("*").alias("n_owners"), F.min("node").alias("node"))
+        .agg(F.sum("n").alias("n_owners"), F.min("node").alias("node"))
         .where("n_owners = 1")
         .groupBy("node")
         .count()
     )
-    most_shared = size - F.zeroifnull("count")
-    least_union = size + F.greatest("smallest", most_shared) - most_shared
-    could_be_similar = 100 * most_shared >= percent * least_union
-    return members.join(unshared, "node", "left").where(~is_crowded | could_be_similar)
