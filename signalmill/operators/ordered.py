@@ -182,7 +182,7 @@ def _whole_table_slices(
         if number in summaries:
             so_far = summaries[number] if so_far is None else combine(so_far, summaries[number])
     carried = F.expr(f"CAST(array({', '.join(earlier)}) AS array<bigint>)[_slice]")
-    dealt = sliced.repartition(len(cuts) + 1, "_slice")
+    dealt = sliced.repartitionById(len(cuts) + 1, "_slice")
     return dealt, Window.partitionBy("_slice").orderBy(position), carried
 
 

@@ -157,17 +157,17 @@ class LongTable:
         crowded = {day: [Part(*p) for p in parts] for day, parts in closed.items() if parts[1:]}
         if not crowded:
             return []
-        plan = [
-            (day, max(p.upto_id for p in parts), sum(p.n_readings for p in parts) / rows_per_file)
-            for day, parts in crowded.items()
-        ]
-        targets = listing(self.spark, plan, "day date, upto_id bigint, n_files double")
+        plan, n_tasks = [], 0
+        for day, parts in crowded.items():
+            n_files = math.ceil(sum(part.n_readings for part in parts) / rows_per_file)
+            plan.append((day, max(part.upto_id for part in parts), n_tasks, n_files))
+            n_tasks += n_files
+        targets = listing(self.spark, plan, "day date, upto_id bigint, first_task int, n_files int")
         old = [part for parts in crowded.values() for part in parts]
         # There is one target per day, so the calendar bounds what is broadcast.
         merged = self._read_parts(old).drop("upto_id").join(F.broadcast(targets), "day")
-        n_tasks = sum(math.ceil(n_files) for _, _, n_files in plan)
-        file_no = F.pmod(F.xxhash64("id"), F.ceil("n_files"))
-        self._replace(old, merged.repartition(n_tasks, "day", file_no), self.last_id())
+        task = F.col("first_task") + F.pmod(F.hash("id"), "n_files")
+        self._replace(old, merged.repartitionById(n_tasks, task), self.last_id())
         return list(crowded)
 
     def retired_files(self) -> list[str]:

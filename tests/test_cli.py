@@ -92,6 +92,11 @@ def test_the_long_table_is_shown_summarized_and_exported(spark, tmp_path, long_t
     assert spark.read.parquet(str(tmp_path / "warehouse/hours")).count() == 2
 
 
+def test_a_table_of_one_batch_has_nothing_to_compact_or_retire(long_table, answer):
+    assert answer("compact --table ~/table") == []
+    assert answer("list-retired --table ~/table --wide ~/wide") == []
+
+
 def test_an_unknown_query_is_refused_with_the_known_ones(run):
     with pytest.raises(ValueError, match="deadband_filter"):
         run("query --name nonsense --data ~")

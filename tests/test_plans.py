@@ -88,3 +88,8 @@ def test_slices_grow_in_number_with_the_rows(spark, monkeypatch):
     monkeypatch.setattr(ordered, "ROWS_PER_RANGE_SLICE", 100)
     few, many = (len(ordered.cut_points(spark.range(n), "id")) for n in (1000, 5000))
     assert many - few == 40
+
+
+def test_the_slices_of_a_whole_table_are_shuffled_once(spark, plan_of):
+    ranked = ordered.with_rank(spark.range(100), "id", "rank")
+    assert len(re.findall(r"\) Exchange", plan_of(ranked))) == 1

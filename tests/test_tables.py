@@ -5,6 +5,7 @@ from decimal import Decimal
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -111,6 +112,15 @@ def test_compaction_keeps_every_row_once_and_closed_days_open(spark, tmp_path, s
     assert tuples(arrived_after(table.read(), refreshed_upto), "value") == [(5,), (7,)]
 
 
+def test_compacted_files_have_about_the_size_asked_for(spark, tmp_path):
+    table = LongTable(spark, str(tmp_path))
+    for first in (0, 1):
+        table.append(arriving(*((n, n, 1.0) for n in [*range(first, 600, 2), DAY_S])))
+    table.compact(rows_per_file=200)
+    sizes = [pq.read_metadata(file).num_rows for file in data_files(tmp_path / "_rewritten")]
+    assert sizes == pytest.approx([200] * 3, rel=0.2)
+
+
 @pytest.mark.parametrize("step", range(2))
 def test_a_correction_is_all_or_nothing(spark, tmp_path, step):
     table = LongTable(spark, str(tmp_path))
