@@ -123,7 +123,8 @@ def judge_captures(
 
     listing = F.col("listing")
     precedence = F.struct(-F.length(listing["pattern"]), blocks(listing), listing)
-    deciding = (
+    # As a table, this is broadcast if small, and otherwise a hot URL in the join can be split.
+    deciding = materialize(
         active_listings(captures, entries)
         .groupBy("url", "fetched_at")
         .agg(F.min(precedence)["listing"].alias("listing"))
