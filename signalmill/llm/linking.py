@@ -43,7 +43,8 @@ class Linker:
     def components(self, members: DataFrame) -> DataFrame:
         """The `node` and `component` of members that are linked to a lesser one.
 
-        `members` has a `group`, a `node` and its `weight`, all long. A node may be in many groups.
+        `members` has a `group`, a `node`, its `weight`, and a `centrality` by which hubs are
+        chosen, all long. A node may be in many groups.
         """
         anchored = self._anchor(self._in_blocks(members))
         in_large_groups = anchored.where(F.col("large_group").isNotNull())
@@ -59,7 +60,8 @@ class Linker:
     def _in_blocks(self, members: DataFrame) -> DataFrame:
         node, n_blocks = F.col("node"), F.col("n_blocks")
         lot = F.pmod(F.xxhash64(node), F.lit(_N_HUBS))
-        hubs = F.array(*(F.min(F.when(lot == number, node)) for number in range(_N_HUBS)))
+        in_lots = (F.when(lot == number, F.col("centrality")) for number in range(_N_HUBS))
+        hubs = F.array(*(F.max_by(node, centrality) for centrality in in_lots))
         # As a table, this is broadcast if small, and otherwise a hot group in a join can be split.
         large = materialize(
             members.groupBy("group")

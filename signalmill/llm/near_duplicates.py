@@ -46,17 +46,13 @@ def find_near_duplicates(
         .agg(F.min("doc_id").alias("node"))
     )
     candidates = _in_shared_buckets(originals)
-    sketched = originals.join(candidates.select("node").distinct(), "node")
-    sets = _with_shingles(sketched.select("node", "n_shingles", "sketch"), docs, hashing)
+    # The text that others were copied from shares its band keys with the most documents.
+    nodes = candidates.groupBy("node").agg(F.sum("size").alias("centrality"))
+    sketched = nodes.join(originals.select("node", "n_shingles", "sketch"), "node")
+    sets = _with_shingles(sketched, docs, hashing)
 
     buckets = _without_loners(candidates, sets, hashing.percent, block_docs)
-    related = Linker(sets.drop("shingles"), hashing.sketch_test, block_docs).components(
-        buckets.selectExpr("group", "node", "1L AS weight")
-    )
-    weight = F.greatest("n_shingles", F.lit(_SHINGLES_PER_PLACE)).alias("weight")
-    confirmed = Linker(sets, hashing.exact_test, block_docs * _SHINGLES_PER_PLACE).components(
-        _with_roots(related).join(sets.select("node", weight), "node")
-    )
+    confirmed = _confirm(_families(buckets, sets, hashing, block_docs), sets, hashing, block_docs)
 
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node", "doc_id"))
     kept = F.coalesce(component == F.col("doc_id"), F.lit(False))
@@ -84,12 +80,6 @@ def _with_signatures(docs: DataFrame, hashing: MinHashing) -> DataFrame:
     return signed.select("doc_id", "signature.*")
 
 
-def _with_roots(related: DataFrame) -> DataFrame:
-    """Every member of a component, its least included, as `group` and `node`."""
-    node = F.explode(F.array("node", "component")).alias("node")
-    return related.select(F.col("component").alias("group"), node).distinct()
-
-
 def _in_shared_buckets(originals: DataFrame) -> DataFrame:
     """Each `node` in each band's `group` that has others, with its `size` and `smallest` set."""
     members = originals.select(F.explode("bands").alias("group"), "node", "n_shingles")
@@ -150,3 +140,19 @@ def _count_unshared(sets: DataFrame) -> DataFrame:
         .groupBy("node")
         .count()
     )
+
+
+def _families(buckets: DataFrame, sets: DataFrame, hashing: MinHashing, block: int) -> DataFrame:
+    """Each `node` that odd sketches relate to another, with the least of them as its `group`."""
+    linker = Linker(sets.select("node", "sketch"), hashing.sketch_test, block)
+    members = buckets.selectExpr("group", "node", "1L AS weight", "~node AS centrality")
+    node = F.explode(F.array("node", "component")).alias("node")
+    return linker.components(members).select(F.col("component").alias("group"), node).distinct()
+
+
+def _confirm(families: DataFrame, sets: DataFrame, hashing: MinHashing, block: int) -> DataFrame:
+    """The `node` and `component` of those whose full sets link them to a lesser one."""
+    payloads = sets.select("node", "sketch", "shingles")
+    weight = F.greatest("n_shingles", F.lit(_SHINGLES_PER_PLACE)).alias("weight")
+    members = families.join(sets.select("node", weight, "centrality"), "node")
+    return Linker(payloads, hashing.exact_test, block * _SHINGLES_PER_PLACE).components(members)

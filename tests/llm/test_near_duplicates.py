@@ -84,7 +84,7 @@ def test_no_link_is_lost_in_a_large_sparse_group(spark, set_conf):
         values = rows["value"].to_numpy()
         return lambda left, right: values[left] == values[right]
 
-    members = nodes.selectExpr("0L AS group", "node", "1L AS weight")
+    members = nodes.selectExpr("0L AS group", "node", "1L AS weight", "~node AS centrality")
     found = Linker(nodes, equal_values, block_weight=8).components(members)
     expected = dict.fromkeys([*range(1, 30), 45], 0) | {node: node - 45 for node in range(75, 90)}
     assert dict(tuples(found)) == expected
@@ -122,6 +122,20 @@ def test_a_shared_passage_and_a_crowd_of_near_copies_cost_no_more_than_their_blo
     assert tuples(found.where("kept"), "doc_id") == list(zip(range(1501)))
 
 
+def test_copies_that_resemble_only_their_original_meet_it_in_every_block(monkeypatch):
+    layouts, layout_of = [], Linker._layout
+
+    def noting_layout(linker, anchored):
+        layouts.append(layout_of(linker, anchored))
+        return layouts[-1]
+
+    monkeypatch.setattr(Linker, "_layout", noting_layout)
+    page = [f"copied{n}" for n in range(100)]
+    copies = [page + [f"own{doc}.{n}" for n in range(25)] for doc in range(200)]
+    found = find_near_duplicates(documents(map(" ".join, [*copies, page])), block_docs=32)
+    assert tuples(found.where("kept"), "doc_id") == [(0,)] and layouts[-1].isEmpty()
+
+
 def test_one_whole_row_of_each_group_stays():
     text = prose(Random(3), 100)
     rows = [(2, text), (2, text), (7, f"{text} more"), (None, "no id"), (3, None), (4, None)]
