@@ -1,8 +1,8 @@
 """Strict JSON on top of Spark's lenient parser, keeping the JSON kind of every value.
 
 The one extension is that bare NaN, Infinity and -Infinity are numbers, as pollers write them. Of
-a repeated key, the last counts. The parser takes numbers of up to 1,000 digits and nesting up to
-about 1,000 deep, and calls a text beyond that undecodable.
+a repeated key, the last counts. A number may have any length. A text that is nested about 1,000
+deep counts as undecodable, since the parser recurses and one payload must not overflow its stack.
 """
 
 import json
@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 from signalmill.functions.columns import quoted, with_columns_once
 from signalmill.functions.time import parse_instant
 
-_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "error"}
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "columnNameOfCorruptRecord": "error",
+    "maxNumLen": str(2**31 - 1),
+}
 _STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
 # Spellings of infinity that Spark's parser takes although they are not allowed here.
 _FOREIGN_NUMBER = r"INF|\+Infinity"

@@ -78,6 +78,10 @@ def test_every_kind_of_value_is_sanitized():
         "1.23456789": (1.234568, "ok", False),
         "-9999": (-9999.0, "ok", False),
         "1e300": (1e300, "ok", False),
+        "0." + "3" * 1200: (0.333333, "ok", False),
+        "25" + "0" * 1200 + "e-1201": (2.5, "ok", False),
+        "9" * 1200: (-9998.0, "inf", False),
+        "-" + "9" * 40_000: (-9997.0, "-inf", False),
         '" 1e3 "': (1000.0, "ok", False),
         '"1_000"': (1000.0, "ok", False),
         '"\\t2\\n"': (2.0, "ok", False),
