@@ -79,11 +79,14 @@ ENTROPY_KIND = "entropy"
 
 # Entropy is kept in whole multiples of this, so no rounding error builds up along a candidate.
 _BIT_UNIT = 2.0**-20
+_WINDOWS_PER_STRETCH = 512
 
 
-def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
+def peak_entropy(candidate: Column, characters: CharacterClass, enough: float = math.inf) -> Column:
     """The greatest entropy of any window, in bits per character; null if none fits.
 
+    The window stops sliding as soon as it has `enough` bits.
+
     With n(c) for the count of a character in a window of w, the entropy is log2(w) minus the sum of
     n(c) log2 n(c) over w. A step changes two counts, and so two terms of that sum, the *load*.
     The counts are the character codes of a short text, as one of those can be changed on its own.
@@ -95,6 +98,9 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
         loads = load.cast("bigint").alias("load"), least_load.cast("bigint").alias("least_load")
         return F.struct(counts.alias("counts"), *loads)
 
+    def peak_of(reached: Column) -> Column:
+        return math.log2(window) - reached["least_load"] * _BIT_UNIT / window
+
     def change_count(old: Column, code: Column, step: int) -> Column:
         def changed(n: Column) -> Column:
             counts = F.overlay(old["counts"], F.char(n + step), code, 1)
@@ -111,14 +117,27 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
                 return state(new["counts"], new["load"], F.least(new["least_load"], if_full))
 
             shrunk = change_count(old, F.get(codes, position - window), -1)
-            return let(let(shrunk, lambda s: change_count(s, F.get(codes, position), 1)), note_load)
+            moved = let(shrunk, lambda fewer: change_count(fewer, F.get(codes, position), 1))
+            return F.when(peak_of(old) >= enough, old).otherwise(let(moved, note_load))
 
         empty = state(F.lit("\0" * len(characters.alphabet)), F.lit(0), F.lit(None))
         return F.aggregate(F.transform(codes, lambda _, position: position), empty, step)
 
     alphabet = F.lit(characters.alphabet)
     codes = F.transform(F.split(candidate, ""), lambda letter: F.position(letter, alphabet))
-    return math.log2(window) - let(codes, slide)["least_load"] * _BIT_UNIT / window
+    return peak_of(let(codes, slide))
+
+
+def has_random_window(candidate: Column, characters: CharacterClass) -> Column:
+    """Whether any window of a candidate reaches the `min_bits` of its class.
+
+    The candidate is cut into stretches that overlap, so that every window lies in one of them. Only
+    one at a time is taken apart into characters, and none after the first find.
+    """
+    window, enough, step = characters.window, characters.min_bits, _WINDOWS_PER_STRETCH
+    overlapping = f"(?=(.{{{window},{window + step - 1}}})).{{1,{step}}}"
+    stretches = F.array_distinct(F.regexp_extract_all(candidate, F.lit(overlapping), 1))
+    return F.exists(stretches, lambda stretch: peak_entropy(stretch, characters, enough) >= enough)
 
 
 def _run_of(alphabet: str, length: int) -> str:
@@ -142,7 +161,7 @@ def _by_entropy(
             is_allowed = F.lit(False)
             for pattern in allow_list:
                 is_allowed |= found["match"].rlike(pattern)
-            return ~is_allowed & (peak_entropy(found["match"], characters) >= characters.min_bits)
+            return ~is_allowed & has_random_window(found["match"], characters)
 
         return F.filter(find_all(text, _run_of(characters.alphabet, characters.window)), is_secret)
 

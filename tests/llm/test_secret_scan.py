@@ -1,5 +1,6 @@
 """The secret scan equals a plain Python one. Every credential here is made up for the tests."""
 
+import base64
 import hashlib
 import math
 import re
@@ -73,6 +74,26 @@ def test_incremental_entropy_equals_counting_every_window(characters):
     assert [row[0] for row in found] == pytest.approx(expected, abs=1e-5)
 
 
+def test_the_only_random_window_is_found_wherever_it_lies_in_a_long_candidate():
+    # Only twenty different characters in a row have this many bits.
+    characters = secret_scan.CharacterClass(CHARACTER_CLASSES[-1].alphabet, min_bits=4.3)
+    places = [0, 1, *range(485, 520), *range(1000, 1030)]
+    texts = [
+        KEY[0] * before + KEY[:length] + KEY[1] * after
+        for length in (20, 19)
+        for before in places
+        for after in (0, 600)
+    ]
+    is_random = secret_scan.has_random_window(F.col("text"), characters)
+    found = [row[0] for row in documents(texts).select(is_random).collect()]
+    assert found == [True] * 2 * len(places) + [False] * 2 * len(places)
+
+
+def test_a_whole_encoded_file_is_one_secret():
+    encoded = base64.b64encode(Random(4).randbytes(1_500_000)).decode()
+    assert entropy_finds(f"data: {encoded} end", classes=CHARACTER_CLASSES[-1:]) == [[encoded]]
+
+
 @pytest.mark.parametrize("alphabet", ["0123456789ABCDEF", *(c.alphabet for c in CHARACTER_CLASSES)])
 def test_nearly_all_random_keys_are_found(alphabet):
     random = Random(3)
