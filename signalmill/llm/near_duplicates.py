@@ -3,7 +3,7 @@
 1. One scan gives every document a fingerprint of its shingle set, band keys and an odd sketch.
    Documents with equal sets collapse into the one with the least id.
 2. Documents that share a band key are candidates, and only they are shingled again. A passage that
-   many share can crowd a bucket, so those with too many shingles of their own leave it.
+   many share can crowd a bucket, which `crowds` then breaks up by its members' rare shingles.
 3. The candidates in a bucket are compared by their odd sketches. Those that could be similar,
    directly or through others, form a *family*, whose links are then confirmed on the full sets.
 
@@ -13,14 +13,12 @@ Repeated rows are each reported, and different texts under one id can be linked
 table gives an empty result. Other columns are ignored.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalmill.llm.arrays import Lists
+from signalmill.llm.crowds import break_up_crowds
 from signalmill.llm.linking import Linker
 from signalmill.llm.odd_sketches import SIGNATURE_SCHEMA, MinHashing
 from signalmill.operators.ordered import first_per_key
@@ -51,7 +49,7 @@ def find_near_duplicates(
     sketched = nodes.join(originals.select("node", "n_shingles", "sketch"), "node")
     sets = _with_shingles(sketched, docs, hashing)
 
-    buckets = _without_loners(candidates, sets, hashing.percent, block_docs)
+    buckets = break_up_crowds(candidates, sets, hashing.percent, block_docs)
     confirmed = _confirm(_families(buckets, sets, hashing, block_docs), sets, hashing, block_docs)
 
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node", "doc_id"))
@@ -103,45 +101,6 @@ def _with_shingles(nodes: DataFrame, docs: DataFrame, hashing: MinHashing) -> Da
     return materialize(found.select(*nodes.columns, shingles("text").alias("shingles")))
 
 
-def _without_loners(members: DataFrame, sets: DataFrame, percent: int, max_size: int) -> DataFrame:
-    """Take those members out of buckets above `max_size` that are provably similar to none there.
-
-    At best, a partner has all of a member's shingles that anyone else has, and no more than it
-    needs to reach the size of the bucket's smallest set.
-    """
-    crowded, size = members.where(F.col("size") > max_size), F.col("n_shingles")
-    n_unshared = _count_unshared(sets.join(crowded.select("node").distinct(), "node"))
-    most_shared = size - F.zeroifnull("count")
-    least_union = size + F.greatest("smallest", most_shared) - most_shared
-    hopeful = materialize(
-        crowded.join(n_unshared, "node", "left")
-        .where(100 * most_shared >= percent * least_union)
-        .select(members.columns)
-    )
-    return members.where(F.col("size") <= max_size).union(hopeful)
-
-
-def _count_unshared(sets: DataFrame) -> DataFrame:
-    """Per `node`, the `count` of its `shingles` that no other one has."""
-
-    def owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = Lists.from_list_array(batch["shingles"])
-            shingles, firsts, _, counts = np.unique_all(lists.values)
-            nodes = np.repeat(batch["node"].to_numpy(), lists.lengths)[firsts]
-            yield pa.record_batch({"shingle": shingles.view(np.int64), "node": nodes, "n": counts})
-
-    return (
-        sets.select("node", "shingles")
-        .mapInArrow(owners, "shingle bigint, node bigint, n bigint")
-        .groupBy("shingle")
-        .agg(F.sum("n").alias("n_owners"), F.min("node").alias("node"))
-        .where("n_owners = 1")
-        .groupBy("node")
-        .count()
-    )
-
-
 def _families(buckets: DataFrame, sets: DataFrame, hashing: MinHashing, block: int) -> DataFrame:
     """Each `node` that odd sketches relate to another, with the least of them as its `group`."""
     linker = Linker(sets.select("node", "sketch"), hashing.sketch_test, block)

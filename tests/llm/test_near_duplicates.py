@@ -1,6 +1,7 @@
 """Near-duplicate groups equal those of comparing every pair of shingle sets."""
 
 import re
+from collections import Counter, defaultdict
 from itertools import combinations
 from random import Random
 
@@ -13,6 +14,7 @@ from hypothesis import strategies as st
 from signalmill.llm import linking
 from signalmill.llm.arrays import Lists, scramble
 from signalmill.llm.components import connected_components
+from signalmill.llm.crowds import break_up_crowds
 from signalmill.llm.linking import Linker
 from signalmill.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from signalmill.llm.odd_sketches import MinHashing
@@ -122,6 +124,48 @@ def test_a_shared_passage_and_a_crowd_of_near_copies_cost_no_more_than_their_blo
     assert tuples(found.where("kept"), "doc_id") == list(zip(range(1501)))
 
 
+def test_revised_pages_with_one_boilerplate_meet_only_their_own_revisions(monkeypatch):
+    monkeypatch.setattr(linking, "_across_blocks", lambda members: pytest.fail("there are strays"))
+    boilerplate = [f"shared{n}" for n in range(160)]
+    pages = [boilerplate + [f"own{page}.{n}" for n in range(45)] for page in range(400)]
+    revisions = [" ".join([*page, f"revision{n}"]) for page in pages for n in range(3)]
+    found = find_near_duplicates(documents(revisions), block_docs=32)
+    assert tuples(found, "doc_id", "component_id") == [(n, n - n % 3) for n in range(1200)]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_breaking_up_a_crowd_parts_no_similar_pair(set_conf, broadcast_limit):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    random, sets = Random(4), []
+    for _ in range(60):
+        original = [*range(random.randint(8, 16)), *random.sample(range(100, 600), 8)]
+        n_kept = (len(original) - random.randint(0, 6) for _ in range(random.randint(1, 5)))
+        sets += [set(random.sample(original, n)) for n in n_kept]
+    # The first few ids stand for two texts each.
+    owned = [(number % (len(sets) - 5), it) for number, it in enumerate(sets)]
+    rows = frame(
+        [{"node": node, "n_shingles": len(it), "shingles": sorted(it)} for node, it in owned],
+        "node bigint, n_shingles bigint, shingles array<bigint>",
+    )
+    smallest, n_owners = min(map(len, sets)), Counter(shingle for it in sets for shingle in it)
+    crowd = rows.selectExpr("node", "0 AS group", f"{len(sets)} AS size", f"{smallest} AS smallest")
+    groups = defaultdict(set)
+    for group, node in tuples(break_up_crowds(crowd, rows, percent=75, max_size=8)):
+        groups[group].add(node)
+
+    pairs = [({a, b}, len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(owned, 2)]
+    similar = [pair for pair, similarity in pairs if similarity >= 0.75]
+    assert any(similarity == 0.75 for _, similarity in pairs)
+    assert all(any(pair <= group for group in groups.values()) for pair in similar)
+
+    def is_mostly_common(own):
+        n_common = sum(n_owners[shingle] > 8 for shingle in own)
+        return n_common >= 0.75 * (len(own) + max(smallest - n_common, 0))
+
+    assert groups.pop(0) == {node for node, own in owned if node < 5 or is_mostly_common(own)}
+    assert max(map(len, groups.values())) <= 8
+
+
 def test_copies_that_resemble_only_their_original_meet_it_in_every_block(monkeypatch):
     layouts, layout_of = [], Linker._layout
 
