@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalmill.llm.expressions import let
 from signalmill.llm.prefix_scan import prefix_scan
 from signalmill.operators.ordered import next_row, running_max
 from signalmill.workspace import materialize
@@ -35,7 +36,18 @@ def host_of(url: Column) -> Column:
 
 
 def _path_of(url: Column) -> Column:
-    return F.array_remove(F.split(F.regexp_extract(url, _URL, 2), "/"), "")
+    """The segments of the path, with `.` and `..` resolved so that a detour evades no pattern."""
+
+    def follow(path: Column, segment: Column) -> Column:
+        parent = F.slice(path, 1, F.greatest(F.size(path) - 1, F.lit(0)))
+        return F.when(segment == "..", parent).otherwise(F.array_append(path, segment))
+
+    def resolve(segments: Column) -> Column:
+        followed = F.aggregate(segments, F.array().cast("array<string>"), follow)
+        return F.when(F.array_contains(segments, ".."), followed).otherwise(segments)
+
+    written = F.split(F.regexp_replace(F.regexp_extract(url, _URL, 2), "%2[eE]", "."), "/")
+    return let(F.filter(written, lambda segment: ~segment.isin("", ".")), resolve)
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:

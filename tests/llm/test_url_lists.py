@@ -78,6 +78,25 @@ def test_the_longest_active_pattern_decides():
     assert not re.search("Python|Arrow|NestedLoop|Cartesian", plan_of(judged))
 
 
+def test_a_path_is_judged_by_where_its_dot_segments_lead():
+    log = entries(
+        ("spam", "a.test", "add", 0),
+        ("fine", "a.test/docs", "add", 0),
+        ("spam", "b.test/./bad", "add", 0),
+    )
+    expected = {
+        "http://a.test/docs/../bad": True,
+        "http://a.test/docs/%2E%2e/bad": True,
+        "http://a.test/docs/..": True,
+        "http://a.test/bad/../docs/page": False,
+        "http://a.test/docs/.../page?from=/../..": False,
+        "http://b.test/../../x/.././bad": True,
+        "http://b.test/bad/../good": False,
+    }
+    judged = judge_captures(captures(*((url, 1) for url in expected)), log, ["fine"])
+    assert dict(tuples(judged, "url", "blocked")) == expected
+
+
 def test_a_busy_domain_with_a_long_history_equals_replaying_the_log(set_conf):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
     random, log = Random(1), []
