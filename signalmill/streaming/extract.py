@@ -12,6 +12,7 @@ from signalmill.operators import messages as wire
 from signalmill.operators import thinning
 from signalmill.operators.blocks import cut_into_blocks
 from signalmill.operators.settings import to_messages
+from signalmill.session import shuffles_for
 from signalmill.sources import inputs, plant_lists
 from signalmill.sources.message_log import open_message_log
 from signalmill.sources.tables import LiveTable
@@ -54,7 +55,10 @@ class Publisher:
             warmup_left=F.greatest(self.warmup - F.zeroifnull("n_published"), F.lit(0)),
             **{name: F.col(name) for name in ("newest_us", "held_us", "held_value")},
         )
-        with cached(thinning.publish(blocks, lanes).select(thinning.SAMPLE_COLUMNS)) as published:
+        with (
+            shuffles_for(samples.sparkSession, blocks.total),
+            cached(thinning.publish(blocks, lanes).select(thinning.SAMPLE_COLUMNS)) as published,
+        ):
             yield to_messages(published, self.settings)
             self._state_after(batch).replace(_advance(state, blocks.signals, published))
 
