@@ -23,6 +23,7 @@ from signalmill.model import (
     Renaming,
 )
 from signalmill.operators import loading
+from signalmill.session import shuffles_for
 from signalmill.sources import inputs
 from signalmill.sources.long_table import LongTable
 from signalmill.sources.quarantine import Quarantine
@@ -73,7 +74,10 @@ class Loader:
     def _store(self, messages: DataFrame, batch: int) -> bool:
         screened = loading.screen_payloads(messages, self.spool.wire_keys)
         traced = screened.withColumnRenamed("topic", "origin")
-        with cached(loading.for_writing(traced, "received_at")) as rows:
+        with (
+            cached(loading.for_writing(traced, "received_at")) as rows,
+            shuffles_for(rows.sparkSession, rows.count()),
+        ):
             complete = rows.where(loading.is_buffered()).drop("payload")
             batched = loading.with_flush_batches(complete, self.batch_rows, self.interval_s)
             with cached(loading.storable(batched)) as fit:
@@ -83,7 +87,10 @@ class Loader:
         return is_stored
 
     def _set_aside(self, messages: DataFrame, batch: int) -> None:
-        with cached(to_records(messages, self.spool.wire_keys)) as records:
+        with (
+            cached(to_records(messages, self.spool.wire_keys)) as records,
+            shuffles_for(records.sparkSession, records.count()),
+        ):
             self.spool.save(loading.storable(records), batch, self.batch_rows, self.interval_s)
             self.refusals.write(loading.refused(records), batch)
 

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from signalmill.model import RAW_TOPIC, Renaming
 from signalmill.operators.scaling import scale_payloads
+from signalmill.session import tasks_for
 from signalmill.sources import inputs, plant_lists
 from signalmill.sources.message_log import open_message_log
 from signalmill.streaming.running import start_batches
@@ -40,7 +41,7 @@ def start_transform(
 
     def publish(raw: DataFrame, batch: int) -> None:
         if keep_order:
-            raw = raw.repartitionByRange(spark.sparkContext.defaultParallelism, "seq")
+            raw = raw.repartitionByRange(tasks_for(spark, raw.count()), "seq")
         message_log.write(scale_payloads(raw, scaling_rules, wire_keys, output_keys), batch)
 
     stream = inputs.stream_messages(spark, source, topics, source_format, max_batch_bytes)

@@ -4,11 +4,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from signalmill.model import RAW_TOPIC
 from signalmill.operators.settings import resolve_settings
 from signalmill.session import TASK_ROWS_SETTING
 from signalmill.sources.long_table import STORED_SCHEMA, LongTable
 from signalmill.streaming.extract import Publisher
-from tests.support import config_of, frame, node, reading, sample, tuples
+from signalmill.streaming.load import start_load
+from signalmill.streaming.transform import start_transform
+from tests import support
+from tests.support import config_of, frame, message, node, reading, record, sample, tuples
 
 N_ROWS, TASK_ROWS = 2000, 100
 
@@ -47,3 +51,31 @@ def test_the_messages_of_a_large_batch_of_samples_are_spread(tmp_path):
     settings = resolve_settings(frame(config_of(node(publish_all=True)), "controller_config"))
     with Publisher(settings, str(tmp_path)).publishing(samples, 0) as messages:
         assert_spread(rows_per_task(messages.repartitionByRange("seq")))
+
+
+def test_a_backlog_of_raw_messages_is_spread(tmp_path):
+    places = {name: tmp_path / name for name in ("source", "output", "checkpoint")}
+    (rules := tmp_path / "rules.json").write_text("[]")
+    backlog = [message(seq, record(seq / 10), RAW_TOPIC) for seq in range(N_ROWS)]
+    support.deliver(places["source"], backlog, "broker_messages")
+    support.run_once(start_transform, rules=rules, **places)
+    assert_spread(rows_per_file(places["output"]))
+
+
+def test_a_backlog_within_one_flush_interval_is_spread(tmp_path, monkeypatch, set_conf):
+    # A real backlog is too large to be broadcast.
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    counts, batches = [], []
+
+    def append(table, rows):
+        counts.extend(rows_per_task(rows))
+        batches.extend(tuples(rows, "seq", "batch_no"))
+
+    monkeypatch.setattr(LongTable, "append", append)
+    names = "source", "table", "quarantine", "spool", "checkpoint"
+    backlog = [message(seq, record(seq / 10), received=0) for seq in range(N_ROWS)]
+    support.deliver(tmp_path / "source", backlog, "broker_messages")
+    support.run_once(start_load, batch_rows=300, **{name: tmp_path / name for name in names})
+
+    assert_spread(counts)
+    assert batches == [(seq, seq // 300 + 1) for seq in range(N_ROWS)]
