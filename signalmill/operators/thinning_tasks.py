@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
@@ -68,13 +68,15 @@ TALLY_SCHEMA = pa.schema(
     ]
 )
 
+# The greatest and the least value of each of some stretches of samples.
+Extremes = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass
 class Block:
     """Consecutive samples of one signal, in order."""
 
     rows: pa.Table
-    _extremes: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
 
     @classmethod
     def by_time(cls, rows: pa.Table) -> "Block":
@@ -105,16 +107,21 @@ class Block:
     def nulls(self) -> np.ndarray:
         return self.rows["value"].is_null().to_numpy()
 
-    def extremes(self, level: int) -> tuple[np.ndarray, np.ndarray]:
-        """The greatest and the least of the 2**level values from each position on."""
-        if not self._extremes:
-            self._extremes.append((np.append(self.values, np.nan),) * 2)
-        while len(self._extremes) <= level:
-            (highs, lows), half = self._extremes[-1], 2 ** (len(self._extremes) - 1)
-            highs = np.append(np.fmax(highs[:-half], highs[half:]), highs[-half:])
-            lows = np.append(np.fmin(lows[:-half], lows[half:]), lows[-half:])
-            self._extremes.append((highs, lows))
-        return self._extremes[level]
+    @cached_property
+    def extremes(self) -> list[Extremes]:
+        """Of stretches of 1, 2, 4 and more samples. Each level is half as long as the last."""
+        levels = [(self.values, self.values)]
+        for _ in range(len(self).bit_length()):
+            highs, lows = levels[-1]
+            pairs = np.arange(0, len(highs), 2)
+            levels.append((np.fmax.reduceat(highs, pairs), np.fmin.reduceat(lows, pairs)))
+        return levels
+
+    @cached_property
+    def extremes_ahead(self) -> Extremes:
+        """Of the rest of the block from each position on."""
+        highs, lows = (extreme.accumulate(self.values[::-1]) for extreme in (np.fmax, np.fmin))
+        return highs[::-1].copy(), lows[::-1].copy()
 
 
 def walk(block: Block, lane: dict) -> np.ndarray:
@@ -223,19 +230,36 @@ def _next_kept(block: Block, lane: dict) -> np.ndarray:
 
 
 def _next_move(block: Block, lane: dict, following: np.ndarray, due: np.ndarray) -> np.ndarray:
-    """The first move beyond the deadband of the sample before each of `following`, up to `due`.
+    """The first move beyond the deadband of the sample before each of `following`, up to `due`."""
+    held, threshold = block.values[following - 1], lane["threshold"]
+    levels = block.extremes[: int((due - following).max()).bit_length() + 1]
+    moving = np.flatnonzero(~_is_quiet(block.extremes_ahead, following, held, threshold))
+    found = due.copy()
+    found[moving] = _skip_quiet(levels, following[moving], held[moving], threshold)
+    return np.minimum(found, due)
+
+
+def _is_quiet(extremes: Extremes, at: np.ndarray, held: np.ndarray, threshold: float) -> np.ndarray:
+    """A stretch holds a move exactly if its greatest or least value is one."""
+    highs, lows = (values.take(at, mode="clip") for values in extremes)
+    return ~(np.fmax(highs - held, held - lows) / (np.abs(held) + EPSILON) >= threshold)
+
+
+def _skip_quiet(
+    levels: list[Extremes], at: np.ndarray, held: np.ndarray, threshold: float
+) -> np.ndarray:
+    """From each of `at` on, the first stretch of the finest level that is not found quiet.
 
-    A stretch holds a move exactly if its greatest or least value is one. So all samples can skip
-    quiet stretches at once, of halving lengths.
+    After a quiet stretch, the search goes on in the next level, by pairs. It reaches at least as
+    far as one stretch of the last level is long.
     """
-    held = block.values[following - 1]
-    scale = np.abs(held) + EPSILON
-    for level in reversed(range(int((due - following).max()).bit_length())):
-        highs, lows = block.extremes(level)
-        furthest = np.fmax(highs.take(following) - held, held - lows.take(following))
-        quiet = ~(furthest / scale >= lane["threshold"])
-        following = np.minimum(following + quiet * 2**level, due)
-    return following
+    quiet = _is_quiet(levels[0], at, held, threshold)
+    found, going = at + quiet, np.flatnonzero(quiet)
+    if len(levels) > 1 and len(going):
+        held = held[going]
+        pair = 2 * _skip_quiet(levels[1:], found[going] // 2, held, threshold)
+        found[going] = pair + _is_quiet(levels[0], pair, held, threshold)
+    return found
 
 
 def _may_be_first(block: Block, lane: dict) -> np.ndarray:
@@ -294,8 +318,8 @@ def routes(block: Block, lanes: list[dict]) -> pa.Table:
     return (
         pa.Table.from_pylist(lanes, LANE_SCHEMA)
         .append_column("n_rows", pa.repeat(len(block), len(lanes)))
-        .append_column("routes", pa.concat_arrays(lists))
-        .append_column("outline", pa.concat_arrays(outlines))
+        .append_column("routes", pa.chunked_array(lists))
+        .append_column("outline", pa.chunked_array(outlines))
     )
 
 

@@ -1,6 +1,7 @@
 """Thinning equals a plain sample-by-sample loop, however a signal is cut into blocks."""
 
 import math
+import tracemalloc
 from itertools import pairwise
 from random import Random
 from unittest.mock import patch
@@ -121,6 +122,24 @@ def test_what_is_followed_of_a_rising_counter_does_not_grow_with_its_blocks(hear
     assert n_routes(1000) == n_routes(100_000) <= tasks.OUTLINE_ROUTES
 
 
+def test_a_long_block_is_walked_exactly_in_memory_proportional_to_its_length():
+    random, n_rows = Random(3), 100_001
+    values = [100 + 30 * math.sin(n / 9000) + random.random() for n in range(n_rows)]
+    block = tasks.Block(pa.table({"ts": range(n_rows), "value": values}))
+    lane = dict.fromkeys(tasks.LANE_SCHEMA.names) | {"warmup_left": 1, "n_skipped": 0}
+    thresholds = [0.01, 0.05, 0.3, 0.5]
+
+    tracemalloc.start()
+    try:
+        walks = [tasks.walk(block, lane | {"threshold": threshold}) for threshold in thresholds]
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < 150 * n_rows
+    for threshold, kept in zip(thresholds, walks):
+        assert kept.tolist() == list(dict(brute_force(enumerate(values), threshold)))
+
+
 def test_a_slow_counter_is_thinned_exactly_through_its_outlines(set_conf, monkeypatch):
     set_conf(BLOCK_ROWS_SETTING, 200)
     monkeypatch.setattr(tasks, "OUTLINE_ROUTES", 4)
